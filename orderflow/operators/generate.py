@@ -77,19 +77,21 @@ def with_choice(
 
 
 def with_order_defaults(orders: DataFrame, due_days: int = DAYS_UNTIL_DUE) -> DataFrame:
-    """Make new pending online orders of rows that have `order_date` and `ship_to_address_id`."""
-    return orders.withColumns(
-        {
-            "revision_number": F.lit(0),
-            "due_date": F.col("order_date") + timedelta(days=due_days),
-            "ship_date": F.lit(None).cast(TIME),
-            "status": F.lit(PENDING),
-            "online_order_flag": F.lit(True),
-            "bill_to_address_id": F.col("ship_to_address_id"),
-            "order_comment": F.lit(NEW_ORDER_COMMENT),
-            "modified_date": F.col("order_date"),
-        }
-    )
+    """Complete rows that have `order_date` and `ship_to_address_id` as new, pending orders.
+
+    Columns that the rows already have are left alone.
+    """
+    defaults = {
+        "revision_number": F.lit(0),
+        "due_date": F.col("order_date") + timedelta(days=due_days),
+        "ship_date": F.lit(None).cast(TIME),
+        "status": F.lit(PENDING),
+        "online_order_flag": F.lit(True),
+        "bill_to_address_id": F.col("ship_to_address_id"),
+        "order_comment": F.lit(NEW_ORDER_COMMENT),
+        "modified_date": F.col("order_date"),
+    }
+    return orders.withColumns({c: value for c, value in defaults.items() if c not in orders.columns})
 
 
 def with_order_codes(orders: DataFrame, draws: Draws) -> DataFrame:

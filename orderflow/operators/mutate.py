@@ -82,15 +82,18 @@ def update_from(
     columns: Sequence[str],
     at: datetime,
     otherwise: Column | None = None,
+    row_key: Sequence[str] | None = None,
 ) -> TableChange:
     """Copy `columns` from the matching row of `source`, which must be unique on `on`.
 
-    Rows without a match stay as they are, unless `otherwise` gives a value for them.
+    Rows without a match stay as they are, unless `otherwise` gives a value for them. Name the
+    table's own key in `row_key` if many of its rows may share one value of `on`.
     """
-    joined = table.join(source.select(*on, F.struct(*columns).alias("_source")), list(on), "left")
+    values = source.select(*on, F.struct(*columns).alias("_source"))
+    joined = salted_join(table, values, on, spread_by=row_key or on)
     matched = F.isnotnull("_source")
-    values = {c: F.when(matched, F.col("_source")[c]).otherwise(otherwise) for c in columns}
-    return _update(joined, table, matched if otherwise is None else F.lit(True), values, at)
+    copied = {c: F.when(matched, F.col("_source")[c]).otherwise(otherwise) for c in columns}
+    return _update(joined, table, matched if otherwise is None else F.lit(True), copied, at)
 
 
 def delete_where(table: DataFrame, condition: Column) -> TableChange:
@@ -103,8 +106,6 @@ def _match_keys(
     table: DataFrame, keys: DataFrame, on: str, row_key: Sequence[str], how: str
 ) -> DataFrame:
     listed = keys.select(on).distinct()
-    if list(row_key) == [on]:
-        return conform(table.join(listed, on, how), table.schema)
     return conform(salted_join(table, listed, on, how, spread_by=row_key), table.schema)
 
 

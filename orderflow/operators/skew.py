@@ -82,7 +82,8 @@ def salted_join(
         raise ValueError(f"a {how} join cannot be salted")
     on, spread_by = ([each] if isinstance(each, str) else list(each) for each in (on, spread_by))
     probe = left if keys_like is None else keys_like
-    is_hot = None if _is_small(probe) or _will_broadcast(right) else hot_key_test(probe, on)
+    is_even = set(spread_by) <= set(on) or _is_small(probe) or _will_broadcast(right)
+    is_hot = None if is_even else hot_key_test(probe, on)
     if is_hot is None:
         return left.join(right, on, how)
     if left.select(on).dtypes != right.select(on).dtypes:
