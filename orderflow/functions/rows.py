@@ -1,6 +1,6 @@
 """Expressions about whole rows."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,6 +13,16 @@ def row_label(table: str) -> list[Column]:
     return [F.lit(table).alias("table_name"), F.concat_ws("/", *KEYS[table]).alias("row_key")]
 
 
+def fingerprint(columns: Sequence[str]) -> Column:
+    """96 bits that stand in for a wide row when rows are shuffled only to be compared.
+
+    Two rows that differ, also just in case or in null against empty, agree about once in 10**29.
+    """
+    # Spark's hashes skip nulls, so where the nulls are is hashed too.
+    values = ", ".join(f"`{column}`, isnull(`{column}`)" for column in columns)
+    return F.expr(f"struct(xxhash64({values}) AS high, hash({values}) AS low)")
+
+
 def names_where(conditions: Mapping[str, Column]) -> Column:
     """An array of the names whose condition holds, in the given order."""
     return F.array_compact(F.array(*[F.when(holds, name) for name, holds in conditions.items()]))

@@ -16,8 +16,10 @@ MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 
 
-def moment(at: datetime) -> Column:
-    """A zone-less timestamp literal."""
+def moment(at: datetime | Column) -> Column:
+    """A zone-less timestamp literal. A column, for a time per row, is passed through."""
+    if isinstance(at, Column):
+        return at
     if at.tzinfo is not None:
         raise ValueError(f"times carry no zone, but got {at}")
     return F.expr(f"TIMESTAMP_NTZ '{at.isoformat(sep=' ')}'")
@@ -36,7 +38,8 @@ def ticks(time: Column | str, unit: timedelta) -> Column:
 
 def tick_start(number: Column | str, unit: timedelta) -> Column:
     """The time at which a period numbered by `ticks` begins."""
-    return moment(datetime.min) + F.lit(unit) * (F.col(number) if isinstance(number, str) else number)
+    number = F.col(number) if isinstance(number, str) else number
+    return moment(datetime.min) + F.lit(unit) * number
 
 
 def day_of(time: str) -> Column:

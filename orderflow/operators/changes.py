@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from orderflow.functions.rows import fingerprint
 from orderflow.functions.times import moment
 from orderflow.schema import DELETE, INSERT, UPDATE_AFTER, UPDATE_BEFORE
 
@@ -90,18 +91,26 @@ def latest_changes(feed: DataFrame, key: Sequence[str]) -> DataFrame:
     return _extreme_per_key(feed.where(is_deciding()), key, F.desc("change_id"))
 
 
-def apply_changes(
-    table: DataFrame, feed: DataFrame, key: Sequence[str], nullable_key: bool = False
+def apply_patch(
+    table: DataFrame, patch: DataFrame, key: Sequence[str], touched: DataFrame | None = None
 ) -> DataFrame:
+    """The table after upserts and deletes that name each key at most once; null keys match too.
+
+    `touched` may hold the same keys as `patch` in a form that is cheaper to compute.
+    """
+    keys = (patch if touched is None else touched).selectExpr(*[f"{c} AS _{c}" for c in key])
+    kept = table.join(keys, F.expr(" AND ".join(f"{c} <=> _{c}" for c in key)), "anti")
+    return kept.union(conform(patch.where(~is_delete()), table.schema))
+
+
+def apply_changes(table: DataFrame, feed: DataFrame, key: Sequence[str]) -> DataFrame:
     """The table after the feed: each key's latest change deletes its row or sets it whole.
 
     Repeats, arrival order and lost earlier changes make no difference, nor does applying the same
     feed again.
     """
-    touched = feed.where(is_deciding()).selectExpr(*[f"{c} AS _{c}" for c in key]).distinct()
-    equals = "<=>" if nullable_key else "="
-    kept = table.join(touched, F.expr(" AND ".join(f"{c} {equals} _{c}" for c in key)), "anti")
-    return kept.union(conform(latest_changes(feed, key).where(~is_delete()), table.schema))
+    touched = feed.where(is_deciding()).select(*key).distinct()
+    return apply_patch(table, latest_changes(feed, key), key, touched)
 
 
 def table_as_of(table: DataFrame, feed: DataFrame, key: Sequence[str], at: datetime) -> DataFrame:
@@ -118,16 +127,19 @@ def modified_between(table: DataFrame, since: datetime | None, until: datetime |
     return table
 
 
-def align_snapshots(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Every key of either snapshot with its whole rows `before` and `after`, null where absent."""
-    image = f"struct({', '.join(f'`{column}`' for column in old.columns)})"
-    before, after = old.selectExpr(*key, f"{image} AS before"), new.selectExpr(*key, f"{image} AS after")
+def _align(old: DataFrame, new: DataFrame, key: Sequence[str], image: Column) -> DataFrame:
+    before, after = old.select(*key, image.alias("before")), new.select(*key, image.alias("after"))
     return before.join(after, list(key), "full")
 
 
+def align_fingerprints(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Every key of either snapshot with its fingerprints `before` and `after`, null if absent."""
+    return _align(old, conform(new, old.schema), key, fingerprint(old.columns))
+
+
 def differing_rows(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
-    """`align_snapshots` without the keys whose rows are equal; null equals null."""
-    return align_snapshots(old, new, key).where("before IS DISTINCT FROM after")
+    """The keys whose rows differ, with the whole rows `before` and `after`, null where absent."""
+    return _align(old, new, key, F.struct(old.columns)).where("before IS DISTINCT FROM after")
 
 
 def as_feed_rows(images: DataFrame) -> DataFrame:
@@ -161,31 +173,34 @@ class TableChange:
     deleted: DataFrame | None = None
 
 
-def change_feed(change: TableChange, key: Sequence[str], job_seq: int, at: datetime) -> DataFrame:
-    """The rows that one job call touched, in the layout of a captured feed.
+def with_envelope(changes: DataFrame, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Lay out rows that have `op`, `job_seq` and `changed_at` like a captured feed of `columns`.
 
     Change ids are unique, repeatable, higher for later calls, and place an old image just ahead of
     its new one. Keys are hashed into lanes that number their rows independently.
     """
+    lane = Window.partitionBy("job_seq", "_lane").orderBy(*key)
+    slot = (F.dense_rank().over(lane) - 1).cast("long") * _LANES + F.col("_lane")
+    half = (F.col("op") == UPDATE_AFTER).cast("long")
+    call = F.col("job_seq").cast("long")
+    return changes.withColumn("_lane", F.pmod(F.xxhash64(*key), F.lit(_LANES))).select(
+        (call * CHANGE_IDS_PER_CALL + slot * 2 + half).alias("change_id"),
+        "op",
+        call.alias("job_seq"),
+        "changed_at",
+        F.col("changed_at").alias("captured_at"),
+        *columns,
+    )
+
+
+def change_feed(change: TableChange, key: Sequence[str], job_seq: int, at: datetime) -> DataFrame:
+    """The rows that one job call touched, in the layout of a captured feed."""
     pieces = [] if change.updated is None else [as_feed_rows(change.updated)]
     for op, rows in ((INSERT, change.inserted), (DELETE, change.deleted)):
         if rows is not None:
             pieces.append(rows.withColumn("op", F.lit(op)))
-    lane = Window.partitionBy("_lane").orderBy(*key)
-    slot = (F.dense_rank().over(lane) - 1).cast("long") * _LANES + F.col("_lane")
-    half = (F.col("op") == UPDATE_AFTER).cast("long")
-    return (
-        union_all(pieces)
-        .withColumn("_lane", F.pmod(F.xxhash64(*key), F.lit(_LANES)))
-        .select(
-            (slot * 2 + half + job_seq * CHANGE_IDS_PER_CALL).alias("change_id"),
-            "op",
-            F.lit(job_seq).cast("long").alias("job_seq"),
-            moment(at).alias("changed_at"),
-            moment(at).alias("captured_at"),
-            *change.table.columns,
-        )
-    )
+    stamped = union_all(pieces).withColumns({"job_seq": F.lit(job_seq), "changed_at": moment(at)})
+    return with_envelope(stamped, key, change.table.columns)
 
 
 def change_summary(feed: DataFrame, at: datetime) -> DataFrame:

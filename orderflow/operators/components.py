@@ -6,8 +6,9 @@ passes over a graph that only shrinks (Bögeholz, Brand and Todor, "In-database
 analysis", 2020). Hubs are harmless: choosing a neighbour is an aggregate and relabelling is salted.
 """
 
-from itertools import count
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +16,18 @@ from orderflow.functions.draws import Draws
 from orderflow.operators.skew import salted_join
 from orderflow.session import materialize, materialize_measured
 
+# Once contraction has left no more edges than this, one task saves all the remaining passes.
+LAST_EDGES = 50_000
+
+
+def _choose_merges(edges: DataFrame, pass_no: int) -> DataFrame:
+    """For each `node` on an edge, the `component` that it merges into in this pass."""
+    rank = Draws(pass_no, "other").bits("contraction")
+    # A node with one edge goes by id instead, which folds a star around its least node at once.
+    choice = F.when(F.count("*") == 2, F.min("other")).otherwise(F.min_by("other", rank))
+    options = edges.selectExpr("stack(4, a, b, b, a, a, a, b, b) AS (node, other)")
+    return options.groupBy("node").agg(choice.alias("component"))
+
 
 def _relabel(rows: DataFrame, column: str, merges: DataFrame, spread_by: str) -> DataFrame:
     """Replace the nodes in `column` by those they merged into, if they did."""
@@ -23,26 +36,38 @@ def _relabel(rows: DataFrame, column: str, merges: DataFrame, spread_by: str) ->
     return joined.withColumn(column, F.coalesce("_merged", column)).drop("_merged")
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """For each `node` on an undirected edge `a`, `b`: its `component`, the least node it reaches."""
-    passes = []
-    for number in count():
-        edges, measured = materialize_measured(edges, left=F.count("*"))
-        if not measured["left"]:
-            break
-        rank = Draws(number, "other").bits("contraction")
-        merges = materialize(
-            edges.selectExpr("stack(4, a, b, b, a, a, a, b, b) AS (node, other)")
-            .groupBy("node")
-            .agg(F.min_by("other", rank).alias("component"))
-        )
+def _finish(edges: DataFrame) -> DataFrame:
+    """Merge everything that the last few edges connect."""
+
+    def union_find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        parent = {}
+
+        def root(node: int) -> int:
+            while parent.setdefault(node, node) != node:
+                parent[node] = parent[parent[node]]
+                node = parent[node]
+            return node
+
+        for batch in batches:
+            for a, b in zip(batch["a"], batch["b"]):
+                parent[root(a)] = root(b)
+        yield pd.DataFrame([(node, root(node)) for node in parent], columns=["node", "component"])
+
+    return edges.coalesce(1).mapInPandas(union_find, "node long, component long")
+
+
+def connected_components(edges: DataFrame, last_edges: int = LAST_EDGES) -> DataFrame:
+    """For each `node` on an undirected edge `a`, `b`: `component`, the least node it reaches."""
+    edges, passes, left = materialize(edges), [], None
+    while left is None or left > last_edges:
+        merges = materialize(_choose_merges(edges, len(passes)))
         passes.append(merges)
-        merged = _relabel(_relabel(edges, "a", merges, "b"), "b", merges, "a")
-        edges = merged.where("a <> b").selectExpr("least(a, b) a", "greatest(a, b) b").distinct()
+        merged = _relabel(_relabel(edges, "a", merges, "b"), "b", merges, "a").where("a <> b")
+        merged = merged.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+        edges, measured = materialize_measured(merged, left=F.count("*"))
+        left = measured["left"]
 
-    if not passes:
-        return edges.selectExpr("a AS node", "b AS component")
-    members = passes.pop()
+    members = _finish(edges) if left else passes.pop()
     for merges in reversed(passes):
         members = _relabel(merges, "component", members, "node")
     members = materialize(members)

@@ -36,7 +36,8 @@ def _block_pairs(members: DataFrame, block_items: int) -> DataFrame:
         .agg(F.collect_list("item").alias("items"))
     )
     later = repeat_rows(blocks.toDF("basket", "later", "highs"), F.col("later"), "block")
-    return later.join(blocks.toDF("basket", "block", "lows"), ["basket", "block"]).select("lows", "highs")
+    earlier = blocks.toDF("basket", "block", "lows")
+    return later.join(earlier, ["basket", "block"]).select("lows", "highs")
 
 
 def _with_set_aside_counted(pairs: DataFrame, aside: DataFrame, large: DataFrame) -> DataFrame:
@@ -48,7 +49,7 @@ def _with_set_aside_counted(pairs: DataFrame, aside: DataFrame, large: DataFrame
     )
     only_of_b = "array_except(of_b, coalesce(of_a, array()))"
     probes = listed.selectExpr(
-        "item_a", "item_b", f"inline(array(struct(item_b AS item, of_a AS list), struct(item_a AS item, {only_of_b} AS list)))"
+        "item_a", "item_b", f"stack(2, item_b, of_a, item_a, {only_of_b}) AS (item, list)"
     ).selectExpr("item_a", "item_b", "item", "explode(list) AS basket")
     hits = salted_join(probes, large, ["basket", "item"], "semi", spread_by=["item_a", "item_b"])
     return (
@@ -58,8 +59,10 @@ def _with_set_aside_counted(pairs: DataFrame, aside: DataFrame, large: DataFrame
     )
 
 
-def frequent_pairs(members: DataFrame, min_baskets: int, block_items: int = BLOCK_ITEMS) -> DataFrame:
-    """From distinct rows of `basket` and integer `item`: `item_a` < `item_b` and their `baskets`."""
+def frequent_pairs(
+    members: DataFrame, min_baskets: int, block_items: int = BLOCK_ITEMS
+) -> DataFrame:
+    """From distinct rows of `basket` and integer `item`: `item_a` < `item_b`, shared `baskets`."""
     oversized = members.groupBy("basket").count().where(F.col("count") > block_items)
     oversized, measured = materialize_measured(oversized, baskets=F.count("*"))
     small = salted_join(members, oversized, "basket", "anti", spread_by="item")

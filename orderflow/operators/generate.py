@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from orderflow.functions import synthetic
 from orderflow.functions.draws import Draws, Seed, seed_bits
 from orderflow.functions.synthetic import AREA_CODES, VOCABULARY, Vocabulary
+from orderflow.operators.skew import piece_count
 from orderflow.schema import PENDING, TIME
 
 # What every new order and address link starts with.
@@ -16,7 +17,7 @@ DAYS_UNTIL_DUE = 12
 NEW_ORDER_COMMENT = "Simulated order"
 MAIN_OFFICE = "Main Office"
 
-_COPIES_PER_BLOCK = 10_000
+_ROWS_PER_BLOCK = 10_000
 
 
 def draw_count(min_count: int, max_count: int, seed: Seed) -> int:
@@ -29,10 +30,9 @@ def draw_count(min_count: int, max_count: int, seed: Seed) -> int:
 def generate_rows(
     spark: SparkSession, min_count: int, max_count: int | None = None, seed: Seed = 0
 ) -> DataFrame:
-    """Rows with `position` 0, 1, 2, ...: `min_count` of them, or a drawn number up to `max_count`."""
+    """Rows with `position` 0, 1, 2, ...: `min_count`, or a drawn number up to `max_count`."""
     count = draw_count(min_count, min_count if max_count is None else max_count, seed)
-    most = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    partitions = min(count // _COPIES_PER_BLOCK + 1, most)
+    partitions = min(count // _ROWS_PER_BLOCK + 1, piece_count(spark))
     return spark.range(count, numPartitions=partitions).toDF("position")
 
 
@@ -53,9 +53,9 @@ def repeat_rows(rows: DataFrame, times: Column, name: str) -> DataFrame:
     blocks = (
         rows.withColumn("_times", times.cast("long"))
         .where("_times > 0")
-        .withColumn("_first", F.expr(f"explode(sequence(1L, _times, {_COPIES_PER_BLOCK}L))"))
+        .withColumn("_first", F.expr(f"explode(sequence(1L, _times, {_ROWS_PER_BLOCK}L))"))
     )
-    numbers = F.expr(f"explode(sequence(_first, least(_first + {_COPIES_PER_BLOCK - 1}, _times)))")
+    numbers = F.expr(f"explode(sequence(_first, least(_first + {_ROWS_PER_BLOCK - 1}, _times)))")
     spread = blocks.repartition(partitions, *blocks.columns)
     return spread.withColumn(name, numbers).drop("_times", "_first")
 
@@ -91,7 +91,8 @@ def with_order_defaults(orders: DataFrame, due_days: int = DAYS_UNTIL_DUE) -> Da
         "order_comment": F.lit(NEW_ORDER_COMMENT),
         "modified_date": F.col("order_date"),
     }
-    return orders.withColumns({c: value for c, value in defaults.items() if c not in orders.columns})
+    absent = {name: value for name, value in defaults.items() if name not in orders.columns}
+    return orders.withColumns(absent)
 
 
 def with_order_codes(orders: DataFrame, draws: Draws) -> DataFrame:

@@ -28,7 +28,8 @@ def root_paths(nodes: DataFrame, separator: str = " > ") -> DataFrame:
     unfinished = None
     while True:
         above = walks.selectExpr("node AS parent", "struct(parent, state, root, depth, path) AS up")
-        extended = salted_join(walks.where("state IS NULL"), above, "parent", spread_by="node").select(
+        met = salted_join(walks.where("state IS NULL"), above, "parent", spread_by="node")
+        extended = met.select(
             "node",
             "up.parent",
             F.expr("IF(up IS NULL, 'broken', up.state)"),
@@ -51,7 +52,11 @@ def root_paths(nodes: DataFrame, separator: str = " > ") -> DataFrame:
 
 
 def ancestors(nodes: DataFrame) -> DataFrame:
-    """From `node` and `parent`: each `node` with every existing `ancestor`, itself included, once."""
+    """From `node` and `parent`: each `node` with every existing `ancestor`, itself included.
+
+    `reach` holds the ancestors up to some distance and `jumps` those at exactly that distance.
+    Following a jump and then the reach doubles the distance, and finds each new pair only once.
+    """
     known = nodes.selectExpr("node AS parent")
     parents = salted_join(nodes, known, "parent", "semi", spread_by="node").select("node", "parent")
     reach, size = nodes.selectExpr("node", "node AS ancestor").union(parents), None
@@ -59,7 +64,8 @@ def ancestors(nodes: DataFrame) -> DataFrame:
     while True:
         onward = reach.selectExpr("node AS parent", "ancestor")
         further = salted_join(jumps, onward, "parent", "inner", spread_by="node")
-        doubled = salted_join(jumps, jumps.toDF("parent", "ancestor"), "parent", "inner", spread_by="node")
+        next_jumps = jumps.toDF("parent", "ancestor")
+        doubled = salted_join(jumps, next_jumps, "parent", "inner", spread_by="node")
         pairs = (
             reach.selectExpr("node", "ancestor", "false AS is_jump")
             .union(further.selectExpr("node", "ancestor", "false"))

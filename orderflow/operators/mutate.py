@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from orderflow.functions.times import moment
 from orderflow.operators.changes import TableChange, conform
 from orderflow.operators.skew import salted_join
+from orderflow.session import materialize
 
 
 def insert_rows(table: DataFrame, rows: DataFrame) -> TableChange:
@@ -33,7 +34,7 @@ def _update(
     like: DataFrame,
     condition: Column,
     assignments: Mapping[str, Column],
-    at: datetime,
+    at: datetime | Column,
 ) -> TableChange:
     """Update `rows`, which hold the columns of the table `like` and perhaps helper columns."""
     types = dict(like.dtypes)
@@ -52,7 +53,7 @@ def _update(
 
 
 def update_where(
-    table: DataFrame, condition: Column, assignments: Mapping[str, Column], at: datetime
+    table: DataFrame, condition: Column, assignments: Mapping[str, Column], at: datetime | Column
 ) -> TableChange:
     """Set columns, and stamp `modified_date`, on the rows where `condition` is true.
 
@@ -125,5 +126,9 @@ def delete_by_keys(
 def delete_cascade(
     parent: DataFrame, child: DataFrame, keys: DataFrame, on: str, child_key: Sequence[str]
 ) -> tuple[TableChange, TableChange]:
-    """Remove the same `keys` from a parent table and from its child table."""
+    """Remove the same `keys` from a parent table and from its child table.
+
+    The keys are stored first: both tables then see one fixed set, of a size that Spark knows.
+    """
+    keys = materialize(keys.select(on).distinct())
     return delete_by_keys(parent, keys, on, [on]), delete_by_keys(child, keys, on, child_key)

@@ -15,6 +15,7 @@ from orderflow.functions.draws import Draws
 from orderflow.operators.generate import repeat_rows
 from orderflow.operators.running import sum_before, with_position, with_running
 from orderflow.operators.skew import piece_count, salted_join
+from orderflow.session import materialize
 
 # A pool up to this many rows is broadcast. A larger one has enough positions to shuffle evenly.
 BROADCAST_POOL_ROWS = 200_000
@@ -37,6 +38,19 @@ class GroupedPool:
     sizes: DataFrame
 
 
+@dataclass(frozen=True)
+class WeightedPool:
+    """Candidates that each own the stretch from `_start` to `_end` of their group's total weight.
+
+    The stretches are indexed by cells as wide as the group's mean weight. That turns the lookup of
+    a point into an equi join against at most twice as many rows as there are candidates.
+    """
+
+    given: Sequence[str]
+    cells: DataFrame
+    totals: DataFrame
+
+
 def pool_of(candidates: DataFrame, key: str) -> Pool:
     """Number candidates that are unique on `key`, in the order of the key's hash.
 
@@ -83,42 +97,51 @@ def pick_with_fallback(
     related = pick_related(rows, draws, f"own_{column}", own).withColumnRenamed(column, "_own")
     both = assign_random_fk(related, draws, f"any_{column}", anyone)
     origin = F.when(F.isnotnull("_own"), "own").when(F.isnotnull(column), "any").otherwise("none")
-    return both.withColumns({"picked_from": origin, column: F.coalesce("_own", column)}).drop("_own")
+    chosen = {"picked_from": origin, column: F.coalesce("_own", column)}
+    return both.withColumns(chosen).drop("_own")
 
 
-def pick_weighted(
-    rows: DataFrame, draws: Draws, tag: str, frequencies: DataFrame, given: Sequence[str] = ()
+def _with_totals(
+    rows: DataFrame, totals: DataFrame, given: Sequence[str], spread_by: Sequence[str]
 ) -> DataFrame:
-    """Add to each row one row of `frequencies` that agrees on `given`, in proportion to `weight`.
+    if given:
+        return salted_join(rows, totals, given, spread_by=spread_by)
+    only = totals.first().asDict()
+    return rows.withColumns({name: F.lit(value).cast("long") for name, value in only.items()})
 
-    Each candidate owns a stretch of its group's total weight and each row draws a point on it. The
-    stretches are indexed by cells of the mean weight, which turns the range lookup into an equi
-    join against at most twice as many rows as there are candidates. Rows of no group get nulls.
-    """
+
+def weighted_pool_of(frequencies: DataFrame, given: Sequence[str] = ()) -> WeightedPool:
+    """Index and store distinct candidates that have an integer `weight`, grouped by `given`."""
     values = [column for column in frequencies.columns if column not in (*given, "weight")]
-    group = [*given, "_all"]
-    candidates = frequencies.where("weight > 0").withColumns(
-        {"_all": F.lit(0), "_shuffled": F.xxhash64(*values)}
-    )
-    totals = candidates.groupBy(group).agg(
-        F.sum("weight").alias("_total"), F.ceil(F.avg("weight")).alias("_stride")
-    )
-    stretches = with_running(candidates, given, ["_shuffled", *values], _start=sum_before("weight"))
-    stretches = salted_join(
-        stretches.fillna({"_start": 0}), totals, group, spread_by=values, keys_like=candidates
+    candidates = frequencies.where("weight > 0").withColumn("_shuffled", F.xxhash64(*values))
+    totals = materialize(
+        candidates.groupBy(*given).agg(
+            F.sum("weight").alias("_total"), F.ceil(F.avg("weight")).alias("_stride")
+        )
     )
+    stretches = with_running(
+        _with_totals(candidates, totals, given, values),
+        given,
+        ["_shuffled", *values],
+        keys_like=candidates,
+        _start=sum_before("weight"),
+    ).fillna({"_start": 0})
     cell_count = F.expr("(_start + weight - 1) div _stride - _start div _stride + 1")
     cells = repeat_rows(stretches, cell_count, "_n").selectExpr(
-        *group, "_start div _stride + _n - 1 AS _cell", "_start", "_start + weight AS _end", *values
+        *given, "_start div _stride + _n - 1 AS _cell", "_start", "_start + weight AS _end", *values
     )
+    return WeightedPool(given, materialize(cells), totals)
+
 
+def pick_weighted(rows: DataFrame, draws: Draws, tag: str, pool: WeightedPool) -> DataFrame:
+    """Add to each row a candidate of its group, in proportion to weight; nulls if it has none."""
     points = (
-        salted_join(rows.withColumn("_all", F.lit(0)), totals, group, spread_by=draws.key)
+        _with_totals(rows, pool.totals, pool.given, draws.key)
         .withColumn("_point", draws.below(tag, F.col("_total")))
         .withColumn("_cell", F.expr("_point div _stride"))
     )
     return (
-        salted_join(points, cells, [*group, "_cell"], spread_by=draws.key)
+        salted_join(points, pool.cells, [*pool.given, "_cell"], spread_by=draws.key)
         .where("_point IS NULL OR (_start <= _point AND _point < _end)")
-        .select(*rows.columns, *values)
+        .drop("_total", "_stride", "_point", "_cell", "_start", "_end")
     )

@@ -70,31 +70,38 @@ def least_after(value: Column | str) -> Fold:
     return Fold(value, True, F.min, lambda each, _: F.min(each), F.least)
 
 
-def _with_ranges(rows: DataFrame, column: str, is_hot: Column) -> DataFrame:
+def _with_ranges(rows: DataFrame, column: str, is_hot: Column, probe: DataFrame) -> DataFrame:
     """Add `_range`: about equally full ranges of `column` for hot rows, -1 for the others."""
     pieces = piece_count(rows.sparkSession)
     shares = [n / pieces for n in range(1, pieces)]
-    cuts = rows.where(is_hot).approxQuantile(column, shares, 0.25 / pieces)
+    cuts = probe.where(is_hot).approxQuantile(column, shares, 0.25 / pieces)
     splits = [-inf, *sorted(set(cuts) or {0.0}), inf]
     ranged = Bucketizer(splits=splits, inputCol=column, outputCol="_range").transform(rows)
     return ranged.withColumn("_range", F.when(is_hot, F.col("_range").cast("int")).otherwise(-1))
 
 
 def with_running(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str], **folds: Fold
+    rows: DataFrame,
+    key: Sequence[str],
+    order: Sequence[str],
+    keys_like: DataFrame | None = None,
+    **folds: Fold,
 ) -> DataFrame:
     """Add one column per fold, computed along `order` within each `key`.
 
     An empty `key` runs over the whole table. `order` must be unique within a key, and its first
-    column numeric, never null and rarely tied, because large groups are cut along it.
+    column numeric, never null and rarely tied, because large groups are cut along it. When `rows`
+    is costly to compute, pass as `keys_like` a cheaper frame in which those columns are
+    distributed in the same way.
     """
-    is_hot = hot_key_test(rows, key) if key else F.lit(True)
+    probe = rows if keys_like is None else keys_like
+    is_hot = hot_key_test(probe, key) if key else F.lit(True)
     if is_hot is None:
         return rows.withColumns({n: f.windowed(f.value, key, order) for n, f in folds.items()})
     for column in key:
         is_hot &= F.isnotnull(column)
 
-    ranged, piece = _with_ranges(rows, order[0], is_hot), [*key, "_range"]
+    ranged, piece = _with_ranges(rows, order[0], is_hot, probe), [*key, "_range"]
     near = ranged.withColumns({n: f.windowed(f.value, piece, order) for n, f in folds.items()})
     far = (
         ranged.where(is_hot)

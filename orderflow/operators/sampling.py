@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from orderflow.functions.draws import Draws
 
-# The most rows that a top-k may gather, and the bits of the draw that one counting pass settles.
-TOP_K_ROWS = 100_000
+# A top-k sends k rows from every partition to one task, so it only ever finds the last few.
+TOP_K_ROWS = 200
+
+# Each counting pass collects at most two to this power counts.
 _BITS_PER_PASS = 12
 
 

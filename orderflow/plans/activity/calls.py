@@ -6,7 +6,6 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from orderflow.functions.draws import Seed
 from orderflow.operators.changes import TableChange, change_feed, change_summary, union_all
@@ -75,7 +74,8 @@ def stage(draft: Draft, call: Call, outcome: Outcome) -> dict[str, DataFrame]:
     def record(name: str, change: TableChange) -> DataFrame:
         if only_grows(change):
             change = TableChange(change.table, inserted=draft.append(name, change.inserted))
-        return draft.append(changes_of(name), change_feed(change, KEYS[name], call.job_seq, call.at))
+        feed = change_feed(change, KEYS[name], call.job_seq, call.at)
+        return draft.append(changes_of(name), feed)
 
     changes = outcome.changes.items()
     feeds = [partial(record, name, change) for name, change in changes]

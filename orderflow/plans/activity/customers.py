@@ -39,7 +39,8 @@ MAX_NEW_CUSTOMERS = 20
 
 def salesperson_pool(customers: DataFrame) -> Pool:
     """Each salesperson once, so that a pick is not weighted by how many customers they have."""
-    return pool_of(distinct_values(customers, "sales_person").select("sales_person"), "sales_person")
+    names = distinct_values(customers, "sales_person").select("sales_person")
+    return pool_of(names, "sales_person")
 
 
 def renumber_phones(
@@ -67,14 +68,18 @@ def add_customers(
     blank = generate_rows(tables.spark, count).withColumn("modified_date", moment(at))
 
     places = generate_addresses(blank, draws, words)
-    addresses, places = append_with_keys(tables["addresses"], places, "address_id", marks["addresses"])
+    addresses, places = append_with_keys(
+        tables["addresses"], places, "address_id", marks["addresses"]
+    )
     people = (
         with_person_profile(places, draws, words)
         .transform(with_phone, draws, NEW_CUSTOMER_AREA_CODES)
         .transform(with_credentials, draws)
         .transform(assign_random_fk, draws, "sales_person", salesperson_pool(profiles))
     )
-    customers, people = append_with_keys(profiles, people, "customer_id", marks["customer_profiles"])
+    customers, people = append_with_keys(
+        profiles, people, "customer_id", marks["customer_profiles"]
+    )
     links = insert_rows(tables["customer_addresses"], link_rows(people))
     return Outcome(
         {"customer_profiles": customers, "addresses": addresses, "customer_addresses": links},

@@ -29,6 +29,21 @@ from orderflow.session import in_parallel, scratch_folder
 from orderflow.sources.publish import Draft
 from orderflow.sources.tables import load_published, load_tables
 
+# The jobs of a cycle. Each starts a minute after the one before it.
+CYCLE_JOBS = (
+    "generate_orders",
+    "ship_orders",
+    "replace_phones",
+    "generate_customers",
+    "cancel_orders",
+)
+
+
+def check_schedule(cycles: int, interval_minutes: int) -> None:
+    """Refuse a schedule without cycles, or one whose cycles would overlap."""
+    if cycles < 1 or interval_minutes < len(CYCLE_JOBS):
+        raise ValueError(f"run at least one cycle, at least {len(CYCLE_JOBS)} minutes long")
+
 
 def _record_job(draft: Draft, call: Call, outcome: Outcome) -> None:
     """Write a job's changes, its receipt, and that receipt again with the counts it left behind."""
@@ -62,15 +77,16 @@ def run_change_cycle(
     `start` and `seed` resumes at the first unfinished job. Returns one row per job: what it
     affected and the table counts after it.
     """
-    jobs = [
-        ("generate_orders", partial(add_orders, count=orders)),
-        ("ship_orders", partial(ship_pending, percent=ship_percent)),
-        ("replace_phones", partial(renumber_phones, count=phones)),
-        ("generate_customers", partial(add_customers, min_count=min_customers, max_count=max_customers)),
-        ("cancel_orders", lambda tables, seed, _: cancel_pending(tables, seed, cancel_percent)),
-    ]
-    if cycles < 1 or interval_minutes < len(jobs):
-        raise ValueError(f"run at least one cycle, at least {len(jobs)} minutes long")
+    check_schedule(cycles, interval_minutes)
+    plans = {
+        "generate_orders": partial(add_orders, count=orders),
+        "ship_orders": partial(ship_pending, percent=ship_percent),
+        "replace_phones": partial(renumber_phones, count=phones),
+        "generate_customers": partial(
+            add_customers, min_count=min_customers, max_count=max_customers
+        ),
+        "cancel_orders": lambda tables, seed, _: cancel_pending(tables, seed, cancel_percent),
+    }
     output = output or scratch_folder(spark, "cycle")
     run = f"{start.isoformat()}/{seed}"
 
@@ -80,12 +96,12 @@ def run_change_cycle(
         tables = load_tables(spark, source, verify=True)
         progress = {"run": run, "jobs_done": 0, "after_job_seq": tables.state.get("job_seq", 0)}
 
-    for step in range(progress["jobs_done"], cycles * len(jobs)):
-        cycle, minute = divmod(step, len(jobs))
-        name, plan = jobs[minute]
+    for step in range(progress["jobs_done"], cycles * len(CYCLE_JOBS)):
+        cycle, minute = divmod(step, len(CYCLE_JOBS))
+        name = CYCLE_JOBS[minute]
         call = Call.following(tables, name, start + (cycle * interval_minutes + minute) * MINUTE)
         draft = Draft(spark, output, tables)
-        _record_job(draft, call, plan(tables, call.seed(seed), call.at))
+        _record_job(draft, call, plans[name](tables, call.seed(seed), call.at))
         draft.state["cycle"] = {**progress, "jobs_done": step + 1}
         tables = draft.publish()
     return tables["cycle_log"].where(F.col("job_seq") > progress["after_job_seq"])

@@ -1,0 +1,164 @@
+"""Days or months of order activity in one pass.
+
+Running cycle after cycle rewrites the order tables each time. But a pending order faces the same
+odds in every cycle, so the cycle in which it leaves follows a geometric law, and each order can
+draw its whole fate at once. The tables are then rewritten once, however many cycles go by.
+"""
+
+from dataclasses import dataclass
+from datetime import datetime
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from orderflow.defaults import EXTRACT_TIME, SEED
+from orderflow.functions.draws import Draws
+from orderflow.functions.times import MINUTE, moment
+from orderflow.operators.changes import as_feed_rows, conform, union_all, with_envelope
+from orderflow.operators.eligibility import is_pending
+from orderflow.operators.generate import generate_rows
+from orderflow.operators.lines import with_header
+from orderflow.operators.mutate import delete_by_keys, delete_where, update_where
+from orderflow.plans.activity.calls import Call, high_water_marks, keep_high_water
+from orderflow.plans.activity.cycle import CYCLE_JOBS, check_schedule
+from orderflow.plans.activity.new_orders import (
+    DEFAULT_ORDER_COUNT,
+    OrderPools,
+    fill_orders,
+    marks_after,
+)
+from orderflow.plans.activity.pending_orders import CANCEL_PERCENT, SHIP_PERCENT, shipment
+from orderflow.schema import DELETE, INSERT, KEYS, changes_of
+from orderflow.session import in_parallel, materialize
+from orderflow.sources.publish import Draft
+from orderflow.sources.tables import load_tables
+
+_ORDER_TABLES = ("order_headers", "order_details")
+
+
+@dataclass(frozen=True)
+class _Schedule:
+    """When each job of each cycle, counted from 0, would have run and under which number."""
+
+    first: Call
+    interval_minutes: int
+
+    def time(self, cycle: str, job: str) -> Column:
+        minutes = F.col(cycle) * self.interval_minutes + CYCLE_JOBS.index(job)
+        return moment(self.first.at) + F.lit(MINUTE) * minutes
+
+    def stamp(self, changes: DataFrame, cycle: str, job: str) -> DataFrame:
+        number = F.col(cycle) * len(CYCLE_JOBS) + CYCLE_JOBS.index(job) + self.first.job_seq
+        return changes.withColumns({"job_seq": number, "changed_at": self.time(cycle, job)})
+
+
+def _with_fate(
+    headers: DataFrame, draws: Draws, cycles: int, ship_percent: float, cancel_percent: float
+) -> DataFrame:
+    """Add the cycle in which a pending order is `shipped_in` or else `cancelled_in`, if either."""
+    if not (0 <= ship_percent <= 100 and 0 <= cancel_percent <= 100):
+        raise ValueError("percentages must be from 0 to 100")
+    leave_percent = min(ship_percent + (100 - ship_percent) * cancel_percent / 100, 100)
+    cycle = F.coalesce("created_in", F.lit(0)) + draws.failures("wait", leave_percent, cycles)
+    leaves = is_pending() & (cycle < cycles)
+    ships = draws.chance("fate", 100 * (ship_percent / leave_percent) if leave_percent else 0)
+    return headers.withColumns(
+        {
+            "shipped_in": F.when(leaves & ships, cycle),
+            "cancelled_in": F.when(leaves & ~ships, cycle),
+        }
+    )
+
+
+def _write_history(draft: Draft, headers: DataFrame, lines: DataFrame, schedule: _Schedule) -> None:
+    """Store the tables as the fates leave them, and every change on the way."""
+    shipped_at = schedule.time("shipped_in", "ship_orders")
+    shipping = update_where(headers, F.isnotnull("shipped_in"), shipment(shipped_at), shipped_at)
+    cancelling = delete_where(shipping.table, F.isnotnull("cancelled_in"))
+    cancelled = materialize(cancelling.deleted.select("sales_order_id", "cancelled_in"))
+
+    def feed(name: str, rows: DataFrame, deleted: DataFrame, *updates: DataFrame) -> DataFrame:
+        created = rows.where("created_in IS NOT NULL").withColumn("op", F.lit(INSERT))
+        deleted = deleted.withColumn("op", F.lit(DELETE))
+        changes = [
+            schedule.stamp(created, "created_in", "generate_orders"),
+            *[schedule.stamp(each, "shipped_in", "ship_orders") for each in updates],
+            schedule.stamp(deleted, "cancelled_in", "cancel_orders"),
+        ]
+        return with_envelope(union_all(changes), KEYS[name], draft.schema(name).names)
+
+    cascade = delete_by_keys(lines, cancelled, "sales_order_id", KEYS["order_details"])
+    feeds = (
+        feed("order_headers", headers, cancelling.deleted, as_feed_rows(shipping.updated)),
+        feed("order_details", lines, with_header(lines, cancelled)),
+    )
+    writes = []
+    for name, rows, changes in zip(_ORDER_TABLES, (cancelling.table, cascade.table), feeds):
+        writes.append(partial(draft.replace, name, conform(rows, draft.schema(name))))
+        writes.append(partial(draft.append, changes_of(name), changes))
+    in_parallel(draft.spark, writes)
+
+
+def _cycle_log(headers: DataFrame, cycles: int, schedule: _Schedule) -> DataFrame:
+    """One row per cycle, with what happened in it and the backlog that it left."""
+    kinds = ("created", "shipped", "cancelled")
+    events = headers.where(is_pending()).selectExpr(
+        """stack(3, IF(created_in IS NULL, 'waiting', 'created'), coalesce(created_in, 0),
+                    'shipped', shipped_in, 'cancelled', cancelled_in) AS (kind, cycle)"""
+    )
+    counts = (
+        union_all([events.dropna(), headers.sparkSession.range(cycles).toDF("cycle")])
+        .groupBy("cycle")
+        .agg(*[F.count_if(F.col("kind") == kind).alias(kind) for kind in ("waiting", *kinds)])
+    )
+    backlog = F.sum(F.expr("waiting + created - shipped - cancelled")).over(Window.orderBy("cycle"))
+    started = schedule.time("cycle", "generate_orders").alias("started_at")
+    return counts.select("cycle", started, *kinds, backlog.alias("pending_orders"))
+
+
+def fast_forward_orders(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    cycles: int = 288,
+    orders: int = DEFAULT_ORDER_COUNT,
+    ship_percent: float = SHIP_PERCENT,
+    cancel_percent: float = CANCEL_PERCENT,
+    interval_minutes: int = 5,
+    seed: int = SEED,
+    start: datetime = EXTRACT_TIME,
+) -> DataFrame:
+    """Create, ship and cancel orders for many cycles at once, by default a day's worth.
+
+    The order tables and their feeds come out distributed as if each cycle had run; customers stay
+    as they are. Returns per cycle the orders created, shipped, cancelled and left pending.
+    """
+    check_schedule(cycles, interval_minutes)
+    tables = load_tables(spark, source, verify=True)
+    call = Call.following(tables, "fast_forward_orders", start)
+    schedule, marks = _Schedule(call, interval_minutes), high_water_marks(tables, *_ORDER_TABLES)
+    slots = (
+        generate_rows(spark, cycles * orders)
+        .withColumn("created_in", F.expr(f"position div {max(orders, 1)}"))
+        .withColumn("order_date", schedule.time("created_in", "generate_orders"))
+    )
+
+    def old_and_new(name: str, rows: DataFrame) -> DataFrame:
+        stored = materialize(conform(rows, tables.schema(name), "created_in"))
+        return union_all([tables[name], stored])
+
+    new = fill_orders(slots, Draws(call.seed(seed), "position"), OrderPools.of(tables), marks)
+    headers, lines = in_parallel(
+        spark, [partial(old_and_new, *each) for each in zip(_ORDER_TABLES, new)]
+    )
+    fates = Draws(call.seed(seed), "sales_order_id")
+    headers = _with_fate(headers, fates, cycles, ship_percent, cancel_percent)
+
+    draft = Draft(spark, output, tables)
+    _write_history(draft, headers, lines, schedule)
+    draft.state["job_seq"] = call.job_seq + cycles * len(CYCLE_JOBS) - 1
+    keep_high_water(draft, marks_after(marks, cycles * orders))
+    draft.publish()
+    return _cycle_log(headers, cycles, schedule)

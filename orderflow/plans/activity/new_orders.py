@@ -57,10 +57,11 @@ class OrderPools:
     def of(cls, tables: Tables) -> "OrderPools":
         """Number the candidates; refuse if there is no customer or nothing to sell."""
         products = tables["products"].where(is_sellable())
+        prices = products.selectExpr("product_id", "list_price AS unit_price")
         links = usable_links(tables["customer_addresses"], tables["addresses"])
         numbering = [
             partial(pool_of, tables["customer_profiles"].select("customer_id"), "customer_id"),
-            partial(pool_of, products.selectExpr("product_id", "list_price AS unit_price"), "product_id"),
+            partial(pool_of, prices, "product_id"),
             partial(pool_of, tables["addresses"].select("address_id"), "address_id"),
             partial(grouped_pool_of, links, "customer_id", "address_id"),
         ]

@@ -19,7 +19,7 @@ SHIP_PERCENT = 50.0
 CANCEL_PERCENT = 10.0
 
 
-def shipment(at: datetime) -> dict[str, Column]:
+def shipment(at: datetime | Column) -> dict[str, Column]:
     """The assignments that ship an order."""
     return {
         "status": F.lit(SHIPPED),
@@ -33,7 +33,8 @@ def ship_pending(
 ) -> Outcome:
     """Plan the shipment of each pending order with a chance of `percent`. Needs no shuffle."""
     chosen = is_pending() & Draws(seed, "sales_order_id").chance("ship", percent)
-    return Outcome({"order_headers": update_where(tables["order_headers"], chosen, shipment(at), at)})
+    change = update_where(tables["order_headers"], chosen, shipment(at), at)
+    return Outcome({"order_headers": change})
 
 
 def cancel_pending(tables: Tables, seed: Seed, percent: float = CANCEL_PERCENT) -> Outcome:

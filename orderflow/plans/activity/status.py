@@ -32,7 +32,11 @@ def status_counts(tables: Tables) -> DataFrame:
     )
     orders = conditional_counts(
         tables["order_headers"],
-        {"total_orders": F.lit(True), "pending_orders": is_pending(), "shipped_orders": is_shipped()},
+        {
+            "total_orders": F.lit(True),
+            "pending_orders": is_pending(),
+            "shipped_orders": is_shipped(),
+        },
     )
     return side_by_side([sizes, orders]).select(*STATUS_COLUMNS)
 

@@ -27,7 +27,8 @@ def estimate_revenue_from_sample(
         raise ValueError(f"cannot sample one order in {one_in}")
     tables, draws = load_tables(spark, source), Draws(seed, "sales_order_id")
     headers = tables["order_headers"].select("sales_order_id", "order_date")
-    sampled = [sample_percent(rows, draws, 100 / one_in) for rows in (headers, tables["order_details"])]
+    lines = tables["order_details"]
+    sampled = [sample_percent(rows, draws, 100 / one_in) for rows in (headers, lines)]
     value = F.col("line_total").cast("decimal(25, 4)")
     squares = F.coalesce(F.sum(F.pow(value.cast("double"), 2)), F.lit(0.0))
     return (

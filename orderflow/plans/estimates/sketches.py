@@ -29,7 +29,8 @@ _KEY_COLUMNS = {
 def year_to_date_buyers(sketches: DataFrame) -> DataFrame:
     """Monthly and year-to-date buyer estimates from the stored monthly sketches alone."""
     own = F.col("order_month") == F.col("through")
-    rest_of_year = F.expr("explode(sequence(order_month, make_date(year(order_month), 12, 1), INTERVAL 1 MONTH))")
+    december = "make_date(year(order_month), 12, 1)"
+    rest_of_year = F.expr(f"explode(sequence(order_month, {december}, INTERVAL 1 MONTH))")
     return (
         sketches.withColumn("through", rest_of_year)
         .groupBy("product_category_id", "through")
@@ -46,7 +47,7 @@ def year_to_date_buyers(sketches: DataFrame) -> DataFrame:
 def approx_distinct_buyers(
     spark: SparkSession, source: str, output: str | None = None
 ) -> DataFrame:
-    """Estimate distinct buyers per category, by month and year to date, from HyperLogLog sketches."""
+    """Estimate distinct buyers per category, by month and year to date, with HyperLogLog."""
     tables = load_tables(spark, source)
     orders = tables["order_headers"].select(
         "sales_order_id", "customer_id", month_of("order_date").alias("order_month")
@@ -74,13 +75,14 @@ def approx_order_value_quantiles(spark: SparkSession, source: str) -> DataFrame:
         .select(month_of("order_date").alias("order_month"), "line_total")
     ).withColumn("nearly", F.col("line_total").cast("double"))
     shares = [percent / 100 for percent in PERCENTS]
+    by_percent = F.map_from_arrays(F.lit(list(PERCENTS)), "found")
     estimates = (
         values.groupBy("order_month")
         .agg(
             F.count("*").alias("order_count"),
             F.percentile_approx("nearly", shares, QUANTILE_ACCURACY).alias("found"),
         )
-        .select("*", F.explode(F.map_from_arrays(F.lit(list(PERCENTS)), "found")).alias("pct", "nearly"))
+        .select("*", F.explode(by_percent).alias("pct", "nearly"))
     )
     # Five rows per calendar month are always few enough to broadcast.
     return (

@@ -13,11 +13,13 @@ WITH events AS (
         OR [last_name, company_name, sales_person, email_address, phone] IS DISTINCT FROM
            lag([last_name, company_name, sales_person, email_address, phone]) OVER log
 ), spans AS (
-    SELECT *, lead(happened) OVER (PARTITION BY customer_id ORDER BY change_id NULLS FIRST) AS valid_to
+    SELECT *, lead(happened) OVER (PARTITION BY customer_id ORDER BY change_id NULLS FIRST)
+           AS valid_to
     FROM turns
 )
 SELECT customer_id,
-       row_number() OVER (PARTITION BY customer_id ORDER BY change_id NULLS FIRST)::INT AS version_no,
+       row_number() OVER (PARTITION BY customer_id ORDER BY change_id NULLS FIRST)::INT
+           AS version_no,
        last_name, company_name, sales_person, email_address, phone,
        happened AS valid_from, valid_to, valid_to IS NULL AS is_current
 FROM spans

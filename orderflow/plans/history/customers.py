@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,15 +29,15 @@ AUDITED_COLUMNS = ("title", "first_name", "middle_name", *VERSIONED_COLUMNS)
 def versions_of(
     table: DataFrame, feed: DataFrame, key: Sequence[str], tracked: Sequence[str]
 ) -> DataFrame:
-    """A type 2 dimension: a version per stretch in which a key's `tracked` columns stay the same."""
+    """A type 2 dimension: a version per stretch in which a key's `tracked` columns stay put."""
     events = snapshot_then_feed(table, feed.where(is_deciding()), [*key, *tracked])
-    order, alive = ["change_id", "from_feed"], ~is_delete()
-    state = F.struct(F.when(alive, F.struct(*tracked)).alias("values"))
-    turns = with_running(events, key, order, prior=previous(state)).where(
-        ~state["values"].eqNullSafe(F.col("prior.values"))
-    )
-    spans = with_running(
-        turns, key, order, earlier=sum_before(alive.cast("int")), valid_to=following("changed_at")
+    in_log_order = partial(with_running, key=key, order=["change_id", "from_feed"], keys_like=feed)
+    alive = ~is_delete()
+    values = F.when(alive, F.struct(*tracked))
+    events = in_log_order(events, prior=previous(F.struct(values.alias("values"))))
+    turns = events.where(~values.eqNullSafe(F.col("prior.values")))
+    spans = in_log_order(
+        turns, earlier=sum_before(alive.cast("int")), valid_to=following("changed_at")
     )
     return spans.where(alive).selectExpr(
         *key,
@@ -65,9 +66,9 @@ def customer_column_changes(spark: SparkSession, source: str) -> DataFrame:
     feed = load_tables(spark, source)["customer_feed"]
     image = ("op", "job_seq", *AUDITED_COLUMNS)
     changes = distinct_changes(feed.select("change_id", "customer_id", "changed_at", *image))
-    updates = with_running(changes, ["customer_id"], ["change_id"], old=previous(F.struct(*image))).where(
-        f"op = '{UPDATE_AFTER}' AND old.op = '{UPDATE_BEFORE}' AND old.job_seq = job_seq"
-    )
+    updates = with_running(
+        changes, ["customer_id"], ["change_id"], keys_like=feed, old=previous(F.struct(*image))
+    ).where(f"op = '{UPDATE_AFTER}' AND old.op = '{UPDATE_BEFORE}' AND old.job_seq = job_seq")
     triples = ", ".join(f"'{name}', old.{name}, {name}" for name in AUDITED_COLUMNS)
     fields = f"stack({len(AUDITED_COLUMNS)}, {triples}) AS (column_name, old_value, new_value)"
     return (
@@ -167,7 +168,9 @@ def orders_with_customer_version(spark: SparkSession, source: str) -> DataFrame:
             f" WHEN version.op <> 'delete' THEN version.{column} END AS {column}"
         )
 
-    joined = salted_join(versioned, profiles, "customer_id", spread_by="change_id", keys_like=inserts)
+    joined = salted_join(
+        versioned, profiles, "customer_id", spread_by="change_id", keys_like=inserts
+    )
     return joined.selectExpr(
         "change_id",
         "sales_order_id",

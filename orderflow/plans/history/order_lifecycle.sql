@@ -12,6 +12,7 @@ WITH paths AS (
     WHERE op IN ('insert', 'update_after', 'delete')
     GROUP BY sales_order_id
 )
-SELECT *, (epoch_us(CASE outcome WHEN 'cancelled' THEN cancelled_at WHEN 'shipped' THEN shipped_at END)
+SELECT *, (epoch_us(CASE outcome WHEN 'cancelled' THEN cancelled_at
+       WHEN 'shipped' THEN shipped_at END)
            - epoch_us(created_at)) // 1000000 AS seconds_open
 FROM paths

@@ -36,9 +36,8 @@ def orders_as_of(
     """
     tables = load_tables(spark, source, verify=True)
     feeds = {FEEDS[feed]: tables[feed] for feed in ("order_header_feed", "order_detail_feed")}
-    restored = write_tables(
-        {name: table_as_of(tables[name], feed, KEYS[name], at) for name, feed in feeds.items()}, output
-    )
+    then = {name: table_as_of(tables[name], feed, KEYS[name], at) for name, feed in feeds.items()}
+    restored = write_tables(then, output)
     return with_line_totals(restored["order_headers"], restored["order_details"]).select(
         "sales_order_id",
         "customer_id",
@@ -71,7 +70,9 @@ def order_lifecycle(spark: SparkSession, source: str) -> DataFrame:
         F.max(F.when(is_delete(), time)).alias("cancelled_at"),
         F.count_if(op == UPDATE_AFTER).alias("updates"),
     )
-    end = F.expr("CASE outcome WHEN 'cancelled' THEN cancelled_at WHEN 'shipped' THEN shipped_at END")
+    end = F.expr(
+        "CASE outcome WHEN 'cancelled' THEN cancelled_at WHEN 'shipped' THEN shipped_at END"
+    )
     return orders.withColumn("seconds_open", elapsed("created_at", end, SECOND))
 
 
@@ -94,10 +95,10 @@ def pending_backlog_hourly(
     tables = load_tables(spark, source)
     state = ("sales_order_id", "status", "sub_total", "due_date")
     feed = tables["order_header_feed"].where(F.col("changed_at") <= moment(end))
-    feed = feed.select(
-        *state, "change_id", "op", first_hour_after(F.col("changed_at") - MICROSECOND).alias("first")
-    )
-    initial = tables["order_headers"].where(is_pending()).selectExpr(*state, "'' AS op", "0L AS first")
+    first_hour = first_hour_after(F.col("changed_at") - MICROSECOND)
+    feed = feed.select(*state, "change_id", "op", first_hour.alias("first"))
+    pending = tables["order_headers"].where(is_pending())
+    initial = pending.selectExpr(*state, f"'{INSERT}' AS op", "0L AS first")
 
     # With one change kept per order and hour, an order's window holds at most `hours` + 1 rows.
     states = union_all([latest_changes(feed, ["sales_order_id", "first"]), initial])
@@ -109,7 +110,8 @@ def pending_backlog_hourly(
     spells = (
         states.withColumn("until", F.least(F.min("first").over(newer), F.lit(hours)))
         .where(is_pending() & ~is_delete() & (F.col("first") < F.col("until")))
-        .withColumn("due", F.least(F.greatest("first", first_hour_after(F.col("due_date"))), "until"))
+        .withColumn("due", F.greatest("first", first_hour_after(F.col("due_date"))))
+        .withColumn("due", F.least("due", "until"))
     )
     steps = spells.selectExpr(
         "sub_total", "stack(3, first, 1, 0, due, 0, 1, until, -1, -1) AS (hour, pending, overdue)"

@@ -1,6 +1,7 @@
 WITH matched AS (
     SELECT o.change_id, o.sales_order_id, o.customer_id, v.change_id AS version_change_id, v.op,
-           v.sales_person, v.phone, coalesce(v.captured_at > o.captured_at, false) AS version_came_late
+           v.sales_person, v.phone,
+           coalesce(v.captured_at > o.captured_at, false) AS version_came_late
     FROM order_header_feed o
     LEFT JOIN (SELECT * FROM customer_feed WHERE op IN ('insert', 'update_after', 'delete')) v
            ON v.customer_id = o.customer_id AND v.changed_at <= o.order_date

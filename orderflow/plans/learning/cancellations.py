@@ -5,14 +5,13 @@ from datetime import datetime
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.functions.times import moment
 from orderflow.operators.changes import earliest_changes, is_delete
-from orderflow.plans.learning.features import HASHED_FEATURES, HEADER_FEATURES, with_header_features
+from orderflow.plans.learning.features import HEADER_FEATURES, feature_hasher, with_header_features
 from orderflow.plans.learning.reporting import publish_scored, store_model
 from orderflow.schema import INSERT
 from orderflow.session import materialize_measured
@@ -22,7 +21,7 @@ from orderflow.sources.tables import load_tables
 
 def fit_cancellation_model(examples: DataFrame) -> PipelineModel:
     """A logistic regression on headers that have their features and a 0/1 `label`."""
-    hasher = FeatureHasher(inputCols=list(HEADER_FEATURES), outputCol="features", numFeatures=HASHED_FEATURES)
+    hasher = feature_hasher(HEADER_FEATURES)
     return Pipeline(stages=[hasher, LogisticRegression(regParam=0.01, tol=1e-4)]).fit(examples)
 
 
@@ -56,7 +55,8 @@ def predict_cancellations(
     """
     feed = load_tables(spark, source)["order_header_feed"]
     created = earliest_changes(feed.where(F.col("op") == INSERT), ["sales_order_id"])
-    deleted = feed.where(is_delete()).groupBy("sales_order_id").agg(F.min("changed_at").alias("deleted_at"))
+    deletes = feed.where(is_delete())
+    deleted = deletes.groupBy("sales_order_id").agg(F.min("changed_at").alias("deleted_at"))
     orders, measured = materialize_measured(
         with_header_features(created.join(deleted, "sales_order_id", "left")).select(
             "sales_order_id",

@@ -1,7 +1,9 @@
 """What is known about an order at the moment it is placed."""
 
+from collections.abc import Iterable
+
+from pyspark.ml.feature import FeatureHasher
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 # Categories are hashed into this many slots, so that nulls and unseen values need no dictionary.
 HASHED_FEATURES = 512
@@ -17,6 +19,11 @@ HEADER_FEATURES = {
 }
 
 
+def feature_hasher(columns: Iterable[str]) -> FeatureHasher:
+    """The pipeline stage that turns `columns` into the vector `features`."""
+    return FeatureHasher(inputCols=list(columns), outputCol="features", numFeatures=HASHED_FEATURES)
+
+
 def with_header_features(headers: DataFrame) -> DataFrame:
     """Add the `HEADER_FEATURES`. None reads the status, the revision or a later time."""
     return headers.selectExpr("*", *[f"{sql} AS {name}" for name, sql in HEADER_FEATURES.items()])

@@ -2,7 +2,7 @@
 
 The feeds are first reduced to one row per hour, so every window here is bounded by the calendar.
 Changes come in clumps (an order brings its lines), which makes counts vary more than a Poisson law
-allows. That excess is learned per feed as well, from medians, which the anomalies cannot drag along.
+allows. That excess is learned per feed too, from medians, which anomalies cannot drag along.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -32,7 +32,10 @@ def _hourly_counts(changes: DataFrame) -> DataFrame:
     return (
         union_all([calls, calendar])
         .groupBy("feed_name", "hour")
-        .agg(F.count("job_seq").alias("calls"), *[F.expr(f"coalesce(sum({k}), 0) {k}") for k in _KINDS])
+        .agg(
+            F.count("job_seq").alias("calls"),
+            *[F.coalesce(F.sum(kind), F.lit(0)).alias(kind) for kind in _KINDS],
+        )
         .withColumn("changes", F.expr(" + ".join(_KINDS)))
     )
 
@@ -80,7 +83,8 @@ def find_anomalies(changes: DataFrame, threshold: float) -> DataFrame:
         return F.col(deviance) / F.greatest(typical / _USUAL_DEVIANCE[deviance], F.lit(1.0))
 
     last_active = F.max(F.when(is_active, F.col("hour"))).over(feed.orderBy("hour"))
-    hours = hours.withColumns({"last_active": last_active, **{d: standardised(d) for d in _USUAL_DEVIANCE}})
+    deviances = {name: standardised(name) for name in _USUAL_DEVIANCE}
+    hours = hours.withColumns({"last_active": last_active, **deviances})
     # A run of silent hours shares its last active hour, so its evidence adds up to one finding.
     evidence = hours.selectExpr(
         "*",

@@ -28,7 +28,7 @@ from orderflow.operators.generate import (
 )
 from orderflow.operators.lines import with_header, with_product
 from orderflow.operators.mutate import rows_with_keys
-from orderflow.operators.picks import grouped_pool_of, pick_related, pick_weighted
+from orderflow.operators.picks import grouped_pool_of, pick_related, pick_weighted, weighted_pool_of
 from orderflow.operators.pricing import order_prices
 from orderflow.operators.running import sum_before, with_running
 from orderflow.plans.activity.calls import high_water_marks
@@ -39,6 +39,9 @@ from orderflow.sources.tables import Tables, load_tables
 
 _LINE = ("product_id", "order_qty", "unit_price_discount")
 
+# What is already known about an order when each frequency table is drawn from.
+_GIVEN = {"timing": [], "buyers": [], "baskets": ["category"], "companions": ["lead"]}
+
 
 def learn_order_shapes(tables: Tables) -> tuple[dict[str, DataFrame], int]:
     """The frequency tables and the number of orders behind them.
@@ -55,14 +58,17 @@ def learn_order_shapes(tables: Tables) -> tuple[dict[str, DataFrame], int]:
     headers = rows_with_keys(
         tables["order_headers"], tables["customer_profiles"], "customer_id", KEYS["order_headers"]
     )
+    hour = ticks("order_date", HOUR).alias("hour")
     buyer = ("customer_id", "online_order_flag", "ship_method")
     orders, measured = materialize_measured(
         headers.join(baskets, "sales_order_id").select(
-            "sales_order_id", ticks("order_date", HOUR).alias("hour"), *buyer, "first.*", "line_count"
+            "sales_order_id", hour, *buyer, "first.*", "line_count"
         ),
         orders=F.count("*"),
     )
-    leads = orders.selectExpr("sales_order_id", "sales_order_detail_id AS first_id", "product_id AS lead")
+    leads = orders.selectExpr(
+        "sales_order_id", "sales_order_detail_id AS first_id", "product_id AS lead"
+    )
     further = with_header(lines, leads).where("sales_order_detail_id <> first_id")
 
     def frequencies(rows: DataFrame, *columns: str) -> DataFrame:
@@ -80,14 +86,16 @@ def learn_order_shapes(tables: Tables) -> tuple[dict[str, DataFrame], int]:
 def draw_lookalikes(
     shapes: Mapping[str, DataFrame], tables: Tables, count: int, seed: int, marks: Mapping[str, int]
 ) -> dict[str, DataFrame]:
-    """`count` pending orders drawn from `shapes`, at today's list prices, with ids above `marks`."""
+    """`count` pending orders drawn from `shapes`, at list prices, with ids above `marks`."""
+    indexing = [partial(weighted_pool_of, shapes[name], given) for name, given in _GIVEN.items()]
+    timing, buyers, baskets, companions = in_parallel(tables.spark, indexing)
     draws = Draws(seed, "position")
     within_hour = F.lit(MILLISECOND) * draws.below("moment", HOUR // MILLISECOND)
     orders = materialize(
         generate_rows(tables.spark, count)
-        .transform(pick_weighted, draws, "timing", shapes["timing"])
-        .transform(pick_weighted, draws, "buyer", shapes["buyers"])
-        .transform(pick_weighted, draws, "basket", shapes["baskets"], ["category"])
+        .transform(pick_weighted, draws, "timing", timing)
+        .transform(pick_weighted, draws, "buyer", buyers)
+        .transform(pick_weighted, draws, "basket", baskets)
         .withColumn("order_date", tick_start("hour", HOUR) + within_hour)
         .withColumn("sales_order_id", F.col("position") + (marks["order_headers"] + 1))
     )
@@ -96,7 +104,7 @@ def draw_lookalikes(
     firsts = with_running(orders, [], ["position"], earlier_lines=sum_before("line_count"))
     leads = firsts.selectExpr(*carried, "line_count", "product_id AS lead")
     further = repeat_rows(leads, F.col("line_count") - 1, "line_no").transform(
-        pick_weighted, draws.within("line_no"), "companion", shapes["companions"], ["lead"]
+        pick_weighted, draws.within("line_no"), "companion", companions
     )
     line_id = F.expr("coalesce(earlier_lines, 0) + line_no") + (marks["order_details"] + 1)
     lines = (

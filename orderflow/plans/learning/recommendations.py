@@ -32,7 +32,7 @@ _PAIR = ["customer_id", "product_id"]
 
 
 def _purchases(tables: Tables, cutoff: datetime) -> DataFrame:
-    """Each pair of known customer and sellable product that occurs, and if it does before `cutoff`."""
+    """Who bought which sellable product, and whether that `is_known` by the time of `cutoff`."""
     orders = salted_join(
         tables["order_headers"].select("sales_order_id", "customer_id", "order_date"),
         tables["customer_profiles"].select("customer_id"),
@@ -67,30 +67,25 @@ def _ranked_shelves(known: DataFrame) -> DataFrame:
     return placed.withColumn("place", F.col("position") + 1).drop("standing", "position")
 
 
-def _candidates(known: DataFrame, purchases: int, list_size: int) -> DataFrame:
+def _candidates(
+    tastes: DataFrame, shelves: DataFrame, known: DataFrame, purchases: int, list_size: int
+) -> DataFrame:
     """Scored products that a customer has not bought, from the fronts of their shelves.
 
     Going `list_size` places further than the customer has bought from a shelf is sure to reach that
     many new products, if the shelf has them. The whole range covers the categories new to them.
     """
-    tastes, shelves = in_parallel(
-        known.sparkSession,
-        [
-            partial(materialize, _on_shelves(known).groupBy("customer_id", "shelf").count()),
-            partial(materialize, _ranked_shelves(known)),
-        ],
-    )
     places = repeat_rows(tastes, F.col("count") + list_size, "place")
     offers = salted_join(places, shelves, ["shelf", "place"], "inner", spread_by="customer_id")
     own = F.when(F.col("shelf") == _WHOLE_RANGE, 0).otherwise(F.col("count"))
     score = F.col("buyers") * (own / F.col("category_buyers") + PRIOR_PURCHASES / max(purchases, 1))
-    scored = offers.groupBy(_PAIR).agg(F.max(score).alias("score"), F.max("buyers").alias("buyers"))
-    return scored.join(known, _PAIR, "anti")
+    return offers.groupBy(_PAIR).agg(F.max(score).alias("score")).join(known, _PAIR, "anti")
 
 
-def _best(candidates: DataFrame, by: str, list_size: int) -> DataFrame:
-    rank = F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc(by), "product_id"))
-    ranked = candidates.select("customer_id", rank.alias("list_rank"), "product_id", by)
+def _best(candidates: DataFrame, list_size: int) -> DataFrame:
+    by_score = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
+    rank = F.row_number().over(by_score).alias("list_rank")
+    ranked = candidates.select("customer_id", rank, "product_id", "score")
     return ranked.where(F.col("list_rank") <= list_size)
 
 
@@ -127,7 +122,12 @@ def recommend_products(
     purchases, measured = materialize_measured(
         _purchases(load_tables(spark, source), cutoff), known=F.count_if("is_known")
     )
-    candidates = materialize(_candidates(purchases.where("is_known"), measured["known"], list_size))
-    judge = partial(_hit_rates, purchases.where("NOT is_known"), _best(candidates, "buyers", list_size))
-    lists = _best(candidates, "score", list_size)
+    known = purchases.where("is_known")
+    model = _on_shelves(known).groupBy("customer_id", "shelf").count(), _ranked_shelves(known)
+    tastes, shelves = in_parallel(spark, [partial(materialize, table) for table in model])
+    lists, bestsellers = (
+        _best(_candidates(each, shelves, known, measured["known"], list_size), list_size)
+        for each in (tastes, tastes.where(F.col("shelf") == _WHOLE_RANGE))
+    )
+    judge = partial(_hit_rates, purchases.where("NOT is_known"), bestsellers)
     return publish_scored(Draft(spark, output), "recommendations", lists, judge)

@@ -17,8 +17,9 @@ def store_model(draft: Draft, name: str, model: PipelineModel) -> PipelineModel:
 
     A freshly fitted model holds its training summary, which cannot always be sent to executors.
     """
-    path = draft.state.setdefault("models", {})[name] = draft.new_directory(f"{name}_model")
+    path = draft.new_directory(f"{name}_model")
     model.save(path)
+    draft.state.setdefault("models", {})[name] = draft.folder.shorten(path)
     return PipelineModel.load(path)
 
 
@@ -34,4 +35,5 @@ def publish_scored(
 
 def load_model(spark: SparkSession, folder: str, name: str) -> PipelineModel:
     """The model that produced the table `name` of a published folder."""
-    return PipelineModel.load(load_published(spark, folder).state["models"][name])
+    published = load_published(spark, folder)
+    return PipelineModel.load(published.folder.resolve(published.state["models"][name]))

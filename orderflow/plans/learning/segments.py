@@ -2,6 +2,7 @@
 
 from dataclasses import asdict, dataclass
 from datetime import datetime
+from itertools import compress
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -44,17 +45,17 @@ class Segmentation:
         return customers.withColumn("point", F.array(scaled))
 
     def nearest(self) -> Column:
-        """The squared `distance` from `point` to its nearest centre, and that centre's `segment`."""
-        options = [
-            f"struct({' + '.join(f'pow(point[{axis}] - ({x!r}d), 2)' for axis, x in enumerate(centre))}"
-            f" AS distance, {segment} AS segment)"
-            for segment, centre in enumerate(self.centres)
-        ]
-        return F.expr(f"array_min(array({', '.join(options)}))")
+        """The squared `distance` from `point` to the nearest centre, and its `segment`."""
+        options = []
+        for segment, centre in enumerate(self.centres):
+            distance = sum((F.col("point")[axis] - x) ** 2 for axis, x in enumerate(centre))
+            options.append(F.struct(distance.alias("distance"), F.lit(segment).alias("segment")))
+        return F.array_min(F.array(options))
 
     def place(self, customers: DataFrame) -> DataFrame:
         """Add `segment` to any rows that have the `MEASURES`."""
-        return self.with_point(customers).withColumn("segment", self.nearest()["segment"]).drop("point")
+        placed = self.with_point(customers).withColumn("segment", self.nearest()["segment"])
+        return placed.drop("point")
 
 
 def _fit_centres(customers: DataFrame, model: Segmentation, segments: int, seed: int) -> None:
@@ -64,9 +65,10 @@ def _fit_centres(customers: DataFrame, model: Segmentation, segments: int, seed:
         points.select(array_to_vector("point").alias("features"))
     )
     sizes = fitted.summary.clusterSizes
-    model.centres.extend(each.tolist() for each, size in zip(fitted.clusterCenters(), sizes) if size)
+    model.centres.extend(each.tolist() for each in compress(fitted.clusterCenters(), sizes))
     while len(model.centres) < segments:
-        distance, farthest = points.agg(F.max(F.struct(model.nearest()["distance"], "point"))).first()[0]
+        remotest = F.max(F.struct(model.nearest()["distance"], "point"))
+        distance, farthest = points.agg(remotest).first()[0]
         if distance < 1e-18:
             return
         model.centres.append(farthest)

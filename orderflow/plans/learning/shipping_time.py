@@ -3,7 +3,6 @@
 from datetime import datetime
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 from orderflow.functions.times import HOUR, MICROSECOND, elapsed, moment
 from orderflow.operators.eligibility import has_sound_shipment
 from orderflow.operators.pricing import with_line_totals
-from orderflow.plans.learning.features import HASHED_FEATURES, HEADER_FEATURES, with_header_features
+from orderflow.plans.learning.features import HEADER_FEATURES, feature_hasher, with_header_features
 from orderflow.plans.learning.reporting import publish_scored, store_model
 from orderflow.session import materialize_measured
 from orderflow.sources.publish import Draft
@@ -41,15 +40,16 @@ def fit_shipping_model(examples: DataFrame) -> PipelineModel:
     Delays multiply, and the mean of a logarithm estimates the median, which is what minimises the
     absolute error.
     """
-    hasher = FeatureHasher(inputCols=FEATURES, outputCol="features", numFeatures=HASHED_FEATURES)
     ridge = LinearRegression(solver="normal", regParam=0.002)
-    return Pipeline(stages=[hasher, ridge]).fit(examples.withColumn("label", F.log1p("actual_hours")))
+    labelled = examples.withColumn("label", F.log1p("actual_hours"))
+    return Pipeline(stages=[feature_hasher(FEATURES), ridge]).fit(labelled)
 
 
 def with_predicted_hours(orders: DataFrame, model: PipelineModel) -> DataFrame:
     """Predict the shipping time of orders that have their features."""
     bounded = F.least(F.greatest("prediction", F.lit(0.0)), F.lit(_MAX_LOG_HOURS))
-    return model.transform(orders).select(*orders.columns, F.expm1(bounded).alias("predicted_hours"))
+    hours = F.expm1(bounded).alias("predicted_hours")
+    return model.transform(orders).select(*orders.columns, hours)
 
 
 def predict_shipping_time(
@@ -84,11 +84,11 @@ def predict_shipping_time(
         scored = with_predicted_hours(later, store_model(draft, "shipping_predictions", model))
 
     def errors(stored: DataFrame) -> DataFrame:
-        actual = F.col("actual_hours")
+        actual, median = F.col("actual_hours"), measured["median"] or 0.0
         return stored.agg(
             F.count("*").alias("scored_orders"),
             F.avg(F.abs(actual - F.col("predicted_hours"))).alias("model_mean_absolute_error"),
-            F.avg(F.abs(actual - (measured["median"] or 0.0))).alias("baseline_mean_absolute_error"),
+            F.avg(F.abs(actual - median)).alias("baseline_mean_absolute_error"),
         )
 
     scored = scored.select("sales_order_id", "predicted_hours", "actual_hours")

@@ -36,7 +36,7 @@ def mask_customers(
 ) -> DataFrame:
     """Replace every customer's personal columns with synthetic values that ignore the old ones.
 
-    Only the id and the salesperson are read. Undeclared columns, which may be personal, are dropped.
+    Only the id and the salesperson are read. Undeclared columns may be personal and are dropped.
     """
     draws = Draws(seed, "customer_id")
     masked = (
@@ -91,10 +91,14 @@ def mask_feed_phones(spark: SparkSession, source: str, output: str | None = None
     tables = load_tables(spark, source)
     secret = spark.conf.get(MASK_SECRET_SETTING, str(SEED))
     row_ids = {"customer_profiles": "customer_id", "customer_feed": "change_id"}
-    stored = write_tables({name: with_masked_phone(tables[name], secret) for name in row_ids}, output)
+    masked = {name: with_masked_phone(tables[name], secret) for name in row_ids}
+    stored = write_tables(masked, output)
     profiles, feed = (
         stored[name].selectExpr(
-            f"'{name}' AS source_table", f"{row_id} AS row_id", "customer_id", "phone AS masked_phone"
+            f"'{name}' AS source_table",
+            f"{row_id} AS row_id",
+            "customer_id",
+            "phone AS masked_phone",
         )
         for name, row_id in row_ids.items()
     )

@@ -29,7 +29,7 @@ def sample_customers(
     size: int | None = None,
     seed: int = SEED,
 ) -> DataFrame:
-    """Choose an exact number of different customers: `size`, or else `percent` of all, rounded up."""
+    """Choose an exact number of customers: `size`, or else `percent` of all, rounded up."""
     customers = load_tables(spark, source)["customer_profiles"]
     if size is None:
         size = ceil(customers.count() * Fraction(str(percent)) / 100)

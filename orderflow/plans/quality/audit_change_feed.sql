@@ -9,7 +9,8 @@ WITH events AS (
 ), context AS (
     SELECT *,
            nullif(lag(CASE WHEN op = 'delete' THEN 'absent'
-                           WHEN op IN ('insert', 'update_after') THEN image END IGNORE NULLS) OVER log,
+                           WHEN op IN ('insert', 'update_after')
+                               THEN image END IGNORE NULLS) OVER log,
                   'absent') AS prior_image,
            lag(op || job_seq) OVER log AS step_before,
            lead(op || job_seq) OVER log AS step_after

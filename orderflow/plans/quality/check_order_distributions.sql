@@ -7,9 +7,11 @@ WITH buckets(measure_name, bucket_name, share) AS (
     SELECT 'lines', if(count(order_qty) BETWEEN 1 AND 5, count(order_qty)::VARCHAR, 'other')
     FROM order_headers LEFT JOIN order_details USING (sales_order_id) GROUP BY sales_order_id
     UNION ALL
-    SELECT 'quantity', if(order_qty BETWEEN 1 AND 10, order_qty::VARCHAR, 'other') FROM order_details
+    SELECT 'quantity', if(order_qty BETWEEN 1 AND 10, order_qty::VARCHAR, 'other')
+    FROM order_details
     UNION ALL
-    SELECT 'discount', CASE unit_price_discount WHEN 0 THEN '0.00' WHEN 0.1 THEN '0.10' ELSE 'other' END
+    SELECT 'discount', CASE unit_price_discount WHEN 0 THEN '0.00'
+           WHEN 0.1 THEN '0.10' ELSE 'other' END
     FROM order_details
 ), counted AS (
     SELECT b.measure_name, b.bucket_name, share, count(c.bucket_name) AS observed
@@ -23,4 +25,5 @@ WITH buckets(measure_name, bucket_name, share) AS (
 ), scored AS (
     SELECT *, (observed - expected) / nullif(sqrt(expected * (1 - share)), 0) AS z FROM compared
 )
-SELECT measure_name, bucket_name, observed, expected, if(abs(z) <= 1e-9, 0, z) AS z_score FROM scored
+SELECT measure_name, bucket_name, observed, expected, if(abs(z) <= 1e-9, 0, z) AS z_score
+FROM scored

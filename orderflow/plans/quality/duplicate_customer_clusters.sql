@@ -13,6 +13,7 @@ WITH RECURSIVE contacts AS (
     UNION
     SELECT origin, b FROM reached JOIN links ON a = customer_id WHERE origin < b
 )
-SELECT customer_id, min(origin) AS cluster_id, count(*) OVER (PARTITION BY min(origin)) AS cluster_size
+SELECT customer_id, min(origin) AS cluster_id,
+       count(*) OVER (PARTITION BY min(origin)) AS cluster_size
 FROM reached
 GROUP BY customer_id

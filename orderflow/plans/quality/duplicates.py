@@ -16,7 +16,7 @@ def contact_links(customers: DataFrame) -> DataFrame:
     """
     phone = F.when(F.col("phone").rlike("[1-9]"), digits("phone"))
     contacts = (
-        customers.select("customer_id", clean_email("email_address").alias("email"), phone.alias("phone"))
+        customers.withColumns({"email": clean_email("email_address"), "phone": phone})
         .unpivot("customer_id", ["email", "phone"], "kind", "contact")
         .dropna()
     )
@@ -33,7 +33,8 @@ def duplicate_customer_clusters(spark: SparkSession, source: str) -> DataFrame:
     """Group the customers that chains of shared emails or phones connect, under their lowest id."""
     customers = load_tables(spark, source)["customer_profiles"]
     members = connected_components(contact_links(customers))
-    sized = salted_join(members, members.groupBy("component").count(), "component", spread_by="node")
+    sizes = members.groupBy("component").count()
+    sized = salted_join(members, sizes, "component", spread_by="node")
     return customers.join(sized, F.col("customer_id") == F.col("node"), "left").selectExpr(
         "customer_id",
         "coalesce(component, customer_id) AS cluster_id",

@@ -2,15 +2,22 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderflow.functions.rows import names_where
+from orderflow.functions.rows import fingerprint, names_where
 from orderflow.functions.times import MILLISECOND, elapsed
-from orderflow.operators.changes import is_deciding, is_delete, snapshot_then_feed, union_all
+from orderflow.operators.changes import (
+    distinct_changes,
+    is_deciding,
+    is_delete,
+    snapshot_then_feed,
+    union_all,
+)
+from orderflow.operators.eligibility import is_pending, is_shipped
 from orderflow.operators.quantiles import exact_percentiles
 from orderflow.operators.running import following, least_after, previous, with_running
-from orderflow.schema import DELETE, FEEDS, INSERT, KEYS, UPDATE_AFTER, UPDATE_BEFORE
+from orderflow.schema import DELETE, FEEDS, INSERT, KEYS, SHIPPED, UPDATE_AFTER, UPDATE_BEFORE
 from orderflow.session import materialize
 from orderflow.sources.tables import Tables, load_tables
 
@@ -38,7 +45,7 @@ def all_feeds(tables: Tables) -> DataFrame:
 
 
 def job_receipts(spark: SparkSession, source: str) -> DataFrame:
-    """Rebuild from the feeds how many rows each job call inserted, updated and deleted, and when."""
+    """Rebuild from the feeds what each job call inserted, updated and deleted, and when."""
     ops = {"inserted": INSERT, "updated": UPDATE_AFTER, "deleted": DELETE}
     per_row = (
         all_feeds(load_tables(spark, source))
@@ -58,20 +65,22 @@ def job_receipts(spark: SparkSession, source: str) -> DataFrame:
 
 def audit_feed(table: DataFrame, feed: DataFrame, key: str) -> DataFrame:
     """A row per change and `finding`, from checking it against its key's state just before it."""
-    changed = table.join(feed.select(key).distinct(), key, "semi")
-    events = snapshot_then_feed(changed, feed, ["job_seq", *table.columns])
-    image, step = F.struct(table.columns), F.struct("op", "job_seq")
+    image = fingerprint(table.columns)
+    changed = table.withColumn("image", image).join(feed.select(key).distinct(), key, "semi")
+    events = snapshot_then_feed(changed, feed.withColumn("image", image), [key, "job_seq", "image"])
+    image, step = F.col("image"), F.struct("op", "job_seq")
     state = F.when(is_deciding(), F.struct(F.when(~is_delete(), image).alias("image")))
     checked = with_running(
         events,
         [key],
         ["change_id", "from_feed"],
+        keys_like=feed,
         _state=previous(state),
         _last=previous(step),
         _next=following(step),
     )
 
-    def paired_with(neighbour: str, op: str):
+    def paired_with(neighbour: str, op: str) -> Column:
         return F.expr(f"({neighbour}.op = '{op}' AND {neighbour}.job_seq = job_seq) IS TRUE")
 
     op, prior = F.col("op"), F.col("_state.image")
@@ -92,18 +101,49 @@ def audit_change_feed(spark: SparkSession, source: str) -> DataFrame:
     return audit_feed(tables["order_headers"], tables["order_header_feed"], "sales_order_id")
 
 
+def audit_order_transitions(spark: SparkSession, source: str) -> DataFrame:
+    """Find header changes that break the rules which the changing jobs keep.
+
+    Orders start pending and only pending ones are cancelled. Shipping is final, sets the ship date
+    and raises the revision by one, and every update advances `modified_date`. An update whose old
+    image was lost cannot be judged.
+    """
+    feed = load_tables(spark, source)["order_header_feed"]
+    image = ("op", "job_seq", "status", "revision_number", "modified_date")
+    changes = with_running(
+        distinct_changes(feed.select("change_id", "sales_order_id", "ship_date", *image)),
+        ["sales_order_id"],
+        ["change_id"],
+        keys_like=feed,
+        old=previous(F.struct(*image)),
+    )
+    updates = F.expr(f"op = '{UPDATE_AFTER}' AND old.op = '{UPDATE_BEFORE}'")
+    updates &= F.expr("old.job_seq = job_seq")
+    was_shipped = F.col("old.status") == SHIPPED
+    ships = updates & is_shipped() & ~was_shipped
+    rules = {
+        "created_not_pending": (F.col("op") == INSERT) & ~is_pending(),
+        "cancelled_not_pending": is_delete() & ~is_pending(),
+        "shipment_undone": updates & was_shipped & ~is_shipped(),
+        "shipped_without_date": ships & F.isnull("ship_date"),
+        "shipped_without_revision": ships & F.expr("revision_number <> old.revision_number + 1L"),
+        "update_not_stamped": updates & F.expr("modified_date <= old.modified_date"),
+    }
+    finding = F.explode(names_where(rules)).alias("finding")
+    return changes.select("change_id", finding, "sales_order_id", "status")
+
+
 def feed_delivery_report(spark: SparkSession, source: str) -> DataFrame:
     """Measure per feed and day the repeats, the late and overtaken changes, and the capture lag.
 
     A change is overtaken if a later change to the same row was captured before it.
     """
-    changes = (
-        all_feeds(load_tables(spark, source))
-        .groupBy("feed_name", "row_id", "change_id", "changed_at", "captured_at")
-        .agg(F.count("*").alias("deliveries"))
+    feeds, row = all_feeds(load_tables(spark, source)), ["feed_name", "row_id"]
+    changes = feeds.groupBy(*row, "change_id", "changed_at", "captured_at").agg(
+        F.count("*").alias("deliveries")
     )
     ordered = with_running(
-        changes, ["feed_name", "row_id"], ["change_id"], successor=least_after("captured_at")
+        changes, row, ["change_id"], keys_like=feeds, successor=least_after("captured_at")
     )
     group = ["feed_name", "change_day"]
     lags = materialize(

@@ -25,7 +25,9 @@ def audit_foreign_keys(spark: SparkSession, source: str) -> DataFrame:
     parents = sorted({each.parent for each in FOREIGN_KEYS})
     known = union_all(
         [
-            tables[name].selectExpr(f"{n} AS parent_no", f"{KEYS[name][0]} AS value", "true AS found")
+            tables[name].selectExpr(
+                f"{n} AS parent_no", f"{KEYS[name][0]} AS value", "true AS found"
+            )
             for n, name in enumerate(parents)
         ]
     )
@@ -38,7 +40,7 @@ def audit_foreign_keys(spark: SparkSession, source: str) -> DataFrame:
         ]
     )
     checked = uses.groupBy(uses.columns).count().join(known, ["parent_no", "value"], "left")
-    labels = ", ".join(f"({n}, '{key.child}', '{key.column}')" for n, key in enumerate(FOREIGN_KEYS))
+    labels = ", ".join(f"({n}, '{k.child}', '{k.column}')" for n, k in enumerate(FOREIGN_KEYS))
     every_key = spark.sql(f"VALUES {labels} AS keys(key_no, child_table, child_column)")
     orphan = "FILTER (WHERE value IS NOT NULL AND found IS NULL)"
     figures = [
@@ -50,11 +52,12 @@ def audit_foreign_keys(spark: SparkSession, source: str) -> DataFrame:
         f"count(value) {orphan} AS missing_keys",
         f"min(value) {orphan} AS first_missing_key",
     ]
-    return union_all([checked, every_key]).groupBy("key_no").agg(*map(F.expr, figures)).drop("key_no")
+    per_key = union_all([checked, every_key]).groupBy("key_no")
+    return per_key.agg(*map(F.expr, figures)).drop("key_no")
 
 
 def find_code_collisions(spark: SparkSession, source: str) -> DataFrame:
-    """Find the emails and order codes that several rows share, ignoring case and trailing spaces."""
+    """Find emails and order codes that several rows share, ignoring case and trailing spaces."""
     tables = load_tables(spark, source)
     codes = union_all(
         [

@@ -114,7 +114,8 @@ def check_order_distributions(spark: SparkSession, source: str) -> DataFrame:
         .agg(F.count("is_case").alias("observed"), F.max("share").alias("share"))
     )
     observed, share = F.col("observed"), F.col("share")
-    expected = share * F.sum(F.when(share.isNotNull(), observed)).over(Window.partitionBy("measure_name"))
+    regular = F.sum(F.when(share.isNotNull(), observed)).over(Window.partitionBy("measure_name"))
+    expected = share * regular
     z_score = F.try_divide(observed - expected, F.sqrt(expected * (1 - share)))
     return counts.withColumns(
         {"expected": expected, "z_score": F.when(F.abs(z_score) <= 1e-9, 0.0).otherwise(z_score)}
@@ -130,7 +131,8 @@ def profile_columns(table: DataFrame) -> DataFrame:
     is_text = f"array({', '.join(str(kind == 'string') for _, kind in table.dtypes)})[column_no]"
     cells = F.posexplode(F.array([F.col(name).cast("string") for name in names]))
     values = table.select(cells.alias("column_no", "value")).groupBy("column_no", "value").count()
-    every_column = table.sparkSession.range(len(names)).selectExpr("int(id) AS column_no", "0L AS count")
+    numbers = table.sparkSession.range(len(names))
+    every_column = numbers.selectExpr("int(id) AS column_no", "0L AS count")
     figures = [
         "sum(count) AS row_count",
         "sum(count) FILTER (WHERE value IS NULL) AS null_count",

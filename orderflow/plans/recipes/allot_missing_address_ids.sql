@@ -1,5 +1,7 @@
 SELECT customer_id,
-       row_number() OVER (ORDER BY customer_id) + (SELECT coalesce(max(address_id), 0) FROM addresses)
+       row_number() OVER (ORDER BY customer_id)
+           + (SELECT coalesce(max(address_id), 0) FROM addresses)
            AS address_id
 FROM customer_profiles
-WHERE customer_id NOT IN (SELECT customer_id FROM customer_addresses JOIN addresses USING (address_id))
+WHERE customer_id NOT IN (SELECT customer_id
+    FROM customer_addresses JOIN addresses USING (address_id))

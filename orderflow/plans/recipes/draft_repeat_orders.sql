@@ -3,4 +3,5 @@ SELECT customer_id, ship_to_address_id, ship_method, TIMESTAMP '2025-01-01' AS o
        1 AS status, true AS online_order_flag, ship_to_address_id AS bill_to_address_id,
        'Simulated order' AS order_comment, TIMESTAMP '2025-01-01' AS modified_date
 FROM order_headers h
-QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY h.order_date DESC, sales_order_id DESC) = 1
+QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY h.order_date DESC,
+    sales_order_id DESC) = 1

@@ -109,15 +109,14 @@ def snapshot_tables(spark: SparkSession, source: str, output: str | None = None)
     """Copy the seven tables into a version that needs no other files; return their row counts."""
     tables = load_tables(spark, source, verify=True)
     copy = write_tables({name: tables[name] for name in TABLES}, output, tables.only())
-    return union_all(
-        [copy[name].selectExpr(f"'{name}' AS table_name", "count(*) AS row_count") for name in TABLES]
-    )
+    count = "count(*) AS row_count"
+    return union_all([copy[name].selectExpr(f"'{name}' AS table_name", count) for name in TABLES])
 
 
 def reserve_order_ids(
     spark: SparkSession, source: str, output: str | None = None, *, count: int | None = None
 ) -> DataFrame:
-    """Set aside order ids for another system, by default as many as there are orders; return them."""
+    """Set aside and return order ids for another system, by default as many as there are orders."""
     tables = load_tables(spark, source)
     count = tables["order_headers"].count() if count is None else count
     mark = high_water_marks(tables, "order_headers")["order_headers"]

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderflow.defaults import SEED
 from orderflow.functions.draws import Draws
+from orderflow.operators.changes import conform
 from orderflow.operators.generate import (
     with_choice,
     with_credentials,
@@ -12,20 +13,21 @@ from orderflow.operators.generate import (
     with_phone,
     with_uniform_int,
 )
-from orderflow.operators.changes import conform
 from orderflow.plans.activity.new_orders import DISCOUNT_SHARES, MAX_QUANTITY
 from orderflow.sources.tables import load_tables
 
 
 def redraw_quantities(spark: SparkSession, source: str, *, seed: int = SEED) -> DataFrame:
     """Hide sales volumes by giving every order line a random quantity."""
-    details, draws = load_tables(spark, source)["order_details"], Draws(seed, "sales_order_detail_id")
+    details = load_tables(spark, source)["order_details"]
+    draws = Draws(seed, "sales_order_detail_id")
     return conform(with_uniform_int(details, draws, "order_qty", 1, MAX_QUANTITY), details.schema)
 
 
 def redraw_discounts(spark: SparkSession, source: str, *, seed: int = SEED) -> DataFrame:
     """Hide negotiated terms by giving every order line a standard discount at random."""
-    details, draws = load_tables(spark, source)["order_details"], Draws(seed, "sales_order_detail_id")
+    details = load_tables(spark, source)["order_details"]
+    draws = Draws(seed, "sales_order_detail_id")
     discounts, shares = zip(*DISCOUNT_SHARES.items())
     redrawn = with_choice(details, draws, "unit_price_discount", discounts, shares)
     return conform(redrawn, details.schema)
@@ -43,7 +45,7 @@ def reset_credentials(spark: SparkSession, source: str, *, seed: int = SEED) ->
 
 
 def mask_feed_names(spark: SparkSession, source: str, *, seed: int = SEED) -> DataFrame:
-    """Put into the customer feed the same names and emails that `mask_customers` gives the table."""
+    """Put into the customer feed the names and emails that `mask_customers` gives the table."""
     feed = load_tables(spark, source)["customer_feed"]
     return with_person_profile(feed, Draws(seed, "customer_id"))
 

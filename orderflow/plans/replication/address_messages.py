@@ -58,7 +58,8 @@ def replicate_address_links(
     tables = load_tables(spark, source, verify=True)
     parsed = _parsed_once(tables)
     merged = {n: apply_changes(tables[n], typed_feed(parsed, n), KEYS[n]) for n in MESSAGE_TABLES}
-    after = write_tables({**merged, "quarantined_messages": rejected_messages(parsed)}, output, tables)
+    merged["quarantined_messages"] = rejected_messages(parsed)
+    after = write_tables(merged, output, tables)
     links, addresses = after["customer_addresses"], after["addresses"]
     return salted_join(links, addresses, "address_id", spread_by="customer_id").select(
         "customer_id", "address_id", "address_type", *_ADDRESS_COLUMNS
@@ -69,6 +70,7 @@ def message_schema_drift(spark: SparkSession, source: str) -> DataFrame:
     """List the fields and JSON types seen in the messages' rows, when, and if they are declared."""
     messages = with_document(distinct_changes(load_tables(spark, source)["address_messages"]))
     row = F.expr("try_variant_get(document, '$.row', 'map<string, variant>')")
+    fields = F.explode(F.when(F.col("table_name").isin(*MESSAGE_TABLES), row))
     json_type = F.expr(
         """CASE left(schema_of_variant(value), 4)
                WHEN 'STRI' THEN 'string' WHEN 'BOOL' THEN 'boolean' WHEN 'OBJE' THEN 'object'
@@ -77,11 +79,7 @@ def message_schema_drift(spark: SparkSession, source: str) -> DataFrame:
     declared = [f"{name}.{column}" for name in MESSAGE_TABLES for column in TABLES[name].names]
     return (
         messages.withColumn("table_name", json_field("document", "$.table", TEXT))
-        .select(
-            "table_name",
-            "captured_at",
-            F.explode(F.when(F.col("table_name").isin(*MESSAGE_TABLES), row)).alias("field_name", "value"),
-        )
+        .select("table_name", "captured_at", fields.alias("field_name", "value"))
         .groupBy("table_name", "field_name", json_type.alias("json_type"))
         .agg(
             F.count("*").alias("messages"),

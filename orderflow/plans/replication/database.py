@@ -1,12 +1,26 @@
-"""Extracting from the live database."""
+"""Copying tables out of and into a live database.
+
+Connection properties come from the settings `spark.orderflow.jdbc.<property>`, for example `.user`
+and `.password`, so that they can stay in a protected properties file.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from orderflow.sources.jdbc import Database, extract_table
+from orderflow.sources.tables import load_tables
 
 JDBC_SETTINGS_PREFIX = "spark.orderflow.jdbc."
 
 
+def _connect(spark: SparkSession, url: str) -> Database:
+    properties = {
+        setting.removeprefix(JDBC_SETTINGS_PREFIX): value
+        for setting, value in spark.conf.getAll.items()
+        if setting.startswith(JDBC_SETTINGS_PREFIX)
+    }
+    return Database(url, properties)
+
+
 def extract_database_table(
     spark: SparkSession,
     source: str,
@@ -19,13 +33,21 @@ def extract_database_table(
 ) -> DataFrame:
     """Copy a table out of the database whose JDBC URL is `source`, in parallel ranges of `key`.
 
-    Connection properties come from the settings `spark.orderflow.jdbc.<property>`, for example
-    `.user` and `.password`, which keeps them off the command line. Read access is enough.
+    Read access is enough. Each range is read in its own transaction, so a copy of a table that is
+    changing becomes consistent only once its feed has been applied.
     """
-    properties = {
-        setting.removeprefix(JDBC_SETTINGS_PREFIX): value
-        for setting, value in spark.conf.getAll.items()
-        if setting.startswith(JDBC_SETTINGS_PREFIX)
-    }
-    database = Database(source, properties)
+    database = _connect(spark, source)
     return extract_table(spark, database, table, key, output, ranges=ranges, name=name)
+
+
+def seed_database_table(
+    spark: SparkSession, source: str, *, name: str, url: str, table: str, connections: int = 8
+) -> DataFrame:
+    """Insert the folder's table `name` into a database table, and return the rows that were sent.
+
+    Each task commits on its own. Give the database table a primary key, so that a task which is
+    repeated after it has committed fails instead of doubling rows.
+    """
+    rows = load_tables(spark, source)[name]
+    _connect(spark, url).append(rows, table, connections)
+    return rows

@@ -9,9 +9,15 @@ from pyspark.sql import functions as F
 
 from orderflow.functions.rows import names_where, row_label
 from orderflow.functions.times import moment
-from orderflow.operators.changes import as_upserts, differing_rows, modified_between, union_all
+from orderflow.operators.changes import (
+    align_fingerprints,
+    as_upserts,
+    differing_rows,
+    modified_between,
+    union_all,
+)
 from orderflow.schema import MUTABLE_TABLES, TIME
-from orderflow.session import in_parallel
+from orderflow.session import in_parallel, materialize
 from orderflow.sources.publish import Draft
 from orderflow.sources.tables import Tables, load_published, load_tables
 
@@ -59,7 +65,8 @@ def incremental_extract(
         start = since or mark
         if mark and start < mark:
             earlier = modified_between(draft[name], None, start)
-            draft.replace(name, earlier.union(modified_between(draft[name], max(start, until), None)))
+            later = modified_between(draft[name], max(start, until), None)
+            draft.replace(name, earlier.union(later))
         rows, newest = _watch_mark(modified_between(tables[name], start, until))
         stored = draft.append(name, rows)
         next_mark = moment(_advance_mark(draft, name, newest) or until).alias("next_mark")
@@ -102,14 +109,21 @@ def load_increment(
 
 
 def reconcile(copy: DataFrame, source: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The keys on which a copy and its source disagree, with the columns that differ."""
-    unequal = {name: F.expr(f"before.{name} IS DISTINCT FROM after.{name}") for name in copy.columns}
+    """The keys on which a copy and its source disagree, with the columns that differ.
+
+    Nearly all rows agree, so fingerprints are compared first and only the rest travel whole.
+    """
+    compared = align_fingerprints(copy, source, key)
+    suspects = materialize(compared.where("before IS DISTINCT FROM after").select(*key))
+    copy, source = (side.join(suspects, list(key), "semi") for side in (copy, source))
+
+    unequal = {c: F.expr(f"before.`{c}` IS DISTINCT FROM after.`{c}`") for c in copy.columns}
     in_copy, in_source = F.isnotnull("before"), F.isnotnull("after")
-    finding = F.when(~in_source, "only_in_copy").when(~in_copy, "only_in_source").otherwise("differs")
+    one_sided = F.when(~in_source, "only_in_copy").when(~in_copy, "only_in_source")
     columns = F.when(in_copy & in_source, F.array_join(names_where(unequal), ","))
     return differing_rows(copy, source, key).select(
         *key,
-        finding.alias("finding"),
+        one_sided.otherwise("differs").alias("finding"),
         columns.alias("differing_columns"),
         F.col("before.modified_date").alias("copy_modified"),
         F.col("after.modified_date").alias("source_modified"),

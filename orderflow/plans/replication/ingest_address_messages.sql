@@ -10,10 +10,12 @@ WITH messages AS (
 ), judged AS (
     SELECT change_id, CASE
         WHEN json_type(doc) <> 'OBJECT' THEN 'unreadable'
-        WHEN coalesce(table_name, '') NOT IN ('addresses', 'customer_addresses') THEN 'unknown_table'
+        WHEN coalesce(table_name, '') NOT IN ('addresses', 'customer_addresses')
+            THEN 'unknown_table'
         WHEN coalesce(op, '') NOT IN ('insert', 'update_before', 'update_after', 'delete')
             THEN 'unknown_op'
-        WHEN address_id IS NULL OR (table_name <> 'addresses' AND customer_id IS NULL) THEN 'bad_key'
+        WHEN address_id IS NULL OR (table_name <> 'addresses' AND customer_id IS NULL)
+            THEN 'bad_key'
         ELSE 'ok' END AS verdict
     FROM fields
 )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from orderflow.functions.times import day_of, moment
 from orderflow.operators.changes import (
-    align_snapshots,
+    align_fingerprints,
     apply_changes,
     as_feed_rows,
     differing_rows,
@@ -44,11 +44,11 @@ def apply_order_changes(spark: SparkSession, source: str, output: str | None = N
 
 
 def compare_versions(old: Tables, new: Tables, name: str) -> DataFrame:
-    """One row that counts a table's rows in two versions and the keys added, changed and removed."""
+    """One row: a table's size in two versions and the keys added, changed and removed."""
     if old.layouts[name] == new.layouts[name]:
         rows = old[name].selectExpr("true AS before", "true AS after")
     else:
-        rows = align_snapshots(old[name], new[name], KEYS[name])
+        rows = align_fingerprints(old[name], new[name], KEYS[name])
     return rows.selectExpr(
         f"'{name}' AS table_name",
         "count(before) AS rows_before",

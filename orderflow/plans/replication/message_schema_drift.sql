@@ -15,6 +15,7 @@ SELECT table_name, field_name,
        if(table_name = 'addresses',
           field_name IN ('address_id', 'address_line1', 'city', 'state_province', 'country_region',
                          'postal_code', 'modified_date'),
-          field_name IN ('customer_id', 'address_id', 'address_type', 'modified_date')) AS is_declared
+          field_name IN ('customer_id', 'address_id', 'address_type', 'modified_date'))
+              AS is_declared
 FROM fields
 GROUP BY ALL

@@ -7,7 +7,8 @@ WITH stored AS (
     UNION ALL SELECT 'order_headers', [sales_order_id], to_json(t) FROM order_headers t
     UNION ALL SELECT 'order_details', [sales_order_detail_id], to_json(t) FROM order_details t
 ), fed AS (
-    SELECT 'customer_profiles' AS table_name, [customer_id] AS id, change_id, op, to_json(f) AS whole
+    SELECT 'customer_profiles' AS table_name, [customer_id] AS id, change_id, op,
+           to_json(f) AS whole
     FROM customer_feed f
     UNION ALL
     SELECT 'order_headers', [sales_order_id], change_id, op, to_json(f) FROM order_header_feed f
@@ -21,7 +22,8 @@ WITH stored AS (
     QUALIFY row_number() OVER (PARTITION BY table_name, id ORDER BY change_id DESC) = 1
 ), compared AS (
     SELECT table_name, image::VARCHAR AS old_row,
-           CASE WHEN op IS NULL THEN image::VARCHAR WHEN op <> 'delete' THEN new_image END AS new_row
+           CASE WHEN op IS NULL THEN image::VARCHAR
+               WHEN op <> 'delete' THEN new_image END AS new_row
     FROM stored FULL JOIN latest USING (table_name, id)
 )
 SELECT table_name,

@@ -6,7 +6,8 @@ WITH messages AS (
               try_cast(doc ->> '$.row.address_id' AS BIGINT), NULL) AS address_id,
            if(json_type(doc, '$.row.customer_id') LIKE '%BIGINT',
               try_cast(doc ->> '$.row.customer_id' AS BIGINT), NULL) AS customer_id,
-           if(json_type(doc, '$.row.address_line1') = 'VARCHAR', doc ->> '$.row.address_line1', NULL)
+           if(json_type(doc, '$.row.address_line1') = 'VARCHAR', doc ->> '$.row.address_line1',
+               NULL)
                AS address_line1,
            if(json_type(doc, '$.row.city') = 'VARCHAR', doc ->> '$.row.city', NULL) AS city,
            if(json_type(doc, '$.row.postal_code') = 'VARCHAR', doc ->> '$.row.postal_code', NULL)

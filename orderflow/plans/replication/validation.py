@@ -29,7 +29,8 @@ def with_verdict(name: str, rows: DataFrame, accepted: Tables) -> DataFrame:
     """Add `verdict`: 'bad_value', else 'missing_parent' against `accepted`, else 'accepted'."""
     judged, orphaned = rows, F.lit(False)
     for _, column, parent in _foreign_keys(name):
-        keys = accepted[parent].selectExpr(f"{KEYS[parent][0]} AS {column}", f"true AS _has_{column}")
+        (parent_key,) = KEYS[parent]
+        keys = accepted[parent].selectExpr(f"{parent_key} AS {column}", f"true AS _has_{column}")
         judged = salted_join(judged, keys, column, spread_by=KEYS[name], keys_like=rows)
         orphaned |= F.expr(f"{column} IS NOT NULL AND _has_{column} IS NULL")
     verdict = (

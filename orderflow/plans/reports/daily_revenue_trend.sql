@@ -4,7 +4,8 @@ WITH placed AS (
     FROM order_headers LEFT JOIN order_details USING (sales_order_id)
     GROUP BY ALL
 ), calendar AS (
-    SELECT unnest(generate_series(min(placed_on), max(placed_on), INTERVAL 1 DAY))::DATE AS order_day
+    SELECT unnest(generate_series(min(placed_on), max(placed_on), INTERVAL 1 DAY))::DATE
+           AS order_day
     FROM placed
 )
 SELECT order_day, count(*) FILTER (placed_on = order_day) AS order_count,

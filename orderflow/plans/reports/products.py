@@ -31,20 +31,18 @@ def top_products_per_category(spark: SparkSession, source: str, *, top: int = 3)
     )
     group = ("order_quarter", "product_category_id")
     rank = F.row_number().over(Window.partitionBy(*group).orderBy(F.desc("revenue"), "product_id"))
-    ranked = sales.select(*group, rank.alias("sales_rank"), "product_id", "product_name", "units", "revenue")
+    ranked = sales.select(
+        *group, rank.alias("sales_rank"), "product_id", "product_name", "units", "revenue"
+    )
     return ranked.where(F.col("sales_rank") <= top)
 
 
 def product_pairs(spark: SparkSession, source: str, *, min_orders: int = 3) -> DataFrame:
     """Find the pairs of products that share at least `min_orders` orders, with their lift."""
     details = load_tables(spark, source)["order_details"]
-    members, baskets = in_parallel(
-        spark,
-        [
-            partial(materialize, details.selectExpr("sales_order_id basket", "product_id item").distinct()),
-            details.select("sales_order_id").distinct().count,
-        ],
-    )
+    members = details.selectExpr("sales_order_id AS basket", "product_id AS item").distinct()
+    count_baskets = details.select("sales_order_id").distinct().count
+    members, baskets = in_parallel(spark, [partial(materialize, members), count_baskets])
     orders = members.groupBy("item").count()
     pairs = frequent_pairs(members, min_orders)
     pairs = salted_join(pairs, orders.toDF("item_a", "orders_a"), "item_a", spread_by="item_b")
@@ -76,9 +74,8 @@ def category_revenue_rollup(spark: SparkSession, source: str) -> DataFrame:
         ]
     )
     own = own.groupBy(category).agg(*[F.sum(name).alias(name) for name in own.columns[1:]])
-    orders = salted_join(
-        lines.select(category, "sales_order_id"), above, category, "inner", spread_by="sales_order_id"
-    )
+    orders = salted_join(lines, above, category, "inner", spread_by="sales_order_detail_id")
+    own_revenue = F.when(F.col(category) == F.col("ancestor"), F.col("revenue"))
     orders = orders.select("ancestor", "sales_order_id").distinct().groupBy("ancestor").count()
     return (
         union_all([own.join(above, category), orders])
@@ -87,7 +84,7 @@ def category_revenue_rollup(spark: SparkSession, source: str) -> DataFrame:
             F.sum("members").alias("subtree_size"),
             F.coalesce(F.sum("products"), F.lit(0)).alias("product_count"),
             F.coalesce(F.sum("count"), F.lit(0)).alias("order_count"),
-            total(F.when(F.col(category) == F.col("ancestor"), F.col("revenue"))).alias("own_revenue"),
+            total(own_revenue).alias("own_revenue"),
             total("revenue").alias("revenue"),
         )
         .withColumnRenamed("ancestor", category)

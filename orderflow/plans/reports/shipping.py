@@ -16,7 +16,7 @@ from orderflow.sources.tables import load_tables
 def shipping_performance(
     spark: SparkSession, source: str, *, at: datetime = EXTRACT_TIME
 ) -> DataFrame:
-    """Report shipping times, late shipments and orders overdue at `at`, per month and ship method."""
+    """Report shipping times, late shipments and orders overdue at `at`, by month and method."""
     headers = load_tables(spark, source)["order_headers"].withColumns(
         {"order_month": month_of("order_date"), "ship_method": folded("ship_method")}
     )

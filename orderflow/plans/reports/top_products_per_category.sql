@@ -1,5 +1,6 @@
 WITH sales AS (
-    SELECT date_trunc('quarter', order_date)::DATE AS order_quarter, product_category_id, product_id,
+    SELECT date_trunc('quarter', order_date)::DATE AS order_quarter, product_category_id,
+           product_id,
            product_name, sum(order_qty)::BIGINT AS units,
            sum(round(order_qty * unit_price * (1 - unit_price_discount), 4)) AS revenue
     FROM order_details JOIN order_headers USING (sales_order_id) JOIN products USING (product_id)

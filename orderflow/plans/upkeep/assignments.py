@@ -12,7 +12,7 @@ from orderflow.sources.tables import load_tables
 
 
 def distinct_salespeople(spark: SparkSession, source: str) -> DataFrame:
-    """List the salespeople, ignoring case and trailing spaces, with their spellings and customers."""
+    """List the salespeople, ignoring case and trailing spaces, and count their customers."""
     customers = load_tables(spark, source)["customer_profiles"]
     return distinct_values(customers, "sales_person").withColumnRenamed("row_count", "customers")
 

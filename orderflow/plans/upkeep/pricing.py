@@ -37,9 +37,9 @@ def price_orders(
     A header without lines gets zeros. Returns the stored amounts with each order's line count.
     """
     tables = load_tables(spark, source, verify=True)
-    details = tables["order_details"]
+    headers, details = tables["order_headers"], tables["order_details"]
     prices = order_prices(details, tax_rate, freight_rate)
-    priced = update_from(tables["order_headers"], prices, ["sales_order_id"], _AMOUNTS, at, F.lit(0))
+    priced = update_from(headers, prices, ["sales_order_id"], _AMOUNTS, at, otherwise=F.lit(0))
     stored = write_tables({"order_headers": priced.table}, output, tables)["order_headers"]
     return with_line_totals(stored, details).select(
         "sales_order_id", "revision_number", "line_count", *_AMOUNTS, "modified_date"

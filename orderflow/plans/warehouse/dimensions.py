@@ -60,7 +60,9 @@ def build_customer_dimension(
 def category_nodes(tables: Tables) -> DataFrame:
     """The categories as the `node`, `parent` and `name` that the hierarchy operators take."""
     return tables["product_categories"].selectExpr(
-        "product_category_id AS node", "parent_product_category_id AS parent", "category_name AS name"
+        "product_category_id AS node",
+        "parent_product_category_id AS parent",
+        "category_name AS name",
     )
 
 

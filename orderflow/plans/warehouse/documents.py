@@ -1,6 +1,6 @@
 """Orders as nested JSON documents, one per text line."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -24,14 +24,18 @@ DOCUMENT = (
     .add("lines", ArrayType(_LINE))
 )
 
-# Spark's default format keeps only milliseconds.
-_JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+# Spark reads any fraction of a second, but by default writes only milliseconds.
+_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+
+# Adding two decimals needs a spare digit, or Spark may cut their fraction.
+_RUNNING_TOTAL = "decimal(37, 4)"
 
 
 def order_documents(tables: Tables, max_lines: int = MAX_LINES_PER_DOCUMENT) -> DataFrame:
-    """Each header with its `ship_to` address, if known, and its `lines` in the order of their ids."""
+    """Each header with its `ship_to` address, if known, and its `lines` by ascending id."""
     headers = tables["order_headers"]
-    places = tables["addresses"].selectExpr("address_id AS ship_to_address_id", "struct(*) AS ship_to")
+    addresses = tables["addresses"]
+    places = addresses.selectExpr("address_id AS ship_to_address_id", "struct(*) AS ship_to")
     lines = (
         with_position(tables["order_details"], ["sales_order_id"], KEYS["order_details"])
         .groupBy("sales_order_id", F.expr(f"position div {max_lines}").alias("part"))
@@ -39,15 +43,25 @@ def order_documents(tables: Tables, max_lines: int = MAX_LINES_PER_DOCUMENT) ->
     )
     documents = (
         salted_join(headers, places, "ship_to_address_id", spread_by="sales_order_id")
-        .join(lines, "sales_order_id", "left")
-        .withColumns({"part": F.coalesce("part", F.lit(0)), "lines": F.coalesce("lines", F.array())})
+        .join(lines.hint("merge"), "sales_order_id", "left")
+        .withColumn("part", F.coalesce("part", F.lit(0)))
+        .withColumn("lines", F.coalesce("lines", F.array()))
     )
     return conform(documents, DOCUMENT)
 
 
 def read_order_documents(spark: SparkSession, path: str) -> DataFrame:
     """Exported documents, read with their declared schema; a damaged one is an error."""
-    return spark.read.schema(DOCUMENT).options(mode="FAILFAST", **_JSON_OPTIONS).json(path)
+    return spark.read.schema(DOCUMENT).json(path, mode="FAILFAST")
+
+
+def _with_parts_joined(digests: DataFrame) -> DataFrame:
+    in_order = F.sort_array(F.collect_list(F.struct("part", "product_ids")))["product_ids"]
+    return digests.groupBy("sales_order_id", "order_date", "order_comment", "ship_postal_code").agg(
+        F.sum("line_count").alias("line_count"),
+        F.array_join(in_order, ",").alias("product_ids"),
+        total("line_total").alias("line_total"),
+    )
 
 
 def export_order_documents(
@@ -61,22 +75,23 @@ def export_order_documents(
 
     Returns a digest of each order as read back from the files, which shows that nothing was lost.
     """
-    output = output or scratch_folder(spark, "order-documents")
+    output, longest = output or scratch_folder(spark, "order-documents"), Observation()
     documents = order_documents(load_tables(spark, source), max_lines)
-    documents.write.options(**_JSON_OPTIONS).json(str(output))
+    documents = documents.observe(longest, F.max("part").alias("part"))
+    documents.write.option("timestampNTZFormat", _TIME_FORMAT).json(output)
 
-    amounts = F.transform("lines", lambda line: line_amount(line).cast(MONEY_TOTAL))
-    parts = read_order_documents(spark, str(output)).select(
+    amounts = F.transform("lines", lambda line: line_amount(line).cast(_RUNNING_TOTAL))
+    summed = F.aggregate(
+        amounts, F.lit(0).cast(_RUNNING_TOTAL), lambda a, b: (a + b).cast(_RUNNING_TOTAL)
+    )
+    digests = read_order_documents(spark, output).select(
         "sales_order_id",
         "order_date",
         "order_comment",
         F.col("ship_to.postal_code").alias("ship_postal_code"),
-        F.size("lines").alias("line_count"),
-        F.expr("struct(part, array_join(lines.product_id, ',') AS ids)").alias("products"),
-        F.aggregate(amounts, F.lit(0).cast(MONEY_TOTAL), lambda a, b: a + b).alias("amount"),
-    )
-    return parts.groupBy("sales_order_id", "order_date", "order_comment", "ship_postal_code").agg(
-        F.sum("line_count").alias("line_count"),
-        F.array_join(F.sort_array(F.collect_list("products"))["ids"], ",").alias("product_ids"),
-        total("amount").alias("line_total"),
+        F.size("lines").cast("long").alias("line_count"),
+        F.expr("array_join(lines.product_id, ',')").alias("product_ids"),
+        summed.cast(MONEY_TOTAL).alias("line_total"),
+        "part",
     )
+    return _with_parts_joined(digests) if longest.get["part"] else digests.drop("part")

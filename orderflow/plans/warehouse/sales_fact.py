@@ -27,12 +27,12 @@ def sales_fact(tables: Tables, headers: DataFrame) -> DataFrame:
     )
     per_order = partial(salted_join, spread_by="sales_order_id", keys_like=headers)
     orders = per_order(per_order(headers, salespeople, "customer_id"), places, "ship_to_address_id")
-    products = salted_join(
-        tables["products"], tables["product_categories"], "product_category_id", spread_by="product_id"
-    )
+    products, categories = tables["products"], tables["product_categories"]
+    products = salted_join(products, categories, "product_category_id", spread_by="product_id")
     details = tables["order_details"]
     per_line = partial(salted_join, spread_by="sales_order_detail_id", keys_like=details)
-    return per_line(per_line(details, orders, "sales_order_id", "inner"), products, "product_id").select(
+    lines = per_line(details, orders, "sales_order_id", "inner")
+    return per_line(lines, products, "product_id").select(
         "sales_order_detail_id",
         "sales_order_id",
         day_of("order_date").alias("order_day"),
@@ -67,6 +67,7 @@ def build_sales_fact(
         placed = F.col("order_date")
         rows = sales_fact(tables, headers.where((placed >= moment(start)) & (placed < moment(end))))
         load = partial(draft.replace_partition, "sales_fact", rows, "order_month", start.date())
-    headless = delete_by_keys(tables["order_details"], headers, "sales_order_id", KEYS["order_details"])
+    details = tables["order_details"]
+    headless = delete_by_keys(details, headers, "sales_order_id", KEYS["order_details"])
     in_parallel(spark, [load, partial(draft.replace, "quarantined_lines", headless.table)])
     return draft.publish()["sales_fact"].drop("order_month")

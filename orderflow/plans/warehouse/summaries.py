@@ -4,7 +4,7 @@ Beside each summary lies a narrow replica of the tables behind it. Changes are m
 replica and not against the feed's old images, so lost, late and repeated rows do no harm.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from datetime import datetime
 from functools import partial
 from itertools import pairwise
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from orderflow.functions.money import line_amount, total
 from orderflow.functions.times import moment, month_of
-from orderflow.operators.changes import union_all
+from orderflow.operators.changes import apply_patch, union_all
 from orderflow.operators.eligibility import is_pending, is_shipped
 from orderflow.operators.lines import with_header
 from orderflow.operators.mutate import rows_with_keys
@@ -58,7 +58,7 @@ def revise_customer_totals(output: str, batch: DataFrame) -> Tables:
     before = draft["order_headers"]
     changed = follow_feed(draft, "order_headers", batch, "sales_order_id")
     former_owners = before.join(changed, "sales_order_id", "semi").select("customer_id")
-    touched = former_owners.union(changed.select("customer_id")).distinct()
+    touched = materialize(former_owners.union(changed.select("customer_id")).distinct())
     orders = rows_with_keys(draft["order_headers"], touched, "customer_id", KEYS["order_headers"])
     revise(draft, "customer_totals", customer_totals(orders), touched, ["customer_id"])
     return draft.publish()
@@ -71,7 +71,7 @@ def maintain_customer_totals(
     *,
     cuts: Sequence[datetime] = BATCH_CUTS,
 ) -> DataFrame:
-    """Summarise orders per customer, then keep that current with the feed, in batches cut at `cuts`."""
+    """Summarise orders per customer, then follow the header feed in batches cut at `cuts`."""
     tables, output = load_tables(spark, source), output or scratch_folder(spark, "customer-totals")
     draft = Draft(spark, output)
     if "customer_totals" not in draft:
@@ -103,24 +103,25 @@ def revise_product_sales(output: str, header_batch: DataFrame, line_batch: DataF
     The orders that the batch touches are taken off as they were and added as they now are.
     """
     draft = Draft(header_batch.sparkSession, output)
-    old_headers, old_lines = draft["order_headers"], draft["order_details"]
-    headers, lines = in_parallel(
-        draft.spark,
-        [
-            partial(follow_feed, draft, "order_headers", header_batch, "sales_order_id"),
-            partial(follow_feed, draft, "order_details", line_batch, "sales_order_detail_id"),
-        ],
-    )
-    left_behind = old_lines.join(lines, "sales_order_detail_id", "semi")
-    touched = union_all([each.select("sales_order_id") for each in (headers, lines, left_behind)])
-    touched = materialize(touched.distinct())
+    batches = {"order_headers": header_batch, "order_details": line_batch}
+    replicas = {name: draft[name] for name in batches}
 
-    def sales(all_headers: DataFrame, all_lines: DataFrame, sign: int) -> DataFrame:
-        theirs = rows_with_keys(all_lines, touched, "sales_order_id", KEYS["order_details"])
-        return _shipped_sales(all_headers.join(touched, "sales_order_id", "semi"), theirs, sign)
+    def for_both(action: Callable[[str], DataFrame]) -> dict[str, DataFrame]:
+        return dict(zip(batches, in_parallel(draft.spark, [partial(action, n) for n in batches])))
 
-    moves = sales(old_headers, old_lines, -1)
-    moves = materialize(moves.union(sales(draft["order_headers"], draft["order_details"], 1)))
+    changes = for_both(lambda name: follow_feed(draft, name, batches[name], *KEYS[name]))
+    changed_lines = changes["order_details"].select("sales_order_detail_id")
+    left_behind = replicas["order_details"].join(changed_lines, "sales_order_detail_id", "semi")
+    mentions = (*changes.values(), left_behind)
+    touched = union_all([rows.select("sales_order_id") for rows in mentions])
+    touched = materialize(touched.distinct())
+    old = for_both(
+        lambda name: materialize(
+            rows_with_keys(replicas[name], touched, "sales_order_id", KEYS[name])
+        )
+    )
+    new = [apply_patch(old[name], changes[name], KEYS[name]) for name in batches]
+    moves = _shipped_sales(*old.values(), sign=-1).union(_shipped_sales(*new))
     op = F.when(F.col("line_count") > 0, UPDATE_AFTER).otherwise(DELETE)
     revised = added_to_stored(draft, "product_sales", moves, _SALES_KEY).withColumn("op", op)
     draft.patch("product_sales", revised, _SALES_KEY)
@@ -134,7 +135,7 @@ def maintain_product_sales(
     *,
     cuts: Sequence[datetime] = BATCH_CUTS,
 ) -> DataFrame:
-    """Summarise shipped sales per product and month, then keep that current with both order feeds."""
+    """Summarise shipped sales per product and month, then follow both order feeds in batches."""
     tables, output = load_tables(spark, source), output or scratch_folder(spark, "product-sales")
     draft = Draft(spark, output)
     if "product_sales" not in draft:
@@ -144,7 +145,8 @@ def maintain_product_sales(
         sums = [F.sum(name).alias(name) for name in ("line_count", "units", "revenue")]
         draft.replace("product_sales", sales.groupBy(_SALES_KEY).agg(*sums))
         draft.publish()
+    feeds = tables["order_header_feed"], tables["order_detail_feed"]
     for period in _capture_periods(cuts):
-        batches = (tables[feed].where(period) for feed in ("order_header_feed", "order_detail_feed"))
+        batches = (feed.where(period) for feed in feeds)
         stored = revise_product_sales(output, *batches)
     return stored["product_sales"]

@@ -11,22 +11,36 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self._path_type = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         root = self._path_type(str(path))
-        self._files = root.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._settings = spark._jsc.hadoopConfiguration()
+        self._files = root.getFileSystem(self._settings)
         self.uri = self._files.makeQualified(root).toString()
 
     def _path(self, name: str):
         return self._path_type(f"{self.uri}/{name}")
 
+    def shorten(self, path: str) -> str:
+        """A full path, made relative if it lies inside this folder, so the folder can be moved."""
+        return f".{path.removeprefix(self.uri)}" if path.startswith(f"{self.uri}/") else path
+
+    def resolve(self, path: str) -> str:
+        """The full path for a result of `shorten`."""
+        return self.uri + path[1:] if path.startswith("./") else path
+
     def has(self, name: str) -> bool:
         """Whether a file or folder of that name exists."""
         return self._files.exists(self._path(name))
 
-    def children(self, directory: str, prefix: str) -> list[str]:
-        """Full paths of the entries of `directory`, itself a full path, that start with `prefix`."""
+    def children(self, directory: str, prefix: str = "") -> list[str]:
+        """Full paths of the entries that start with `prefix` in the full path `directory`."""
         entries = self._files.listStatus(self._path_type(directory))
         names = [entry.getPath().getName() for entry in entries]
         return sorted(f"{directory}/{name}" for name in names if name.startswith(prefix))
 
+    def size(self, paths: list[str]) -> int:
+        """The bytes under some full paths, which may lie on other file systems."""
+        found = map(self._path_type, paths)
+        return sum(p.getFileSystem(self._settings).getContentSummary(p).getLength() for p in found)
+
     def read(self, name: str) -> str:
         """The text of a file."""
         stream = self._files.open(self._path(name))

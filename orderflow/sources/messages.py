@@ -20,10 +20,10 @@ _ISO_TIME = r"^\d{4}-\d\d-\d\d([T ]\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?
 def json_field(document: str, path: str, kind: DataType) -> Column:
     """The id, text or time at `path` of a variant column; null if absent or of another type."""
     value = f"try_variant_get({document}, '{path}')"
-    if kind == ID:
-        return F.expr(f"IF(schema_of_variant({value}) = 'BIGINT', try_cast({value} AS bigint), NULL)")
-    text = F.expr(f"IF(schema_of_variant({value}) = 'STRING', try_cast({value} AS string), NULL)")
-    return F.when(text.rlike(_ISO_TIME), text.try_cast(TIME)) if kind == TIME else text
+    json_type = "BIGINT" if kind == ID else "STRING"
+    is_right_type = f"schema_of_variant({value}) = '{json_type}'"
+    found = F.expr(f"IF({is_right_type}, try_cast({value} AS {json_type}), NULL)")
+    return F.when(found.rlike(_ISO_TIME), found.try_cast(TIME)) if kind == TIME else found
 
 
 def is_json_object(value: str) -> Column:

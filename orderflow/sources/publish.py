@@ -16,13 +16,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from orderflow.operators.changes import conform, is_delete
+from orderflow.operators.changes import conform, is_delete, latest_changes
 from orderflow.session import in_parallel, scratch_folder
 from orderflow.sources.tables import WRITE_ID, Layout, Tables, load_published, version_file
 
 # How many appended directories or patches may pile up before they are merged.
 MERGE_AFTER = 16
 
+# A patched table is rewritten only once its patches have grown to this share of its size.
+REWRITE_AT_SHARE = 0.1
+
 
 class Draft(Tables):
     """The next version of the folder `path`, readable while it is being built.
@@ -56,7 +59,7 @@ class Draft(Tables):
         self.layouts[name] = Layout(schema=schema.jsonValue(), partition_by=partition_by)
 
     def adopt(self, name: str, tables: Tables, columns: Sequence[str] | None = None) -> None:
-        """Start a table as that of `tables`, or some of its `columns`, without copying any files."""
+        """Start a table as that of `tables`, or some of its `columns`, without copying files."""
         fields = [each for each in tables.schema(name) if not columns or each.name in columns]
         self.layouts[name] = replace(tables.layouts[name], schema=StructType(fields).jsonValue())
 
@@ -86,7 +89,7 @@ class Draft(Tables):
         return [part] if _leaf(part).startswith(prefix) else self.folder.children(part, prefix)
 
     def split(self, name: str, rows: DataFrame, column: str, value: str, rest: str) -> None:
-        """In one pass, make table `name` of the rows whose `column` is `value`, `rest` of the others.
+        """In one pass, store the rows whose `column` is `value` as `name`, the others as `rest`.
 
         Only `rest` keeps that column.
         """
@@ -138,17 +141,28 @@ class Draft(Tables):
         if not layout.parts:
             self.replace(name, conform(changes.where(~is_delete()), schema))
             return
-        position = F.lit(len(layout.patches)).cast("long").alias("change_id")
-        path = self._write(f"{name}_patches", conform(changes, schema, "op", position))
-        self.layouts[name] = replace(
-            layout, schema=schema.jsonValue(), patches=[*layout.patches, path], key=list(key)
-        )
-        if len(layout.patches) + 1 >= MERGE_AFTER:
+        layout = replace(layout, schema=schema.jsonValue(), key=list(key))
+        self._add_patch(name, layout, changes)
+        patches = self.layouts[name].patches
+        if len(patches) < MERGE_AFTER:
+            return
+        if self.folder.size(patches) >= REWRITE_AT_SHARE * self.folder.size(layout.parts):
             self.compact(name)
+        else:
+            net = latest_changes(self._patches(name), key)
+            self._add_patch(name, replace(layout, patches=[]), net)
+
+    def _add_patch(self, name: str, layout: Layout, changes: DataFrame) -> None:
+        position = F.lit(len(layout.patches)).cast("long").alias("change_id")
+        path = self._write(f"{name}_patches", conform(changes, self.schema(name), "op", position))
+        self.layouts[name] = replace(layout, patches=[*layout.patches, path])
 
     def publish(self) -> Tables:
         """Switch readers to this version, all tables and the state at once."""
-        tables = {name: asdict(layout) for name, layout in sorted(self.layouts.items())}
+        tables = {
+            name: asdict(layout.with_paths(self.folder.shorten))
+            for name, layout in sorted(self.layouts.items())
+        }
         manifest = json.dumps({"tables": tables, "state": self.state})
         self.folder.create(version_file(self.version), manifest)
         published = Tables(

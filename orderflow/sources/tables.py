@@ -8,15 +8,15 @@ each table in version n. Both load the same way, so any job's output can be anot
 import copy
 import json
 from bisect import bisect_left
-from dataclasses import dataclass, field
+from collections.abc import Callable
+from dataclasses import dataclass, field, replace
 from itertools import groupby
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from orderflow.operators.changes import apply_changes, conform, union_all
+from orderflow.operators.changes import apply_patch, conform, latest_changes, union_all
 from orderflow.schema import SCHEMAS, check_schema
 from orderflow.sources.files import Folder
 
@@ -35,6 +35,11 @@ class Layout:
     key: list[str] = field(default_factory=list)
     appends: int = 0
 
+    def with_paths(self, change: Callable[[str], str]) -> "Layout":
+        """The same layout with every path rewritten."""
+        parts, patches = [*map(change, self.parts)], [*map(change, self.patches)]
+        return replace(self, parts=parts, patches=patches)
+
 
 class Tables:
     """One unchanging version of a set of tables, and the small `state` published with it."""
@@ -64,9 +69,13 @@ class Tables:
         rows = self._scan(layout.parts, schema, layout.partition_by)
         if not layout.patches:
             return rows
-        feed_schema = StructType(list(schema)).add("op", "string").add("change_id", "long")
-        patches = self._scan(layout.patches, feed_schema)
-        return apply_changes(rows, patches, layout.key, nullable_key=True)
+        patches = self._patches(name)
+        net = latest_changes(patches, layout.key) if len(layout.patches) > 1 else patches
+        return apply_patch(rows, net, layout.key, touched=patches)
+
+    def _patches(self, name: str) -> DataFrame:
+        schema = StructType(list(self.schema(name))).add("op", "string").add("change_id", "long")
+        return self._scan(self.layouts[name].patches, schema)
 
     def only(self, *names: str) -> "Tables":
         """The same version without the tables that are not named."""
@@ -113,7 +122,7 @@ def version_file(version: int) -> str:
 
 
 def latest_version(folder: Folder) -> int:
-    """The newest published version, 0 if none. Versions are consecutive, so no listing is needed."""
+    """The newest published version, 0 if none. They are consecutive, so none need be listed."""
     beyond = 1
     while folder.has(version_file(beyond)):
         beyond *= 2
@@ -129,7 +138,10 @@ def load_published(
     if not version:
         return Tables(spark, folder, 0, {}, {}, verify)
     manifest = json.loads(folder.read(version_file(version)))
-    layouts = {name: Layout(**layout) for name, layout in manifest["tables"].items()}
+    layouts = {
+        name: Layout(**layout).with_paths(folder.resolve)
+        for name, layout in manifest["tables"].items()
+    }
     return Tables(spark, folder, version, layouts, manifest["state"], verify)
 
 

@@ -16,7 +16,9 @@ from orderflow.streaming.runner import CATCH_UP, Intake, run_stream
 from orderflow.streaming.state import stored_for
 
 _KEY = ["sales_order_id"]
-_ALERT = "sales_order_id bigint, customer_id bigint, due_date timestamp_ntz, closed_at timestamp_ntz"
+_ALERT = (
+    "sales_order_id bigint, customer_id bigint, due_date timestamp_ntz, closed_at timestamp_ntz"
+)
 
 
 def _watch_batch(draft: Draft, batch: DataFrame) -> None:

@@ -35,13 +35,12 @@ _JOINED = (
 )
 
 
-def _match(lines: DataFrame, headers: DataFrame, how: str) -> DataFrame:
+def _match(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """Pair lines with the headers of their order, meeting only those in adjoining time slots."""
     nearby = headers.withColumn("slot", F.expr("explode(sequence(slot - 1, slot + 1))"))
-    pairs = salted_join(
-        lines, nearby, ["sales_order_id", "slot"], "inner", spread_by="line_change_id"
-    ).where(F.abs(F.col("line_at") - F.col("header_at")) <= MATCH_WITHIN)
-    return pairs if how == "inner" else union_all([pairs, lines.join(pairs, "line_change_id", "anti")])
+    on = ["sales_order_id", "slot"]
+    pairs = salted_join(lines, nearby, on, "inner", spread_by="line_change_id")
+    return pairs.where(F.abs(F.col("line_at") - F.col("header_at")) <= MATCH_WITHIN)
 
 
 def _join_batch(draft: Draft, batch: DataFrame) -> None:
@@ -61,9 +60,11 @@ def _join_batch(draft: Draft, batch: DataFrame) -> None:
         ],
     )
     in_reach = F.col("slot").between(low, high)
-    changes = [as_upserts(_match(lines, draft["new_headers"].where(in_reach), "left"))]
+    matched = _match(lines, draft["new_headers"].where(in_reach))
+    alone = lines.join(matched, "line_change_id", "anti")
+    changes = [as_upserts(matched), as_upserts(alone)]
     if earlier_lines is not None:
-        found = _match(earlier_lines.where(in_reach), headers, "inner")
+        found = _match(earlier_lines.where(in_reach), headers)
         no_longer_alone = found.select("line_change_id").distinct().withColumn("op", F.lit(DELETE))
         changes += [as_upserts(found), no_longer_alone]
     draft.patch("order_lines", union_all(changes), ["line_change_id", "header_change_id"])
@@ -86,7 +87,8 @@ def stream_join_order_lines(
         )
 
     headers = inserts("order_header_feed", "header")
-    lines = inserts("order_detail_feed", "line").withColumn("line_amount", line_amount().cast(MONEY))
+    amount = line_amount().cast(MONEY)
+    lines = inserts("order_detail_feed", "line").withColumn("line_amount", amount)
     stream = union_all([headers.select(*_HEADER), lines.select(*_LINE)])
     prepare = partial(Draft.declare, name="order_lines", schema=_JOINED)
     return run_stream(stream, output, intake, prepare, _join_batch)["order_lines"]

@@ -25,6 +25,10 @@ from orderflow.sources.tables import load_tables
 from orderflow.streaming.runner import CATCH_UP, Intake, run_stream
 from orderflow.streaming.state import first_seen
 
+_REQUESTED_HEADER = (
+    StructType(list(TABLES["order_headers"])).add("request_id", ID).add("order_no", INT)
+)
+
 
 def _order_slots(requests: DataFrame) -> tuple[DataFrame, int]:
     """A slot for every order that the requests ask for, and how many those are."""
@@ -60,8 +64,7 @@ def stream_orders(
     pools = cache(lambda: OrderPools.of(tables).materialized())
 
     def prepare(draft: Draft) -> None:
-        header = StructType(list(TABLES["order_headers"])).add("request_id", ID).add("order_no", INT)
-        draft.declare("order_headers", header)
+        draft.declare("order_headers", _REQUESTED_HEADER)
         draft.declare("order_details", TABLES["order_details"])
         keep_high_water(draft, high_water_marks(tables, "order_headers", "order_details"))
 

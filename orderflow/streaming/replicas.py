@@ -36,7 +36,7 @@ def stream_apply_changes(
 def stream_land_changes(
     spark: SparkSession, source: str, output: str | None = None, *, intake: Intake = CATCH_UP
 ) -> DataFrame:
-    """Land every header change exactly once, whole, in a folder for the day on which it was made."""
+    """Land every header change exactly once, whole, in a folder for the day it was made."""
     stream = intake.read(spark, source, "order_header_feed")
     stream = stream.withColumn("change_day", day_of("changed_at"))
 

@@ -67,7 +67,10 @@ def run_stream(
     first = Draft(spark, output)
     if first.version == 1:
         prepare(first)
+        first.state["stream_columns"] = stream.columns
         first.publish()
+    elif first.state.get("stream_columns") != stream.columns:
+        raise ValueError(f"{output} holds another job's output; a stream needs a folder of its own")
 
     def on_batch(batch: DataFrame, _batch_id: int) -> None:
         draft = Draft(batch.sparkSession, output)

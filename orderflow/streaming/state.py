@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from orderflow.operators.changes import as_upserts, conform, latest_changes, union_all
 from orderflow.schema import DELETE
+from orderflow.session import materialize
 from orderflow.sources.publish import Draft
 
 
@@ -67,7 +68,7 @@ def added_to_stored(draft: Draft, table: str, amounts: DataFrame, key: Sequence[
     sums = [F.sum(name).alias(name) for name in schema.names if name not in key]
     rows = conform(amounts, schema)
     if draft.has_files(table):
-        rows = conform(rows.groupBy(*key).agg(*sums), schema)
+        rows = materialize(conform(rows.groupBy(*key).agg(*sums), schema))
         rows = rows.unionByName(stored_for(draft, table, rows, key))
     return rows.groupBy(*key).agg(*sums)
 

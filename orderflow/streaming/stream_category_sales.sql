@@ -1,5 +1,6 @@
 WITH counted AS (
-    SELECT time_bucket(INTERVAL 6 HOUR, changed_at) - to_hours(unnest([0, 6, 12, 18])) AS window_start,
+    SELECT time_bucket(INTERVAL 6 HOUR, changed_at) - to_hours(unnest([0, 6, 12, 18]))
+           AS window_start,
            coalesce(product_category_id, -1) AS product_category_id,
            if(op IN ('insert', 'update_after'), 1, -1)::TINYINT AS direction, order_qty,
            round(order_qty * unit_price * (1 - unit_price_discount), 4) AS amount

@@ -3,7 +3,8 @@ WITH changes(kind, change_id, op, status) AS (
     UNION SELECT 'customer', change_id, op, NULL FROM customer_feed
     UNION SELECT 'line', change_id, op, NULL FROM order_detail_feed
     UNION SELECT 'address', change_id, doc ->> 'op', NULL
-          FROM (SELECT change_id, if(json_valid(payload), payload, 'null') AS doc FROM address_messages)
+          FROM (SELECT change_id, if(json_valid(payload), payload, 'null') AS doc
+              FROM address_messages)
           WHERE (doc ->> 'table') = 'addresses'
 ), moves(kind, status, step) AS (
     SELECT kind, status, CASE WHEN op IN ('insert', 'update_after') THEN 1

@@ -48,7 +48,8 @@ def stream_status(
             op = F.when(of_address, json_field("document", "$.op", TEXT))
             changes = with_document(changes).withColumn("op", op)
         status = "status" if name == "order_header_feed" else F.lit(None).alias("status")
-        return changes.select("change_id", F.lit(name).alias("stream"), sign().alias("sign"), status)
+        labelled = changes.withColumns({"stream": F.lit(name), "sign": sign()})
+        return labelled.select("change_id", "stream", "sign", status)
 
     def prepare(draft: Draft) -> None:
         draft.replace("status", status_counts(load_tables(spark, source)))
@@ -93,7 +94,8 @@ def stream_order_activity(
         draft.declare("order_activity", f"window_start timestamp_ntz, {counts}")
 
     def count(draft: Draft, batch: DataFrame) -> None:
-        fresh = first_seen(draft, "counted_changes", batch.select("change_id", "window_start", "kind"))
+        changes = batch.select("change_id", "window_start", "kind")
+        fresh = first_seen(draft, "counted_changes", changes)
         ones = fresh.selectExpr("window_start", *[f"int(kind = '{k}') AS {k}" for k in kinds])
         add_to_totals(draft, "order_activity", ones, ["window_start"])
 

@@ -107,6 +107,8 @@ def test_applying_a_feed_equals_replaying_it_row_by_row(spark, snapshot, changes
 @FEW_EXAMPLES
 @given(SNAPSHOTS, SNAPSHOTS)
 def test_the_patch_between_two_snapshots_leads_from_one_to_the_other(spark, first, second):
-    old, new = (spark.createDataFrame(list(s.items()), "id long, v string") for s in (first, second))
+    old, new = (
+        spark.createDataFrame(list(s.items()), "id long, v string") for s in (first, second)
+    )
     patch = patch_between(old, new, ["id"]).withColumn("change_id", F.lit(1))
     assert rows_of(apply_changes(old, patch, ["id"])) == sorted(second.items())

@@ -12,11 +12,12 @@ from orderflow.operators.hierarchy import ancestors, root_paths
 from tests.support.tables import rows_of
 
 
-def test_components_of_a_long_chain_a_hub_and_a_ring(spark):
+@pytest.mark.parametrize("last_edges", [0, 500])
+def test_components_of_a_long_chain_a_hub_and_a_ring(spark, last_edges):
     ids = random.Random(1).sample(range(-3000, 3000), 3000)
     chain, star, ring = ids[:2000], ids[2000:2990], ids[2990:]
     edges = [*pairwise(chain), *((star[0], leaf) for leaf in star[1:]), *pairwise(ring * 2)]
-    found = connected_components(spark.createDataFrame(edges, "a long, b long").repartition(8))
+    found = connected_components(spark.createDataFrame(edges, "a long, b long"), last_edges)
     assert rows_of(found) == sorted((n, min(group)) for group in (chain, star, ring) for n in group)
 
 
@@ -55,10 +56,14 @@ def test_each_ancestor_counts_once_even_in_a_loop(spark, parents):
 @pytest.mark.parametrize(("min_baskets", "block_items"), [(1, 4), (3, 4), (4, 9), (3, 100)])
 def test_frequent_pairs_equal_counting_all_pairs(spark, min_baskets, block_items):
     chance = random.Random(min_baskets)
-    baskets = [sorted(chance.sample(range(40), size)) for size in [40, 40, 30, 25, 9, 9, *[4, 2, 1] * 20]]
+    baskets = [
+        sorted(chance.sample(range(40), size)) for size in [40, 40, 30, 25, 9, 9, *[4, 2, 1] * 20]
+    ]
     counts = Counter(pair for basket in baskets for pair in combinations(basket, 2))
     members = [(number, item) for number, basket in enumerate(baskets) for item in basket]
-    found = frequent_pairs(spark.createDataFrame(members, "basket long, item long"), min_baskets, block_items)
+    found = frequent_pairs(
+        spark.createDataFrame(members, "basket long, item long"), min_baskets, block_items
+    )
     assert rows_of(found) == sorted((*pair, n) for pair, n in counts.items() if n >= min_baskets)
 
 

@@ -12,6 +12,7 @@ from orderflow.operators.picks import (
     pick_weighted,
     pick_with_fallback,
     pool_of,
+    weighted_pool_of,
 )
 from orderflow.operators.sampling import in_exact_sample, sample_n, sample_percent
 from tests.support.checks import assert_binomial, assert_shares, assert_uniform
@@ -32,7 +33,9 @@ def test_a_percentage_sample_keeps_only_eligible_rows(spark):
     assert [sample_percent(rows, DRAWS, percent, even).count() for percent in (0, 100)] == [0, 5000]
 
 
-@pytest.mark.parametrize(("size", "expected"), [(0, 0), (1, 1), (777, 777), (5000, 5000), (6000, 5000)])
+@pytest.mark.parametrize(
+    ("size", "expected"), [(0, 0), (1, 1), (777, 777), (5000, 5000), (6000, 5000)]
+)
 def test_counting_passes_find_the_same_exact_sample_as_a_top_k(spark, size, expected):
     rows = spark.range(5000)
     direct = values(sample_n(rows, DRAWS, size), "id")
@@ -81,7 +84,9 @@ def test_a_fallback_is_drawn_afresh_for_each_row(strained):
     links = strained.createDataFrame([(1, 10), (1, 11), (1, 13), (2, 12)], "owner long, place long")
     rows = strained.range(3000).withColumn("owner", F.col("id") % 3 + 1)
     own, anyone = grouped_pool_of(links, "owner", "place"), pool_of(links.select("place"), "place")
-    picked = rows_of(pick_with_fallback(rows, DRAWS, "place", own, anyone), "owner", "picked_from", "place")
+    picked = rows_of(
+        pick_with_fallback(rows, DRAWS, "place", own, anyone), "owner", "picked_from", "place"
+    )
     shares = {(1, "own", place): 1 / 9 for place in (10, 11, 13)} | {(2, "own", 12): 1 / 3}
     assert_shares(picked, shares | {(3, "any", place): 1 / 12 for place in range(10, 14)})
 
@@ -99,7 +104,8 @@ def test_weighted_picks_follow_the_weights_of_their_group(strained):
         [(*key, weight) for key, weight in weights.items()], "side long, value string, weight long"
     )
     rows = strained.range(30_000).withColumn("side", F.col("id") % 3)
-    picked = rows_of(pick_weighted(rows, DRAWS, "v", frequencies, ["side"]), "side", "value")
+    pool = weighted_pool_of(frequencies, ["side"])
+    picked = rows_of(pick_weighted(rows, DRAWS, "v", pool), "side", "value")
     assert len(picked) == 30_000
     shares = {key: weight / 300 for key, weight in weights.items() if key[0] == 0}
     assert_shares(picked, shares | {(1, "e"): 1 / 3, (2, None): 1 / 3})

@@ -40,7 +40,9 @@ def largest_partition(frame):
 
 
 def test_only_heavy_keys_are_hot(lopsided):
-    assert rows_of(lopsided.where(hot_key_test(lopsided, ["key"])).select("key").distinct()) == [(0,)]
+    assert rows_of(
+        lopsided.where(hot_key_test(lopsided, ["key"])).select("key").distinct()
+    ) == [(0,)]
     assert hot_key_test(lopsided, ["id"]) is None
 
 
@@ -59,8 +61,12 @@ def test_a_split_window_spreads_the_hot_key(lopsided, key):
 def test_salting_does_not_change_a_join(strained, how):
     keys = [1] * 30 + [None] * 10 + [2] * 10 + [3, 4]
     left = strained.createDataFrame(list(enumerate(keys)), "id long, key long")
-    right = strained.createDataFrame([(1, "a"), (1, "b"), (3, "c"), (None, "d")], "key long, v string")
-    assert_same_rows(salted_join(left, right, "key", how, spread_by="id"), left.join(right, "key", how))
+    right = strained.createDataFrame(
+        [(1, "a"), (1, "b"), (3, "c"), (None, "d")], "key long, v string"
+    )
+    assert_same_rows(
+        salted_join(left, right, "key", how, spread_by="id"), left.join(right, "key", how)
+    )
 
 
 def test_a_join_that_salting_would_falsify_is_refused(spark):
@@ -89,7 +95,9 @@ def test_running_folds_equal_a_plain_loop(strained, key):
 
 
 def test_percentiles_pick_the_exact_position(strained):
-    counts = [("a", value, 1) for value in range(1, 201)] + [("b", -4, 99), ("b", 9, 1), ("b", None, 7)]
+    counts = [
+        ("a", value, 1) for value in range(1, 201)
+    ] + [("b", -4, 99), ("b", 9, 1), ("b", None, 7)]
     histogram = strained.createDataFrame(counts, "key string, value long, n long")
     found = exact_percentiles(histogram, ["key"], "value", "n", {"p50": 50, "p99": 99, "top": 100})
     assert rows_of(found) == [("a", 100, 198, 200), ("b", -4, -4, 9)]

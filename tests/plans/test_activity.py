@@ -15,6 +15,7 @@ from orderflow.plans.activity.customers import (
     replace_phones,
 )
 from orderflow.plans.activity.cycle import run_change_cycle
+from orderflow.plans.activity.fast_forward import fast_forward_orders
 from orderflow.plans.activity.new_orders import (
     SHIP_METHODS,
     generate_orders,
@@ -22,6 +23,7 @@ from orderflow.plans.activity.new_orders import (
 )
 from orderflow.plans.activity.pending_orders import cancel_orders, ship_orders
 from orderflow.plans.activity.status import STATUS_COLUMNS, status_report
+from orderflow.plans.quality.feeds import audit_feed
 from orderflow.schema import KEYS, MUTABLE_TABLES, changes_of
 from orderflow.sources.tables import load_tables
 from tests.support.awkward import awkward_tables
@@ -75,7 +77,9 @@ def test_new_orders_are_valid_priced_and_evenly_drawn(spark, small, output):
     assert column(db, "SELECT sales_order_id FROM new_headers ORDER BY 1") == [
         *range(highest + 1, highest + 20_001)
     ]
-    assert after["order_details"].groupBy("sales_order_detail_id").count().where("count > 1").isEmpty()
+    assert after["order_details"].groupBy(
+        "sales_order_detail_id"
+    ).count().where("count > 1").isEmpty()
     assert_none(db, "FROM made ANTI JOIN customer_profiles USING (customer_id)")
     assert_none(db, "FROM made ANTI JOIN addresses ON address_id = ship_to_address_id")
     assert_none(
@@ -93,7 +97,8 @@ def test_new_orders_are_valid_priced_and_evenly_drawn(spark, small, output):
         db,
         """SELECT sales_order_id, sub_total, tax_amt, freight FROM made GROUP BY ALL
            HAVING sub_total <> sum(round(order_qty * unit_price * (1 - unit_price_discount), 4))
-               OR tax_amt <> round(sub_total * 0.08, 2) OR freight <> round(sub_total * 0.025, 2)""",
+               OR tax_amt <> round(sub_total * 0.08, 2)
+               OR freight <> round(sub_total * 0.025, 2)""",
     )
     fixed = db.execute(
         """SELECT DISTINCT status, revision_number, online_order_flag, order_date, due_date,
@@ -178,7 +183,9 @@ def test_cancelling_takes_the_lines_and_their_ids_never_return(spark, shop, outp
         (2, 2, 0, False, 0),
         (3, 1, 3, True, 0),
     ]
-    assert rows_of(load_tables(spark, output)["order_details"], "sales_order_id") == [(0,), (1,), (1,)]
+    assert rows_of(
+        load_tables(spark, output)["order_details"], "sales_order_id"
+    ) == [(0,), (1,), (1,)]
 
     made = generate_orders(spark, output, output, count=1, at=AT)
     first = min(rows_of(made, "sales_order_detail_id", "sales_order_id", "ship_to_address_id"))
@@ -218,10 +225,14 @@ def test_new_customers_have_coherent_profiles_and_addresses(spark, tmp_path, out
     salespeople = ["Ann"] * 50 + ["ann ", "Bo", None]
     source = write_folder(
         tmp_path / "source",
-        customer_profiles=[{"customer_id": n, "sales_person": s} for n, s in enumerate(salespeople)],
+        customer_profiles=[
+            {"customer_id": n, "sales_person": s} for n, s in enumerate(salespeople)
+        ],
         addresses=[{"address_id": 900}],
     )
-    made = generate_customers(spark, source, output, min_count=6000, max_count=6000, at=AT).collect()
+    made = generate_customers(
+        spark, source, output, min_count=6000, max_count=6000, at=AT
+    ).collect()
 
     ids = sorted((row.customer_id, row.address_id) for row in made)
     assert ids == [(53 + n, 901 + n) for n in range(6000)]
@@ -247,7 +258,9 @@ def test_new_customers_have_coherent_profiles_and_addresses(spark, tmp_path, out
 
 def test_the_first_customers_start_at_one_without_a_salesperson(spark, empty):
     made = generate_customers(spark, empty, min_count=2, max_count=2)
-    assert rows_of(made, "customer_id", "address_id", "sales_person") == [(1, 1, None), (2, 2, None)]
+    assert rows_of(
+        made, "customer_id", "address_id", "sales_person"
+    ) == [(1, 1, None), (2, 2, None)]
 
 
 def test_each_job_of_a_cycle_moves_the_counts_by_what_it_did(spark, small, output):
@@ -286,3 +299,40 @@ def test_a_stopped_cycle_resumes_to_the_same_rows_under_another_split(spark, awk
     assert other.version == 5
     for name in (*MUTABLE_TABLES, *map(changes_of, MUTABLE_TABLES)):
         assert_same_rows(one[name], other[name])
+
+
+def test_fast_forwarding_gives_the_odds_and_the_feeds_of_running_each_cycle(spark, small, output):
+    log = sorted(fast_forward_orders(spark, small, output, cycles=200, start=AT).collect())
+    assert [(row.started_at, row.created) for row in log] == [
+        (AT + timedelta(minutes=5 * n), 100) for n in range(200)
+    ]
+    pending, offered = status_report(spark, small).first().pending_orders, 0
+    for row in log:
+        offered += pending + row.created
+        assert_binomial(row.shipped, pending + row.created, 0.5)
+        pending += row.created - row.shipped - row.cancelled
+        assert row.pending_orders == pending
+    shipped = sum(row.shipped for row in log)
+    assert_binomial(shipped, offered, 0.5)
+    assert_binomial(sum(row.cancelled for row in log), offered - shipped, 0.1)
+    assert status_report(spark, output).first().pending_orders == pending
+
+    assert_feeds_replay(spark, small, output)
+    before, after = load_tables(spark, small), load_tables(spark, output)
+    for name in ("order_headers", "order_details"):
+        assert audit_feed(before[name], after[changes_of(name)], *KEYS[name]).isEmpty()
+
+
+@pytest.mark.parametrize(
+    ("ship", "cancel", "expected"),
+    [
+        (100, 100, [(2, 3, 0, 0), (2, 2, 0, 0)]),
+        (0, 100, [(2, 0, 3, 0), (2, 0, 2, 0)]),
+        (0, 0, [(2, 0, 0, 3), (2, 0, 0, 5)]),
+    ],
+)
+def test_fast_forwarding_with_certain_fates(spark, shop, output, ship, cancel, expected):
+    odds = {"ship_percent": ship, "cancel_percent": cancel}
+    log = fast_forward_orders(spark, shop, output, cycles=2, orders=2, **odds)
+    assert [row[2:] for row in rows_of(log)] == expected
+    assert_feeds_replay(spark, shop, output)

@@ -36,8 +36,10 @@ def test_distinct_buyers(spark, source):
                FROM order_details JOIN order_headers USING (sales_order_id)
                JOIN products USING (product_id))
            SELECT g.category, g.placed, count(*) FILTER (s.placed = g.placed),
-                  count(DISTINCT customer_id) FILTER (s.placed = g.placed), count(DISTINCT customer_id)
-           FROM (SELECT DISTINCT category, placed FROM sold) g JOIN sold s ON s.category = g.category
+                  count(DISTINCT customer_id) FILTER (s.placed = g.placed),
+                  count(DISTINCT customer_id)
+           FROM (SELECT DISTINCT category, placed FROM sold) g
+           JOIN sold s ON s.category = g.category
             AND s.placed BETWEEN date_trunc('year', g.placed) AND g.placed
            GROUP BY ALL ORDER BY ALL"""
     )

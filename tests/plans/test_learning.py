@@ -59,22 +59,30 @@ def test_odd_input_gives_finite_numbers_and_no_input_gives_no_rows(spark, awkwar
 
 
 def test_cancelled_orders_score_higher(spark, small, output):
-    scored = rows_of(predict_cancellations(spark, small, output), "was_cancelled", "cancel_probability")
+    scored = rows_of(
+        predict_cancellations(spark, small, output), "was_cancelled", "cancel_probability"
+    )
     kept, cancelled = (np.array([p for was, p in scored if was is side]) for side in (False, True))
     area = (np.sign(cancelled[:, None] - kept).mean() + 1) / 2
     assert area >= 0.65
-    assert metrics(spark, output, "cancellation_scores").area_under_roc == pytest.approx(area, abs=0.01)
+    assert metrics(
+        spark, output, "cancellation_scores"
+    ).area_under_roc == pytest.approx(area, abs=0.01)
 
 
 @pytest.mark.parametrize("cancelled", [False, True])
 def test_a_single_outcome_in_training_is_predicted_for_all(spark, tmp_path, cancelled):
     early, late = datetime(2025, 1, 2), datetime(2025, 1, 20)
-    changes = [(1, "insert", early), (2, "insert", late), (1, "delete", early if cancelled else late)]
+    changes = [
+        (1, "insert", early), (2, "insert", late), (1, "delete", early if cancelled else late)
+    ]
     feed = [
         {"change_id": n, "sales_order_id": order, "op": op, "changed_at": at}
         for n, (order, op, at) in enumerate(changes)
     ]
-    (scored,) = predict_cancellations(spark, write_folder(tmp_path, order_header_feed=feed)).collect()
+    (scored,) = predict_cancellations(
+        spark, write_folder(tmp_path, order_header_feed=feed)
+    ).collect()
     assert (scored.cancel_probability > 0.5) is cancelled
 
 
@@ -90,17 +98,26 @@ def test_shipping_times_beat_the_median_and_the_stored_model_repeats_them(spark,
     assert metrics(spark, output, "shipping_predictions")[1:] == pytest.approx(errors, rel=0.01)
 
     tables = load_tables(spark, small)
-    as_placed = tables["order_headers"].drop("ship_date", "status", "revision_number", "modified_date")
+    as_placed = tables["order_headers"].drop(
+        "ship_date", "status", "revision_number", "modified_date"
+    )
     orders = with_shipping_features(as_placed, tables["order_details"].drop("modified_date"))
     again = with_predicted_hours(orders, load_model(spark, output, "shipping_predictions"))
-    assert_same_rows(predicted.drop("actual_hours"), again.join(predicted, "sales_order_id", "semi"))
+    assert_same_rows(
+        predicted.drop("actual_hours"), again.join(predicted, "sales_order_id", "semi")
+    )
 
 
 def assert_lists_are_sound(db):
     db.execute(PURCHASES)
-    assert_none(db, "FROM lists SEMI JOIN (FROM bought WHERE early) USING (customer_id, product_id)")
+    assert_none(
+        db, "FROM lists SEMI JOIN (FROM bought WHERE early) USING (customer_id, product_id)"
+    )
     assert_none(db, "FROM lists ANTI JOIN (FROM bought WHERE early) USING (product_id)")
-    assert_none(db, "FROM lists QUALIFY score > lag(score) OVER (PARTITION BY customer_id ORDER BY list_rank)")
+    assert_none(
+        db,
+        "FROM lists QUALIFY score > lag(score) OVER (PARTITION BY customer_id ORDER BY list_rank)",
+    )
     assert_none(
         db,
         """FROM (SELECT customer_id, count(DISTINCT product_id) AS size,
@@ -120,9 +137,11 @@ def test_recommendations_beat_the_bestsellers(spark, small, output):
            FROM (SELECT DISTINCT customer_id FROM lists)
            JOIN (SELECT product_id, count(*) AS buyers FROM bought WHERE early GROUP BY 1) ON true
            ANTI JOIN (FROM bought WHERE early) USING (customer_id, product_id)
-           QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY buyers DESC, product_id) <= 10"""
+           QUALIFY row_number() OVER (
+               PARTITION BY customer_id ORDER BY buyers DESC, product_id) <= 10"""
     )
-    hits = "SELECT DISTINCT customer_id FROM {} JOIN bought USING (customer_id, product_id) WHERE NOT early"
+    hits = """SELECT DISTINCT customer_id FROM {} JOIN bought USING (customer_id, product_id)
+              WHERE NOT early"""
     model, baseline = (len(column(db, hits.format(name))) for name in ("lists", "bestsellers"))
     assert model >= 1.2 * baseline
     judged, *rates = metrics(spark, output, "recommendations")
@@ -138,9 +157,11 @@ def test_segments_are_tight_and_the_stored_model_places_customers(spark, data, o
     source = str(data / scale)
     segmented = segment_customers(spark, source, output)
     expected = database(source).execute(
-        """SELECT customer_id, DATE '2025-01-01' - max(order_date)::DATE, count(DISTINCT sales_order_id),
+        """SELECT customer_id, DATE '2025-01-01' - max(order_date)::DATE,
+                  count(DISTINCT sales_order_id),
                   coalesce(sum(round(order_qty * unit_price * (1 - unit_price_discount), 4)), 0)
-           FROM order_headers LEFT JOIN order_details USING (sales_order_id) GROUP BY 1 ORDER BY 1"""
+           FROM order_headers LEFT JOIN order_details USING (sales_order_id)
+           GROUP BY 1 ORDER BY 1"""
     )
     assert rows_of(segmented.drop("segment")) == expected.fetchall()
 
@@ -172,7 +193,8 @@ def test_forecasts_beat_repeating_last_week_and_ignore_later_days(spark, small,
     db.execute(
         """CREATE TABLE sold AS SELECT product_category_id AS category, order_date::DATE AS sold_on,
                   sum(order_qty) AS units
-           FROM order_details JOIN order_headers USING (sales_order_id) JOIN products USING (product_id)
+           FROM order_details JOIN order_headers USING (sales_order_id)
+           JOIN products USING (product_id)
            WHERE order_qty > 0 AND category IS NOT NULL GROUP BY ALL"""
     )
     rows, wrong_actuals, *errors = db.execute(
@@ -228,7 +250,8 @@ def test_lookalikes_have_valid_keys_and_the_shape_of_real_orders(spark, small, o
     assert_none(db, "FROM made ANTI JOIN (FROM products WHERE list_price > 0) USING (product_id)")
     assert_none(
         db,
-        """FROM (SELECT customer_id, ship_to_address_id AS address_id FROM made WHERE address_id NOTNULL)
+        """FROM (SELECT customer_id, ship_to_address_id AS address_id FROM made
+                 WHERE address_id IS NOT NULL)
            ANTI JOIN (FROM customer_addresses JOIN addresses USING (address_id))
            USING (customer_id, address_id)""",
     )

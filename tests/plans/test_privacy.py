@@ -35,7 +35,9 @@ def test_masked_customers_depend_only_on_id_and_salesperson(spark, small, tmp_pa
     kept = ("customer_id", "sales_person")
     blank = [{name: row[name] for name in kept} for row in read_rows(small, "customer_profiles")]
     masked = mask_customers(spark, small, output)
-    assert_same_rows(masked, mask_customers(spark, write_folder(tmp_path, 3, customer_profiles=blank)))
+    assert_same_rows(
+        masked, mask_customers(spark, write_folder(tmp_path, 3, customer_profiles=blank))
+    )
     assert rows_of(masked, *kept) == rows_of(load_tables(spark, small)["customer_profiles"], *kept)
     assert_uniform((name for (name,) in rows_of(masked, "first_name")), FIRST_NAMES)
     assert_uniform((phone[:3] for (phone,) in rows_of(masked, "phone")), AREA_CODES)
@@ -66,7 +68,8 @@ def test_phones_with_the_same_digits_share_a_mask(spark, awkward):
     db = database(awkward, masks=mask_feed_phones(spark, awkward))
     db.execute(
         """CREATE TABLE pairs AS
-           SELECT regexp_replace(phone, '[^0-9]', '', 'g') AS digits, masked_phone, m.row_id, r.row_id AS id
+           SELECT regexp_replace(phone, '[^0-9]', '', 'g') AS digits, masked_phone,
+                  m.row_id, r.row_id AS id
            FROM masks m FULL JOIN (
                SELECT 'customer_profiles' AS source_table, customer_id AS row_id, phone
                FROM customer_profiles
@@ -96,7 +99,9 @@ def test_pending_samples_of_two_seeds_overlap_only_by_chance(spark, data):
     source = str(data / "sf0.1")
     one, other = (set(rows_of(sample_pending_orders(spark, source, seed=seed))) for seed in (1, 2))
     pending = set(rows_of(sample_pending_orders(spark, source, percent=100)))
-    assert [len(pending)] == column(database(source), "SELECT count_if(status = 1) FROM order_headers")
+    assert [len(pending)] == column(
+        database(source), "SELECT count_if(status = 1) FROM order_headers"
+    )
     assert one <= pending
     assert_binomial(len(one), len(pending), 0.1)
     assert_binomial(len(one & other), len(pending), 0.01)
@@ -104,13 +109,17 @@ def test_pending_samples_of_two_seeds_overlap_only_by_chance(spark, data):
 
 @pytest.mark.parametrize(("customers", "expected"), [(0, 0), (1, 1), (35, 7), (36, 8)])
 def test_a_fifth_of_the_customers_is_rounded_up(spark, tmp_path, customers, expected):
-    source = write_folder(tmp_path, customer_profiles=[{"customer_id": n} for n in range(customers)])
+    source = write_folder(
+        tmp_path, customer_profiles=[{"customer_id": n} for n in range(customers)]
+    )
     assert len(set(rows_of(sample_customers(spark, source)))) == expected
 
 
 def test_a_subset_holds_exactly_what_its_customers_need(strained, awkward, output):
     kept = subset_database(strained, awkward, output, percent=50)
-    chosen = [key for (key,) in rows_of(load_tables(strained, output)["customer_profiles"], "customer_id")]
+    chosen = [
+        key for (key,) in rows_of(load_tables(strained, output)["customer_profiles"], "customer_id")
+    ]
     assert 0 < len(chosen) < len(read_rows(awkward, "customer_profiles"))
     expected = f"""
         WITH l AS (FROM customer_addresses WHERE customer_id IN {chosen}),
@@ -120,15 +129,19 @@ def test_a_subset_holds_exactly_what_its_customers_need(strained, awkward, outpu
         UNION ALL SELECT 'customer_addresses', customer_id || '/' || address_id FROM l
         UNION ALL SELECT 'order_headers', sales_order_id::VARCHAR FROM h
         UNION ALL SELECT 'order_details', sales_order_detail_id::VARCHAR FROM d
-        UNION ALL SELECT 'products', product_id::VARCHAR FROM products SEMI JOIN d USING (product_id)
+        UNION ALL
+        SELECT 'products', product_id::VARCHAR FROM products SEMI JOIN d USING (product_id)
         UNION ALL SELECT 'addresses', address_id::VARCHAR FROM addresses WHERE address_id IN (
-            SELECT address_id FROM l UNION SELECT unnest([ship_to_address_id, bill_to_address_id]) FROM h
+            SELECT address_id FROM l
+            UNION SELECT unnest([ship_to_address_id, bill_to_address_id]) FROM h
         )"""
     assert_matches_sql(kept, expected, awkward)
 
 
 def test_erasure_stores_the_rest_and_breaks_no_foreign_key(spark, small, output):
-    removed = dict(erase_customers_cascade(spark, small, output).groupBy("table_name").count().collect())
+    removed = dict(
+        erase_customers_cascade(spark, small, output).groupBy("table_name").count().collect()
+    )
     before, after = load_tables(spark, small), load_tables(spark, output)
     assert removed == {name: before[name].count() - after[name].count() for name in MUTABLE_TABLES}
     assert "customer_feed" not in after

@@ -40,7 +40,9 @@ def test_orders_get_an_own_address_whenever_there_is_one(strained, awkward):
     ids = "SELECT sales_order_id FROM {} ORDER BY 1"
     assert column(db, ids.format("picked")) == column(db, ids.format("order_headers"))
     assert_none(db, "FROM picked ANTI JOIN addresses USING (address_id)")
-    assert_none(db, "FROM picked ANTI JOIN own USING (customer_id, address_id) WHERE picked_from <> 'any'")
+    assert_none(
+        db, "FROM picked ANTI JOIN own USING (customer_id, address_id) WHERE picked_from <> 'any'"
+    )
     assert_none(db, "FROM picked SEMI JOIN own USING (customer_id) WHERE picked_from <> 'own'")
 
 
@@ -133,5 +135,7 @@ def test_previews_show_what_the_job_then_does(spark, tiny, output):
 
 def test_reserved_ids_are_skipped_by_later_orders(spark, tiny, output):
     (highest,) = column(database(tiny), "SELECT max(sales_order_id) FROM order_headers")
-    assert rows_of(edits.reserve_order_ids(spark, tiny, output, count=2)) == [(highest + 1,), (highest + 2,)]
+    assert rows_of(
+        edits.reserve_order_ids(spark, tiny, output, count=2)
+    ) == [(highest + 1,), (highest + 2,)]
     assert generate_orders(spark, output, count=1).first().sales_order_id == highest + 3

@@ -145,7 +145,9 @@ def test_imported_lines_follow_their_headers_and_strays_are_quarantined(spark, t
         tmp_path,
         order_headers=[{"sales_order_id": 7}],
         order_details=[{"sales_order_detail_id": 30, "sales_order_id": 9}],
-        order_header_feed=inserted({"sales_order_id": 7, "status": 1}, {"sales_order_id": 7, "status": 5}),
+        order_header_feed=inserted(
+            {"sales_order_id": 7, "status": 1}, {"sales_order_id": 7, "status": 5}
+        ),
         order_detail_feed=inserted(
             {"sales_order_detail_id": 1, "sales_order_id": 8},
             {"sales_order_detail_id": 2, "sales_order_id": 7},

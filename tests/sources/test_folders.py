@@ -1,11 +1,13 @@
 """Loading, publishing and scratch space."""
 
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
+from orderflow.plans.upkeep.housekeeping import list_unused_directories
 from orderflow.schema import SchemaError
 from orderflow.session import scratch_folder
 from orderflow.sources import publish
@@ -51,6 +53,13 @@ def test_versions_appear_whole_and_leave_older_ones_untouched(spark, tmp_path):
     assert before.items() <= files_under(output).items()
 
 
+def test_a_published_folder_can_be_copied_elsewhere(spark, tmp_path, output):
+    write_tables({"a": spark.range(3)}, output)
+    copied = load_tables(spark, str(shutil.copytree(output, tmp_path / "copy")))["a"]
+    assert copied.count() == 3
+    assert all("/copy/" in path for path in copied.inputFiles())
+
+
 def test_the_newest_of_any_number_of_versions_is_found(spark, output):
     for version in range(1, 12):
         Draft(spark, output).publish()
@@ -69,13 +78,19 @@ def test_many_appends_are_merged_without_losing_rows(spark, output, monkeypatch,
     monkeypatch.setattr(publish, "MERGE_AFTER", 2)
     draft = Draft(spark, output)
     for n in range(7):
-        draft.append("t", spark.range(n, n + 1, 1, 1).withColumn("side", F.lit(n % 2)), partition_by)
+        draft.append(
+            "t", spark.range(n, n + 1, 1, 1).withColumn("side", F.lit(n % 2)), partition_by
+        )
     assert rows_of(draft["t"]) == [(n, n % 2) for n in range(7)]
     assert len(draft.layouts["t"].parts) == 3
 
 
-def test_patches_apply_in_order_before_and_after_compaction(spark, output, monkeypatch):
+@pytest.mark.parametrize(("share", "rewrites"), [(0, 1), (1000, 0)])
+def test_patches_apply_in_order_before_and_after_merging(
+    spark, output, monkeypatch, share, rewrites
+):
     monkeypatch.setattr(publish, "MERGE_AFTER", 3)
+    monkeypatch.setattr(publish, "REWRITE_AT_SHARE", share)
     draft, expected = Draft(spark, output), {}
     draft.declare("t", "id long, v string")
     for key, value in [(1, "a"), (None, "b"), (1, None), (1, "c"), (None, "d"), (2, "e")]:
@@ -84,11 +99,28 @@ def test_patches_apply_in_order_before_and_after_compaction(spark, output, monke
         draft.patch("t", change, ["id"])
         expected = {k: v for k, v in {**expected, key: value}.items() if v}
         assert sorted(rows_of(draft["t"]), key=str) == sorted(expected.items(), key=str)
-    assert len(draft.layouts["t"].patches) == 2
+    assert len(draft.layouts["t"].patches) == 1 + rewrites
+    assert len(list(Path(output, "t").iterdir())) == 1 + rewrites
+
+
+def test_only_superseded_and_abandoned_directories_are_unused(spark, output):
+    first = write_tables({"a": spark.range(1), "b": spark.range(1)}, output)
+    abandoned = Draft(spark, output)
+    abandoned.replace("a", spark.range(2))
+    write_tables({"a": spark.range(3)}, output)
+    Draft(spark, output).replace("in_progress", spark.range(4))
+
+    def unused(keep):
+        return {path for (path,) in rows_of(list_unused_directories(spark, output, keep=keep))}
+
+    assert unused(keep=2) == set(abandoned.layouts["a"].parts)
+    assert unused(keep=1) == {*abandoned.layouts["a"].parts, *first.layouts["a"].parts}
 
 
 def test_partition_filters_reach_the_directories(spark, output):
-    stored = Draft(spark, output).replace("t", spark.range(9).withColumn("p", F.expr("id % 3")), "p")
+    stored = Draft(spark, output).replace(
+        "t", spark.range(9).withColumn("p", F.expr("id % 3")), "p"
+    )
     only = stored.where("p = 1")
     assert rows_of(only, "id") == [(1,), (4,), (7,)]
     assert "PartitionFilters: [isnotnull(p" in only._jdf.queryExecution().executedPlan().toString()

@@ -81,6 +81,12 @@ def test_a_batch_that_was_published_but_not_acknowledged_changes_nothing(spark,
         assert_same_rows(replayed[name], once[name])
 
 
+def test_a_stream_refuses_the_folder_of_another(spark, inbox, output):
+    stream_land_changes(spark, inbox, output)
+    with pytest.raises(ValueError, match="folder of its own"):
+        stream_order_activity(spark, inbox, output)
+
+
 def test_a_late_change_does_not_revive_a_deleted_line(spark, inbox, output):
     def arrives(*changes):
         deliver(inbox, "order_detail_feed", changes)
@@ -110,7 +116,9 @@ def test_a_late_change_splits_a_stored_spell(spark, inbox, output):
         return rows_of(history, "valid_from", "valid_to", "sales_person")
 
     assert arrives((1, "Ann"), (5, "ANN ")) == [(day(1), None, "ann")]
-    assert arrives((3, None)) == [(day(1), day(3), "ann"), (day(3), day(5), None), (day(5), None, "ann")]
+    assert arrives((3, None)) == [
+        (day(1), day(3), "ann"), (day(3), day(5), None), (day(5), None, "ann")
+    ]
 
 
 def test_late_changes_are_kept_whole_on_the_side(spark, awkward, output):
@@ -128,9 +136,12 @@ def test_each_request_gets_its_orders_once_however_it_is_batched(spark, awkward,
     assert_same_rows(made.drop("sales_order_id"), stream_orders(spark, awkward))
 
     stored = load_tables(spark, output)
-    db = database(awkward, made=made, lines=stored["order_details"], bad=stored["quarantined_requests"])
+    db = database(
+        awkward, made=made, lines=stored["order_details"], bad=stored["quarantined_requests"]
+    )
     asked = db.execute(
-        """SELECT DISTINCT request_id, unnest(range(1, coalesce(order_count, 100) + 1)), requested_at
+        """SELECT DISTINCT request_id, unnest(range(1, coalesce(order_count, 100) + 1)),
+                  requested_at
            FROM order_requests ORDER BY ALL"""
     )
     assert rows_of(made, "request_id", "order_no", "order_date") == asked.fetchall()
@@ -170,7 +181,9 @@ def test_a_polling_stream_picks_up_new_files_until_it_is_stopped(spark, inbox, o
         pytest.fail(f"{rows} rows never landed")
 
     options = {"intake": Intake(every_seconds=1)}
-    running = threading.Thread(target=stream_land_changes, args=(spark, inbox, output), kwargs=options)
+    running = threading.Thread(
+        target=stream_land_changes, args=(spark, inbox, output), kwargs=options
+    )
     running.start()
     try:
         wait_for(0)

@@ -11,7 +11,9 @@ from datetime import datetime, timedelta
 from orderflow.schema import OPS
 
 TEXTS = ["Ann", "ann", "ann  ", " ann", "änn", "", " ", 'a "b"\n', "雪 🙂", "Bo"]
-EMAILS = [None, None, "", " ", *(f"{a}{n}@example.com{b}" for n in range(20) for a, b in ("a ", "A "))]
+EMAILS = [
+    None, None, "", " ", *(f"{a}{n}@example.com{b}" for n in range(20) for a, b in ("a ", "A "))
+]
 PHONES = [None, "", "unknown", "000-000", *(f"{a}{n}" for n in range(15) for a in ("(5) 0", "5-0"))]
 PRICES = ["0", "-10", "1.0005", "0.0625", "33.99", "100", "999999999.9999"]
 
@@ -177,7 +179,9 @@ class _Maker:
             "row": self.pick([row] * 12 + [None, [], "text"]),
         }
         text = json.dumps(message, default=datetime.isoformat, indent=self.maybe([1]))
-        broken = [None, "", "[]", "null", text[:-1], f"{text} x", text * 2, f"{text},1]", f"[{text}]"]
+        broken = [
+            None, "", "[]", "null", text[:-1], f"{text} x", text * 2, f"{text},1]", f"[{text}]"
+        ]
         return self.pick([text] * 30 + [f" {text}\n", text.replace('"', "'"), *broken])
 
 
@@ -194,7 +198,11 @@ def awkward_tables(seed):
     pairs = {(make.hot(make.customers), make.hot(make.addresses)) for _ in range(70)}
     messages = [{"captured_at": make.time(JANUARY), "payload": make.payload()} for _ in range(250)]
     requests = [
-        {"request_id": n, "requested_at": make.time(JANUARY), "order_count": make.maybe([-1, 0, 1, 7])}
+        {
+            "request_id": n,
+            "requested_at": make.time(JANUARY),
+            "order_count": make.maybe([-1, 0, 1, 7]),
+        }
         for n in range(-2, 15)
     ]
     return {

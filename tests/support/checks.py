@@ -64,7 +64,7 @@ def assert_uniform(values, pool):
 
 @contextmanager
 def stops_before_publishing(version):
-    """The block is cut short when it has written all files of `version` but not yet published it."""
+    """The block is cut short after writing the files of `version` and before publishing it."""
     publish = Draft.publish
 
     def interrupted(draft):
