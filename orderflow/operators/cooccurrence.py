@@ -23,7 +23,7 @@ BLOCK_ITEMS = 32
 
 
 def _pairs_of_blocks(blocks: DataFrame) -> DataFrame:
-    """Expand rows of two bounded arrays, where no item of `lows` exceeds those of another block."""
+    """The item pairs of two blocks: `highs` is either `lows` again or holds only greater items."""
     firsts = blocks.selectExpr("explode(lows) AS item_a", "highs")
     return firsts.selectExpr("item_a", "explode(highs) AS item_b").where("item_a < item_b")
 

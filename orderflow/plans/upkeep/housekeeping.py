@@ -13,7 +13,7 @@ def list_unused_directories(spark: SparkSession, source: str, *, keep: int = 2)
     """List the directories of a published folder that its newest `keep` versions do not need.
 
     Nothing is deleted. Before you do so, mind that a folder which was derived from this one may
-    still read them, and so may a stream that follows its feeds.
+    still read them.
     """
     if keep < 1:
         raise ValueError("keep at least the newest version")

@@ -10,6 +10,7 @@ from orderflow.operators.running import with_position
 from orderflow.operators.skew import salted_join
 from orderflow.schema import ID, KEYS, MONEY_TOTAL, TABLES
 from orderflow.session import scratch_folder
+from orderflow.sources.messages import JSON_TIMES
 from orderflow.sources.tables import Tables, load_tables
 
 # One document has to fit in one task's memory. An order with more lines than this goes on in
@@ -24,9 +25,6 @@ DOCUMENT = (
     .add("lines", ArrayType(_LINE))
 )
 
-# Spark reads any fraction of a second, but by default writes only milliseconds.
-_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
-
 # Adding two decimals needs a spare digit, or Spark may cut their fraction.
 _RUNNING_TOTAL = "decimal(37, 4)"
 
@@ -78,7 +76,7 @@ def export_order_documents(
     output, longest = output or scratch_folder(spark, "order-documents"), Observation()
     documents = order_documents(load_tables(spark, source), max_lines)
     documents = documents.observe(longest, F.max("part").alias("part"))
-    documents.write.option("timestampNTZFormat", _TIME_FORMAT).json(output)
+    documents.write.options(**JSON_TIMES).json(output)
 
     amounts = F.transform("lines", lambda line: line_amount(line).cast(_RUNNING_TOTAL))
     summed = F.aggregate(

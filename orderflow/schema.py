@@ -154,9 +154,15 @@ FEEDS = {
 # log: higher is later, and rows that share it are copies of each other.
 ENVELOPE = _struct(change_id=ID, op=TEXT, job_seq=ID, changed_at=TIME, captured_at=TIME)
 
+
+def feed_schema(table: str) -> StructType:
+    """The columns of a change feed for `table`."""
+    return StructType(ENVELOPE.fields + TABLES[table].fields)
+
+
 SCHEMAS = {
     **TABLES,
-    **{feed: StructType(ENVELOPE.fields + TABLES[table].fields) for feed, table in FEEDS.items()},
+    **{feed: feed_schema(table) for feed, table in FEEDS.items()},
     "address_messages": _struct(change_id=ID, captured_at=TIME, payload=TEXT),
     "order_requests": _struct(request_id=ID, requested_at=TIME, order_count=INT),
 }

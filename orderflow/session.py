@@ -9,6 +9,8 @@ from typing import Any, TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from orderflow.sources.files import Folder
+
 T = TypeVar("T")
 
 SETTINGS = {
@@ -46,10 +48,14 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into shared storage, cutting lineage in a way that outlives executors."""
+    """Compute `rows` once into shared storage, cutting lineage in a way that outlives executors.
+
+    The files go to a new directory, which is removed again when the application ends.
+    """
     spark = rows.sparkSession
     path = scratch_folder(spark, "step")
     rows.write.parquet(path)
+    Folder(spark, path).discard_at_exit()
     return spark.read.schema(rows.schema).parquet(path)
 
 

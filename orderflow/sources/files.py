@@ -1,4 +1,4 @@
-"""Small text files on whichever file system Spark itself is configured to use."""
+"""Folders and small text files, on whichever file system Spark is configured to use."""
 
 import uuid
 
@@ -26,6 +26,10 @@ class Folder:
         """The full path for a result of `shorten`."""
         return self.uri + path[1:] if path.startswith("./") else path
 
+    def discard_at_exit(self) -> None:
+        """Remove this folder when the application ends. Only for one that it has just created."""
+        self._files.deleteOnExit(self._path_type(self.uri))
+
     def has(self, name: str) -> bool:
         """Whether a file or folder of that name exists."""
         return self._files.exists(self._path(name))

@@ -5,15 +5,21 @@ once into variants, which unlike `from_json` keep each value's JSON type: the st
 id, and the number 7 is not a postal code. No payload can make these expressions fail.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+from orderflow.operators.changes import union_all
 from orderflow.schema import ID, KEYS, OPS, TABLES, TEXT, TIME
 
 MESSAGE_TABLES = ("addresses", "customer_addresses")
 SOUND = "ok"
 
+# Spark reads any fraction of a second from JSON, but by default writes only milliseconds.
+JSON_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
 _ISO_TIME = r"^\d{4}-\d\d-\d\d([T ]\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)?)?\z"
 
 
@@ -87,6 +93,19 @@ def typed_feed(parsed: DataFrame, table: str) -> DataFrame:
     return sound.select("change_id", "op", "changed_at", "captured_at", *TABLES[table].names)
 
 
+def as_messages(feeds: Mapping[str, DataFrame]) -> DataFrame:
+    """The feeds of the message tables as one stream of messages, their change ids interleaved."""
+
+    def encoded(table: str) -> DataFrame:
+        position = F.col("change_id") * len(MESSAGE_TABLES) + MESSAGE_TABLES.index(table)
+        row = F.struct(TABLES[table].names).alias("row")
+        body = F.struct(F.lit(table).alias("table"), "op", "changed_at", row)
+        payload = F.to_json(body, JSON_TIMES).alias("payload")
+        return feeds[table].select(position.alias("change_id"), "captured_at", payload)
+
+    return union_all([encoded(table) for table in feeds])
+
+
 def rejected_messages(parsed: DataFrame) -> DataFrame:
     """The messages that are not sound, with their payload and verdict."""
     rejected = parsed.where(F.col("verdict") != SOUND)

@@ -39,8 +39,8 @@ class Draft(Tables):
         current = load_published(spark, path or scratch_folder(spark, "output"))
         base = base or current
         layouts, state = dict(base.layouts), copy.deepcopy(base.state)
-        super().__init__(spark, current.folder, current.version + 1, layouts, state, base.verify)
-        self._verified = base._verified
+        version = current.version + 1
+        super().__init__(spark, current.folder, version, layouts, state, base.verify, base.verified)
 
     def new_directory(self, name: str) -> str:
         """An unused path for one write of the table or artefact `name`."""
@@ -165,11 +165,7 @@ class Draft(Tables):
         }
         manifest = json.dumps({"tables": tables, "state": self.state})
         self.folder.create(version_file(self.version), manifest)
-        published = Tables(
-            self.spark, self.folder, self.version, dict(self.layouts), self.state, self.verify
-        )
-        published._verified = self._verified
-        return published
+        return self.only(*self.layouts)
 
 
 def _leaf(path: str) -> str:

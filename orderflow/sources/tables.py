@@ -5,7 +5,6 @@ that a job wrote: beside its Parquet directories, `_versions/<n>.json` lists whi
 each table in version n. Both load the same way, so any job's output can be another job's source.
 """
 
-import copy
 import json
 from bisect import bisect_left
 from collections.abc import Callable
@@ -41,30 +40,24 @@ class Layout:
         return replace(self, parts=parts, patches=patches)
 
 
+@dataclass
 class Tables:
     """One unchanging version of a set of tables, and the small `state` published with it."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: Folder,
-        version: int,
-        layouts: dict[str, Layout],
-        state: dict[str, Any],
-        verify: bool = False,
-    ):
-        self.spark = spark
-        self.folder = folder
-        self.version = version
-        self.layouts = layouts
-        self.state = state
-        self.verify = verify
-        self._verified: dict[str, StructType] = {}
+    spark: SparkSession
+    folder: Folder
+    version: int
+    layouts: dict[str, Layout]
+    state: dict[str, Any]
+    verify: bool = False
+    verified: dict[str, StructType] = field(default_factory=dict)
 
     def __contains__(self, name: str) -> bool:
         return name in self.layouts
 
     def __getitem__(self, name: str) -> DataFrame:
+        if name not in self:
+            raise KeyError(f"no table {name} in {self.folder.uri}")
         layout, schema = self.layouts[name], self.schema(name)
         rows = self._scan(layout.parts, schema, layout.partition_by)
         if not layout.patches:
@@ -79,9 +72,8 @@ class Tables:
 
     def only(self, *names: str) -> "Tables":
         """The same version without the tables that are not named."""
-        narrowed = copy.copy(self)
-        narrowed.layouts = {name: self.layouts[name] for name in names if name in self}
-        return narrowed
+        layouts = {name: self.layouts[name] for name in names if name in self}
+        return Tables(**{**vars(self), "layouts": layouts})
 
     def schema(self, name: str) -> StructType:
         """The columns that the table is read with."""
@@ -90,11 +82,11 @@ class Tables:
             return StructType.fromJson(layout.schema)
         if not self.verify:
             return SCHEMAS[name]
-        if name not in self._verified:
+        if name not in self.verified:
             found = self.spark.read.parquet(*layout.parts).schema
             check_schema(name, found)
-            self._verified[name] = found
-        return self._verified[name]
+            self.verified[name] = found
+        return self.verified[name]
 
     def has_files(self, name: str) -> bool:
         """Whether anything was ever written to the table."""

@@ -5,19 +5,18 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderflow.schema import FEEDS, SCHEMAS, changes_of
+from orderflow.schema import SCHEMAS
 from orderflow.session import scratch_folder
 from orderflow.sources.files import Folder
 from orderflow.sources.publish import Draft
-from orderflow.sources.tables import WRITE_ID, Tables, load_published
+from orderflow.sources.tables import Tables, load_published
 
 
 @dataclass(frozen=True)
 class Intake:
     """Where and how fast a streaming job takes in its feeds.
 
-    `inbox` is the folder in which feed files arrive, by default the job's source. It may also be
-    the output folder of the changing jobs, whose recorded changes are then followed. Without
+    `inbox` is the plain folder in which feed files arrive, by default the job's source. Without
     `every_seconds`, the job works through what has arrived and returns; with it, the job keeps
     polling until its query is stopped. A batch ends at `files_per_batch`, if given, or else at
     `bytes_per_batch`.
@@ -31,12 +30,7 @@ class Intake:
     def read(self, spark: SparkSession, source: str, name: str) -> DataFrame:
         """A feed as a stream with its declared schema."""
         folder = Folder(spark, self.inbox or source)
-        if folder.has(f"{name}.parquet"):
-            # As a pattern, the name may stand for a single file as well as for a directory.
-            pattern = f"{{{name}.parquet}}"
-        elif name in FEEDS and folder.has(changes_of(FEEDS[name])):
-            pattern = f"{changes_of(FEEDS[name])}/{WRITE_ID}=*"
-        else:
+        if not folder.has(f"{name}.parquet"):
             raise FileNotFoundError(f"no {name} in {folder.uri}")
         if self.files_per_batch:
             limit = {"maxFilesPerTrigger": self.files_per_batch}
@@ -44,7 +38,8 @@ class Intake:
             limit = {"maxBytesPerTrigger": self.bytes_per_batch}
         # By default Spark skips files that are a week older than the newest it has seen.
         reader = spark.readStream.schema(SCHEMAS[name]).options(maxFileAge="36500d", **limit)
-        return reader.parquet(f"{folder.uri}/{pattern}")
+        # As a pattern in braces, the name may stand for a single file as well as for a directory.
+        return reader.parquet(f"{folder.uri}/{{{name}.parquet}}")
 
 
 CATCH_UP = Intake()

@@ -5,10 +5,9 @@ from pathlib import Path
 
 import pytest
 
-from orderflow.operators.skew import HOT_KEY_ROWS_SETTING
 from orderflow.session import build_session
 from tests.support.awkward import awkward_tables
-from tests.support.tables import settings, write_folder
+from tests.support.tables import STRAINED, settings, write_folder
 
 pytest.register_assert_rewrite("tests.support.checks")
 
@@ -30,13 +29,7 @@ def spark():
 @pytest.fixture
 def strained(spark):
     """The session as it behaves on huge input, and in a time zone with daylight saving."""
-    overrides = {
-        HOT_KEY_ROWS_SETTING: "2",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.shuffle.partitions": "3",
-        "spark.sql.session.timeZone": "America/New_York",
-    }
-    with settings(spark, overrides):
+    with settings(spark, STRAINED):
         yield spark
 
 

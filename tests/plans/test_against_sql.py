@@ -1,6 +1,11 @@
-"""Every job that has a SQL statement beside it returns exactly what that statement does."""
+"""Every job that has a SQL statement beside it returns exactly what that statement does.
+
+Each is run on realistic tables, on empty ones, and on awkward ones with hot keys split and streams
+fed file by file. Small jobs leave most cores idle, so several run at a time.
+"""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -8,21 +13,30 @@ from orderflow.catalog import all_jobs
 from orderflow.crosscheck import sql_for, sql_path
 from orderflow.streaming.runner import Intake
 from tests.support.checks import assert_matches_sql
+from tests.support.tables import STRAINED, settings
 
 JOBS = {name: job for name, job in all_jobs().items() if sql_path(job).exists()}
 
-pytestmark = pytest.mark.parametrize("job", JOBS.values(), ids=JOBS)
-
-
-def test_on_realistic_tables(spark, small, job):
-    assert_matches_sql(job(spark, small), sql_for(job), small)
 
-
-def test_on_awkward_tables_with_hot_keys_split(strained, awkward, job):
+def compare(job, spark, folder):
     is_stream = "intake" in inspect.signature(job).parameters
     options = {"intake": Intake(files_per_batch=1)} if is_stream else {}
-    assert_matches_sql(job(strained, awkward, **options), sql_for(job), awkward)
+    assert_matches_sql(job(spark, folder, **options), sql_for(job), folder)
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, small, awkward, empty):
+    """The comparisons of the selected tests, running in the background."""
+    other = spark.newSession()
+    inputs = {"realistic": (spark, small), "awkward": (other, awkward), "empty": (spark, empty)}
+    tests = [item for item in request.session.items if item.module is request.module]
+    cases = [(test.callspec.params["name"], test.callspec.params["tables"]) for test in tests]
+    with settings(other, STRAINED), ThreadPoolExecutor(4) as threads:
+        yield {case: threads.submit(compare, JOBS[case[0]], *inputs[case[1]]) for case in cases}
+        threads.shutdown(cancel_futures=True)
 
 
-def test_on_empty_tables(spark, empty, job):
-    assert_matches_sql(job(spark, empty), sql_for(job), empty)
+@pytest.mark.parametrize("tables", ["realistic", "awkward", "empty"])
+@pytest.mark.parametrize("name", JOBS)
+def test_job_matches_its_sql(comparisons, name, tables):
+    comparisons[name, tables].result()

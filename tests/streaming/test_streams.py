@@ -7,9 +7,14 @@ from datetime import datetime
 import pytest
 
 from orderflow.crosscheck import sql_for
+from orderflow.operators.changes import apply_changes
+from orderflow.plans.activity.cycle import run_change_cycle
 from orderflow.plans.activity.new_orders import generate_orders
-from orderflow.plans.activity.pending_orders import cancel_orders
+from orderflow.plans.activity.status import status_report
+from orderflow.plans.replication.capture import capture_changes
+from orderflow.schema import KEYS
 from orderflow.sources import publish
+from orderflow.sources.messages import MESSAGE_TABLES, parse_messages, typed_feed
 from orderflow.sources.tables import load_published, load_tables
 from orderflow.streaming.alerts import stream_overdue_alerts
 from orderflow.streaming.order_lines import stream_join_order_lines
@@ -162,12 +167,21 @@ def test_each_request_gets_its_orders_once_however_it_is_batched(spark, awkward,
     )
 
 
-def test_a_replica_follows_the_changes_that_the_jobs_record(spark, tiny, tmp_path, output):
-    live = str(tmp_path / "live")
-    for job, source in ((generate_orders, tiny), (cancel_orders, live)):
+def test_consumers_keep_up_with_a_database_that_the_jobs_change(spark, tiny, tmp_path):
+    live, inbox, lines, counts = (str(tmp_path / n) for n in ("live", "inbox", "lines", "counts"))
+    for job, source in ((generate_orders, tiny), (run_change_cycle, live)):
         job(spark, source, live)
-        replica = stream_apply_changes(spark, tiny, output, intake=Intake(inbox=live))
+        capture_changes(spark, live, inbox=inbox)
+        replica = stream_apply_changes(spark, tiny, lines, intake=Intake(inbox))
         assert_same_rows(replica, load_tables(spark, live)["order_details"])
+        status = stream_status(spark, tiny, counts, intake=Intake(inbox))
+        assert_same_rows(status, status_report(spark, live))
+    assert set(capture_changes(spark, live, inbox=inbox).first()) == {0}
+
+    parsed = parse_messages(load_tables(spark, inbox)["address_messages"])
+    for name in MESSAGE_TABLES:
+        merged = apply_changes(load_tables(spark, tiny)[name], typed_feed(parsed, name), KEYS[name])
+        assert_same_rows(merged, load_tables(spark, live)[name])
 
 
 def test_a_polling_stream_picks_up_new_files_until_it_is_stopped(spark, inbox, output):

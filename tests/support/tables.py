@@ -11,10 +11,19 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DecimalType
 
+from orderflow.operators.skew import HOT_KEY_ROWS_SETTING
 from orderflow.schema import FLAG, SCHEMAS, TEXT, TIME
 
 LONG_AGO = datetime(2024, 1, 1)
 
+# Settings under which small tables take the paths meant for huge ones.
+STRAINED = {
+    HOT_KEY_ROWS_SETTING: "2",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.shuffle.partitions": "3",
+    "spark.sql.session.timeZone": "America/New_York",
+}
+
 NULLABLE = {
     "title",
     "middle_name",
