@@ -1,13 +1,15 @@
 """Daily demand per product category, four weeks ahead.
 
-A single category's days are too noisy to show a pattern, so the pattern is learned from all of them
-together: the recent level, the weekly rhythm and how the same weeks went a year ago. Each category
-then gets its own smoothed share of that total.
+A single category's days are too noisy to show a pattern, so the pattern is learned from the daily
+totals of all of them: growth, the weekly rhythm and the seasons. Each category then gets its own
+smoothed share of that total.
 """
 
+from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.operators.changes import union_all
@@ -18,31 +20,47 @@ from orderflow.sources.publish import Draft
 from orderflow.sources.tables import load_tables
 
 HORIZON_DAYS = 28
-LEVEL_DAYS = 28
+HISTORY_DAYS = 3 * 365
 SHARE_HALF_LIFE_DAYS = 120
 
 _WEEK = 7
-_YEAR = 52 * _WEEK
-# Last year's change is believed by half when it rests on this many units.
-_SEASON_PRIOR_UNITS = 2000
+_YEAR = 365.25
+_LEVEL_DAYS = 28
+_FITTING_PASSES = 25
 
 
-def _units_between(first: int, end: int) -> Column:
-    return F.expr(f"coalesce(sum(IF(day >= {first} AND day < {end}, units, 0)), 0)")
+def _calendar_terms(days: np.ndarray, known_days: int) -> np.ndarray:
+    """A column per effect. Growth and seasons can only be told apart after more than a year."""
+    terms = [np.ones(len(days)), days >= -_LEVEL_DAYS, *(days % _WEEK == n for n in range(_WEEK))]
+    if known_days > 1.25 * _YEAR:
+        years = days / _YEAR
+        terms += [years, years**2, np.sin(2 * np.pi * years), np.cos(2 * np.pi * years)]
+    return np.column_stack(terms)
 
 
-def _daily_totals(history: dict) -> list[float]:
-    """The forecast for all categories together, for each day of the horizon."""
-    if not history["weight"]:
+def forecast_totals(history: Mapping[int, int]) -> list[float]:
+    """Units on each day of the horizon, from the units on earlier days, numbered up to -1.
+
+    This is a Poisson regression by reweighted least squares. Days far off the fit, such as an
+    outage or a bulk order, lose their weight, so that they are not expected again.
+    """
+    if not history:
         return [0.0] * HORIZON_DAYS
-    level = history["recent"] / min(LEVEL_DAYS, -history["first_day"])
-    season = 1.0
-    if history["first_day"] <= -_YEAR - LEVEL_DAYS:
-        ahead = history["ahead_last_year"] * LEVEL_DAYS / HORIZON_DAYS
-        season = (ahead + _SEASON_PRIOR_UNITS) / (history["recent_last_year"] + _SEASON_PRIOR_UNITS)
-    weekdays = [history[f"weekday_{n}"] + 1 for n in range(_WEEK)]
-    rhythm = [_WEEK * units / sum(weekdays) for units in weekdays]
-    return [level * season * rhythm[day % _WEEK] for day in range(HORIZON_DAYS)]
+    days = np.arange(min(history), HORIZON_DAYS)
+    units = np.array([history.get(day, 0) for day in days[days < 0]], dtype=float)
+    terms = _calendar_terms(days, len(units))
+    past, future = terms[days < 0], terms[days >= 0]
+    ridge = np.diag([0.0] + [1.0] * (terms.shape[1] - 1))
+
+    expected, trust = np.full(len(units), units.mean()), 1.0
+    for _ in range(_FITTING_PASSES):
+        weighted = past.T * (expected * trust)
+        target = np.log(expected) + np.minimum(units / expected - 1, 5)
+        effects = np.linalg.solve(weighted @ past + ridge, weighted @ target)
+        expected = np.exp(past @ effects)
+        misses = np.abs(units - expected) / np.sqrt(expected)
+        trust = 1 / (1 + (misses / (2 * max(np.quantile(misses[units > 0], 0.9), 1))) ** 4)
+    return np.minimum(np.exp(future @ effects), 2 * units.max()).tolist()
 
 
 def _errors(forecasts: DataFrame) -> DataFrame:
@@ -66,25 +84,18 @@ def forecast_category_demand(
     )
     lines = with_category(tables["order_details"].where("order_qty > 0"), tables["products"])
     weight = F.expr(f"sum(IF(day < 0, units * pow(2, day / {SHARE_HALF_LIFE_DAYS}), 0))")
-    daily, history = materialize_measured(
+    daily, measured = materialize_measured(
         with_header(lines, days.where(F.col("day") < HORIZON_DAYS))
         .groupBy(category, "day")
         .agg(F.sum("order_qty").alias("units")),
         weight=weight,
-        first_day=F.min("day"),
-        recent=_units_between(-LEVEL_DAYS, 0),
-        recent_last_year=_units_between(-_YEAR - LEVEL_DAYS, -_YEAR),
-        ahead_last_year=_units_between(-_YEAR, HORIZON_DAYS - _YEAR),
-        **{
-            f"weekday_{n}": F.expr(f"sum(IF(day < 0 AND pmod(day, {_WEEK}) = {n}, units, 0))")
-            for n in range(_WEEK)
-        },
     )
-    totals = F.expr(f"array({', '.join(f'{units!r}d' for units in _daily_totals(history))})")
+    recent = daily.where(F.col("day").between(-HISTORY_DAYS, -1))
+    totals = F.lit(forecast_totals(dict(recent.groupBy("day").sum("units").collect())))
     forecast = (
         daily.where("day < 0")
         .groupBy(category)
-        .agg((weight / (history["weight"] or 1.0)).alias("share"))
+        .agg((weight / (measured["weight"] or 1.0)).alias("share"))
         .select("*", F.posexplode(totals).alias("day", "total"))
         .selectExpr(category, "day", "share * total AS forecast")
     )

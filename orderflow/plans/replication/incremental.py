@@ -16,7 +16,7 @@ from orderflow.operators.changes import (
     modified_between,
     union_all,
 )
-from orderflow.schema import MUTABLE_TABLES, TIME
+from orderflow.schema import KEYS, MUTABLE_TABLES, TIME
 from orderflow.session import in_parallel, materialize
 from orderflow.sources.publish import Draft
 from orderflow.sources.tables import Tables, load_published, load_tables
@@ -128,3 +128,23 @@ def reconcile(copy: DataFrame, source: DataFrame, key: Sequence[str]) -> DataFra
         F.col("before.modified_date").alias("copy_modified"),
         F.col("after.modified_date").alias("source_modified"),
     )
+
+
+def load_modified_rows(
+    spark: SparkSession, source: str, output: str, *, table: str, at: datetime
+) -> DataFrame:
+    """Keep a copy of a table in `output`: whole the first time, then only its modified rows.
+
+    Returns the copy, in which `loaded_at` is the `at` of the last upsert that wrote the row.
+    """
+    rows = load_tables(spark, source, verify=True)[table]
+    if table not in load_published(spark, output):
+        return start_copy(table, rows, output)[table]
+    return load_increment(table, rows, KEYS[table], output, at)[table]
+
+
+def reconcile_tables(spark: SparkSession, source: str, *, copy: str, table: str) -> DataFrame:
+    """Compare a table with its copy in another folder, exposing missed deletes and updates."""
+    original = load_tables(spark, source)[table]
+    copied = load_tables(spark, copy)[table].select(original.columns)
+    return reconcile(copied, original, KEYS[table])

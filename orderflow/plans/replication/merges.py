@@ -6,6 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderflow.defaults import FEED_END
 from orderflow.functions.times import day_of, moment
 from orderflow.operators.changes import (
     align_fingerprints,
@@ -105,6 +106,21 @@ def feed_between(
     return write_table("derived_changes", changes, output)
 
 
+def derive_feed(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    newer: str,
+    table: str,
+    job_seq: int = 1,
+    at: datetime = FEED_END,
+) -> DataFrame:
+    """Derive the change feed that leads from a table to its snapshot in the folder `newer`."""
+    old, new = (load_tables(spark, folder)[table] for folder in (source, newer))
+    return feed_between(old, new, KEYS[table], output, job_seq=job_seq, at=at)
+
+
 def net_daily_changes(feed: DataFrame, key: Sequence[str]) -> DataFrame:
     """Per key and `change_day`, the last change whole, its `net_op` and the `changes` it sums up.
 

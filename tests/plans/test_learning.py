@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from orderflow.plans.learning.cancellations import predict_cancellations
-from orderflow.plans.learning.demand import forecast_category_demand
+from orderflow.plans.learning.demand import forecast_category_demand, forecast_totals
 from orderflow.plans.learning.feed_anomalies import detect_feed_anomalies
 from orderflow.plans.learning.lookalikes import synthesize_lookalike_orders
 from orderflow.plans.learning.recommendations import recommend_products
@@ -218,6 +218,19 @@ def test_forecasts_beat_repeating_last_week_and_ignore_later_days(spark, small,
     assert_same_rows(forecasts.drop("actual_units"), blind)
 
 
+def test_forecast_totals_follow_growth_and_seasons_but_not_outages():
+    days = np.arange(-700, 28)
+    rhythm = np.array([1.2, 1.2, 1.1, 1.0, 0.5, 0.4, 1.2])[days % 7]
+    true = 1e5 * (1 + days / 1500) * (1 + 0.2 * np.sin(days / 365.25 * 2 * np.pi + 1)) * rhythm
+    history = {**dict(zip(days[:700], true.round())), -343: 0, -342: 0, -3: 0, -9: 900_000}
+    assert forecast_totals(history) == pytest.approx(true[700:], rel=0.01)
+
+
+@pytest.mark.parametrize("history", [{-1: 5}, {-1000: 1}, {-900: 10**12, -1: 1}, {-20: 3, -2: 9}])
+def test_forecast_totals_stay_within_reason_on_sparse_history(history):
+    assert all(0 <= units <= 2 * max(history.values()) for units in forecast_totals(history))
+
+
 def test_the_outage_its_burst_and_a_planted_wave_of_deletes_are_flagged(spark, data, tmp_path):
     wave = datetime(2025, 1, 9, 14)
 

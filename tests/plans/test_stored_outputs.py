@@ -13,12 +13,15 @@ from orderflow.plans.replication.address_messages import ingest_address_messages
 from orderflow.plans.replication.incremental import (
     incremental_extract,
     load_increment,
+    load_modified_rows,
     reconcile,
+    reconcile_tables,
     start_copy,
     stored_mark,
 )
 from orderflow.plans.replication.merges import (
     apply_order_changes,
+    derive_feed,
     feed_between,
     publish_table_version,
 )
@@ -114,6 +117,18 @@ def test_loads_by_mark_resume_and_reconciling_shows_what_they_miss(spark, output
     ]
 
 
+def test_a_copy_loaded_by_mark_keeps_exactly_the_rows_that_were_deleted(spark, tiny, tmp_path):
+    later, copy = str(tmp_path / "later"), str(tmp_path / "copy")
+    apply_order_changes(spark, tiny, later)
+    for number, source in enumerate((tiny, later), 1):
+        load_modified_rows(spark, source, copy, table="order_headers", at=day(number))
+
+    findings = reconcile_tables(spark, later, copy=copy, table="order_headers")
+    changes = derive_feed(spark, tiny, newer=later, table="order_headers")
+    left_over = rows_of(findings.where("finding = 'only_in_copy'"), "sales_order_id")
+    assert left_over == rows_of(changes.where("op = 'delete'"), "sales_order_id") != []
+
+
 def test_the_feed_between_snapshots_tells_null_from_empty(spark):
     old = spark.createDataFrame([(1, None), (2, None), (3, "a")], "id long, v string")
     new = spark.createDataFrame([(1, None), (2, ""), (4, "b")], "id long, v string")
