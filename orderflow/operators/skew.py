@@ -30,7 +30,7 @@ def _hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
 
 
-def _is_small(rows: DataFrame) -> bool:
+def is_small(rows: DataFrame) -> bool:
     """Whether every input behind `rows` is too small to hold a hot key."""
     limit = _hot_key_rows(rows.sparkSession) * _BYTES_PER_ROW
     inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
@@ -47,7 +47,7 @@ def hot_key_test(rows: DataFrame, key: Sequence[str]) -> Column | None:
 
     Group sizes are estimated from a thin sample, and not at all if the input is small.
     """
-    if _is_small(rows):
+    if is_small(rows):
         return None
     limit = _hot_key_rows(rows.sparkSession)
     fraction = min(1.0, _PROBES_PER_HOT_KEY / limit)
@@ -82,7 +82,7 @@ def salted_join(
         raise ValueError(f"a {how} join cannot be salted")
     on, spread_by = ([each] if isinstance(each, str) else list(each) for each in (on, spread_by))
     probe = left if keys_like is None else keys_like
-    is_even = set(spread_by) <= set(on) or _is_small(probe) or _will_broadcast(right)
+    is_even = set(spread_by) <= set(on) or is_small(probe) or _will_broadcast(right)
     is_hot = None if is_even else hot_key_test(probe, on)
     if is_hot is None:
         return left.join(right, on, how)

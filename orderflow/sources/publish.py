@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderflow.operators.changes import conform, is_delete, latest_changes
+from orderflow.operators.skew import is_small
 from orderflow.session import in_parallel, scratch_folder
 from orderflow.sources.tables import WRITE_ID, Layout, Tables, load_published, version_file
 
@@ -26,6 +27,8 @@ MERGE_AFTER = 16
 # A patched table is rewritten only once its patches have grown to this share of its size.
 REWRITE_AT_SHARE = 0.1
 
+WRITERS_PER_PARTITION = 8
+
 
 class Draft(Tables):
     """The next version of the folder `path`, readable while it is being built.
@@ -47,9 +50,8 @@ class Draft(Tables):
         return f"{self.folder.uri}/{name}/{WRITE_ID}=v{self.version}-{uuid.uuid4().hex[:12]}"
 
     def _write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> str:
-        """Rebalancing gives each partition a few well-sized files and splits an oversized one."""
         path = self.new_directory(name)
-        rows = rows.hint("rebalance", partition_by) if partition_by else rows
+        rows = _gathered(rows, partition_by) if partition_by else rows
         rows.write.parquet(path, partitionBy=partition_by)
         return path
 
@@ -168,6 +170,17 @@ class Draft(Tables):
         return self.only(*self.layouts)
 
 
+def _gathered(rows: DataFrame, partition_by: str) -> DataFrame:
+    """Bring each partition's rows together, so that it gets well-sized files and not one per task.
+
+    A large table has several writers per partition, and Spark splits those that are still too big.
+    """
+    if is_small(rows):
+        return rows.hint("rebalance", partition_by)
+    dealt = rows.withColumn("_writer", F.pmod(F.xxhash64("*"), F.lit(WRITERS_PER_PARTITION)))
+    return dealt.hint("rebalance", partition_by, "_writer").drop("_writer")
+
+
 def _leaf(path: str) -> str:
     return path.rsplit("/", 1)[1]
 
