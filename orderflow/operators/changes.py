@@ -164,23 +164,31 @@ def as_upserts(rows: DataFrame) -> DataFrame:
 class TableChange:
     """A table's new state and the rows that changed, each key at most once.
 
-    `updated` holds whole rows in two struct columns, `before` and `after`.
+    `updated` holds whole rows in two struct columns, `before` and `after`. `serial` may name a
+    column in which the changed rows hold different ids from one newly issued block.
     """
 
     table: DataFrame
     inserted: DataFrame | None = None
     updated: DataFrame | None = None
     deleted: DataFrame | None = None
+    serial: str | None = None
 
 
-def with_envelope(changes: DataFrame, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
+def with_envelope(
+    changes: DataFrame, key: Sequence[str], columns: Sequence[str], serial: str | None = None
+) -> DataFrame:
     """Lay out rows that have `op`, `job_seq` and `changed_at` like a captured feed of `columns`.
 
     Change ids are unique, repeatable, higher for later calls, and place an old image just ahead of
-    its new one. Keys are hashed into lanes that number their rows independently.
+    its new one. A `serial` column numbers the rows without a shuffle. Otherwise keys are hashed
+    into lanes that number their rows independently.
     """
-    lane = Window.partitionBy("job_seq", "_lane").orderBy(*key)
-    slot = (F.dense_rank().over(lane) - 1).cast("long") * _LANES + F.col("_lane")
+    if serial:
+        slot = F.pmod(serial, F.lit(CHANGE_IDS_PER_CALL // 2))
+    else:
+        lane = Window.partitionBy("job_seq", "_lane").orderBy(*key)
+        slot = (F.dense_rank().over(lane) - 1).cast("long") * _LANES + F.col("_lane")
     half = (F.col("op") == UPDATE_AFTER).cast("long")
     call = F.col("job_seq").cast("long")
     return changes.withColumn("_lane", F.pmod(F.xxhash64(*key), F.lit(_LANES))).select(
@@ -200,7 +208,7 @@ def change_feed(change: TableChange, key: Sequence[str], job_seq: int, at: datet
         if rows is not None:
             pieces.append(rows.withColumn("op", F.lit(op)))
     stamped = union_all(pieces).withColumns({"job_seq": F.lit(job_seq), "changed_at": moment(at)})
-    return with_envelope(stamped, key, change.table.columns)
+    return with_envelope(stamped, key, change.table.columns, change.serial)
 
 
 def change_summary(feed: DataFrame, at: datetime) -> DataFrame:

@@ -22,8 +22,10 @@ _ROWS_PER_BLOCK = 10_000
 
 def draw_count(min_count: int, max_count: int, seed: Seed) -> int:
     """A row count, uniform on the inclusive range."""
-    if not 0 <= min_count <= max_count:
-        raise ValueError(f"counts must satisfy 0 <= {min_count} <= {max_count}")
+    if min_count < 0:
+        raise ValueError(f"cannot make {min_count} rows")
+    if min_count > max_count:
+        raise ValueError(f"the least count, {min_count}, is above the greatest, {max_count}")
     return min_count + seed_bits(seed, "row_count") % (max_count - min_count + 1)
 
 

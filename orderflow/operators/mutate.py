@@ -12,10 +12,10 @@ from orderflow.operators.skew import salted_join
 from orderflow.session import materialize
 
 
-def insert_rows(table: DataFrame, rows: DataFrame) -> TableChange:
+def insert_rows(table: DataFrame, rows: DataFrame, serial: str | None = None) -> TableChange:
     """Append `rows`; columns that the table lacks are dropped and those they lack are null."""
     inserted = conform(rows, table.schema)
-    return TableChange(table.union(inserted), inserted=inserted)
+    return TableChange(table.union(inserted), inserted=inserted, serial=serial)
 
 
 def append_with_keys(
@@ -26,7 +26,7 @@ def append_with_keys(
     Also returns `rows` with the keys they were given, for building child rows.
     """
     keyed = rows.withColumn(key, F.col("position") + (high_water + 1))
-    return insert_rows(table, keyed), keyed
+    return insert_rows(table, keyed, serial=key), keyed
 
 
 def _update(

@@ -1,7 +1,7 @@
 """What all changing jobs share: call numbers, id allocation, change feeds and receipts."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import datetime
 from functools import partial
 
@@ -73,7 +73,7 @@ def stage(draft: Draft, call: Call, outcome: Outcome) -> dict[str, DataFrame]:
 
     def record(name: str, change: TableChange) -> DataFrame:
         if only_grows(change):
-            change = TableChange(change.table, inserted=draft.append(name, change.inserted))
+            change = replace(change, inserted=draft.append(name, change.inserted))
         feed = change_feed(change, KEYS[name], call.job_seq, call.at)
         return draft.append(changes_of(name), feed)
 

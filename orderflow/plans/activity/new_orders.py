@@ -107,10 +107,10 @@ def fill_orders(
         assign_random_fk(orders, draws, "customer", pools.customers)
         .transform(pick_with_fallback, draws, "address_id", pools.own_addresses, pools.addresses)
         .withColumnRenamed("address_id", "ship_to_address_id")
+        .join(order_prices(lines), "sales_order_id")
         .transform(with_choice, draws, "ship_method", SHIP_METHODS)
         .transform(with_order_codes, draws)
         .transform(with_order_defaults)
-        .join(order_prices(lines), "sales_order_id")
     )
     return headers, lines
 
@@ -137,8 +137,8 @@ def add_orders(
     )
     headers, lines = fill_orders(slots, Draws(seed, "position"), pools, marks)
     changes = {
-        "order_headers": insert_rows(tables["order_headers"], headers),
-        "order_details": insert_rows(tables["order_details"], lines),
+        "order_headers": insert_rows(tables["order_headers"], headers, "sales_order_id"),
+        "order_details": insert_rows(tables["order_details"], lines, "sales_order_detail_id"),
     }
     return Outcome(changes, marks_after(marks, count))
 

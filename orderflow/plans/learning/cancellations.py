@@ -32,8 +32,8 @@ def with_cancel_probability(orders: DataFrame, model: PipelineModel) -> DataFram
 
 
 def _area_under_roc(scored: DataFrame) -> DataFrame:
-    judge = BinaryClassificationEvaluator(rawPredictionCol="cancel_probability")
-    area = judge.evaluate(scored.withColumn("label", F.col("was_cancelled").cast("double")))
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="cancel_probability")
+    area = evaluator.evaluate(scored.withColumn("label", F.col("was_cancelled").cast("double")))
     both_outcomes = F.bool_or("was_cancelled") & ~F.bool_and("was_cancelled")
     return scored.agg(
         F.count("*").alias("scored_orders"),

@@ -117,7 +117,7 @@ def recommend_products(
 ) -> DataFrame:
     """Recommend products that they have not bought to each customer who bought before `cutoff`.
 
-    Later purchases judge the lists against those of the most popular products.
+    The lists are evaluated on later purchases, against lists of the most popular products.
     """
     purchases, measured = materialize_measured(
         _purchases(load_tables(spark, source), cutoff), known=F.count_if("is_known")
@@ -129,5 +129,5 @@ def recommend_products(
         _best(_candidates(each, shelves, known, measured["known"], list_size), list_size)
         for each in (tastes, tastes.where(F.col("shelf") == _WHOLE_RANGE))
     )
-    judge = partial(_hit_rates, purchases.where("NOT is_known"), bestsellers)
-    return publish_scored(Draft(spark, output), "recommendations", lists, judge)
+    evaluate = partial(_hit_rates, purchases.where("NOT is_known"), bestsellers)
+    return publish_scored(Draft(spark, output), "recommendations", lists, evaluate)

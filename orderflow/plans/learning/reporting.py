@@ -24,10 +24,10 @@ def store_model(draft: Draft, name: str, model: PipelineModel) -> PipelineModel:
 
 
 def publish_scored(
-    draft: Draft, name: str, scored: DataFrame, judge: Callable[[DataFrame], DataFrame]
+    draft: Draft, name: str, scored: DataFrame, evaluate: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    """Publish `scored` as the table `name`, and the one row of metrics that `judge` makes of it."""
-    metrics = draft.replace(f"{name}_metrics", judge(draft.replace(name, scored)))
+    """Publish `scored` as the table `name`, and the row of metrics that `evaluate` gives for it."""
+    metrics = draft.replace(f"{name}_metrics", evaluate(draft.replace(name, scored)))
     if logger.isEnabledFor(logging.INFO):
         logger.info("%s: %s", name, metrics.first().asDict())
     return draft.publish()[name]

@@ -4,7 +4,7 @@ Beside each summary lies a narrow replica of the tables behind it. Changes are m
 replica and not against the feed's old images, so lost, late and repeated rows do no harm.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from datetime import datetime
 from functools import partial
 from itertools import pairwise
@@ -17,7 +17,7 @@ from orderflow.functions.times import moment, month_of
 from orderflow.operators.changes import apply_patch, union_all
 from orderflow.operators.eligibility import is_pending, is_shipped
 from orderflow.operators.lines import with_header
-from orderflow.operators.mutate import rows_with_keys
+from orderflow.operators.mutate import delete_by_keys, rows_with_keys
 from orderflow.schema import DELETE, KEYS, UPDATE_AFTER
 from orderflow.session import in_parallel, materialize, scratch_folder
 from orderflow.sources.publish import Draft
@@ -26,6 +26,8 @@ from orderflow.streaming.state import added_to_stored, follow_feed, revise
 
 BATCH_CUTS = (datetime(2025, 1, 11), datetime(2025, 1, 21))
 
+_ORDER_KEY = KEYS["order_headers"]
+_LINE_KEY = KEYS["order_details"]
 _SALES_KEY = ["product_id", "order_month"]
 
 
@@ -59,7 +61,7 @@ def revise_customer_totals(output: str, batch: DataFrame) -> Tables:
     changed = follow_feed(draft, "order_headers", batch, "sales_order_id")
     former_owners = before.join(changed, "sales_order_id", "semi").select("customer_id")
     touched = materialize(former_owners.union(changed.select("customer_id")).distinct())
-    orders = rows_with_keys(draft["order_headers"], touched, "customer_id", KEYS["order_headers"])
+    orders = rows_with_keys(draft["order_headers"], touched, "customer_id", _ORDER_KEY)
     revise(draft, "customer_totals", customer_totals(orders), touched, ["customer_id"])
     return draft.publish()
 
@@ -97,31 +99,35 @@ def _shipped_sales(headers: DataFrame, lines: DataFrame, sign: int = 1) -> DataF
     )
 
 
+def _affected_lines(lines: DataFrame, header_patch: DataFrame, line_patch: DataFrame) -> DataFrame:
+    """The lines that change themselves or whose header does, each once."""
+    changed = rows_with_keys(lines, line_patch, "sales_order_detail_id", _LINE_KEY)
+    on_their_own = delete_by_keys(changed, header_patch, "sales_order_id", _LINE_KEY).table
+    return rows_with_keys(lines, header_patch, "sales_order_id", _LINE_KEY).union(on_their_own)
+
+
 def revise_product_sales(output: str, header_batch: DataFrame, line_batch: DataFrame) -> Tables:
     """Publish the monthly sales after a batch of header and line changes.
 
-    The orders that the batch touches are taken off as they were and added as they now are.
+    The lines that the batch affects are taken off as they were and added as they now are.
     """
     draft = Draft(header_batch.sparkSession, output)
-    batches = {"order_headers": header_batch, "order_details": line_batch}
-    replicas = {name: draft[name] for name in batches}
-
-    def for_both(action: Callable[[str], DataFrame]) -> dict[str, DataFrame]:
-        return dict(zip(batches, in_parallel(draft.spark, [partial(action, n) for n in batches])))
-
-    changes = for_both(lambda name: follow_feed(draft, name, batches[name], *KEYS[name]))
-    changed_lines = changes["order_details"].select("sales_order_detail_id")
-    left_behind = replicas["order_details"].join(changed_lines, "sales_order_detail_id", "semi")
-    mentions = (*changes.values(), left_behind)
-    touched = union_all([rows.select("sales_order_id") for rows in mentions])
-    touched = materialize(touched.distinct())
-    old = for_both(
-        lambda name: materialize(
-            rows_with_keys(replicas[name], touched, "sales_order_id", KEYS[name])
-        )
+    headers, lines = draft["order_headers"], draft["order_details"]
+    header_patch, line_patch = in_parallel(
+        draft.spark,
+        [
+            partial(follow_feed, draft, "order_headers", header_batch, "sales_order_id"),
+            partial(follow_feed, draft, "order_details", line_batch, "sales_order_detail_id"),
+        ],
     )
-    new = [apply_patch(old[name], changes[name], KEYS[name]) for name in batches]
-    moves = _shipped_sales(*old.values(), sign=-1).union(_shipped_sales(*new))
+    old_lines = materialize(_affected_lines(lines, header_patch, line_patch))
+    orders = union_all([old_lines, line_patch])
+    old_headers = materialize(rows_with_keys(headers, orders, "sales_order_id", _ORDER_KEY))
+    new_headers = apply_patch(old_headers, header_patch, _ORDER_KEY)
+    new_lines = apply_patch(old_lines, line_patch, _LINE_KEY)
+
+    taken_off = _shipped_sales(old_headers, old_lines, sign=-1)
+    moves = taken_off.union(_shipped_sales(new_headers, new_lines))
     op = F.when(F.col("line_count") > 0, UPDATE_AFTER).otherwise(DELETE)
     revised = added_to_stored(draft, "product_sales", moves, _SALES_KEY).withColumn("op", op)
     draft.patch("product_sales", revised, _SALES_KEY)

@@ -22,7 +22,7 @@ _ALERT = (
 
 
 def _watch_batch(draft: Draft, batch: DataFrame) -> None:
-    """Merge the batch into what is known per order, then judge again the orders it may concern.
+    """Merge the batch into what is known per order, then recheck the orders it may concern.
 
     What is known is only minima and maxima, so repeats and arrival order cannot affect it.
     """

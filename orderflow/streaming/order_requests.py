@@ -70,16 +70,14 @@ def stream_orders(
 
     def step(draft: Draft, batch: DataFrame) -> None:
         requests = first_seen(draft, "served_requests", batch, ["request_id"])
-        (slots, count), ready = in_parallel(draft.spark, [partial(_order_slots, requests), pools])
-        marks = draft.state["high_water"]
-        headers, lines = fill_orders(slots, draws, ready, marks)
-        additions = {
-            "order_headers": headers,
-            "order_details": lines,
-            "quarantined_requests": requests.where("order_count < 0"),
-        }
+        additions = {"quarantined_requests": requests.where("order_count < 0")}
+        slots, count = _order_slots(requests)
+        if count:
+            marks = draft.state["high_water"]
+            headers, lines = fill_orders(slots, draws, pools(), marks)
+            additions.update(order_headers=headers, order_details=lines)
+            keep_high_water(draft, marks_after(marks, count))
         in_parallel(draft.spark, [partial(draft.append, *each) for each in additions.items()])
-        keep_high_water(draft, marks_after(marks, count))
 
     stored = run_stream(intake.read(spark, source, "order_requests"), output, intake, prepare, step)
     return with_line_totals(stored["order_headers"], stored["order_details"]).select(

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.functions.text import folded
-from orderflow.operators.changes import is_deciding, is_delete, patch_between
-from orderflow.operators.mutate import rows_with_keys
+from orderflow.operators.changes import is_deciding, is_delete, patch_between, union_all
 from orderflow.operators.running import following, previous, with_running
+from orderflow.operators.skew import salted_join
+from orderflow.session import materialize
 from orderflow.sources.publish import Draft
 from orderflow.streaming.runner import CATCH_UP, Intake, run_stream
 from orderflow.streaming.state import first_seen
@@ -37,16 +38,33 @@ def salesperson_spells(events: DataFrame) -> DataFrame:
     )
 
 
+def _from_start_on(rows: DataFrame, starts: DataFrame, position: str) -> DataFrame:
+    """The rows of the customers in `starts` whose `position` is at or after their `start`."""
+    joined = salted_join(rows, starts, "customer_id", "inner", spread_by=position)
+    return joined.where(F.col(position) >= F.col("start")).select(rows.columns)
+
+
 def _repair_history(draft: Draft, batch: DataFrame) -> None:
-    """Work out the touched customers' spells afresh and store only those that come out different.
+    """Work out spells afresh from the one in which a customer's earliest new event falls.
 
     All events are kept, not just the spells: a late one can make any of them start a new spell.
+    Only the spells that come out different are written.
     """
-    touched = first_seen(draft, "customer_events", batch)
-    events = rows_with_keys(draft["customer_events"], touched, "customer_id", ["change_id"])
-    key = ["first_change_id"]
-    stored = rows_with_keys(draft["salesperson_history"], touched, "customer_id", key)
-    draft.patch("salesperson_history", patch_between(stored, salesperson_spells(events), key), key)
+    new, key = first_seen(draft, "customer_events", batch), ["first_change_id"]
+    if not draft.has_files("salesperson_history"):
+        draft.replace("salesperson_history", salesperson_spells(new))
+        return
+    history = draft["salesperson_history"]
+    earliest = new.groupBy("customer_id").agg(F.min("change_id").alias("start"))
+    before = salted_join(history, earliest, "customer_id", "inner", spread_by=key)
+    starts = materialize(
+        union_all([earliest, before.where("first_change_id < start")])
+        .groupBy("customer_id")
+        .agg(F.coalesce(F.max("first_change_id"), F.max("start")).alias("start"))
+    )
+    stored = _from_start_on(history, starts, "first_change_id")
+    spells = salesperson_spells(_from_start_on(draft["customer_events"], starts, "change_id"))
+    draft.patch("salesperson_history", patch_between(stored, spells, key), key)
 
 
 def stream_customer_history(

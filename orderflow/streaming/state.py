@@ -63,14 +63,16 @@ def stored_for(draft: Draft, table: str, touched: DataFrame, key: Sequence[str])
 
 
 def added_to_stored(draft: Draft, table: str, amounts: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The new totals of the groups in `amounts`: its other columns summed onto the stored ones."""
+    """The new totals of the groups that `amounts` moves: its other columns plus the stored ones."""
     schema = draft.schema(table)
-    sums = [F.sum(name).alias(name) for name in schema.names if name not in key]
-    rows = conform(amounts, schema)
-    if draft.has_files(table):
-        rows = materialize(conform(rows.groupBy(*key).agg(*sums), schema))
-        rows = rows.unionByName(stored_for(draft, table, rows, key))
-    return rows.groupBy(*key).agg(*sums)
+    measures = [name for name in schema.names if name not in key]
+    sums = [F.sum(name).alias(name) for name in measures]
+    moves = conform(conform(amounts, schema).groupBy(*key).agg(*sums), schema)
+    moves = moves.where(" OR ".join(f"{name} <> 0" for name in measures))
+    if not draft.has_files(table):
+        return moves
+    moves = materialize(moves)
+    return moves.unionByName(stored_for(draft, table, moves, key)).groupBy(*key).agg(*sums)
 
 
 def add_to_totals(draft: Draft, table: str, amounts: DataFrame, key: Sequence[str]) -> None:

@@ -40,9 +40,8 @@ def largest_partition(frame):
 
 
 def test_only_heavy_keys_are_hot(lopsided):
-    assert rows_of(
-        lopsided.where(hot_key_test(lopsided, ["key"])).select("key").distinct()
-    ) == [(0,)]
+    hot_rows = lopsided.where(hot_key_test(lopsided, ["key"]))
+    assert rows_of(hot_rows.select("key").distinct()) == [(0,)]
     assert hot_key_test(lopsided, ["id"]) is None
 
 

@@ -47,6 +47,8 @@ def assert_feeds_replay(spark, source, output):
         if changes_of(name) in after:
             replayed = apply_changes(before[name], after[changes_of(name)], KEYS[name])
             assert_same_rows(replayed, after[name])
+            change_ids = rows_of(after[changes_of(name)], "change_id")
+            assert len(set(change_ids)) == len(change_ids)
 
 
 def receipts(spark, output):

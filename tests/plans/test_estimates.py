@@ -21,7 +21,7 @@ ORDER_VALUES = """
     GROUP BY sales_order_id, order_date"""
 
 
-@pytest.fixture(params=["realistic", "awkward", "empty"])
+@pytest.fixture(params=["realistic", "tiny", "awkward", "empty"])
 def source(request, data):
     if request.param == "realistic":
         return str(data / "sf0.1")

@@ -167,6 +167,11 @@ def test_each_request_gets_its_orders_once_however_it_is_batched(spark, awkward,
     )
 
 
+def test_requests_for_nothing_need_no_customers(spark, inbox):
+    deliver(inbox, "order_requests", [{"request_id": 1, "order_count": 0}])
+    assert stream_orders(spark, inbox).isEmpty()
+
+
 def test_consumers_keep_up_with_a_database_that_the_jobs_change(spark, tiny, tmp_path):
     live, inbox, lines, counts = (str(tmp_path / n) for n in ("live", "inbox", "lines", "counts"))
     for job, source in ((generate_orders, tiny), (run_change_cycle, live)):
