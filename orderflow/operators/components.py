@@ -8,7 +8,7 @@ analysis", 2020). Hubs are harmless: choosing a neighbour is an aggregate and re
 
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,7 +39,7 @@ def _relabel(rows: DataFrame, column: str, merges: DataFrame, spread_by: str) ->
 def _finish(edges: DataFrame) -> DataFrame:
     """Merge everything that the last few edges connect."""
 
-    def union_find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parent = {}
 
         def root(node: int) -> int:
@@ -49,11 +49,11 @@ def _finish(edges: DataFrame) -> DataFrame:
             return node
 
         for batch in batches:
-            for a, b in zip(batch["a"], batch["b"]):
+            for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
                 parent[root(a)] = root(b)
-        yield pd.DataFrame([(node, root(node)) for node in parent], columns=["node", "component"])
+        yield pa.record_batch({"node": list(parent), "component": [root(node) for node in parent]})
 
-    return edges.coalesce(1).mapInPandas(union_find, "node long, component long")
+    return edges.coalesce(1).mapInArrow(union_find, "node long, component long")
 
 
 def connected_components(edges: DataFrame, last_edges: int = LAST_EDGES) -> DataFrame:

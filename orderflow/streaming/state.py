@@ -21,7 +21,7 @@ def first_seen(
     """Append to the table `ledger` the rows that it does not hold yet, once each, and return them.
 
     Rows with equal `identity` must be copies. Ids rise over time, so filtering the ledger to the
-    batch's range of ids lets the scan skip nearly all of its files.
+    batch's range of ids lets the scan skip nearly all of its row groups.
     """
     identity, fresh = list(identity), rows.distinct()
     if draft.has_files(ledger):

@@ -127,7 +127,10 @@ def test_partition_filters_reach_the_directories(spark, output):
 
 
 def session_like(master, shared):
-    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    folders = [None]
+    context = SimpleNamespace(
+        master=master, getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append
+    )
     return SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": shared})
 
 
@@ -135,6 +138,13 @@ def test_scratch_space_is_the_shared_folder_that_the_cluster_names():
     assert scratch_folder(session_like("yarn", "hdfs://shared/"), "x").startswith("hdfs://shared/o")
 
 
+def test_a_local_session_without_that_setting_gets_one_temporary_folder():
+    local = session_like("local[2]", None)
+    first, second = (Path(scratch_folder(local, "x")) for _ in range(2))
+    assert first != second
+    assert first.parent == second.parent and first.parent.parent.is_dir()
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_falls_back_to_a_local_folder(master):
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
