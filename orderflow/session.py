@@ -2,9 +2,12 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any, TypeVar
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -23,6 +26,10 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# The directory behind each result of `materialize`, and the results of the innermost open scope.
+_DIRECTORIES: WeakKeyDictionary[DataFrame, Folder] = WeakKeyDictionary()
+_SCOPE: ContextVar[list[DataFrame] | None] = ContextVar("scratch_scope", default=None)
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -47,16 +54,40 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{root.rstrip('/')}/orderflow/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
     """Compute `rows` once into shared storage, cutting lineage in a way that outlives executors.
 
-    The files go to a new directory, which is removed again when the application ends.
+    The files, written with the Parquet `options`, go to a new directory. It is removed again by
+    `release`, at the end of the enclosing `scratch_scope`, or else when the application ends.
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, "step")
-    rows.write.parquet(path)
-    Folder(spark, path).discard_at_exit()
-    return spark.read.schema(rows.schema).parquet(path)
+    rows.write.options(**(options or {})).parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _DIRECTORIES[stored] = Folder(spark, path)
+    _DIRECTORIES[stored].discard_at_exit()
+    if (scope := _SCOPE.get()) is not None:
+        scope.append(stored)
+    return stored
+
+
+def release(*frames: DataFrame) -> None:
+    """Remove the files of results of `materialize` that nothing will read again."""
+    for frame in frames:
+        if directory := _DIRECTORIES.pop(frame, None):
+            directory.discard()
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Release everything that is materialized inside the block when the block ends."""
+    made: list[DataFrame] = []
+    outer = _SCOPE.set(made)
+    try:
+        yield
+    finally:
+        _SCOPE.reset(outer)
+        release(*made)
 
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -69,5 +100,8 @@ def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame
 def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor() as threads:
-        running = [threads.submit(inheritable_thread_target(spark)(each)) for each in actions]
+        running = [
+            threads.submit(copy_context().run, inheritable_thread_target(spark)(each))
+            for each in actions
+        ]
         return [each.result() for each in running]

@@ -26,6 +26,11 @@ class Folder:
         """The full path for a result of `shorten`."""
         return self.uri + path[1:] if path.startswith("./") else path
 
+    def discard(self) -> None:
+        """Remove this folder. Only for one that this application has created."""
+        self._files.delete(self._path_type(self.uri), True)
+        self._files.cancelDeleteOnExit(self._path_type(self.uri))
+
     def discard_at_exit(self) -> None:
         """Remove this folder when the application ends. Only for one that it has just created."""
         self._files.deleteOnExit(self._path_type(self.uri))
