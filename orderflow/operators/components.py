@@ -6,18 +6,12 @@ passes over a graph that only shrinks (Bögeholz, Brand and Todor, "In-database
 analysis", 2020). Hubs are harmless: choosing a neighbour is an aggregate and relabelling is salted.
 """
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.functions.draws import Draws
 from orderflow.operators.skew import salted_join
-from orderflow.session import materialize, materialize_measured
-
-# Once contraction has left no more edges than this, one task saves all the remaining passes.
-LAST_EDGES = 50_000
+from orderflow.session import materialize, materialize_measured, release
 
 
 def _choose_merges(edges: DataFrame, pass_no: int) -> DataFrame:
@@ -29,47 +23,35 @@ def _choose_merges(edges: DataFrame, pass_no: int) -> DataFrame:
     return options.groupBy("node").agg(choice.alias("component"))
 
 
-def _relabel(rows: DataFrame, column: str, merges: DataFrame, spread_by: str) -> DataFrame:
+def _relabel(
+    rows: DataFrame,
+    column: str,
+    merges: DataFrame,
+    spread_by: str,
+    keys_like: DataFrame | None = None,
+) -> DataFrame:
     """Replace the nodes in `column` by those they merged into, if they did."""
     lookup = merges.selectExpr(f"node AS {column}", "component AS _merged")
-    joined = salted_join(rows, lookup, column, spread_by=spread_by)
+    joined = salted_join(rows, lookup, column, spread_by=spread_by, keys_like=keys_like)
     return joined.withColumn(column, F.coalesce("_merged", column)).drop("_merged")
 
 
-def _finish(edges: DataFrame) -> DataFrame:
-    """Merge everything that the last few edges connect."""
-
-    def union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parent = {}
-
-        def root(node: int) -> int:
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
-
-        for batch in batches:
-            for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-                parent[root(a)] = root(b)
-        yield pa.record_batch({"node": list(parent), "component": [root(node) for node in parent]})
-
-    return edges.coalesce(1).mapInArrow(union_find, "node long, component long")
-
-
-def connected_components(edges: DataFrame, last_edges: int = LAST_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """For each `node` on an undirected edge `a`, `b`: `component`, the least node it reaches."""
     edges, passes, left = materialize(edges), [], None
-    while left is None or left > last_edges:
+    while left != 0:
         merges = materialize(_choose_merges(edges, len(passes)))
         passes.append(merges)
-        merged = _relabel(_relabel(edges, "a", merges, "b"), "b", merges, "a").where("a <> b")
-        merged = merged.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-        edges, measured = materialize_measured(merged, left=F.count("*"))
-        left = measured["left"]
-
-    members = _finish(edges) if left else passes.pop()
-    for merges in reversed(passes):
+        merged = _relabel(_relabel(edges, "a", merges, "b"), "b", merges, "a", keys_like=edges)
+        merged = merged.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+        contracted, measured = materialize_measured(merged.distinct(), left=F.count("*"))
+        release(edges)
+        edges, left = contracted, measured["left"]
+
+    members = passes[-1]
+    for merges in reversed(passes[:-1]):
         members = _relabel(merges, "component", members, "node")
     members = materialize(members)
+    release(edges, *passes)
     least = members.groupBy("component").agg(F.min("node")).toDF("node", "component")
     return _relabel(members, "component", least, "node").select("node", "component")

@@ -12,12 +12,11 @@ from orderflow.operators.hierarchy import ancestors, root_paths
 from tests.support.tables import rows_of
 
 
-@pytest.mark.parametrize("last_edges", [0, 500])
-def test_components_of_a_long_chain_a_hub_and_a_ring(spark, last_edges):
+def test_components_of_a_long_chain_a_hub_and_a_ring(spark):
     ids = random.Random(1).sample(range(-3000, 3000), 3000)
     chain, star, ring = ids[:2000], ids[2000:2990], ids[2990:]
     edges = [*pairwise(chain), *((star[0], leaf) for leaf in star[1:]), *pairwise(ring * 2)]
-    found = connected_components(spark.createDataFrame(edges, "a long, b long"), last_edges)
+    found = connected_components(spark.createDataFrame(edges, "a long, b long"))
     assert rows_of(found) == sorted((n, min(group)) for group in (chain, star, ring) for n in group)
 
 
