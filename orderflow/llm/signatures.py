@@ -16,7 +16,7 @@ from orderflow.llm.words import Windows, Words, dense_codes, hash_strings, mix,
 _LISTS_PER_SKIP = 16
 
 
-class _InvertedLists:
+class InvertedLists:
     """For each coordinate and value, the rows whose signature has it, in ascending order."""
 
     def __init__(self, signatures: np.ndarray):
@@ -111,7 +111,7 @@ class MinHash:
         """
         tile = tile.sort_by([("probes", "ascending"), ("component", "ascending")])
         windows, hashes = self._shingles(tile["text"].combine_chunks())
-        lists = _InvertedLists(self._signatures(windows, hashes))
+        lists = InvertedLists(self._signatures(windows, hashes))
         sets, in_probe = windows.sets(windows.identities()), np.zeros(len(hashes), bool)
         given, indexed = tile["component"].to_numpy(), tile["indexed"].to_numpy()
         labels, rows = given.copy(), np.arange(len(tile))
