@@ -33,7 +33,10 @@ _STEEPNESS = 3.0
 
 
 def _shapes(words: Words) -> np.ndarray:
-    """For each word, a hash of its case, its kinds of characters and whether its phrase repeats."""
+    """For each word, a hash of its case and kinds of characters, and of two signs of repetition.
+
+    These are whether its phrase occurs again in the text, and whether it returns two words later.
+    """
     vocabulary = words.vocabulary
     traits = [
         pc.utf8_is_lower(vocabulary),
@@ -43,7 +46,10 @@ def _shapes(words: Words) -> np.ndarray:
         pc.ends_with(vocabulary, "."),
     ]
     shapes = sum(np.asarray(trait).astype(np.uint64) << bit for bit, trait in enumerate(traits, 2))
-    return mix(shapes[words.codes] + words.in_repeated_window(_REPEAT_WINDOW) + np.uint64(1))
+    shapes = shapes[words.codes] + words.in_repeated_window(_REPEAT_WINDOW)
+    starts = words.windows(3).starts
+    shapes[starts[words.codes[starts] == words.codes[starts + 2]]] += np.uint64(2)
+    return mix(shapes + np.uint64(1))
 
 
 def ngram_features(texts: pa.Array) -> pa.ListArray:
