@@ -8,7 +8,6 @@ rows are split, so a retried task, or two tables that share the key, always reac
 import hashlib
 from collections.abc import Sequence
 from itertools import accumulate
-from math import log1p
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -55,13 +54,6 @@ class Draws:
             raise ValueError(f"percent must be from 0 to 100, not {percent}")
         return self.below(tag, _RESOLUTION) < round(percent * _RESOLUTION / 100)
 
-    def failures(self, tag: str, percent: float, limit: int) -> Column:
-        """How many tries with a chance of `percent` fail before one succeeds, `limit` at most."""
-        if percent <= 0 or percent >= 100:
-            return F.when(self.chance(tag, percent), 0).otherwise(limit).cast("long")
-        uniform = (self.below(tag, _RESOLUTION) + 1) / _RESOLUTION
-        return F.floor(F.least(F.ln(uniform) / log1p(-percent / 100), F.lit(limit)))
-
     def choice(self, tag: str, values: Sequence, weights: Sequence[float] | None = None) -> Column:
         """One of `values`, uniformly or in proportion to `weights`."""
         if not values:

@@ -46,11 +46,6 @@ def test_weights_set_the_shares_and_zero_is_never_drawn(spark):
     assert_shares(values, {"x": 3 / 9, "y": 2 / 9, None: 4 / 9})
 
 
-def test_failures_before_a_success_follow_the_geometric_law(spark):
-    values = drawn(spark, DRAWS.failures("a", 25, limit=3))
-    assert_shares(values, {0: 1 / 4, 1: 3 / 16, 2: 9 / 64, 3: 27 / 64})
-
-
 def test_fingerprints_tell_apart_rows_that_plain_hashes_confuse(spark):
     pairs = [("a", None), (None, "a"), ("a", ""), ("", "a"), ("A", None), (None, None), ("", "")]
     prints = spark.createDataFrame(pairs, "x string, y string").select(fingerprint(["x", "y"]))

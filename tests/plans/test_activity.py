@@ -15,7 +15,6 @@ from orderflow.plans.activity.customers import (
     replace_phones,
 )
 from orderflow.plans.activity.cycle import run_change_cycle
-from orderflow.plans.activity.fast_forward import fast_forward_orders
 from orderflow.plans.activity.new_orders import (
     SHIP_METHODS,
     generate_orders,
@@ -23,7 +22,6 @@ from orderflow.plans.activity.new_orders import (
 )
 from orderflow.plans.activity.pending_orders import cancel_orders, ship_orders
 from orderflow.plans.activity.status import STATUS_COLUMNS, status_report
-from orderflow.plans.quality.feeds import audit_feed
 from orderflow.schema import KEYS, MUTABLE_TABLES, changes_of
 from orderflow.sources.tables import load_tables
 from tests.support.awkward import awkward_tables
@@ -301,40 +299,3 @@ def test_a_stopped_cycle_resumes_to_the_same_rows_under_another_split(spark, awk
     assert other.version == 5
     for name in (*MUTABLE_TABLES, *map(changes_of, MUTABLE_TABLES)):
         assert_same_rows(one[name], other[name])
-
-
-def test_fast_forwarding_gives_the_odds_and_the_feeds_of_running_each_cycle(spark, small, output):
-    log = sorted(fast_forward_orders(spark, small, output, cycles=200, start=AT).collect())
-    assert [(row.started_at, row.created) for row in log] == [
-        (AT + timedelta(minutes=5 * n), 100) for n in range(200)
-    ]
-    pending, offered = status_report(spark, small).first().pending_orders, 0
-    for row in log:
-        offered += pending + row.created
-        assert_binomial(row.shipped, pending + row.created, 0.5)
-        pending += row.created - row.shipped - row.cancelled
-        assert row.pending_orders == pending
-    shipped = sum(row.shipped for row in log)
-    assert_binomial(shipped, offered, 0.5)
-    assert_binomial(sum(row.cancelled for row in log), offered - shipped, 0.1)
-    assert status_report(spark, output).first().pending_orders == pending
-
-    assert_feeds_replay(spark, small, output)
-    before, after = load_tables(spark, small), load_tables(spark, output)
-    for name in ("order_headers", "order_details"):
-        assert audit_feed(before[name], after[changes_of(name)], *KEYS[name]).isEmpty()
-
-
-@pytest.mark.parametrize(
-    ("ship", "cancel", "expected"),
-    [
-        (100, 100, [(2, 3, 0, 0), (2, 2, 0, 0)]),
-        (0, 100, [(2, 0, 3, 0), (2, 0, 2, 0)]),
-        (0, 0, [(2, 0, 0, 3), (2, 0, 0, 5)]),
-    ],
-)
-def test_fast_forwarding_with_certain_fates(spark, shop, output, ship, cancel, expected):
-    odds = {"ship_percent": ship, "cancel_percent": cancel}
-    log = fast_forward_orders(spark, shop, output, cycles=2, orders=2, **odds)
-    assert [row[2:] for row in rows_of(log)] == expected
-    assert_feeds_replay(spark, shop, output)
