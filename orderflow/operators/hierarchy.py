@@ -4,11 +4,11 @@ Each pass joins the walks so far with themselves, doubling their reach, so depth
 log2(d) passes.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderflow.operators.skew import salted_join
-from orderflow.session import materialize_measured
+from orderflow.session import materialize, materialize_measured
 
 
 def root_paths(nodes: DataFrame, separator: str = " > ") -> DataFrame:
@@ -79,3 +79,32 @@ def ancestors(nodes: DataFrame) -> DataFrame:
         if measured["size"] == size:
             return reach
         size = measured["size"]
+
+
+def distinct_count_shares(holdings: DataFrame, above: DataFrame) -> DataFrame:
+    """Rows of `node` and `share` whose sum over any subtree is its number of distinct items.
+
+    `holdings` has each `node` and `item` once, and `above` comes from `ancestors`. An item counts
+    +1 at each of its nodes, and -1 at the lowest common ancestor of each two that are neighbours
+    in tree order (Hui, "Color set size problem", 1992). So no item climbs the tree. The nodes of a
+    loop are ancestors of each other, and thereby act as one.
+    """
+    depths = above.groupBy(F.col("node").alias("ancestor")).agg(F.count("*").alias("depth"))
+    path = F.sort_array(F.collect_list(F.struct("depth", "ancestor")))["ancestor"]
+    paths = materialize(
+        salted_join(above, depths, "ancestor", spread_by="node")
+        .groupBy("node")
+        .agg(path.alias("path"))
+        .orderBy("path", "node")
+        .withColumn("turn", F.monotonically_increasing_id())
+    )
+    neighbours = (
+        salted_join(holdings, paths.drop("path"), "node", "inner", spread_by="item")
+        .withColumn("prior", F.lag("node").over(Window.partitionBy("item").orderBy("turn")))
+        .groupBy("node", "prior")
+        .count()
+        .join(paths, "node")
+        .join(paths.selectExpr("node AS prior", "path AS prior_path"), "prior", "left")
+    )
+    fork = "try_element_at(array_intersect(path, prior_path), -1)"
+    return neighbours.selectExpr(f"stack(2, node, count, {fork}, -count) AS (node, share)").dropna()

@@ -5,9 +5,15 @@ from pyspark.sql import DataFrame
 from orderflow.operators.skew import salted_join
 
 
-def with_header(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """The lines whose order is in `headers`, with that frame's columns."""
-    return salted_join(lines, headers, "sales_order_id", "inner", spread_by="sales_order_detail_id")
+def with_header(
+    lines: DataFrame, headers: DataFrame, keys_like: DataFrame | None = None
+) -> DataFrame:
+    """The lines whose order is in `headers`, with that frame's columns.
+
+    If `lines` comes out of another join, pass the stored lines as `keys_like`.
+    """
+    on, spread_by = "sales_order_id", "sales_order_detail_id"
+    return salted_join(lines, headers, on, "inner", spread_by=spread_by, keys_like=keys_like)
 
 
 def with_product(lines: DataFrame, products: DataFrame) -> DataFrame:

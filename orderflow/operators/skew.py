@@ -10,11 +10,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderflow.session import materialize_measured
+
 HOT_KEY_ROWS_SETTING = "spark.orderflow.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
 
-# Keys beyond the heaviest thousand hold under a thousandth of the rows each and stay unsplit.
-MAX_HOT_KEYS = 1000
+# So many hot keys are written into the plan. More are stored, and broadcast up to the second limit.
+LITERAL_HOT_KEYS = 1000
+BROADCAST_HOT_KEYS = 10_000_000
 MAX_PIECES = 4096
 
 _BYTES_PER_ROW = 100
@@ -51,16 +54,19 @@ def hot_key_test(rows: DataFrame, key: Sequence[str]) -> Column | None:
         return None
     limit = _hot_key_rows(rows.sparkSession)
     fraction = min(1.0, _PROBES_PER_HOT_KEY / limit)
-    heaviest = (
+    hot = (
         rows.select(*key)
         .sample(fraction, seed=0)
         .groupBy(F.xxhash64(*key).alias("fingerprint"))
         .count()
         .where(F.col("count") > limit * fraction)
-        .orderBy(F.desc("count"))
-        .take(MAX_HOT_KEYS)
+        .select("fingerprint")
     )
-    return F.xxhash64(*key).isin([row.fingerprint for row in heaviest]) if heaviest else None
+    first = hot.orderBy("fingerprint").take(LITERAL_HOT_KEYS + 1)
+    if len(first) <= LITERAL_HOT_KEYS:
+        return F.xxhash64(*key).isin([row.fingerprint for row in first]) if first else None
+    hot, measured = materialize_measured(hot, keys=F.count("*"))
+    return F.xxhash64(*key).isin(F.broadcast(hot) if measured["keys"] <= BROADCAST_HOT_KEYS else hot)
 
 
 def salted_join(
@@ -91,6 +97,6 @@ def salted_join(
 
     pieces = piece_count(left.sparkSession)
     salt = F.when(is_hot, F.pmod(F.xxhash64(*spread_by), F.lit(pieces)).cast("int")).otherwise(0)
-    salts = F.sequence(F.lit(0), F.when(is_hot, pieces - 1).otherwise(0))
-    salted, copied = left.withColumn("_salt", salt), right.withColumn("_salt", F.explode(salts))
-    return salted.join(copied, [*on, "_salt"], how).drop("_salt")
+    copied = right.withColumn("_salt", F.when(is_hot, pieces - 1).otherwise(0))
+    copied = copied.withColumn("_salt", F.explode(F.sequence(F.lit(0), "_salt")))
+    return left.withColumn("_salt", salt).join(copied, [*on, "_salt"], how).drop("_salt")

@@ -52,8 +52,9 @@ def approx_distinct_buyers(
     orders = tables["order_headers"].select(
         "sales_order_id", "customer_id", month_of("order_date").alias("order_month")
     )
+    lines = tables["order_details"]
     sketches = (
-        with_header(with_category(tables["order_details"], tables["products"]), orders)
+        with_header(with_category(lines, tables["products"]), orders, keys_like=lines)
         .groupBy("product_category_id", "order_month")
         .agg(
             F.count("*").alias("line_count"),

@@ -43,8 +43,9 @@ def _purchases(tables: Tables, cutoff: datetime) -> DataFrame:
     products = tables["products"].where(is_sellable()).selectExpr(
         "product_id", "coalesce(string(product_category_id), 'none') AS category"
     )
+    lines = tables["order_details"]
     return (
-        with_header(with_product(tables["order_details"], products), orders)
+        with_header(with_product(lines, products), orders, keys_like=lines)
         .groupBy(*_PAIR, "category")
         .agg((F.min("order_date") < moment(cutoff)).alias("is_known"))
     )
@@ -58,6 +59,7 @@ def _on_shelves(rows: DataFrame) -> DataFrame:
 def _ranked_shelves(known: DataFrame) -> DataFrame:
     """The products of each shelf with their `place` by number of buyers, counted from 1."""
     products = known.groupBy("product_id", "category").agg(F.count("*").alias("buyers"))
+    products = materialize(products)
     categories = products.groupBy("category").agg(F.sum("buyers").alias("category_buyers"))
     products = salted_join(products, categories, "category", "inner", spread_by="product_id")
     # A fraction of a buyer breaks the many ties in the long tail.

@@ -10,7 +10,7 @@ from orderflow.functions.times import quarter_of
 from orderflow.operators.changes import union_all
 from orderflow.operators.cooccurrence import frequent_pairs
 from orderflow.operators.eligibility import is_shipped
-from orderflow.operators.hierarchy import ancestors
+from orderflow.operators.hierarchy import ancestors, distinct_count_shares
 from orderflow.operators.lines import with_category, with_header
 from orderflow.operators.skew import salted_join
 from orderflow.plans.warehouse.dimensions import category_nodes
@@ -43,10 +43,11 @@ def product_pairs(spark: SparkSession, source: str, *, min_orders: int = 3) -> D
     members = details.selectExpr("sales_order_id AS basket", "product_id AS item").distinct()
     count_baskets = details.select("sales_order_id").distinct().count
     members, baskets = in_parallel(spark, [partial(materialize, members), count_baskets])
-    orders = members.groupBy("item").count()
-    pairs = frequent_pairs(members, min_orders)
-    pairs = salted_join(pairs, orders.toDF("item_a", "orders_a"), "item_a", spread_by="item_b")
-    pairs = salted_join(pairs, orders.toDF("item_b", "orders_b"), "item_b", spread_by="item_a")
+    found = members.groupBy("item").count(), frequent_pairs(members, min_orders)
+    orders, stored = in_parallel(spark, [partial(materialize, each) for each in found])
+    join = partial(salted_join, keys_like=stored)
+    pairs = join(stored, orders.toDF("item_a", "orders_a"), "item_a", spread_by="item_b")
+    pairs = join(pairs, orders.toDF("item_b", "orders_b"), "item_b", spread_by="item_a")
     return pairs.selectExpr(
         "item_a AS product_a",
         "item_b AS product_b",
@@ -60,32 +61,33 @@ def product_pairs(spark: SparkSession, source: str, *, min_orders: int = 3) -> D
 def category_revenue_rollup(spark: SparkSession, source: str) -> DataFrame:
     """Roll products, orders and revenue up the category tree, counting each order once per subtree.
 
-    Sums are taken per category before they climb the tree; only the distinct order count has to
-    carry order ids upwards.
+    Everything, the distinct orders too, is reduced to sums per category before it climbs the tree.
     """
     tables, category = load_tables(spark, source), "product_category_id"
-    above = ancestors(category_nodes(tables)).withColumnRenamed("node", category)
+    above = ancestors(category_nodes(tables))
     lines = with_category(tables["order_details"], tables["products"])
+    sales = materialize(
+        lines.groupBy(F.col(category).alias("node"), F.col("sales_order_id").alias("item")).agg(
+            F.sum(line_amount()).alias("revenue")
+        )
+    )
     own = union_all(
         [
-            tables["product_categories"].selectExpr(category, "1 AS members"),
-            tables["products"].selectExpr(category, "1 AS products"),
-            lines.select(category, line_amount().alias("revenue")),
+            tables["product_categories"].selectExpr(f"{category} AS node", "1 AS members"),
+            tables["products"].selectExpr(f"{category} AS node", "1 AS products"),
+            sales.drop("item"),
+            distinct_count_shares(sales.drop("revenue"), above),
         ]
     )
-    own = own.groupBy(category).agg(*[F.sum(name).alias(name) for name in own.columns[1:]])
-    orders = salted_join(lines, above, category, "inner", spread_by="sales_order_detail_id")
-    own_revenue = F.when(F.col(category) == F.col("ancestor"), F.col("revenue"))
-    orders = orders.select("ancestor", "sales_order_id").distinct().groupBy("ancestor").count()
+    own = own.groupBy("node").agg(*[F.sum(name).alias(name) for name in own.columns[1:]])
     return (
-        union_all([own.join(above, category), orders])
-        .groupBy("ancestor")
+        own.join(above, "node")
+        .groupBy(F.col("ancestor").alias(category))
         .agg(
             F.sum("members").alias("subtree_size"),
             F.coalesce(F.sum("products"), F.lit(0)).alias("product_count"),
-            F.coalesce(F.sum("count"), F.lit(0)).alias("order_count"),
-            total(own_revenue).alias("own_revenue"),
+            F.coalesce(F.sum("share"), F.lit(0)).alias("order_count"),
+            total(F.expr("IF(node = ancestor, revenue, NULL)")).alias("own_revenue"),
             total("revenue").alias("revenue"),
         )
-        .withColumnRenamed("ancestor", category)
     )

@@ -8,7 +8,7 @@ import pytest
 
 from orderflow.operators.components import connected_components
 from orderflow.operators.cooccurrence import frequent_pairs
-from orderflow.operators.hierarchy import ancestors, root_paths
+from orderflow.operators.hierarchy import ancestors, distinct_count_shares, root_paths
 from tests.support.tables import rows_of
 
 
@@ -52,6 +52,17 @@ def test_each_ancestor_counts_once_even_in_a_loop(spark, parents):
     assert rows_of(ancestors(nodes_of(spark, parents))) == sorted(expected)
 
 
+def test_shares_add_up_to_the_distinct_items_of_every_subtree(spark, parents):
+    chance = random.Random(2)
+    parents |= {300 + n: chance.choice([*parents, *range(300, 300 + n)]) for n in range(60)}
+    held = {(chance.choice([*parents]), chance.randrange(40)) for _ in range(400)}
+    holdings = spark.createDataFrame(sorted(held), "node long, item long")
+    above = ancestors(nodes_of(spark, parents))
+    summed = distinct_count_shares(holdings, above).join(above, "node").groupBy("ancestor")
+    counted = holdings.join(above, "node").drop("node").distinct().groupBy("ancestor").count()
+    assert rows_of(summed.sum("share")) == rows_of(counted)
+
+
 @pytest.mark.parametrize(("min_baskets", "block_items"), [(1, 4), (3, 4), (4, 9), (3, 100)])
 def test_frequent_pairs_equal_counting_all_pairs(spark, min_baskets, block_items):
     chance = random.Random(min_baskets)

@@ -45,6 +45,17 @@ def test_only_heavy_keys_are_hot(lopsided):
     assert hot_key_test(lopsided, ["id"]) is None
 
 
+def test_thousands_of_hot_keys_are_all_split(spark, lopsided):
+    rows = lopsided.withColumn("key", F.col("id") % 1500)
+    with settings(spark, {HOT_KEY_ROWS_SETTING: "50"}):
+        joined = salted_join(rows, rows.groupBy("key").count(), "key", spread_by="id")
+        numbered = with_position(rows, ["key"], ["id"])
+    assert joined.where("count = 80").count() == ROWS
+    assert numbered.where("position = id div 1500").count() == ROWS
+    tasks = joined.select("key", F.spark_partition_id()).distinct().groupBy("key").count()
+    assert tasks.where("count > 1").count() == 1500
+
+
 def test_a_salted_join_spreads_the_hot_key(lopsided):
     sizes = lopsided.groupBy("key").count()
     assert largest_partition(lopsided.join(sizes, "key")) > ROWS / 3
