@@ -20,7 +20,7 @@ from orderflow.sources.publish import Draft
 from orderflow.sources.tables import load_tables
 
 HORIZON_DAYS = 28
-HISTORY_DAYS = 3 * 365
+TOTAL_HALF_LIFE_DAYS = 3 * 365
 SHARE_HALF_LIFE_DAYS = 120
 
 _WEEK = 7
@@ -33,8 +33,8 @@ def _calendar_terms(days: np.ndarray, known_days: int) -> np.ndarray:
     """A column per effect. Growth and seasons can only be told apart after more than a year."""
     terms = [np.ones(len(days)), days >= -_LEVEL_DAYS, *(days % _WEEK == n for n in range(_WEEK))]
     if known_days > 1.25 * _YEAR:
-        years = days / _YEAR
-        terms += [years, years**2, np.sin(2 * np.pi * years), np.cos(2 * np.pi * years)]
+        years, growing = days / _YEAR, np.minimum(days, HORIZON_DAYS) / _YEAR
+        terms += [growing, growing**2, np.sin(2 * np.pi * years), np.cos(2 * np.pi * years)]
     return np.column_stack(terms)
 
 
@@ -42,19 +42,24 @@ def forecast_totals(history: Mapping[int, int]) -> list[float]:
     """Units on each day of the horizon, from the units on earlier days, numbered up to -1.
 
     This is a Poisson regression by reweighted least squares. Days far off the fit, such as an
-    outage or a bulk order, lose their weight, so that they are not expected again.
+    outage or a bulk order, lose their weight, so that they are not expected again. Old days count
+    less, but all count. A history that ends more than a horizon ago is taken to be cut off there,
+    not followed by days without sales, and its growth is not carried across that gap. No forecast
+    exceeds twice the best day so far.
     """
     if not history:
         return [0.0] * HORIZON_DAYS
-    days = np.arange(min(history), HORIZON_DAYS)
-    units = np.array([history.get(day, 0) for day in days[days < 0]], dtype=float)
-    terms = _calendar_terms(days, len(units))
-    past, future = terms[days < 0], terms[days >= 0]
-    ridge = np.diag([0.0] + [1.0] * (terms.shape[1] - 1))
+    end = max(history) + 1 if max(history) < -HORIZON_DAYS else 0
+    units = np.array([history.get(day, 0) for day in range(min(history), end)], dtype=float)
+    days = np.arange(-len(units), 0)
+    past = _calendar_terms(days, len(units))
+    future = _calendar_terms(np.arange(HORIZON_DAYS) - end, len(units))
+    recency = np.exp2(days / TOTAL_HALF_LIFE_DAYS)
+    ridge = np.diag([0.0] + [1.0] * (past.shape[1] - 1))
 
     expected, trust = np.full(len(units), units.mean()), 1.0
     for _ in range(_FITTING_PASSES):
-        weighted = past.T * (expected * trust)
+        weighted = past.T * (expected * trust * recency)
         target = np.log(expected) + np.minimum(units / expected - 1, 5)
         effects = np.linalg.solve(weighted @ past + ridge, weighted @ target)
         expected = np.exp(past @ effects)
@@ -85,16 +90,15 @@ def forecast_category_demand(
     lines = with_category(tables["order_details"].where("order_qty > 0"), tables["products"])
     weight = F.expr(f"sum(IF(day < 0, units * pow(2, day / {SHARE_HALF_LIFE_DAYS}), 0))")
     daily, measured = materialize_measured(
-        with_header(lines, days.where(F.col("day") < HORIZON_DAYS))
+        with_header(lines, days.where(F.col("day") < HORIZON_DAYS), tables["order_details"])
         .groupBy(category, "day")
         .agg(F.sum("order_qty").alias("units")),
         weight=weight,
     )
-    recent = daily.where(F.col("day").between(-HISTORY_DAYS, -1))
-    totals = F.lit(forecast_totals(dict(recent.groupBy("day").sum("units").collect())))
+    known = daily.where("day < 0")
+    totals = F.lit(forecast_totals(dict(known.groupBy("day").sum("units").collect())))
     forecast = (
-        daily.where("day < 0")
-        .groupBy(category)
+        known.groupBy(category)
         .agg((weight / (measured["weight"] or 1.0)).alias("share"))
         .select("*", F.posexplode(totals).alias("day", "total"))
         .selectExpr(category, "day", "share * total AS forecast")

@@ -1,15 +1,18 @@
 """Hours in which a change feed departs from its own rhythm.
 
-The feeds are first reduced to one row per hour, so every window here is bounded by the calendar.
+The feeds are first reduced to one row per active hour and at most a week of rows per silence, so
+every window here is bounded by the time that a feed was running.
 Changes come in clumps (an order brings its lines), which makes counts vary more than a Poisson law
 allows. That excess is learned per feed too, from medians, which anomalies cannot drag along.
 """
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderflow.functions.times import HOUR, tick_start, ticks
-from orderflow.operators.changes import distinct_changes, is_deciding, union_all
+from orderflow.functions.times import HOUR, moment, tick_start, ticks
+from orderflow.operators.changes import distinct_changes, is_deciding
 from orderflow.plans.quality.feeds import all_feeds
 from orderflow.schema import DELETE, INSERT, UPDATE_AFTER
 from orderflow.sources.tables import load_tables
@@ -19,22 +22,38 @@ _KINDS = {"inserts": INSERT, "updates": UPDATE_AFTER, "deletes": DELETE}
 # Medians of the chi-squared law with one and with two degrees of freedom.
 _USUAL_DEVIANCE = {"burst": 0.455, "unusual_mix": 1.386}
 
+_WEEK_HOURS = 7 * 24
+
+
+def _hourly_counts(changes: DataFrame, until: datetime) -> DataFrame:
+    """Per feed and hour: job `calls`, `changes` and changes of each kind.
 
-def _hourly_counts(changes: DataFrame) -> DataFrame:
-    """Per feed and hour, silent ones included: job `calls`, `changes` and changes of each kind."""
-    calls = (
+    Silent hours up to `until` have rows too, with their `last_active` hour. Such a row stands for
+    its hour in each of `weeks` weeks. A silence that lasts over a week, and far longer than is
+    usual for the feed, is no part of its rhythm: it `teaches` nothing.
+    """
+    active = (
         distinct_changes(changes.select("feed_name", "change_id", "op", "job_seq", "changed_at"))
-        .groupBy("feed_name", ticks("changed_at", HOUR).alias("hour"), "job_seq")
+        .where(F.col("changed_at") <= moment(until))
+        .groupBy("feed_name", ticks("changed_at", HOUR).alias("last_active"), "job_seq")
         .agg(*[F.count_if(F.col("op") == op).alias(kind) for kind, op in _KINDS.items()])
+        .groupBy("feed_name", "last_active")
+        .agg(F.count("*").alias("calls"), *[F.sum(kind).alias(kind) for kind in _KINDS])
     )
-    span = F.sequence(ticks(F.min("changed_at"), HOUR), ticks(F.max("changed_at"), HOUR))
-    calendar = changes.groupBy("feed_name").agg(F.explode(span).alias("hour"))
+    feed = Window.partitionBy("feed_name")
+    resumes = F.lead("last_active").over(feed.orderBy("last_active"))
+    stride = F.coalesce(resumes, ticks(moment(until), HOUR)) - F.col("last_active")
     return (
-        union_all([calls, calendar])
-        .groupBy("feed_name", "hour")
-        .agg(
-            F.count("job_seq").alias("calls"),
-            *[F.coalesce(F.sum(kind), F.lit(0)).alias(kind) for kind in _KINDS],
+        active.withColumn("stride", F.greatest(stride, F.lit(1)))
+        .withColumn("usual_stride", F.percentile_approx("stride", 0.5).over(feed))
+        .withColumn("step", F.expr(f"explode(sequence(0, least(stride - 1, {_WEEK_HOURS})))"))
+        .selectExpr(
+            "feed_name",
+            "last_active",
+            "last_active + step AS hour",
+            f"IF(step = 0, 1, (stride - 1 - step) div {_WEEK_HOURS} + 1) AS weeks",
+            f"step = 0 OR stride <= greatest({_WEEK_HOURS}, 10 * usual_stride) AS teaches",
+            *[f"IF(step = 0, {count}, 0) AS {count}" for count in ("calls", *_KINDS)],
         )
         .withColumn("changes", F.expr(" + ".join(_KINDS)))
     )
@@ -52,12 +71,14 @@ def _with_expectations(hours: DataFrame) -> DataFrame:
     ceiling = F.percentile_approx("changes", 0.9).over(time_of_day) + 1
     hours = hours.withColumn("trust", F.least(F.try_divide(ceiling, "changes"), F.lit(1.0)))
     trusted = F.col("changes") * F.col("trust")
-    factor = F.avg(trusted).over(weekday) / F.avg(trusted).over(feed)
-    hours = hours.withColumn("weekday_factor", factor)
+    taught = F.when(F.col("teaches"), F.col("weeks"))
+    by_weekday, overall = (F.sum(trusted).over(w) / F.sum(taught).over(w) for w in (weekday, feed))
+    hours = hours.withColumn("weekday_factor", F.coalesce(by_weekday / overall, F.lit(1.0)))
 
     def usual(count: str) -> Column:
         seen = F.sum(F.col(count) * F.col("trust")).over(time_of_day) + 0.5
-        return seen / F.count("*").over(time_of_day) * F.col("weekday_factor")
+        mean = F.coalesce(seen / F.sum(taught).over(time_of_day), F.lit(0.0))
+        return mean * F.col("weekday_factor") * F.col("weeks")
 
     hours = hours.withColumns({f"usual_{count}": usual(count) for count in ("calls", *_KINDS)})
     return hours.withColumn("usual_changes", F.expr(" + ".join(f"usual_{k}" for k in _KINDS)))
@@ -67,10 +88,11 @@ def _log_ratio(observed: str, expected: str) -> str:
     return f"IF({observed} > 0, {observed} * ln({observed} / ({expected})), 0)"
 
 
-def find_anomalies(changes: DataFrame, threshold: float) -> DataFrame:
+def find_anomalies(changes: DataFrame, threshold: float, until: datetime | None) -> DataFrame:
     """The stalls, bursts and unusual mixes among deciding changes labelled with a `feed_name`."""
+    until = until or changes.agg(F.max("changed_at")).first()[0] or datetime.min
     mix = [_log_ratio(kind, f"changes * usual_{kind} / usual_changes") for kind in _KINDS]
-    hours = _with_expectations(_hourly_counts(changes).repartition("feed_name")).selectExpr(
+    hours = _with_expectations(_hourly_counts(changes, until)).selectExpr(
         "*",
         f"2 * ({_log_ratio('changes', 'usual_changes')} - changes + usual_changes) AS burst",
         f"2 * ({' + '.join(mix)}) AS unusual_mix",
@@ -82,9 +104,7 @@ def find_anomalies(changes: DataFrame, threshold: float) -> DataFrame:
         typical = F.percentile_approx(F.when(is_active, F.col(deviance)), 0.5).over(feed)
         return F.col(deviance) / F.greatest(typical / _USUAL_DEVIANCE[deviance], F.lit(1.0))
 
-    last_active = F.max(F.when(is_active, F.col("hour"))).over(feed.orderBy("hour"))
-    deviances = {name: standardised(name) for name in _USUAL_DEVIANCE}
-    hours = hours.withColumns({"last_active": last_active, **deviances})
+    hours = hours.withColumns({name: standardised(name) for name in _USUAL_DEVIANCE})
     # A run of silent hours shares its last active hour, so its evidence adds up to one finding.
     evidence = hours.selectExpr(
         "*",
@@ -92,12 +112,13 @@ def find_anomalies(changes: DataFrame, threshold: float) -> DataFrame:
                     'burst', IF(changes > 2 * usual_changes, burst, NULL),
                     'unusual_mix', IF(changes > 0, unusual_mix, NULL)) AS (anomaly, deviance)""",
     )
+    last_hour = F.col("hour") + (F.col("weeks") - 1) * _WEEK_HOURS
     return (
         evidence.where("deviance > 0")
         .groupBy("feed_name", "anomaly", "last_active")
         .agg(
             tick_start(F.min("hour"), HOUR).alias("starts_at"),
-            tick_start(F.max("hour") + 1, HOUR).alias("ends_at"),
+            tick_start(F.max(last_hour) + 1, HOUR).alias("ends_at"),
             *[F.sum(count).alias(count) for count in (*_KINDS, "changes")],
             F.sum("usual_changes").alias("expected_changes"),
             F.sqrt(F.sum("deviance")).alias("score"),
@@ -107,9 +128,14 @@ def find_anomalies(changes: DataFrame, threshold: float) -> DataFrame:
     )
 
 
-def detect_feed_anomalies(spark: SparkSession, source: str, *, threshold: float = 5.0) -> DataFrame:
+def detect_feed_anomalies(
+    spark: SparkSession, source: str, *, threshold: float = 5.0, until: datetime | None = None
+) -> DataFrame:
     """Learn each feed's daily and weekly rhythm, and flag stalls, bursts and unusual mixes of ops.
 
-    `score` reads like a number of standard deviations; findings under `threshold` are left out.
+    All feeds are judged up to `until`, by default the latest change in any of them, so a feed that
+    stops for good is a stall. `score` reads like a number of standard deviations; findings under
+    `threshold` are left out.
     """
-    return find_anomalies(all_feeds(load_tables(spark, source)).where(is_deciding()), threshold)
+    changes = all_feeds(load_tables(spark, source)).where(is_deciding())
+    return find_anomalies(changes, threshold, until)

@@ -20,7 +20,7 @@ from orderflow.sources.tables import load_tables
 _INTERACTIONS = {
     "method_by_weekday": "concat(method, '/', weekday(order_date))",
     "method_by_size": "concat(method, '/', least(line_count, 6))",
-    "log_lines": "log1p(least(line_count, 6))",
+    "log_lines": "log1p(line_count)",
 }
 FEATURES = [*HEADER_FEATURES, *_INTERACTIONS]
 

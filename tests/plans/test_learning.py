@@ -1,7 +1,7 @@
 """The models beat their baselines on held-out periods, see no future, and cope with odd input."""
 
 import math
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 import numpy as np
 import pytest
@@ -218,6 +218,14 @@ def test_forecasts_beat_repeating_last_week_and_ignore_later_days(spark, small,
     assert_same_rows(forecasts.drop("actual_units"), blind)
 
 
+def test_history_of_any_age_gives_a_forecast(spark, tiny):
+    soon, much_later = (
+        forecast_category_demand(spark, tiny, start=start).agg({"forecast_units": "sum"}).first()[0]
+        for start in (date(2025, 1, 1), date(2028, 1, 5))
+    )
+    assert 0 < soon / 2 < much_later < 2 * soon
+
+
 def test_forecast_totals_follow_growth_and_seasons_but_not_outages():
     days = np.arange(-700, 28)
     rhythm = np.array([1.2, 1.2, 1.1, 1.0, 0.5, 0.4, 1.2])[days % 7]
@@ -252,6 +260,31 @@ def test_the_outage_its_burst_and_a_planted_wave_of_deletes_are_flagged(spark, d
     ]
 
 
+def test_a_feed_that_stops_for_good_stalls_until_the_latest_change_of_any(spark, data, tmp_path):
+    feed, stop = read_rows(data / "sf0.1", "order_header_feed"), datetime(2025, 1, 22, 12)
+    source = write_folder(
+        tmp_path,
+        order_header_feed=[row for row in feed if row["changed_at"] < stop],
+        customer_feed=[{"op": "insert", "changed_at": datetime(2025, 1, 31, 23, 30)}],
+    )
+    for until, end in ((None, datetime(2025, 1, 31, 23)), (datetime(9000, 1, 1),) * 2):
+        stalls = detect_feed_anomalies(spark, source, until=until).where("anomaly = 'stall'")
+        assert rows_of(stalls.where("feed_name LIKE 'order%'"), "starts_at", "ends_at") == [
+            (datetime(2025, 1, 17, 7), datetime(2025, 1, 17, 13)),
+            (stop, end),
+        ]
+
+
+def test_a_stray_old_change_hides_no_later_anomaly(spark, data, tmp_path):
+    stray = {"change_id": -1, "op": "insert", "changed_at": datetime(2024, 1, 1)}
+    feed = [stray, *read_rows(data / "sf0.1", "order_header_feed")]
+    found = detect_feed_anomalies(spark, write_folder(tmp_path, order_header_feed=feed))
+    assert rows_of(found.where("starts_at > '2025-01-02'"), "starts_at", "ends_at", "anomaly") == [
+        (datetime(2025, 1, 17, 7), datetime(2025, 1, 17, 13), "stall"),
+        (datetime(2025, 1, 17, 13), datetime(2025, 1, 17, 14), "burst"),
+    ]
+
+
 def test_lookalikes_have_valid_keys_and_the_shape_of_real_orders(spark, small, output):
     made = synthesize_lookalike_orders(spark, small, output, count=20_000)
     db = database(small, made=made)
