@@ -1,27 +1,25 @@
 """Orders as nested JSON documents, one per text line."""
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from orderflow.functions.money import line_amount, total
+from orderflow.functions.money import line_amount
 from orderflow.operators.changes import conform
 from orderflow.operators.running import with_position
 from orderflow.operators.skew import salted_join
-from orderflow.schema import ID, KEYS, MONEY_TOTAL, TABLES
+from orderflow.schema import KEYS, MONEY_TOTAL, TABLES
 from orderflow.session import scratch_folder
 from orderflow.sources.messages import JSON_TIMES
 from orderflow.sources.tables import Tables, load_tables
 
-# One document has to fit in one task's memory. An order with more lines than this goes on in
-# further documents with a rising `part`; every other order is a single document with part 0.
-MAX_LINES_PER_DOCUMENT = 250_000
+# The lines of a large order are serialised side by side, in blocks of this many.
+LINES_PER_BLOCK = 10_000
 
 _LINE = StructType([field for field in TABLES["order_details"] if field.name != "sales_order_id"])
 DOCUMENT = (
     StructType(list(TABLES["order_headers"]))
     .add("ship_to", TABLES["addresses"])
-    .add("part", ID)
     .add("lines", ArrayType(_LINE))
 )
 
@@ -29,23 +27,32 @@ DOCUMENT = (
 _RUNNING_TOTAL = "decimal(37, 4)"
 
 
-def order_documents(tables: Tables, max_lines: int = MAX_LINES_PER_DOCUMENT) -> DataFrame:
-    """Each header with its `ship_to` address, if known, and its `lines` by ascending id."""
-    headers = tables["order_headers"]
-    addresses = tables["addresses"]
+def _joined_in_order(position: str, text: Column) -> Column:
+    ordered = F.sort_array(F.collect_list(F.struct(position, text.alias("text"))))
+    return F.array_join(ordered["text"], ",")
+
+
+def order_documents(tables: Tables) -> DataFrame:
+    """The JSON of each header with its `ship_to` address, if known, and its `lines` by id."""
+    headers = conform(tables["order_headers"], TABLES["order_headers"])
+    addresses = conform(tables["addresses"], TABLES["addresses"])
     places = addresses.selectExpr("address_id AS ship_to_address_id", "struct(*) AS ship_to")
+    line = F.to_json(F.struct(_LINE.names), JSON_TIMES)
     lines = (
         with_position(tables["order_details"], ["sales_order_id"], KEYS["order_details"])
-        .groupBy("sales_order_id", F.expr(f"position div {max_lines}").alias("part"))
-        .agg(F.sort_array(F.collect_list(F.struct(_LINE.names))).alias("lines"))
+        .groupBy("sales_order_id", F.expr(f"position div {LINES_PER_BLOCK}").alias("block"))
+        .agg(_joined_in_order("position", line).alias("lines"))
+        .groupBy("sales_order_id")
+        .agg(_joined_in_order("block", F.col("lines")).alias("lines"))
     )
-    documents = (
+    head = F.to_json(F.struct(*headers.columns, "ship_to"), JSON_TIMES)
+    return (
         salted_join(headers, places, "ship_to_address_id", spread_by="sales_order_id")
+        .select("sales_order_id", head.alias("head"))
         .join(lines.hint("merge"), "sales_order_id", "left")
-        .withColumn("part", F.coalesce("part", F.lit(0)))
-        .withColumn("lines", F.coalesce("lines", F.array()))
+        .selectExpr("""concat_ws('', left(head, length(head) - 1), ',"lines":[', lines, ']}')""")
+        .toDF("document")
     )
-    return conform(documents, DOCUMENT)
 
 
 def read_order_documents(spark: SparkSession, path: str) -> DataFrame:
@@ -53,36 +60,21 @@ def read_order_documents(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(DOCUMENT).json(path, mode="FAILFAST")
 
 
-def _with_parts_joined(digests: DataFrame) -> DataFrame:
-    in_order = F.sort_array(F.collect_list(F.struct("part", "product_ids")))["product_ids"]
-    return digests.groupBy("sales_order_id", "order_date", "order_comment", "ship_postal_code").agg(
-        F.sum("line_count").alias("line_count"),
-        F.array_join(in_order, ",").alias("product_ids"),
-        total("line_total").alias("line_total"),
-    )
-
-
 def export_order_documents(
-    spark: SparkSession,
-    source: str,
-    output: str | None = None,
-    *,
-    max_lines: int = MAX_LINES_PER_DOCUMENT,
+    spark: SparkSession, source: str, output: str | None = None
 ) -> DataFrame:
     """Export every order with its address and lines as JSON into the new folder `output`.
 
     Returns a digest of each order as read back from the files, which shows that nothing was lost.
     """
-    output, longest = output or scratch_folder(spark, "order-documents"), Observation()
-    documents = order_documents(load_tables(spark, source), max_lines)
-    documents = documents.observe(longest, F.max("part").alias("part"))
-    documents.write.options(**JSON_TIMES).json(output)
+    output = output or scratch_folder(spark, "order-documents")
+    order_documents(load_tables(spark, source)).write.text(output)
 
     amounts = F.transform("lines", lambda line: line_amount(line).cast(_RUNNING_TOTAL))
     summed = F.aggregate(
         amounts, F.lit(0).cast(_RUNNING_TOTAL), lambda a, b: (a + b).cast(_RUNNING_TOTAL)
     )
-    digests = read_order_documents(spark, output).select(
+    return read_order_documents(spark, output).select(
         "sales_order_id",
         "order_date",
         "order_comment",
@@ -90,6 +82,4 @@ def export_order_documents(
         F.size("lines").cast("long").alias("line_count"),
         F.expr("array_join(lines.product_id, ',')").alias("product_ids"),
         summed.cast(MONEY_TOTAL).alias("line_total"),
-        "part",
     )
-    return _with_parts_joined(digests) if longest.get["part"] else digests.drop("part")

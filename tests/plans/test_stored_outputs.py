@@ -8,6 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderflow.crosscheck import sql_for
+from orderflow.operators.changes import conform
+from orderflow.operators.skew import HOT_KEY_ROWS_SETTING
 from orderflow.plans.quality.keys import audit_foreign_keys
 from orderflow.plans.replication.address_messages import ingest_address_messages
 from orderflow.plans.replication.incremental import (
@@ -39,7 +41,7 @@ from orderflow.plans.warehouse.summaries import (
 from orderflow.schema import MUTABLE_TABLES, TABLES
 from orderflow.sources.tables import load_tables
 from tests.support.checks import assert_matches_sql, assert_same_rows, stops_before_publishing
-from tests.support.tables import deliver, read_rows, rows_of, write_folder
+from tests.support.tables import deliver, read_rows, rows_of, settings, write_folder
 
 
 def day(number):
@@ -189,17 +191,24 @@ def test_reloading_a_month_replaces_only_that_month(spark, awkward, tmp_path, ou
     assert {path for path in before.inputFiles() if "=2024-03-01" in path} < set(after.inputFiles())
 
 
-def test_an_order_is_one_document_unless_it_is_too_long(strained, awkward, tmp_path):
-    def documents(folder):
-        files = Path(folder).glob("*.json")
-        return [json.loads(line) for each in files for line in each.read_bytes().splitlines()]
-
-    export_order_documents(strained, awkward, str(tmp_path / "whole"))
-    assert len(documents(tmp_path / "whole")) == len(read_rows(awkward, "order_headers"))
-
-    digest = export_order_documents(strained, awkward, str(tmp_path / "cut"), max_lines=4)
-    assert max(len(each["lines"]) for each in documents(tmp_path / "cut")) == 4
-    assert_matches_sql(digest, sql_for(export_order_documents), awkward)
+def test_an_order_is_one_document_however_long(spark, tmp_path, output):
+    source = write_folder(tmp_path, order_headers=[{"sales_order_id": 1}, {"sales_order_id": 2}])
+    lines = spark.range(300_000).selectExpr(
+        "-id AS sales_order_detail_id", "1 AS sales_order_id", "id AS product_id"
+    )
+    lines = conform(lines, TABLES["order_details"]).fillna(0)
+    lines.write.parquet(f"{source}/order_details.parquet", mode="append")
+    with settings(spark, {HOT_KEY_ROWS_SETTING: "5000"}):
+        digest = export_order_documents(spark, source, output)
+
+    texts = [line for each in Path(output).glob("part-*") for line in each.read_bytes().splitlines()]
+    products = {
+        document["sales_order_id"]: [line["product_id"] for line in document["lines"]]
+        for document in map(json.loads, texts)
+    }
+    assert len(texts) == 2
+    assert products == {1: [*reversed(range(300_000))], 2: []}
+    assert rows_of(digest, "sales_order_id", "line_count") == [(1, 300_000), (2, 0)]
 
 
 @pytest.mark.parametrize("job", [maintain_customer_totals, maintain_product_sales])
