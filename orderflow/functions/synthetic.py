@@ -111,10 +111,11 @@ def person(draws: Draws, words: Vocabulary = VOCABULARY) -> dict[str, Column]:
 
 
 def credentials(draws: Draws) -> dict[str, Column]:
-    """Placeholders shaped like a password hash and salt. No password is behind them."""
+    """Placeholders shaped like a password hash and salt: random digits, the digest of nothing."""
     salt = F.lpad(F.hex(draws.below("password_salt", 16**9)), 9, "0")
+    quarters = [F.lpad(F.hex(draws.bits(f"password_hash_{n}")), 16, "0") for n in range(4)]
     return {
-        "password_hash": F.upper(F.sha2(draws.bits("password_hash").cast("string"), 256)),
+        "password_hash": F.concat(*quarters),
         "password_salt": F.overlay(salt, F.lit("-"), 9, 0),
     }
 

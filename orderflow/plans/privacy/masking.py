@@ -3,7 +3,6 @@
 These jobs publish only the masked tables. Nothing of the source is carried over beside them.
 """
 
-import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,8 +25,6 @@ from orderflow.sources.tables import load_tables
 
 MASK_SECRET_SETTING = "spark.orderflow.maskSecret"
 
-logger = logging.getLogger(__name__)
-
 
 def mask_customers(
     spark: SparkSession,
@@ -85,18 +82,19 @@ def with_masked_phone(rows: DataFrame, secret: str) -> DataFrame:
     return hashed.withColumn("phone", phone_number(F.col("phone")))
 
 
-def mask_feed_phones(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def mask_feed_phones(
+    spark: SparkSession, source: str, output: str | None = None, *, secret: str | None = None
+) -> DataFrame:
     """Mask phones alike in the customer table and its feed, so that the masked feed still replays.
 
-    The key is the setting `spark.orderflow.maskSecret`. Without it the default seed is used, and
-    anyone can then test a guessed number against a mask. So can whoever sees this job's query plan,
-    for example in an event log. Returns the mask of every row.
+    The key is `secret`, or else the setting `spark.orderflow.maskSecret`; without either the job
+    refuses to run. Whoever knows it can test a guessed number against a mask, and so can whoever
+    sees this job's query plan, for example in an event log. Returns the mask of every row.
     """
-    tables = load_tables(spark, source)
-    secret = spark.conf.get(MASK_SECRET_SETTING, None)
+    secret = secret or spark.conf.get(MASK_SECRET_SETTING, None)
     if not secret:
-        logger.warning("%s is not set: masking with the public default seed", MASK_SECRET_SETTING)
-        secret = str(SEED)
+        raise ValueError(f"masking needs a secret: set {MASK_SECRET_SETTING}")
+    tables = load_tables(spark, source)
     row_ids = {"customer_profiles": "customer_id", "customer_feed": "change_id"}
     masked = {name: with_masked_phone(tables[name], secret) for name in row_ids}
     stored = write_tables(masked, output)

@@ -5,7 +5,8 @@ from itertools import product
 
 import pytest
 
-from orderflow.functions.synthetic import AREA_CODES, FIRST_NAMES, STREETS, TOWNS
+from orderflow.functions.draws import Draws
+from orderflow.functions.synthetic import AREA_CODES, FIRST_NAMES, STREETS, TOWNS, credentials
 from orderflow.operators.changes import apply_changes
 from orderflow.plans.privacy.cascades import erase_customers_cascade, subset_database
 from orderflow.plans.privacy.masking import (
@@ -64,8 +65,20 @@ def test_masked_order_codes_are_uniform_in_their_formats(spark, small):
     assert_uniform(quarters, product(range(4), repeat=3))
 
 
+def test_phones_are_not_masked_without_a_secret(spark, awkward):
+    with pytest.raises(ValueError, match="needs a secret"):
+        mask_feed_phones(spark, awkward)
+
+
+def test_a_placeholder_hash_is_drawn_digits_and_no_digest(spark):
+    draws = Draws(1, "id")
+    quarters = [draws.bits(f"password_hash_{n}") for n in range(4)]
+    for placeholder, *bits in rows_of(spark.range(50), credentials(draws)["password_hash"], *quarters):
+        assert placeholder == "".join(f"{each % 2**64:016X}" for each in bits)
+
+
 def test_phones_with_the_same_digits_share_a_mask(spark, awkward):
-    db = database(awkward, masks=mask_feed_phones(spark, awkward))
+    db = database(awkward, masks=mask_feed_phones(spark, awkward, secret="made up for the test"))
     db.execute(
         """CREATE TABLE pairs AS
            SELECT regexp_replace(phone, '[^0-9]', '', 'g') AS digits, masked_phone,
