@@ -5,8 +5,11 @@ once into variants, which unlike `from_json` keep each value's JSON type: the st
 id, and the number 7 is not a postal code. No payload can make these expressions fail.
 """
 
+import json
 from collections.abc import Mapping
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
@@ -37,24 +40,54 @@ def is_json_object(value: str) -> Column:
     return F.expr(f"try_cast({value} AS map<string, variant>) IS NOT NULL")
 
 
+def _simplified(payload: Column) -> Column:
+    """A JSON object rewritten within the limits of Spark's parser, or null if it is not JSON.
+
+    That parser rejects repeated names, numbers of over 1,000 digits and very deep nesting. Here the
+    last of a repeated name wins, a number too long for an id keeps only its type, and so do the
+    objects and lists inside a row.
+    """
+
+    def pruned(value: object, depth: int) -> object:
+        if isinstance(value, dict) and depth:
+            return {name: pruned(inner, depth - 1) for name, inner in value.items()}
+        return type(value)() if isinstance(value, dict | list) else value
+
+    def number(digits: str) -> int | float:
+        return int(digits) if len(digits) <= 20 and digits.lstrip("-").isdigit() else 0.5
+
+    def rewritten(text: str) -> str | None:
+        try:
+            # `int` raises on NaN and Infinity, which are not JSON.
+            value = json.loads(text, parse_int=number, parse_float=number, parse_constant=int)
+        except (ValueError, RecursionError):
+            return None
+        return json.dumps(pruned(value, 2))
+
+    def rewrite(texts: pa.Array) -> pa.Array:
+        given = [rewritten(text) for text in texts.drop_null().to_pylist()]
+        return pc.replace_with_mask(texts, texts.is_valid(), pa.array(given, texts.type))
+
+    return F.arrow_udf(rewrite, "string")(payload)
+
+
 def with_document(messages: DataFrame) -> DataFrame:
     """Add `document`: the payload as a variant if it is one complete JSON object, else null.
 
     Spark's parser stops after the first value and ignores what follows it. So the payload is parsed
-    as the first item of a list, which must go on with nothing but the payload's own hash.
+    as the first item of a list, which must go on with nothing but the payload's own hash. The few
+    payloads that fail but are enclosed in braces get a second, tolerant parse.
     """
+    is_whole = (json_field("_list", "$[1]", ID) == F.col("_seal")) & is_json_object("document")
+    is_doubtful = F.isnull("document") & F.col("payload").rlike(r"(?s)^\s*\{.*\}\s*$")
     return (
         messages.withColumn("_seal", F.xxhash64("payload"))
         .withColumn("_list", F.expr("try_parse_json(concat('[', payload, ',', _seal, ']'))"))
         .withColumn("document", F.expr("try_variant_get(_list, '$[0]')"))
-        .withColumn(
-            "document",
-            F.when(
-                (json_field("_list", "$[1]", ID) == F.col("_seal")) & is_json_object("document"),
-                F.col("document"),
-            ),
-        )
-        .drop("_seal", "_list")
+        .withColumn("document", F.when(is_whole, F.col("document")))
+        .withColumn("_retried", _simplified(F.when(is_doubtful, F.col("payload"))))
+        .withColumn("document", F.coalesce("document", F.try_parse_json("_retried")))
+        .drop("_seal", "_list", "_retried")
     )
 
 
@@ -69,6 +102,7 @@ def parse_messages(messages: DataFrame) -> DataFrame:
         {
             "table_name": json_field("document", "$.table", TEXT),
             "op": json_field("document", "$.op", TEXT),
+            "job_seq": json_field("document", "$.job_seq", ID),
             "changed_at": json_field("document", "$.changed_at", TIME),
             **{c: json_field("document", f"$.row.{c}", kind) for c, kind in declared.items()},
         }
@@ -94,14 +128,13 @@ def typed_feed(parsed: DataFrame, table: str) -> DataFrame:
 
 
 def as_messages(feeds: Mapping[str, DataFrame]) -> DataFrame:
-    """The feeds of the message tables as one stream of messages, their change ids interleaved."""
+    """The feeds of the message tables, which share one log, as one stream of messages."""
 
     def encoded(table: str) -> DataFrame:
-        position = F.col("change_id") * len(MESSAGE_TABLES) + MESSAGE_TABLES.index(table)
         row = F.struct(TABLES[table].names).alias("row")
-        body = F.struct(F.lit(table).alias("table"), "op", "changed_at", row)
+        body = F.struct(F.lit(table).alias("table"), "op", "job_seq", "changed_at", row)
         payload = F.to_json(body, JSON_TIMES).alias("payload")
-        return feeds[table].select(position.alias("change_id"), "captured_at", payload)
+        return feeds[table].select("change_id", "captured_at", payload)
 
     return union_all([encoded(table) for table in feeds])
 

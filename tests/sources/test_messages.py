@@ -21,6 +21,12 @@ def test_verdicts(spark):
         f"\n {message()}\t": "ok",
         message(table='"\\u0061ddresses"'): "ok",
         message('{"address_id": -9223372036854775808, "extra": {"deep": [1e400]}}'): "ok",
+        message('{"address_id": 1, "x": {"a": 1, "a": 2}}'): "ok",
+        message(f'{{"address_id": 1, "x": {"9" * 5000}}}'): "ok",
+        message(f'{{"address_id": 1, "x": {"[" * 1200}{"]" * 1200}}}'): "ok",
+        message(more=', "op": "upsert"'): "unknown_op",
+        message(f'{{"address_id": {"9" * 1200}}}'): "bad_key",
+        message(more=', "x": 1, "x": NaN'): "unreadable",
         None: "unreadable",
         "": "unreadable",
         '"text"': "unreadable",
@@ -53,6 +59,11 @@ def test_text_is_unescaped_and_mistyped_values_are_null(spark):
     assert found == [("00123", ' A\n"é🙂 '), (None, None)]
 
 
+def test_the_last_of_a_repeated_name_wins(spark):
+    row = '{"address_id": 1, "city": "A", "address_id": -9223372036854775808, "city": "\\u00e9🙂"}'
+    assert parsed(spark, [message(row)], "address_id", "city") == [(-(2**63), "é🙂")]
+
+
 def test_only_iso_times_are_read(spark):
     times = ['"2025-01-02T03:04:05.678"', '"2025"', '"2025-02-30T00:00:00"', '"now"', "20250102"]
     found = parsed(spark, [message(more=f', "changed_at": {t}') for t in times], "changed_at")
