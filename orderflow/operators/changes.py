@@ -13,8 +13,7 @@ from orderflow.functions.rows import fingerprint
 from orderflow.functions.times import moment
 from orderflow.schema import DELETE, INSERT, UPDATE_AFTER, UPDATE_BEFORE
 
-# Each job call owns this many log positions, and hands them out in interleaved lanes.
-CHANGE_IDS_PER_CALL = 10**13
+# A call hands out its log positions in this many interleaved lanes.
 _LANES = 1 << 16
 
 
@@ -142,12 +141,12 @@ def differing_rows(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFr
     return _align(old, new, key, F.struct(old.columns)).where("before IS DISTINCT FROM after")
 
 
-def as_feed_rows(images: DataFrame) -> DataFrame:
-    """Turn `before` and `after` images into feed rows: `op`, then the table's columns."""
+def as_feed_rows(images: DataFrame, *carried: str) -> DataFrame:
+    """Turn `before` and `after` images into feed rows: `op`, the table's columns and `carried`."""
     old_op = f"IF(after IS NULL, '{DELETE}', '{UPDATE_BEFORE}')"
     new_op = f"IF(before IS NULL, '{INSERT}', '{UPDATE_AFTER}')"
-    halves = images.selectExpr(f"stack(2, {old_op}, before, {new_op}, after) AS (op, image)")
-    return halves.where("image IS NOT NULL").select("op", "image.*")
+    halves = images.selectExpr(f"stack(2, {old_op}, before, {new_op}, after) AS (op, image)", "*")
+    return halves.where("image IS NOT NULL").select("op", "image.*", *carried)
 
 
 def patch_between(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -164,51 +163,42 @@ def as_upserts(rows: DataFrame) -> DataFrame:
 class TableChange:
     """A table's new state and the rows that changed, each key at most once.
 
-    `updated` holds whole rows in two struct columns, `before` and `after`. `serial` may name a
-    column in which the changed rows hold different ids from one newly issued block.
+    `updated` holds whole rows in two struct columns, `before` and `after`. `serial` may number the
+    changed rows from 0, each differently and with few gaps, such as by their newly issued ids.
     """
 
     table: DataFrame
     inserted: DataFrame | None = None
     updated: DataFrame | None = None
     deleted: DataFrame | None = None
-    serial: str | None = None
+    serial: Column | None = None
 
 
-def with_envelope(
-    changes: DataFrame, key: Sequence[str], columns: Sequence[str], serial: str | None = None
+def change_feed(
+    change: TableChange, key: Sequence[str], job_seq: int, at: datetime, positions: range
 ) -> DataFrame:
-    """Lay out rows that have `op`, `job_seq` and `changed_at` like a captured feed of `columns`.
+    """The rows that one job call touched, in the layout of a captured feed.
 
-    Change ids are unique, repeatable, higher for later calls, and place an old image just ahead of
-    its new one. A `serial` column numbers the rows without a shuffle. Otherwise keys are hashed
-    into lanes that number their rows independently.
+    Each changed key gets one of the log `positions`, which must lie at least two apart: a new image
+    follows just behind its old one. The choice is repeatable and keeps to the front of the range.
+    A `serial` numbers the rows without a shuffle. Otherwise keys are hashed into lanes that number
+    their rows independently.
     """
-    if serial:
-        slot = F.pmod(serial, F.lit(CHANGE_IDS_PER_CALL // 2))
-    else:
-        lane = Window.partitionBy("job_seq", "_lane").orderBy(*key)
-        slot = (F.dense_rank().over(lane) - 1).cast("long") * _LANES + F.col("_lane")
-    half = (F.col("op") == UPDATE_AFTER).cast("long")
-    call = F.col("job_seq").cast("long")
-    return changes.withColumn("_lane", F.pmod(F.xxhash64(*key), F.lit(_LANES))).select(
-        (call * CHANGE_IDS_PER_CALL + slot * 2 + half).alias("change_id"),
-        "op",
-        call.alias("job_seq"),
-        "changed_at",
-        F.col("changed_at").alias("captured_at"),
-        *columns,
-    )
-
-
-def change_feed(change: TableChange, key: Sequence[str], job_seq: int, at: datetime) -> DataFrame:
-    """The rows that one job call touched, in the layout of a captured feed."""
     pieces = [] if change.updated is None else [as_feed_rows(change.updated)]
     for op, rows in ((INSERT, change.inserted), (DELETE, change.deleted)):
         if rows is not None:
             pieces.append(rows.withColumn("op", F.lit(op)))
-    stamped = union_all(pieces).withColumns({"job_seq": F.lit(job_seq), "changed_at": moment(at)})
-    return with_envelope(stamped, key, change.table.columns, change.serial)
+    depth = F.dense_rank().over(Window.partitionBy("_lane").orderBy(*key)).cast("long") - 1
+    slot = depth * _LANES + F.col("_lane") if change.serial is None else change.serial
+    half = (F.col("op") == UPDATE_AFTER).cast("long")
+    return union_all(pieces).withColumn("_lane", F.pmod(F.xxhash64(*key), F.lit(_LANES))).select(
+        (slot * positions.step + positions.start + half).alias("change_id"),
+        "op",
+        F.lit(job_seq).cast("long").alias("job_seq"),
+        moment(at).alias("changed_at"),
+        moment(at).alias("captured_at"),
+        *change.table.columns,
+    )
 
 
 def change_summary(feed: DataFrame, at: datetime) -> DataFrame:

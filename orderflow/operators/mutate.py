@@ -12,7 +12,7 @@ from orderflow.operators.skew import salted_join
 from orderflow.session import materialize
 
 
-def insert_rows(table: DataFrame, rows: DataFrame, serial: str | None = None) -> TableChange:
+def insert_rows(table: DataFrame, rows: DataFrame, serial: Column | None = None) -> TableChange:
     """Append `rows`; columns that the table lacks are dropped and those they lack are null."""
     inserted = conform(rows, table.schema)
     return TableChange(table.union(inserted), inserted=inserted, serial=serial)
@@ -26,7 +26,7 @@ def append_with_keys(
     Also returns `rows` with the keys they were given, for building child rows.
     """
     keyed = rows.withColumn(key, F.col("position") + (high_water + 1))
-    return insert_rows(table, keyed, serial=key), keyed
+    return insert_rows(table, keyed, serial=F.col(key) - (high_water + 1)), keyed
 
 
 def _update(
@@ -88,13 +88,22 @@ def update_from(
     """Copy `columns` from the matching row of `source`, which must be unique on `on`.
 
     Rows without a match stay as they are, unless `otherwise` gives a value for them. Name the
-    table's own key in `row_key` if many of its rows may share one value of `on`.
+    table's own key in `row_key` if many of its rows may share one value of `on`. A row that comes
+    out as it was, stamp included, does not count as updated.
     """
     values = source.select(*on, F.struct(*columns).alias("_source"))
     joined = salted_join(table, values, on, spread_by=row_key or on)
     matched = F.isnotnull("_source")
     copied = {c: F.when(matched, F.col("_source")[c]).otherwise(otherwise) for c in columns}
-    return _update(joined, table, matched if otherwise is None else F.lit(True), copied, at)
+    change = _update(joined, table, matched if otherwise is None else F.lit(True), copied, at)
+    return TableChange(change.table, updated=change.updated.where("before <> after"))
+
+
+def redirect(table: DataFrame, moves: DataFrame, row_key: Sequence[str], at: datetime) -> TableChange:
+    """Change references: `moves` has a column of `table` with each old id once, then the new id."""
+    column, _ = moves.columns
+    joined = salted_join(table, moves.toDF(column, "_new"), column, spread_by=row_key)
+    return _update(joined, table, F.isnotnull("_new"), {column: F.col("_new")}, at)
 
 
 def delete_where(table: DataFrame, condition: Column) -> TableChange:

@@ -5,17 +5,25 @@ from dataclasses import dataclass, field, replace
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from orderflow.functions.draws import Seed
 from orderflow.operators.changes import TableChange, change_feed, change_summary, union_all
-from orderflow.schema import KEYS, changes_of
+from orderflow.schema import FOREIGN_KEYS, KEYS, MUTABLE_TABLES, changes_of
 from orderflow.session import in_parallel
 from orderflow.sources.publish import Draft
 from orderflow.sources.tables import Tables
 
-# A line can outlive its header, and a new order must not adopt it.
-_ID_HOLDERS = {"order_headers": ("order_headers", "order_details")}
+# A reference can outlive its row, and a new row must not adopt it.
+_ID_HOLDERS = {
+    name: [(name, *key), *[(child, column) for child, column, to in FOREIGN_KEYS if to == name]]
+    for name, key in KEYS.items()
+    if name in MUTABLE_TABLES and len(key) == 1
+}
+
+# A new log starts beyond the positions of the feeds that come with an extract.
+FIRST_CHANGE_ID = 10**13
 
 
 @dataclass(frozen=True)
@@ -25,11 +33,19 @@ class Call:
     job_name: str
     job_seq: int
     at: datetime
+    first_change_id: int
 
     @classmethod
     def following(cls, tables: Tables, job_name: str, at: datetime) -> "Call":
         """The call that comes after the one that produced `tables`."""
-        return cls(job_name, tables.state.get("job_seq", 0) + 1, at)
+        first_change_id = tables.state.get("next_change_id", FIRST_CHANGE_ID)
+        return cls(job_name, tables.state.get("job_seq", 0) + 1, at, first_change_id)
+
+    def feed(self, name: str, change: TableChange) -> DataFrame:
+        """This call's feed for one table. All tables share the log, and take its positions in turn."""
+        start = self.first_change_id + 2 * MUTABLE_TABLES.index(name)
+        positions = range(start, 2**63, 2 * len(MUTABLE_TABLES))
+        return change_feed(change, KEYS[name], self.job_seq, self.at, positions)
 
     def seed(self, seed: Seed) -> Seed:
         """A seed for this call alone; otherwise a row passed over once would be so forever."""
@@ -38,22 +54,28 @@ class Call:
 
 @dataclass(frozen=True)
 class Outcome:
-    """What a job does to each table, its main table first, and the highest ids issued by then."""
+    """What a job does to each table, its main table first, and the highest ids issued by then.
+
+    `reports` are further tables to publish in the same version. They have no feed.
+    """
 
     changes: Mapping[str, TableChange]
     high_water: Mapping[str, int] = field(default_factory=dict)
+    reports: Mapping[str, DataFrame] = field(default_factory=dict)
 
 
-def high_water_marks(tables: Tables, *names: str) -> dict[str, int]:
-    """Per table, the highest id ever issued, even if its row is gone; 0 if there never was one."""
-    highest = union_all(
-        [
-            tables[holder].selectExpr(f"'{name}' AS name", f"max({KEYS[name][0]}) AS id")
-            for name in names
-            for holder in _ID_HOLDERS.get(name, (name,))
-        ]
-    )
-    seen = [*highest.dropna().collect(), *tables.state.get("high_water", {}).items()]
+def high_water_marks(tables: Tables, *names: str, **feeds: DataFrame) -> dict[str, int]:
+    """Per table, the highest id ever issued, even if its row is gone; 0 if there never was one.
+
+    For a table that is named with a feed, the feed's ids count too.
+    """
+    names = [name for name in {**dict.fromkeys(names), **feeds} if name in _ID_HOLDERS]
+    holders = [(name, feeds[name], *KEYS[name]) for name in names if name in feeds]
+    holders += [(n, tables[t], column) for n in names for t, column in _ID_HOLDERS[n] if t in tables]
+    seen = list(tables.state.get("high_water", {}).items())
+    if holders:
+        highest = [rows.selectExpr(f"'{n}' AS name", f"max({c}) AS id") for n, rows, c in holders]
+        seen += union_all(highest).dropna().collect()
     return {name: max((id_ for of, id_ in seen if of == name), default=0) for name in names}
 
 
@@ -71,17 +93,21 @@ def stage(draft: Draft, call: Call, outcome: Outcome) -> dict[str, DataFrame]:
     def only_grows(change: TableChange) -> bool:
         return change.updated is None and change.deleted is None
 
+    last_ids = {name: Observation() for name in outcome.changes}
+
     def record(name: str, change: TableChange) -> DataFrame:
         if only_grows(change):
             change = replace(change, inserted=draft.append(name, change.inserted))
-        feed = change_feed(change, KEYS[name], call.job_seq, call.at)
+        feed = call.feed(name, change).observe(last_ids[name], F.max("change_id").alias("id"))
         return draft.append(changes_of(name), feed)
 
     changes = outcome.changes.items()
     feeds = [partial(record, name, change) for name, change in changes]
     rewrites = [partial(draft.replace, n, c.table) for n, c in changes if not only_grows(c)]
-    stored = in_parallel(draft.spark, feeds + rewrites)
-    draft.state["job_seq"] = call.job_seq
+    reports = [partial(draft.replace, *report) for report in outcome.reports.items()]
+    stored = in_parallel(draft.spark, feeds + rewrites + reports)
+    last_id = max(each.get["id"] or call.first_change_id for each in last_ids.values())
+    draft.state.update(job_seq=call.job_seq, next_change_id=last_id + 1)
     keep_high_water(draft, outcome.high_water)
     return dict(zip(outcome.changes, stored))
 

@@ -80,7 +80,7 @@ def add_customers(
     customers, people = append_with_keys(
         profiles, people, "customer_id", marks["customer_profiles"]
     )
-    links = insert_rows(tables["customer_addresses"], link_rows(people), serial="customer_id")
+    links = insert_rows(tables["customer_addresses"], link_rows(people), customers.serial)
     return Outcome(
         {"customer_profiles": customers, "addresses": addresses, "customer_addresses": links},
         {table: mark + count for table, mark in marks.items()},

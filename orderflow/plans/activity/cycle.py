@@ -24,7 +24,8 @@ from orderflow.plans.activity.pending_orders import (
     cancel_pending,
     ship_pending,
 )
-from orderflow.plans.activity.status import status_counts
+from orderflow.plans.activity.status import STATUS_COLUMNS, status_counts
+from orderflow.schema import MUTABLE_TABLES
 from orderflow.session import in_parallel, scratch_folder
 from orderflow.sources.publish import Draft
 from orderflow.sources.tables import load_published, load_tables
@@ -39,19 +40,17 @@ CYCLE_JOBS = (
 )
 
 
-def check_schedule(cycles: int, interval_minutes: int) -> None:
-    """Refuse a schedule without cycles, or one whose cycles would overlap."""
-    if cycles < 1 or interval_minutes < len(CYCLE_JOBS):
-        raise ValueError(f"run at least one cycle, at least {len(CYCLE_JOBS)} minutes long")
+def _record_job(draft: Draft, call: Call, outcome: Outcome, counts: dict[str, int]) -> None:
+    """Write a job's changes, its receipt, and that receipt again with the counts it left behind.
 
-
-def _record_job(draft: Draft, call: Call, outcome: Outcome) -> None:
-    """Write a job's changes, its receipt, and that receipt again with the counts it left behind."""
+    `counts` are those of the job before, if any. Only the changed tables are counted again.
+    """
     done = receipt(call, stage(draft, call, outcome))
-    halves = union_all([done, status_counts(draft)])
-    logged = halves.agg(*[F.max(name).alias(name) for name in halves.columns])
-    writes = [partial(draft.append, "receipts", done), partial(draft.append, "cycle_log", logged)]
-    in_parallel(draft.spark, writes)
+    recount = status_counts(draft, outcome.changes if counts else MUTABLE_TABLES).first
+    done, counted = in_parallel(draft.spark, [partial(draft.append, "receipts", done), recount])
+    counts.update(counted.asDict())
+    totals = [f"{counts[name]}L AS {name}" for name in STATUS_COLUMNS]
+    draft.append("cycle_log", done.selectExpr("*", *totals))
 
 
 def run_change_cycle(
@@ -74,10 +73,12 @@ def run_change_cycle(
 
     The jobs are stamped a minute apart, and cycles `interval_minutes` apart. Each job publishes
     its tables, feeds and receipt as one version, so calling this again with the same `output`,
-    `start` and `seed` resumes at the first unfinished job. Returns one row per job: what it
-    affected and the table counts after it.
+    `start` and `seed` resumes at the first unfinished job. Any other run must start later, and
+    goes on from the newest version of `output`; `source` is read only if there is none. Returns
+    one row per job: what it affected and the table counts after it.
     """
-    check_schedule(cycles, interval_minutes)
+    if cycles < 1 or interval_minutes < len(CYCLE_JOBS):
+        raise ValueError(f"run at least one cycle, at least {len(CYCLE_JOBS)} minutes long")
     plans = {
         "generate_orders": partial(add_orders, count=orders),
         "ship_orders": partial(ship_pending, percent=ship_percent),
@@ -91,9 +92,12 @@ def run_change_cycle(
     run = f"{start.isoformat()}/{seed}"
 
     tables = load_published(spark, output, verify=True)
-    progress = tables.state.get("cycle", {})
-    if progress.get("run") != run:
+    if not tables.version:
         tables = load_tables(spark, source, verify=True)
+    progress, counts = tables.state.get("cycle", {}), {}
+    if progress.get("run") != run:
+        if start.isoformat() <= progress.get("last_job_at", ""):
+            raise ValueError(f"{output} holds cycles up to {progress['last_job_at']}; start later")
         progress = {"run": run, "jobs_done": 0, "after_job_seq": tables.state.get("job_seq", 0)}
 
     for step in range(progress["jobs_done"], cycles * len(CYCLE_JOBS)):
@@ -101,7 +105,8 @@ def run_change_cycle(
         name = CYCLE_JOBS[minute]
         call = Call.following(tables, name, start + (cycle * interval_minutes + minute) * MINUTE)
         draft = Draft(spark, output, tables)
-        _record_job(draft, call, plans[name](tables, call.seed(seed), call.at))
-        draft.state["cycle"] = {**progress, "jobs_done": step + 1}
+        _record_job(draft, call, plans[name](tables, call.seed(seed), call.at), counts)
+        progress = {**progress, "jobs_done": step + 1, "last_job_at": call.at.isoformat()}
+        draft.state["cycle"] = progress
         tables = draft.publish()
     return tables["cycle_log"].where(F.col("job_seq") > progress["after_job_seq"])

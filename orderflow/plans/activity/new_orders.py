@@ -31,6 +31,7 @@ from orderflow.operators.picks import (
 )
 from orderflow.operators.pricing import order_prices
 from orderflow.plans.activity.calls import Call, Outcome, commit, high_water_marks
+from orderflow.schema import KEYS
 from orderflow.session import in_parallel, materialize
 from orderflow.sources.tables import Tables, load_tables
 
@@ -137,8 +138,8 @@ def add_orders(
     )
     headers, lines = fill_orders(slots, Draws(seed, "position"), pools, marks)
     changes = {
-        "order_headers": insert_rows(tables["order_headers"], headers, "sales_order_id"),
-        "order_details": insert_rows(tables["order_details"], lines, "sales_order_detail_id"),
+        name: insert_rows(tables[name], rows, serial=F.col(*KEYS[name]) - (marks[name] + 1))
+        for name, rows in (("order_headers", headers), ("order_details", lines))
     }
     return Outcome(changes, marks_after(marks, count))
 

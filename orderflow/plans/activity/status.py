@@ -1,5 +1,6 @@
 """How big the database is right now."""
 
+from collections.abc import Collection
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,8 +8,9 @@ from pyspark.sql import functions as F
 
 from orderflow.defaults import EXTRACT_TIME
 from orderflow.functions.times import moment
-from orderflow.operators.counts import conditional_counts, side_by_side, table_counts
+from orderflow.operators.counts import conditional_counts, side_by_side
 from orderflow.operators.eligibility import is_pending, is_shipped
+from orderflow.schema import MUTABLE_TABLES
 from orderflow.sources.tables import Tables, load_tables
 
 STATUS_COLUMNS = (
@@ -21,24 +23,21 @@ STATUS_COLUMNS = (
 )
 
 
-def status_counts(tables: Tables) -> DataFrame:
-    """One row of `STATUS_COLUMNS`. The only column read from any table is the order status."""
-    sizes = table_counts(
-        {
-            "total_customers": tables["customer_profiles"],
-            "total_addresses": tables["addresses"],
-            "total_order_lines": tables["order_details"],
-        }
-    )
-    orders = conditional_counts(
-        tables["order_headers"],
-        {
-            "total_orders": F.lit(True),
+def status_counts(tables: Tables, names: Collection[str] = MUTABLE_TABLES) -> DataFrame:
+    """One row of the `STATUS_COLUMNS` of the named tables. Only the order status is ever read."""
+    every = F.lit(True)
+    conditions = {
+        "customer_profiles": {"total_customers": every},
+        "addresses": {"total_addresses": every},
+        "order_headers": {
+            "total_orders": every,
             "pending_orders": is_pending(),
             "shipped_orders": is_shipped(),
         },
-    )
-    return side_by_side([sizes, orders]).select(*STATUS_COLUMNS)
+        "order_details": {"total_order_lines": every},
+    }
+    wanted = [name for name in conditions if name in names]
+    return side_by_side([conditional_counts(tables[name], conditions[name]) for name in wanted])
 
 
 def status_report(spark: SparkSession, source: str, *, at: datetime = EXTRACT_TIME) -> DataFrame:

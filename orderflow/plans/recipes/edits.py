@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderflow.defaults import EXTRACT_TIME, SEED
 from orderflow.functions.times import moment
-from orderflow.operators.changes import change_feed, change_summary, is_deciding, union_all
+from orderflow.operators.changes import change_summary, is_deciding, union_all
 from orderflow.operators.eligibility import is_pending, is_sellable
 from orderflow.operators.generate import generate_rows
 from orderflow.operators.mutate import delete_cascade, update_by_keys, update_from, update_where
@@ -78,7 +78,9 @@ def restate_lines_at_list_price(
     prices = tables["products"].where(is_sellable()).withColumnRenamed("list_price", "unit_price")
     details, key = tables["order_details"], KEYS["order_details"]
     change = update_from(details, prices, ["product_id"], ["unit_price"], at, row_key=key)
-    return write_tables({"order_details": change.table}, output, tables)["order_details"]
+    call = Call.following(tables, "restate_lines_at_list_price", at)
+    after, _ = commit(tables, output, call, Outcome({"order_details": change}))
+    return after["order_details"]
 
 
 def purge_abandoned_orders(
@@ -139,7 +141,7 @@ def preview_shipping_changes(
     tables = load_tables(spark, source)
     call = Call.following(tables, "ship_orders", at)
     change = ship_pending(tables, call.seed(seed), at, percent).changes["order_headers"]
-    return change_feed(change, KEYS["order_headers"], call.job_seq, at)
+    return call.feed("order_headers", change)
 
 
 def preview_shipping_receipt(

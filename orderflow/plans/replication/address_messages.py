@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderflow.operators.changes import apply_changes, distinct_changes
+from orderflow.operators.changes import distinct_changes
 from orderflow.operators.skew import salted_join
-from orderflow.schema import KEYS, TABLES, TEXT
+from orderflow.plans.replication.merges import merge_feeds
+from orderflow.schema import TABLES, TEXT
 from orderflow.session import materialize
 from orderflow.sources.messages import (
     MESSAGE_TABLES,
@@ -16,7 +17,7 @@ from orderflow.sources.messages import (
     typed_feed,
     with_document,
 )
-from orderflow.sources.publish import write_tables
+from orderflow.sources.publish import Draft, write_tables
 from orderflow.sources.tables import Tables, load_tables
 
 _ADDRESS_COLUMNS = ("address_line1", "city", "postal_code")
@@ -57,9 +58,10 @@ def replicate_address_links(
     """
     tables = load_tables(spark, source, verify=True)
     parsed = _parsed_once(tables)
-    merged = {n: apply_changes(tables[n], typed_feed(parsed, n), KEYS[n]) for n in MESSAGE_TABLES}
-    merged["quarantined_messages"] = rejected_messages(parsed)
-    after = write_tables(merged, output, tables)
+    draft = Draft(spark, output, tables)
+    merge_feeds(draft, {name: typed_feed(parsed, name) for name in MESSAGE_TABLES})
+    draft.replace("quarantined_messages", rejected_messages(parsed))
+    after = draft.publish()
     links, addresses = after["customer_addresses"], after["addresses"]
     return salted_join(links, addresses, "address_id", spread_by="customer_id").select(
         "customer_id", "address_id", "address_type", *_ADDRESS_COLUMNS

@@ -1,17 +1,21 @@
 """Handing the changes that the jobs have recorded to the consumers of the feeds."""
 
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderflow.operators.changes import conform
+from orderflow.defaults import EXTRACT_TIME, SEED
+from orderflow.operators.changes import conform, union_all
 from orderflow.operators.counts import table_counts
-from orderflow.schema import FEEDS, SCHEMAS, changes_of, feed_schema
-from orderflow.session import in_parallel
-from orderflow.sources.messages import MESSAGE_TABLES, as_messages
+from orderflow.plans.activity.cycle import run_change_cycle
+from orderflow.schema import FEEDS, KEYS, SCHEMAS, changes_of, feed_schema
+from orderflow.session import in_parallel, materialize, scratch_folder
+from orderflow.sources.files import Folder
+from orderflow.sources.messages import MESSAGE_TABLES, as_messages, parse_messages
 from orderflow.sources.publish import Draft
-from orderflow.sources.tables import Tables, load_tables
+from orderflow.sources.tables import Tables, load_published, load_tables
 
 
 def _changes_after(tables: Tables, table: str, job_seq: int) -> DataFrame:
@@ -20,21 +24,88 @@ def _changes_after(tables: Tables, table: str, job_seq: int) -> DataFrame:
     return conform(tables[table].limit(0), feed_schema(table))
 
 
+def _undelivered(changes: DataFrame, inbox: str, feed: str) -> DataFrame:
+    spark = changes.sparkSession
+    if not Folder(spark, inbox).has(f"{feed}.parquet"):
+        return changes
+    first = changes.agg(F.min("change_id")).first()[0]
+    delivered = load_tables(spark, inbox)[feed].where(F.col("change_id") >= F.lit(first))
+    return materialize(changes.join(delivered, "change_id", "anti"))
+
+
 def capture_changes(spark: SparkSession, source: str, *, inbox: str) -> DataFrame:
     """Add the changes published in `source` since the last capture to the feeds in `inbox`.
 
-    This is the link between the changing jobs and the streams. Like any log reader it delivers at
-    least once: a capture that stops early sends its rows again. Returns the rows sent per feed.
+    This is the link between the changing jobs and the streams. It only adds files. A capture notes
+    that it has begun, so after a stop the next one sends just what is still missing. Returns the
+    rows sent per feed.
     """
-    tables, progress = load_tables(spark, source), Draft(spark, f"{inbox}/_capture")
-    new = partial(_changes_after, tables, job_seq=progress.state.get("job_seq", 0))
+    tables, journal = load_tables(spark, source), f"{inbox}/_capture"
+    progress = load_published(spark, journal).state
+    sent, published = progress.get("job_seq", 0), tables.state.get("job_seq", 0)
+    if published < sent:
+        raise ValueError(f"{inbox} has the changes up to call {sent}, but {source} ends before it")
+
+    def note(**state: object) -> None:
+        entry = Draft(spark, journal)
+        entry.state.update(state)
+        entry.publish()
+
+    def deliver(feed: str, changes: DataFrame) -> DataFrame:
+        if progress.get("unfinished"):
+            changes = _undelivered(changes, inbox, feed)
+        changes.write.mode("append").parquet(f"{inbox}/{feed}.parquet")
+        return changes
+
+    new = partial(_changes_after, tables, job_seq=sent)
     feeds = {feed: conform(new(table), SCHEMAS[feed]) for feed, table in FEEDS.items()}
     feeds["address_messages"] = as_messages({table: new(table) for table in MESSAGE_TABLES})
+    note(unfinished=True)
+    delivered = in_parallel(spark, [partial(deliver, *feed) for feed in feeds.items()])
+    note(unfinished=False, job_seq=published)
+    return table_counts(dict(zip(feeds, delivered)))
 
-    def deliver(name: str) -> None:
-        feeds[name].write.mode("append").parquet(f"{inbox}/{name}.parquet")
 
-    in_parallel(spark, [partial(deliver, name) for name in feeds])
-    progress.state["job_seq"] = tables.state.get("job_seq", 0)
-    progress.publish()
-    return table_counts(feeds)
+def list_delivered_changes(spark: SparkSession, source: str) -> DataFrame:
+    """List the changes in an inbox's feeds and messages as one log, with each row's key."""
+    inbox = load_tables(spark, source)
+    messages = parse_messages(inbox["address_messages"])
+    feeds = [inbox[feed].withColumn("table_name", F.lit(table)) for feed, table in FEEDS.items()]
+    keys = [
+        F.when(F.col("table_name") == table, F.concat_ws("/", *KEYS[table]))
+        for table in (*FEEDS.values(), *MESSAGE_TABLES)
+    ]
+    return union_all([*feeds, messages]).select(
+        "change_id",
+        "job_seq",
+        "changed_at",
+        "table_name",
+        "op",
+        F.coalesce(*keys).alias("row_key"),
+        "sales_order_id",
+        "status",
+        "phone",
+    )
+
+
+def run_captured_cycles(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    inbox: str | None = None,
+    cycles: int = 2,
+    seed: int = SEED,
+    start: datetime = EXTRACT_TIME,
+) -> DataFrame:
+    """Run change cycles and deliver each one's changes to `inbox` before the next begins.
+
+    Streams can follow `inbox` meanwhile. Called again with the same arguments, the job resumes
+    where it stopped. Returns the delivered changes as read back.
+    """
+    output = output or scratch_folder(spark, "cycle")
+    inbox = inbox or scratch_folder(spark, "inbox")
+    for done in range(cycles):
+        run_change_cycle(spark, source, output, cycles=done + 1, seed=seed, start=start)
+        capture_changes(spark, output, inbox=inbox)
+    return list_delivered_changes(spark, inbox)

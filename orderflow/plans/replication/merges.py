@@ -1,7 +1,9 @@
 """Applying change feeds to tables, and deriving a feed from two snapshots."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
+from functools import partial
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,12 +20,26 @@ from orderflow.operators.changes import (
     is_delete,
     union_all,
 )
+from orderflow.plans.activity.calls import high_water_marks, keep_high_water
 from orderflow.schema import FEEDS, INSERT, KEYS, MUTABLE_TABLES
-from orderflow.session import scratch_folder
+from orderflow.session import in_parallel, scratch_folder
 from orderflow.sources.publish import Draft, write_table, write_tables
 from orderflow.sources.tables import Tables, load_published, load_tables
 
 
+def merge_feeds(
+    draft: Draft, feeds: Mapping[str, DataFrame], keys: Mapping[str, Sequence[str]] = KEYS
+) -> None:
+    """Apply a feed to each named table. The highest ids are kept, so deleted ones never return."""
+    before = draft.only(*draft.layouts)
+    merges = [
+        partial(draft.replace, name, apply_changes(before[name], feed, keys[name]))
+        for name, feed in feeds.items()
+    ]
+    marks, *_ = in_parallel(draft.spark, [partial(high_water_marks, before, **feeds), *merges])
+    keep_high_water(draft, marks)
+
+
 def merge_feed(
     spark: SparkSession,
     source: str,
@@ -35,8 +51,9 @@ def merge_feed(
 ) -> DataFrame:
     """Merge any change feed into its table, by `key` or the table's declared key."""
     tables = load_tables(spark, source, verify=True)
-    merged = apply_changes(tables[table], tables[feed], key or KEYS[table])
-    return write_tables({table: merged}, output, tables)[table]
+    draft = Draft(spark, output, tables)
+    merge_feeds(draft, {table: tables[feed]}, {table: key or KEYS[table]})
+    return draft.publish()[table]
 
 
 def apply_order_changes(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -63,22 +80,24 @@ def compare_versions(old: Tables, new: Tables, name: str) -> DataFrame:
 def publish_table_version(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Publish the mutable tables with all feeds applied, as one version that appears at once.
 
-    An empty `output` first receives the source's tables as they are. The feeds of one source are
-    published only once, however often the job is run. Returns per table how the version differs
-    from the one before it.
+    An empty `output` first receives the source's tables as they are. The same feed files are
+    published only once, however often the job is run; new ones give a new version. Returns per
+    table how the version differs from the one before it.
     """
     incoming = load_tables(spark, source, verify=True)
     output = output or scratch_folder(spark, "versions")
     current = load_published(spark, output)
     if not current.version:
-        current = write_tables({name: incoming[name] for name in MUTABLE_TABLES}, output)
+        copies = {name: incoming[name] for name in MUTABLE_TABLES}
+        current = write_tables(copies, output, incoming.only())
 
-    delivery = f"{incoming.folder.uri}@{incoming.version}"
+    feeds = {table: incoming[feed] for feed, table in FEEDS.items()}
+    files = sorted(path for feed in feeds.values() for path in feed.inputFiles())
+    size = incoming.folder.size([part for feed in FEEDS for part in incoming.layouts[feed].parts])
+    delivery = sha256(f"{files}|{size}".encode()).hexdigest()
     if delivery not in current.state.get("published_feeds", {}):
         draft = Draft(spark, output)
-        draft.replace_all(
-            {t: apply_changes(current[t], incoming[feed], KEYS[t]) for feed, t in FEEDS.items()}
-        )
+        merge_feeds(draft, feeds)
         draft.state.setdefault("published_feeds", {})[delivery] = draft.version
         current = draft.publish()
 

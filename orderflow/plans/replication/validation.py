@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from orderflow.operators.changes import union_all
 from orderflow.operators.skew import salted_join
+from orderflow.plans.activity.calls import high_water_marks, keep_high_water
 from orderflow.schema import FOREIGN_KEYS, KEYS, SHIPPED, TABLES, ForeignKey
 from orderflow.session import in_parallel
 from orderflow.sources.publish import Draft
@@ -70,5 +71,6 @@ def load_and_validate_tables(
     while ready := order.get_ready():
         in_parallel(spark, [partial(load, name) for name in ready])
         order.done(*ready)
+    keep_high_water(draft, high_water_marks(tables, *TABLES))
     stored = draft.publish()
     return union_all([_verdict_counts(stored, name) for name in TABLES])

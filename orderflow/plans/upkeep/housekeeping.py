@@ -4,9 +4,9 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderflow.sources.tables import WRITE_ID, load_published
+from orderflow.sources.tables import WRITE_PREFIX, load_published
 
-_WRITE = re.compile(rf".*/{WRITE_ID}=v(?P<version>\d+)-\w+")
+_WRITE = re.compile(rf".*/{WRITE_PREFIX}v(?P<version>\d+)-\w+")
 
 
 def list_unused_directories(spark: SparkSession, source: str, *, keep: int = 2) -> DataFrame:

@@ -1,18 +1,19 @@
 """Taking in orders that were numbered by another system."""
 
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderflow.defaults import EXTRACT_TIME
 from orderflow.operators.changes import latest_changes
-from orderflow.operators.mutate import append_with_keys
+from orderflow.operators.mutate import append_with_keys, insert_rows
 from orderflow.operators.running import with_position
 from orderflow.operators.skew import salted_join
-from orderflow.plans.activity.calls import high_water_marks, keep_high_water
+from orderflow.plans.activity.calls import Call, Outcome, commit, high_water_marks
 from orderflow.schema import INSERT, KEYS
 from orderflow.session import in_parallel, materialize_measured
-from orderflow.sources.publish import Draft
 from orderflow.sources.tables import Tables, load_tables
 
 
@@ -26,7 +27,7 @@ def _renumber(tables: Tables, name: str, rows: DataFrame, mark: int) -> tuple[Da
 
 
 def import_orders(
-    tables: Tables, headers: DataFrame, lines: DataFrame, output: str | None
+    tables: Tables, headers: DataFrame, lines: DataFrame, output: str | None, at: datetime
 ) -> Tables:
     """Append outside `headers` and `lines`, each unique on its own id, under fresh ids.
 
@@ -51,20 +52,17 @@ def import_orders(
         return rows.selectExpr(f"'{name}' AS table_name", "source_id", *new_ids)
 
     imported = id_map("order_headers", new_headers).union(id_map("order_details", new_lines))
-    draft = Draft(tables.spark, output, tables)
-    writes = [
-        partial(draft.append, "order_headers", new_headers),
-        partial(draft.append, "order_details", new_lines),
-        partial(draft.replace, "quarantined_lines", by_order(lines, orders, how="anti")),
-        partial(draft.replace, "imported_ids", imported),
-    ]
-    in_parallel(tables.spark, writes)
-    keep_high_water(draft, {"order_headers": header_mark, "order_details": line_mark})
-    return draft.publish()
+    changes = {
+        name: insert_rows(tables[name], rows, serial=F.col(*KEYS[name]) - (marks[name] + 1))
+        for name, rows in zip(marks, (new_headers, new_lines))
+    }
+    reports = {"quarantined_lines": by_order(lines, orders, how="anti"), "imported_ids": imported}
+    outcome = Outcome(changes, dict(zip(marks, (header_mark, line_mark))), reports)
+    return commit(tables, output, Call.following(tables, "import_orders", at), outcome)[0]
 
 
 def append_orders_with_keys(
-    spark: SparkSession, source: str, output: str | None = None
+    spark: SparkSession, source: str, output: str | None = None, *, at: datetime = EXTRACT_TIME
 ) -> DataFrame:
     """Append the orders that the feeds insert, treating their ids as another system's.
 
@@ -74,4 +72,4 @@ def append_orders_with_keys(
     is_insert = F.col("op") == INSERT
     headers = latest_changes(tables["order_header_feed"].where(is_insert), KEYS["order_headers"])
     lines = latest_changes(tables["order_detail_feed"].where(is_insert), KEYS["order_details"])
-    return import_orders(tables, headers, lines, output)["imported_ids"]
+    return import_orders(tables, headers, lines, output, at)["imported_ids"]

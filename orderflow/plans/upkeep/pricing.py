@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from orderflow.defaults import EXTRACT_TIME
 from orderflow.functions.money import FREIGHT_RATE, TAX_RATE
 from orderflow.operators.mutate import update_from
-from orderflow.operators.pricing import order_prices, with_line_amounts, with_line_totals
-from orderflow.sources.publish import write_tables
+from orderflow.operators.pricing import order_prices, with_line_amounts
+from orderflow.plans.activity.calls import Call, Outcome, commit
+from orderflow.session import materialize
 from orderflow.sources.tables import load_tables
 
 _AMOUNTS = ("sub_total", "tax_amt", "freight")
@@ -37,10 +38,12 @@ def price_orders(
     A header without lines gets zeros. Returns the stored amounts with each order's line count.
     """
     tables = load_tables(spark, source, verify=True)
-    headers, details = tables["order_headers"], tables["order_details"]
-    prices = order_prices(details, tax_rate, freight_rate)
-    priced = update_from(headers, prices, ["sales_order_id"], _AMOUNTS, at, otherwise=F.lit(0))
-    stored = write_tables({"order_headers": priced.table}, output, tables)["order_headers"]
-    return with_line_totals(stored, details).select(
-        "sales_order_id", "revision_number", "line_count", *_AMOUNTS, "modified_date"
+    headers, key = tables["order_headers"], ["sales_order_id"]
+    prices = materialize(order_prices(tables["order_details"], tax_rate, freight_rate))
+    priced = update_from(headers, prices, key, _AMOUNTS, at, otherwise=F.lit(0))
+    call = Call.following(tables, "price_orders", at)
+    after, _ = commit(tables, output, call, Outcome({"order_headers": priced}))
+    counted = after["order_headers"].join(prices.select(*key, "line_count"), key, "left")
+    return counted.fillna({"line_count": 0}).select(
+        *key, "revision_number", "line_count", *_AMOUNTS, "modified_date"
     )

@@ -16,10 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from orderflow.operators.changes import conform, is_delete, latest_changes
+from orderflow.operators.changes import as_upserts, conform, is_delete, latest_changes
 from orderflow.operators.skew import is_small
 from orderflow.session import in_parallel, scratch_folder
-from orderflow.sources.tables import WRITE_ID, Layout, Tables, load_published, version_file
+from orderflow.sources.tables import WRITE_PREFIX, Layout, Tables, load_published, version_file
 
 # How many appended directories or patches may pile up before they are merged.
 MERGE_AFTER = 16
@@ -47,7 +47,7 @@ class Draft(Tables):
 
     def new_directory(self, name: str) -> str:
         """An unused path for one write of the table or artefact `name`."""
-        return f"{self.folder.uri}/{name}/{WRITE_ID}=v{self.version}-{uuid.uuid4().hex[:12]}"
+        return f"{self.folder.uri}/{name}/{WRITE_PREFIX}v{self.version}-{uuid.uuid4().hex[:12]}"
 
     def _write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> str:
         path = self.new_directory(name)
@@ -130,34 +130,39 @@ class Draft(Tables):
         return replace(layout, parts=[*layout.parts[:-newest], merged])
 
     def compact(self, name: str) -> None:
-        """Rewrite a table into a single directory of this folder."""
-        self.replace(name, self[name], self.layouts[name].partition_by)
+        """Rewrite a table into a single directory of this folder, in order of its key if known."""
+        layout = self.layouts[name]
+        rows = self[name].orderBy(*layout.key) if layout.key else self[name]
+        self.replace(name, rows, layout.partition_by)
 
-    def patch(self, name: str, changes: DataFrame, key: Sequence[str]) -> None:
+    def patch(self, name: str, changes: DataFrame, key: Sequence[str]) -> DataFrame:
         """Upsert and delete by key at a cost that follows the changes, not the table.
 
         `changes` holds `op` and the table's columns, at most once per key. Readers apply the
         patches on the fly until enough have gathered to make a rewrite of the table worthwhile.
+        Returns the changes as stored; deletes from an empty table are not.
         """
         layout, schema = self.layouts[name], self.schema(name)
         if not layout.parts:
-            self.replace(name, conform(changes.where(~is_delete()), schema))
-            return
+            return as_upserts(self.replace(name, conform(changes.where(~is_delete()), schema)))
         layout = replace(layout, schema=schema.jsonValue(), key=list(key))
-        self._add_patch(name, layout, changes)
+        stored = self._add_patch(name, layout, changes)
         patches = self.layouts[name].patches
         if len(patches) < MERGE_AFTER:
-            return
+            return stored
         if self.folder.size(patches) >= REWRITE_AT_SHARE * self.folder.size(layout.parts):
             self.compact(name)
         else:
-            net = latest_changes(self._patches(name), key)
+            net = latest_changes(self._patches(name), key).orderBy(*key)
             self._add_patch(name, replace(layout, patches=[]), net)
+        return stored
 
-    def _add_patch(self, name: str, layout: Layout, changes: DataFrame) -> None:
+    def _add_patch(self, name: str, layout: Layout, changes: DataFrame) -> DataFrame:
         position = F.lit(len(layout.patches)).cast("long").alias("change_id")
-        path = self._write(f"{name}_patches", conform(changes, self.schema(name), "op", position))
+        rows = conform(changes, self.schema(name), "op", position)
+        path = self._write(f"{name}_patches", rows)
         self.layouts[name] = replace(layout, patches=[*layout.patches, path])
+        return self._scan([path], rows.schema).drop("change_id")
 
     def publish(self) -> Tables:
         """Switch readers to this version, all tables and the state at once."""

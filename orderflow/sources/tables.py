@@ -6,6 +6,7 @@ each table in version n. Both load the same way, so any job's output can be anot
 """
 
 import json
+import re
 from bisect import bisect_left
 from collections.abc import Callable
 from dataclasses import dataclass, field, replace
@@ -19,8 +20,9 @@ from orderflow.operators.changes import apply_patch, conform, latest_changes, un
 from orderflow.schema import SCHEMAS, check_schema
 from orderflow.sources.files import Folder
 
-# Every write goes to its own directory, `<table>/write_id=<unique>`.
-WRITE_ID = "write_id"
+# Every write goes to its own directory, `<table>/write-<unique>`. That name must not look like a
+# partition, or a plain Parquet read of `<table>` would merge all its versions.
+WRITE_PREFIX = "write-"
 
 
 @dataclass(frozen=True)
@@ -99,8 +101,8 @@ class Tables:
             return conform(self.spark.range(1).select(), schema).limit(0)
         if not partition_by:
             return self.spark.read.schema(schema).parquet(*paths)
-        # Reading from the table's root lets Spark find and prune the partition directories.
-        roots = groupby(sorted(paths), lambda path: path.rsplit(f"/{WRITE_ID}=", 1)[0])
+        # Reading from each write's directory lets Spark find and prune the partitions in it.
+        roots = groupby(sorted(paths), lambda path: re.sub(f"/{partition_by}=[^/]*$", "", path))
         scans = [
             self.spark.read.schema(schema).option("basePath", root).parquet(*under)
             for root, under in roots

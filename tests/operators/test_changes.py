@@ -72,7 +72,10 @@ def test_the_feeds_of_successive_changes_replay_to_the_final_table(spark, table)
     inserted, _ = append_with_keys(table, spark.range(70_000).toDF("position"), "id", high_water=50)
     updated = update_where(inserted.table, F.col("id") % 2 == 0, {"b": F.lit(0)}, NOW)
     deleted = delete_where(updated.table, F.col("a") > 10)
-    feeds = [change_feed(c, ["id"], n, NOW) for n, c in enumerate((inserted, updated, deleted), 1)]
+    feeds = [
+        change_feed(change, ["id"], n, NOW, range(n * 10**7, (n + 1) * 10**7, 2))
+        for n, change in enumerate((inserted, updated, deleted), 1)
+    ]
     feed = feeds[0].union(feeds[1]).union(feeds[2])
 
     assert_same_rows(apply_changes(table, feed, ["id"]), deleted.table)
