@@ -18,8 +18,9 @@ from orderflow.operators.changes import apply_patch, union_all
 from orderflow.operators.eligibility import is_pending, is_shipped
 from orderflow.operators.lines import with_header
 from orderflow.operators.mutate import delete_by_keys, rows_with_keys
+from orderflow.operators.skipping import near_keys
 from orderflow.schema import DELETE, KEYS, UPDATE_AFTER
-from orderflow.session import in_parallel, materialize, scratch_folder
+from orderflow.session import in_parallel, materialize, scratch_folder, scratch_scope
 from orderflow.sources.publish import Draft
 from orderflow.sources.tables import Tables, load_tables
 from orderflow.streaming.state import added_to_stored, follow_feed, revise
@@ -50,6 +51,7 @@ def customer_totals(headers: DataFrame) -> DataFrame:
     )
 
 
+@scratch_scope()
 def revise_customer_totals(output: str, batch: DataFrame) -> Tables:
     """Publish the totals after a batch of header changes.
 
@@ -59,6 +61,7 @@ def revise_customer_totals(output: str, batch: DataFrame) -> Tables:
     draft = Draft(batch.sparkSession, output)
     before = draft["order_headers"]
     changed = follow_feed(draft, "order_headers", batch, "sales_order_id")
+    before = near_keys(before, changed, "sales_order_id")
     former_owners = before.join(changed, "sales_order_id", "semi").select("customer_id")
     touched = materialize(former_owners.union(changed.select("customer_id")).distinct())
     orders = rows_with_keys(draft["order_headers"], touched, "customer_id", _ORDER_KEY)
@@ -99,13 +102,18 @@ def _shipped_sales(headers: DataFrame, lines: DataFrame, sign: int = 1) -> DataF
     )
 
 
+def _listed(table: DataFrame, keys: DataFrame, on: str, row_key: Sequence[str]) -> DataFrame:
+    return rows_with_keys(near_keys(table, keys, on), keys, on, row_key)
+
+
 def _affected_lines(lines: DataFrame, header_patch: DataFrame, line_patch: DataFrame) -> DataFrame:
     """The lines that change themselves or whose header does, each once."""
-    changed = rows_with_keys(lines, line_patch, "sales_order_detail_id", _LINE_KEY)
+    changed = _listed(lines, line_patch, "sales_order_detail_id", _LINE_KEY)
     on_their_own = delete_by_keys(changed, header_patch, "sales_order_id", _LINE_KEY).table
-    return rows_with_keys(lines, header_patch, "sales_order_id", _LINE_KEY).union(on_their_own)
+    return _listed(lines, header_patch, "sales_order_id", _LINE_KEY).union(on_their_own)
 
 
+@scratch_scope()
 def revise_product_sales(output: str, header_batch: DataFrame, line_batch: DataFrame) -> Tables:
     """Publish the monthly sales after a batch of header and line changes.
 
@@ -122,7 +130,7 @@ def revise_product_sales(output: str, header_batch: DataFrame, line_batch: DataF
     )
     old_lines = materialize(_affected_lines(lines, header_patch, line_patch))
     orders = union_all([old_lines, line_patch])
-    old_headers = materialize(rows_with_keys(headers, orders, "sales_order_id", _ORDER_KEY))
+    old_headers = materialize(_listed(headers, orders, "sales_order_id", _ORDER_KEY))
     new_headers = apply_patch(old_headers, header_patch, _ORDER_KEY)
     new_lines = apply_patch(old_lines, line_patch, _LINE_KEY)
 

@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderflow.functions.times import moment
+from orderflow.functions.times import day_of, moment
 from orderflow.operators.changes import as_upserts, is_delete
 from orderflow.operators.eligibility import is_pending
 from orderflow.schema import DELETE, INSERT, PENDING, UPDATE_AFTER
@@ -19,14 +19,15 @@ _KEY = ["sales_order_id"]
 _ALERT = (
     "sales_order_id bigint, customer_id bigint, due_date timestamp_ntz, closed_at timestamp_ntz"
 )
+_DUE = "sales_order_id bigint, due_date timestamp_ntz, due_day date"
 
 
 def _watch_batch(draft: Draft, batch: DataFrame) -> None:
     """Merge the batch into what is known per order, then recheck the orders it may concern.
 
     What is known is only minima and maxima, so repeats and arrival order cannot affect it.
+    `due_orders` lists the orders by due day, so only the days that the clock passes are read.
     """
-    known = draft["watched_orders"]
     merged, measured = materialize_measured(
         batch.unionByName(stored_for(draft, "watched_orders", batch, _KEY))
         .groupBy(_KEY)
@@ -44,18 +45,29 @@ def _watch_batch(draft: Draft, batch: DataFrame) -> None:
     draft.state["clock"] = now.isoformat()
 
     due, closed = F.col("opening.due_date"), F.col("closed_at")
-    fell_due = known.where((due >= moment(was)) & (due < moment(now))).join(merged, _KEY, "anti")
+    fell_due = draft["due_orders"].where(
+        F.col("due_day").between(was.date(), now.date())
+        & F.col("due_date").between(moment(was), moment(now))
+    )
+    untouched = stored_for(draft, "watched_orders", fell_due, _KEY).join(merged, _KEY, "anti")
     overdue = (F.col("opening.status") == PENDING) & (due < moment(now))
     overdue &= closed.isNull() | (closed > due)
-    verdicts = merged.unionByName(fell_due).select(
+    verdicts = merged.unionByName(untouched).select(
         *_KEY,
         "opening.customer_id",
         "opening.due_date",
         "closed_at",
         F.when(overdue, UPDATE_AFTER).otherwise(DELETE).alias("op"),
     )
-    patches = {"watched_orders": as_upserts(merged), "overdue_alerts": verdicts}
-    in_parallel(draft.spark, [partial(draft.patch, *each, _KEY) for each in patches.items()])
+    alerted = stored_for(draft, "overdue_alerts", merged, _KEY).selectExpr(*_KEY, "true AS alerted")
+    verdicts = verdicts.join(alerted, _KEY, "left").where(F.col("alerted") | ~is_delete())
+    upcoming = batch.where(due >= moment(now)).select(*_KEY, due.alias("due_date"))
+    writes = [
+        partial(draft.patch, "watched_orders", as_upserts(merged), _KEY),
+        partial(draft.patch, "overdue_alerts", verdicts, _KEY),
+        partial(draft.append, "due_orders", upcoming.withColumn("due_day", day_of("due_date"))),
+    ]
+    in_parallel(draft.spark, writes)
 
 
 def stream_overdue_alerts(
@@ -79,6 +91,7 @@ def stream_overdue_alerts(
     def prepare(draft: Draft) -> None:
         draft.declare("watched_orders", stream.schema)
         draft.declare("overdue_alerts", _ALERT)
+        draft.declare("due_orders", _DUE, partition_by="due_day")
         draft.state["clock"] = datetime.min.isoformat()
 
     return run_stream(stream, output, intake, prepare, _watch_batch)["overdue_alerts"]

@@ -1,5 +1,6 @@
 """Turning requests for orders into orders as they arrive."""
 
+from contextvars import copy_context
 from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -61,7 +62,8 @@ def stream_orders(
     holds just the new headers and lines. Returns the new orders.
     """
     tables, draws = load_tables(spark, source), Draws(seed, "request_id", "order_no")
-    pools = cache(lambda: OrderPools.of(tables).materialized())
+    # The pools serve every batch, so they are stored outside the scope of the first that asks.
+    pools = cache(partial(copy_context().run, lambda: OrderPools.of(tables).materialized()))
 
     def prepare(draft: Draft) -> None:
         draft.declare("order_headers", _REQUESTED_HEADER)

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from orderflow.schema import SCHEMAS
-from orderflow.session import scratch_folder
+from orderflow.session import scratch_folder, scratch_scope
 from orderflow.sources.files import Folder
 from orderflow.sources.publish import Draft
 from orderflow.sources.tables import Tables, load_published
@@ -55,7 +55,8 @@ def run_stream(
     """Run `step` on every micro-batch, publishing one version of `output` each; return the last.
 
     `prepare` builds the first version when the folder is new. Spark may hand over a batch again
-    after a stop, so `step` must ignore the changes that the draft has already taken in.
+    after a stop, so `step` must ignore the changes that the draft has already taken in. What a
+    step materializes is removed after it.
     """
     spark = stream.sparkSession
     output = output or scratch_folder(spark, "stream")
@@ -69,7 +70,8 @@ def run_stream(
 
     def on_batch(batch: DataFrame, _batch_id: int) -> None:
         draft = Draft(batch.sparkSession, output)
-        step(draft, batch)
+        with scratch_scope():
+            step(draft, batch)
         draft.publish()
 
     writer = stream.writeStream.foreachBatch(on_batch)

@@ -7,7 +7,8 @@ from orderflow.functions.text import folded
 from orderflow.operators.changes import is_deciding, is_delete, patch_between, union_all
 from orderflow.operators.running import following, previous, with_running
 from orderflow.operators.skew import salted_join
-from orderflow.session import materialize
+from orderflow.operators.skipping import near_keys
+from orderflow.session import materialize, materialize_measured
 from orderflow.sources.publish import Draft
 from orderflow.streaming.runner import CATCH_UP, Intake, run_stream
 from orderflow.streaming.state import first_seen
@@ -50,20 +51,23 @@ def _repair_history(draft: Draft, batch: DataFrame) -> None:
     All events are kept, not just the spells: a late one can make any of them start a new spell.
     Only the spells that come out different are written.
     """
-    new, key = first_seen(draft, "customer_events", batch), ["first_change_id"]
+    new, key = first_seen(draft, "customer_events", batch), ["customer_id", "first_change_id"]
     if not draft.has_files("salesperson_history"):
         draft.replace("salesperson_history", salesperson_spells(new))
         return
-    history = draft["salesperson_history"]
     earliest = new.groupBy("customer_id").agg(F.min("change_id").alias("start"))
-    before = salted_join(history, earliest, "customer_id", "inner", spread_by=key)
-    starts = materialize(
-        union_all([earliest, before.where("first_change_id < start")])
+    history = near_keys(draft["salesperson_history"], new, "customer_id")
+    history = materialize(salted_join(history, earliest, "customer_id", "inner", spread_by=key))
+    starts, measured = materialize_measured(
+        union_all([earliest, history.where("first_change_id < start")])
         .groupBy("customer_id")
-        .agg(F.coalesce(F.max("first_change_id"), F.max("start")).alias("start"))
+        .agg(F.coalesce(F.max("first_change_id"), F.max("start")).alias("start")),
+        first=F.min("start"),
     )
-    stored = _from_start_on(history, starts, "first_change_id")
-    spells = salesperson_spells(_from_start_on(draft["customer_events"], starts, "change_id"))
+    stored = _from_start_on(history.drop("start"), starts, "first_change_id")
+    events = near_keys(draft["customer_events"], new, "customer_id")
+    events = events.where(F.col("change_id") >= F.lit(measured["first"]))
+    spells = salesperson_spells(materialize(_from_start_on(events, starts, "change_id")))
     draft.patch("salesperson_history", patch_between(stored, spells, key), key)
 
 

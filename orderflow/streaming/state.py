@@ -1,13 +1,15 @@
 """Stored state for work that arrives in batches, at least once and in any order."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.operators.changes import as_upserts, conform, latest_changes, union_all
-from orderflow.schema import DELETE
-from orderflow.session import materialize
+from orderflow.operators.skipping import near_keys
+from orderflow.schema import DELETE, ID
+from orderflow.session import in_parallel, materialize
 from orderflow.sources.publish import Draft
 
 
@@ -38,28 +40,26 @@ def first_seen(
 def follow_feed(draft: Draft, table: str, batch: DataFrame, key: str) -> DataFrame:
     """Patch `table` with a batch of its feed, and return the changes that took effect.
 
-    `<table>_applied` remembers every such change, deletes included, so one that is repeated or
-    older than its key's last can neither overwrite a row nor bring a deleted one back.
+    `<table>_applied` holds the id of each key's last such change, deletes included, so one that is
+    repeated or older can neither overwrite a row nor bring a deleted one back.
     """
     ledger = f"{table}_applied"
     latest = latest_changes(batch.select("change_id", "op", *draft.schema(table).names), [key])
+    if ledger not in draft:
+        draft.declare(ledger, latest.select(key, "change_id").schema)
     if draft.has_files(ledger):
-        oldest = batch.agg(F.min("change_id")).first()[0]
-        applied = (
-            draft[ledger]
-            .where(F.col("change_id") >= F.lit(oldest))
-            .groupBy(key)
-            .agg(F.max("change_id").alias("_applied"))
-        )
+        applied = near_keys(draft[ledger], batch, key).withColumnRenamed("change_id", "_applied")
         latest = latest.join(applied, key, "left").where("(change_id <= _applied) IS NOT TRUE")
-    effective = draft.append(ledger, latest)
-    draft.patch(table, effective, [key])
-    return effective
+    patches = {table: latest, ledger: as_upserts(latest)}
+    return in_parallel(draft.spark, [partial(draft.patch, *p, [key]) for p in patches.items()])[0]
 
 
 def stored_for(draft: Draft, table: str, touched: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows of a table, unique on `key`, whose key occurs in `touched`."""
-    return draft[table].join(touched.select(*key).distinct(), list(key), "semi")
+    rows = draft[table]
+    if rows.schema[key[0]].dataType == ID:
+        rows = near_keys(rows, touched, key[0])
+    return rows.join(touched.select(*key).distinct(), list(key), "semi")
 
 
 def added_to_stored(draft: Draft, table: str, amounts: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -8,12 +8,14 @@ import pytest
 
 from orderflow.defaults import EXTRACT_TIME
 from orderflow.operators.changes import latest_changes, modified_between
+from orderflow.operators.skipping import near_keys
 from orderflow.plans.activity.customers import add_customers, renumber_phones
 from orderflow.plans.activity.new_orders import add_orders
 from orderflow.plans.activity.pending_orders import cancel_pending, ship_pending
 from orderflow.plans.activity.status import status_report
 from orderflow.plans.privacy.samples import sample_customers, sample_pending_orders
-from orderflow.plans.upkeep.pricing import line_amounts
+from orderflow.plans.reports.products import product_pairs
+from orderflow.plans.upkeep.pricing import line_amounts, price_orders
 from orderflow.sources.tables import load_tables
 
 
@@ -59,3 +61,17 @@ def test_filters_reach_the_scan(spark, small, tables):
 def test_each_task_keeps_one_change_per_key_ahead_of_the_shuffle(tables):
     latest = latest_changes(tables["order_header_feed"], ["sales_order_id"])
     assert "row_number(), 1, Partial" in plan_of(latest)
+
+
+def test_a_batchs_key_ranges_reach_the_scan_of_a_large_table(strained, tables):
+    ids = [row[0] for row in tables["order_details"].select("sales_order_detail_id").collect()]
+    wanted = [(min(ids),), (max(ids),), (None,)]
+    keys = strained.createDataFrame(wanted, "sales_order_detail_id long")
+    near = near_keys(tables["order_details"], keys, "sales_order_detail_id")
+    assert "Or(And(GreaterThanOrEqual(sales_order_detail_id," in plan_of(near)
+    assert near.count() == 2
+
+
+def test_lines_are_read_once_for_prices_and_for_product_pairs(strained, tiny):
+    for result in (price_orders(strained, tiny), product_pairs(strained, tiny)):
+        assert not re.search("order_details|Aggregate", plan_of(result))

@@ -12,13 +12,14 @@ from orderflow.plans.activity.cycle import run_change_cycle
 from orderflow.plans.activity.new_orders import generate_orders
 from orderflow.plans.activity.status import status_report
 from orderflow.plans.replication.capture import capture_changes
-from orderflow.schema import KEYS
+from orderflow.schema import FEEDS, KEYS
 from orderflow.sources import publish
 from orderflow.sources.messages import MESSAGE_TABLES, parse_messages, typed_feed
 from orderflow.sources.tables import load_published, load_tables
 from orderflow.streaming.alerts import stream_overdue_alerts
 from orderflow.streaming.order_lines import stream_join_order_lines
 from orderflow.streaming.order_requests import stream_orders
+from orderflow.streaming.overview import order_overview, stream_order_overview
 from orderflow.streaming.replicas import stream_apply_changes, stream_land_changes
 from orderflow.streaming.runner import Intake
 from orderflow.streaming.salespeople import stream_customer_history
@@ -126,6 +127,68 @@ def test_a_late_change_splits_a_stored_spell(spark, inbox, output):
     ]
 
 
+def test_a_change_to_a_customer_address_or_line_reaches_just_its_orders(spark, tmp_path, output):
+    line = {"sales_order_detail_id": 1, "order_qty": 2, "unit_price": 5}
+    inbox = write_folder(
+        tmp_path / "inbox",
+        order_headers=[
+            {"sales_order_id": n, "customer_id": n, "ship_to_address_id": n} for n in range(1, 7)
+        ],
+        order_details=[{**line, "sales_order_id": 3}],
+        customer_profiles=[{"customer_id": 1, "last_name": "Old"}],
+    )
+    stream_order_overview(spark, inbox, output)
+    moved = '{"table": "addresses", "op": "insert", "row": {"address_id": 2, "city": "Ely"}}'
+    deliver(inbox, "address_messages", [{"change_id": 1, "payload": moved}, {"payload": "{"}])
+    deliver(inbox, "customer_feed", [change(3, "update_after", customer_id=1, last_name="New")])
+    deliver(inbox, "customer_feed", [change(2, "delete", customer_id=1)])
+    deliver(inbox, "order_detail_feed", [change(4, "update_after", sales_order_id=4, **line)])
+    deliver(inbox, "order_header_feed", [change(5, "delete", sales_order_id=5)])
+    with stops_before_publishing(4):
+        stream_order_overview(spark, inbox, output, intake=FILE_BY_FILE)
+
+    overview = stream_order_overview(spark, inbox, output, intake=FILE_BY_FILE)
+    assert rows_of(overview, "sales_order_id", "last_name", "ship_city", "line_total") == [
+        (1, "New", None, 0),
+        (2, None, "Ely", 0),
+        (3, None, None, 0),
+        (4, None, None, 10),
+        (6, None, None, 0),
+    ]
+    written = spark.read.parquet(*load_tables(spark, output).layouts["order_overview"].patches)
+    assert written.where("sales_order_id = 6").isEmpty()
+
+
+def test_the_streamed_overview_equals_that_of_the_merged_tables(spark, awkward):
+    tables = load_tables(spark, awkward)
+    feeds = {table: tables[feed] for feed, table in FEEDS.items()}
+    feeds["addresses"] = typed_feed(parse_messages(tables["address_messages"]), "addresses")
+    merged = [
+        apply_changes(tables[name], feeds[name], KEYS[name])
+        for name in ("order_headers", "order_details", "customer_profiles", "addresses")
+    ]
+    streamed = stream_order_overview(spark, awkward, intake=Intake(files_per_batch=2))
+    assert_same_rows(streamed, order_overview(*merged))
+
+
+def test_batches_leave_no_scratch_files_and_store_no_needless_rows(spark, inbox, tmp_path):
+    for n in range(1, 6):
+        header = change(n, "insert", on=n, sales_order_id=n, status=int(n == 1), due_date=day(1))
+        deliver(inbox, "order_header_feed", [header])
+        deliver(inbox, "order_detail_feed", [change(n, "update_after", sales_order_detail_id=n % 2)])
+    scratch, alerts, lines = (tmp_path / name for name in ("scratch", "alerts", "lines"))
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    session.conf.set("spark.checkpoint.dir", str(scratch))
+    stream_overdue_alerts(session, inbox, str(alerts), intake=FILE_BY_FILE)
+    stream_apply_changes(session, inbox, str(lines), intake=FILE_BY_FILE)
+
+    assert [*(scratch / "orderflow").iterdir()] == []
+    assert rows_of(load_tables(spark, lines)["order_details_applied"]) == [(0, 4), (1, 5)]
+    verdicts = spark.read.parquet(*load_tables(spark, alerts).layouts["overdue_alerts"].patches)
+    assert rows_of(verdicts, "sales_order_id", "op") == [(1, "update_after")]
+
+
 def test_late_changes_are_kept_whole_on_the_side(spark, awkward, output):
     counts = stream_order_activity(spark, awkward, output)
     late = load_tables(spark, output)["late_changes"]
