@@ -1,8 +1,8 @@
 """Bin packing on a histogram of sizes: dominance reduction, then best-fit decreasing.
 
 Items of one size are interchangeable, so both steps work on counts and handle all alike bins at
-once. Their cost depends on the capacity, not on the number of items. The reduction is procedure
-MTRP of Martello and Toth, "Lower bounds and reduction procedures for the bin packing problem", 1990.
+once. Their cost depends on the capacity, not on the number of items. The reduction follows
+Martello and Toth, "Lower bounds and reduction procedures for the bin packing problem", 1990.
 """
 
 from bisect import bisect_left, insort

@@ -66,10 +66,11 @@ def per_key(rows: DataFrame, key: str, **aggregates: Column) -> DataFrame:
 
 
 def with_fields(rows: DataFrame, value: Column) -> DataFrame:
-    """Add the fields of a struct, evaluated once per row, in place of any columns of their names."""
+    """Add the fields of a struct, evaluated once per row, in place of columns of their names."""
     fields = F.inline_outer(F.array(value))
     taken = {name.lower() for name in rows.select(fields).columns}
-    return rows.select(*[column(name) for name in rows.columns if name.lower() not in taken], fields)
+    others = [column(name) for name in rows.columns if name.lower() not in taken]
+    return rows.select(*others, fields)
 
 
 def with_lookup(

@@ -65,8 +65,8 @@ class Merges:
 
             changed = np.concatenate([np.where(slot > 0, before[left], left), left, right])
             slot, tree = changed & (size - 1), np.tile(trees, 3)
-            node = size + slot
-            nodes[tree + node] = self._ranks(symbols[changed], symbols[after[changed]]) * size + slot
+            node, rank = size + slot, self._ranks(symbols[changed], symbols[after[changed]])
+            nodes[tree + node] = rank * size + slot
             for _ in range(size.bit_length() - 1):
                 child = tree + node
                 node >>= 1

@@ -26,7 +26,8 @@ def _anchors(a: Sequence[Hashable], b: Sequence[Hashable]) -> list[Match]:
     first_in_a, first_in_b = ({x: n for n, x in reversed([*enumerate(each)])} for each in (a, b))
     common = sorted((n, first_in_b[x]) for x, n in first_in_a.items() if x in first_in_b)
     in_a, in_b = Counter(a), Counter(b)
-    return _longest_increasing([(i, j) for i, j in common if in_a[a[i]] == in_b[b[j]] == 1] or common)
+    unique = [(i, j) for i, j in common if in_a[a[i]] == in_b[b[j]] == 1]
+    return _longest_increasing(unique or common)
 
 
 def align(a: Sequence[Hashable], b: Sequence[Hashable]) -> list[Match]:

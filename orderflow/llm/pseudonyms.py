@@ -99,9 +99,7 @@ def pseudonymize(
 
     matches = F.regexp_extract_all(text_of(), F.lit(pattern), 0)
     replacements = F.transform(matches, lambda value: _replacement(value, formats, key, inverse))
-    untouched = F.struct(
-        F.col("text").cast("string").alias("text"), F.array().cast("array<string>").alias("replaced")
-    )
+    untouched = F.struct(F.col("text").cast("string").alias("text"), F.array().alias("replaced"))
     result = F.when(text_of().rlike(_TELLTALE), let(replacements, rewrite)).otherwise(untouched)
     return with_fields(docs, result)
 

@@ -133,7 +133,7 @@ def deduplicate_lines(spark: SparkSession, source: str) -> DataFrame:
 
 def deduplicate_passages(spark: SparkSession, source: str) -> DataFrame:
     """Report what each document loses when all repeated strings of 200 bytes are removed."""
-    n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    n_removed = F.expr("aggregate(removed, 0L, (total, span) -> total + span.end - span.start)")
     return remove_repeated_passages(_texts(spark, source)).select(
         "doc_id",
         (F.octet_length("kept") + n_removed).alias("n_bytes"),

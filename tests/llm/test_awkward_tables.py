@@ -16,7 +16,8 @@ from orderflow.llm.secret_scan import find_secrets
 from orderflow.llm.substring_dedup import remove_repeated_passages
 from tests.llm.corpora import CLASHING, ODD_TEXTS, frame, prose
 
-ROWS = [*enumerate(ODD_TEXTS), *[(50, prose(1)), (None, prose(1)), (None, None)] * 2, (50, prose(2))]
+REPEATED = [(50, prose(1)), (None, prose(1)), (None, None)] * 2
+ROWS = [*enumerate(ODD_TEXTS), *REPEATED, (50, prose(2))]
 
 
 def classify(docs):

@@ -48,7 +48,9 @@ def test_the_model_does_not_depend_on_how_rows_are_split(spark, model):
     assert (fit_quality_model(docs, known, sample_documents=150).weights == model.weights).all()
 
 
-@pytest.mark.parametrize(("known", "side"), [([], 0), ([(0, 1), (1, 1)], 1), ([(0, 0), (0, 1)], -1)])
+@pytest.mark.parametrize(
+    ("known", "side"), [([], 0), ([(0, 1), (1, 1)], 1), ([(0, 0), (0, 1)], -1)]
+)
 def test_with_fewer_than_two_classes_all_texts_score_alike(spark, known, side):
     docs = frame(spark, TEXTS[:3])
     scores = by_id(score_quality(docs, fit_quality_model(docs, labels(spark, known))), "score")
@@ -70,7 +72,8 @@ def test_the_descent_finds_the_least_hinge_objective():
     signs = np.sign(scaled[:, :4].sum(axis=1) - 0.4 + chance.normal(scale=0.3, size=60))
 
     def objective(point):
-        return point @ point / 2 + np.maximum(1 - signs * (scaled @ point[:-1] + point[-1]), 0).sum()
+        margins = signs * (scaled @ point[:-1] + point[-1])
+        return point @ point / 2 + np.maximum(1 - margins, 0).sum()
 
     rows = [*map(np.flatnonzero, present)]
     best = np.append(*dual_coordinate_descent(rows, signs, ratios, 1.0, 1e-7, 20_000))

@@ -64,8 +64,8 @@ def test_the_classifier_is_right_on_held_out_labels(spark, small):
     scored = queries.score_documents(spark, small).collect()
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 3 == 1) for row in scored)
     for label in (0, 1):
-        hits = [r.predicted == label for r in scored if r.held_out and quality.get(r.doc_id) == label]
-        assert sum(hits) >= 0.9 * len(hits) > 0
+        judged = [row for row in scored if row.held_out and quality.get(row.doc_id) == label]
+        assert sum(row.predicted == label for row in judged) >= 0.9 * len(judged) > 0
 
 
 def test_held_out_labels_teach_nothing(spark, tmp_path):
@@ -97,8 +97,8 @@ def planted(tmp_path_factory):
     """Sixty clean texts, twenty of made-up junk, and one case for each later stage."""
     clean = [prose(n, 200) for n in range(60)]
     junk = [" ".join(f"{word.upper()}!!" for word in words(n, 200)) for n in range(20)]
-    cases = [clean[0], f"{prose(90)}\n{clean[1]}", edited(clean[2], 0, 0.005), f"{prose(91)} {LEAK}"]
-    texts = clean + junk + cases
+    cases = [clean[0], f"{prose(90)}\n{clean[1]}", edited(clean[2], 0, 0.005)]
+    texts = [*clean, *junk, *cases, f"{prose(91)} {LEAK}"]
     return corpus_folder(tmp_path_factory.mktemp("planted"), texts, [1] * 60 + [0] * 15), texts
 
 

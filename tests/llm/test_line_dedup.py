@@ -30,7 +30,8 @@ def test_without_repeats_it_is_a_longest_one(a, b):
     longest = defaultdict(int)
     for i, x in enumerate(a):
         for j, y in enumerate(b):
-            longest[i, j] = max(longest[i - 1, j], longest[i, j - 1], longest[i - 1, j - 1] + (x == y))
+            matched = longest[i - 1, j - 1] + (x == y)
+            longest[i, j] = max(longest[i - 1, j], longest[i, j - 1], matched)
     assert len(align(a, b)) == longest[len(a) - 1, len(b) - 1]
 
 
@@ -53,7 +54,8 @@ def test_the_later_document_loses_the_common_blocks(spark):
 
 def test_a_line_in_every_document_stays_only_in_the_first(strained):
     texts = [f"{prose(n + 10, 10)}\n{A}" for n in range(300)]
-    assert by_id(remove_common_blocks(frame(strained, texts)), "removed_lines") == [[]] + [[1]] * 299
+    cut = remove_common_blocks(frame(strained, texts))
+    assert by_id(cut, "removed_lines") == [[]] + [[1]] * 299
 
 
 def test_cuts_equal_those_of_a_plain_loop(spark):
@@ -68,7 +70,8 @@ def test_cuts_equal_those_of_a_plain_loop(spark):
     for doc_id, lines in enumerate(docs):
         earlier = [holders[line][: holders[line].index(doc_id)] for line in lines]
         partners = {ids[0] for ids in earlier if ids}
-        partners |= {ids[-1] for line, ids in zip(lines, earlier) if ids and len(holders[line]) <= 5}
+        rare = [ids for line, ids in zip(lines, earlier) if len(holders[line]) <= 5]
+        partners |= {ids[-1] for ids in rare if ids}
         blocks = [range(j, j + n) for p in partners for _, j, n in common_blocks(docs[p], lines)]
         long_blocks = [block for block in blocks if sum(len(lines[n]) for n in block) >= 20]
         expected.append(sorted(set().union(*long_blocks)))

@@ -82,10 +82,11 @@ def test_sequences_hold_every_token_once_and_have_no_gaps(spark):
     texts = [*ODD_TEXTS, "a " * 63, "a " * 64, *(prose(n, n) for n in range(60))]
     library = Tokenizer.from_file(str(tokenizer_file(DEFAULT_TOKENIZER)))
     expected = [
-        (doc_id, start // 64, start, len(ids[start : start + 64]), ids[start : start + 64].tobytes())
+        (doc_id, start // 64, start, len(piece), piece.tobytes())
         for doc_id, text in enumerate(texts)
         for ids in [np.array([*library.encode(text or "").ids, 0], "<u4")]
         for start in range(0, len(ids), 64)
+        for piece in [ids[start : start + 64]]
     ]
     packed = pack(cut_pieces(frame(spark, texts), 64), 64)
     assert rows_of(packed, "doc_id", "piece", "start", "length", "ids") == expected

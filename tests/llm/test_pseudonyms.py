@@ -79,7 +79,7 @@ def test_the_secret_alone_reverses_them(spark, pseudonyms):
 
 def test_invalid_numbers_and_clean_texts_stay(spark):
     texts = ["4111111111111112", "GB83WEST12345698765432", "666-45-6789", "256.1.1.1", "2023-02-29"]
-    texts += ["1.2.3.4.5", "0.4111111111111111", "ab4111111111111111", "version 2.0 @ 9", *ODD_TEXTS]
+    texts += ["1.2.3.4.5", "0.4111111111111111", "ab4111111111111111", "v2.0 @ 9", *ODD_TEXTS]
     assert replaced(spark, texts) == texts
 
 
