@@ -99,7 +99,9 @@ def update_from(
     return TableChange(change.table, updated=change.updated.where("before <> after"))
 
 
-def redirect(table: DataFrame, moves: DataFrame, row_key: Sequence[str], at: datetime) -> TableChange:
+def redirect(
+    table: DataFrame, moves: DataFrame, row_key: Sequence[str], at: datetime
+) -> TableChange:
     """Change references: `moves` has a column of `table` with each old id once, then the new id."""
     column, _ = moves.columns
     joined = salted_join(table, moves.toDF(column, "_new"), column, spread_by=row_key)

@@ -66,7 +66,8 @@ def hot_key_test(rows: DataFrame, key: Sequence[str]) -> Column | None:
     if len(first) <= LITERAL_HOT_KEYS:
         return F.xxhash64(*key).isin([row.fingerprint for row in first]) if first else None
     hot, measured = materialize_measured(hot, keys=F.count("*"))
-    return F.xxhash64(*key).isin(F.broadcast(hot) if measured["keys"] <= BROADCAST_HOT_KEYS else hot)
+    fits = measured["keys"] <= BROADCAST_HOT_KEYS
+    return F.xxhash64(*key).isin(F.broadcast(hot) if fits else hot)
 
 
 def salted_join(

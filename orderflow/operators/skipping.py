@@ -18,8 +18,9 @@ def key_ranges(keys: DataFrame, column: str) -> Column:
     if low is None:
         return F.lit(False)
     shift = ((high - low) // (KEY_RANGES - 1)).bit_length()
-    ranges = keys.where(key.isNotNull()).groupBy(F.shiftright(key, shift)).agg(F.min(key), F.max(key))
-    return reduce(or_, [key.between(first, last) for _, first, last in ranges.collect()])
+    bunches = keys.where(key.isNotNull()).groupBy(F.shiftright(key, shift))
+    ranges = bunches.agg(F.min(key), F.max(key)).collect()
+    return reduce(or_, [key.between(first, last) for _, first, last in ranges])
 
 
 def near_keys(table: DataFrame, keys: DataFrame, column: str) -> DataFrame:

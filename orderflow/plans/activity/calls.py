@@ -42,7 +42,7 @@ class Call:
         return cls(job_name, tables.state.get("job_seq", 0) + 1, at, first_change_id)
 
     def feed(self, name: str, change: TableChange) -> DataFrame:
-        """This call's feed for one table. All tables share the log, and take its positions in turn."""
+        """This call's feed for one table. The tables take the positions of one log in turn."""
         start = self.first_change_id + 2 * MUTABLE_TABLES.index(name)
         positions = range(start, 2**63, 2 * len(MUTABLE_TABLES))
         return change_feed(change, KEYS[name], self.job_seq, self.at, positions)
@@ -71,7 +71,8 @@ def high_water_marks(tables: Tables, *names: str, **feeds: DataFrame) -> dict[st
     """
     names = [name for name in {**dict.fromkeys(names), **feeds} if name in _ID_HOLDERS]
     holders = [(name, feeds[name], *KEYS[name]) for name in names if name in feeds]
-    holders += [(n, tables[t], column) for n in names for t, column in _ID_HOLDERS[n] if t in tables]
+    for name in names:
+        holders += [(name, tables[held], by) for held, by in _ID_HOLDERS[name] if held in tables]
     seen = list(tables.state.get("high_water", {}).items())
     if holders:
         highest = [rows.selectExpr(f"'{n}' AS name", f"max({c}) AS id") for n, rows, c in holders]

@@ -47,7 +47,9 @@ def _merge_profiles(
     return replace(update, deleted=removal.deleted)
 
 
-def _move_links(links: DataFrame, members: DataFrame, removed: DataFrame, at: datetime) -> TableChange:
+def _move_links(
+    links: DataFrame, members: DataFrame, removed: DataFrame, at: datetime
+) -> TableChange:
     moved = (
         salted_join(links, members, "customer_id", "inner", spread_by="address_id")
         .groupBy("survivor_id", "address_id")

@@ -37,7 +37,7 @@ _ORDER = "sales_order_id"
 def order_overview(
     headers: DataFrame, lines: DataFrame, customers: DataFrame, addresses: DataFrame
 ) -> DataFrame:
-    """Each header with its customer's name and salesperson, its city and the totals of its lines."""
+    """Each header with its customer's name and salesperson, its city and its lines' totals."""
     join = partial(salted_join, spread_by=_ORDER, keys_like=headers)
     cities = addresses.selectExpr("address_id AS ship_to_address_id", "city AS ship_city")
     named = join(with_line_totals(headers, lines), customers, "customer_id")

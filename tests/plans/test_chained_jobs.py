@@ -140,7 +140,12 @@ def test_duplicate_customers_pool_their_values_orders_and_links(spark, tmp_path,
         tmp_path,
         customer_profiles=[
             {"customer_id": 1, "email_address": "a@example.com", "company_name": ""},
-            {"customer_id": 2, "email_address": " A@example.com", "phone": "1-2", "sales_person": "Bo"},
+            {
+                "customer_id": 2,
+                "email_address": " A@example.com",
+                "phone": "1-2",
+                "sales_person": "Bo",
+            },
             {"customer_id": 3, "phone": "12", "sales_person": "", "modified_date": fresh},
             *({"customer_id": n, "phone": "000"} for n in (4, 5)),
             *({"customer_id": n, "phone": "7"} for n in (6, 7)),

@@ -38,6 +38,7 @@ def story(tmp_path_factory):
     new = {**old, "sales_order_id": 2, "sub_total": 7, "order_date": jan(2), "due_date": jan(14)}
     brief = {**new, "sales_order_id": 3, "status": 2, "order_date": jan(21)}
     line = {"sales_order_detail_id": 1, "sales_order_id": 1, "order_qty": 3, "unit_price": 2}
+    halved = {**line, "sales_order_detail_id": 2, "unit_price_discount": 0.5}
     return write_folder(
         tmp_path_factory.mktemp("story"),
         customer_profiles=[ash],
@@ -63,7 +64,7 @@ def story(tmp_path_factory):
         ],
         order_details=[line],
         order_detail_feed=[
-            change(1, "insert", 2, {**line, "sales_order_detail_id": 2, "unit_price_discount": 0.5}),
+            change(1, "insert", 2, halved),
             change(2, "delete", 16, line),
         ],
         addresses=[{"address_id": 1, "city": "Old"}],

@@ -73,7 +73,8 @@ def test_phones_are_not_masked_without_a_secret(spark, awkward):
 def test_a_placeholder_hash_is_drawn_digits_and_no_digest(spark):
     draws = Draws(1, "id")
     quarters = [draws.bits(f"password_hash_{n}") for n in range(4)]
-    for placeholder, *bits in rows_of(spark.range(50), credentials(draws)["password_hash"], *quarters):
+    drawn = rows_of(spark.range(50), credentials(draws)["password_hash"], *quarters)
+    for placeholder, *bits in drawn:
         assert placeholder == "".join(f"{each % 2**64:016X}" for each in bits)
 
 

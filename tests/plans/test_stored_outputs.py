@@ -201,7 +201,8 @@ def test_an_order_is_one_document_however_long(spark, tmp_path, output):
     with settings(spark, {HOT_KEY_ROWS_SETTING: "5000"}):
         digest = export_order_documents(spark, source, output)
 
-    texts = [line for each in Path(output).glob("part-*") for line in each.read_bytes().splitlines()]
+    files = Path(output).glob("part-*")
+    texts = [line for each in files for line in each.read_bytes().splitlines()]
     products = {
         document["sales_order_id"]: [line["product_id"] for line in document["lines"]]
         for document in map(json.loads, texts)

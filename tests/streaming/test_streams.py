@@ -175,7 +175,8 @@ def test_batches_leave_no_scratch_files_and_store_no_needless_rows(spark, inbox,
     for n in range(1, 6):
         header = change(n, "insert", on=n, sales_order_id=n, status=int(n == 1), due_date=day(1))
         deliver(inbox, "order_header_feed", [header])
-        deliver(inbox, "order_detail_feed", [change(n, "update_after", sales_order_detail_id=n % 2)])
+        line = change(n, "update_after", sales_order_detail_id=n % 2)
+        deliver(inbox, "order_detail_feed", [line])
     scratch, alerts, lines = (tmp_path / name for name in ("scratch", "alerts", "lines"))
     session = spark.newSession()
     session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
