@@ -1,11 +1,14 @@
-"""Connected components by randomised contraction.
+"""Connected components by contraction.
 
-In each pass every node merges into the neighbour, or itself, that ranks lowest in a fresh random
-order. A constant share of the nodes disappears each time, so even a long chain takes O(log n)
-passes over a graph that only shrinks (Bögeholz, Brand and Todor, "In-database connected component
-analysis", 2020). Hubs are harmless: choosing a neighbour is an aggregate and relabelling is salted.
+In each pass every node merges into the neighbour, or itself, that ranks lowest. Nodes rank by id
+for as long as that halves the edges, which settles stars and other shallow graphs in a pass or two.
+After that they rank in a fresh random order each time, so that even a long chain loses a constant
+share of its nodes and takes O(log n) passes (Bögeholz, Brand and Todor, "In-database connected
+component analysis", 2020). Hubs are harmless: choosing is an aggregate and relabelling is salted.
 """
 
+from math import inf
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,13 +17,11 @@ from orderflow.operators.skew import salted_join
 from orderflow.session import materialize, materialize_measured, release
 
 
-def _choose_merges(edges: DataFrame, pass_no: int) -> DataFrame:
-    """For each `node` on an edge, the `component` that it merges into in this pass."""
-    rank = Draws(pass_no, "other").bits("contraction")
-    # A node with one edge goes by id instead, which folds a star around its least node at once.
-    choice = F.when(F.count("*") == 2, F.min("other")).otherwise(F.min_by("other", rank))
+def _choose_merges(edges: DataFrame, seed: int | None) -> DataFrame:
+    """For each `node` on an edge, the `component` it merges into: by id, or at random by `seed`."""
+    rank = F.col("other") if seed is None else Draws(seed, "other").bits("contraction")
     options = edges.selectExpr("stack(4, a, b, b, a, a, a, b, b) AS (node, other)")
-    return options.groupBy("node").agg(choice.alias("component"))
+    return options.groupBy("node").agg(F.min_by("other", rank).alias("component"))
 
 
 def _relabel(
@@ -38,20 +39,23 @@ def _relabel(
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For each `node` on an undirected edge `a`, `b`: `component`, the least node it reaches."""
-    edges, passes, left = materialize(edges), [], None
-    while left != 0:
-        merges = materialize(_choose_merges(edges, len(passes)))
+    edges, measured = materialize_measured(edges, left=F.count("*"))
+    passes, before, by_id = [], inf, True
+    while measured["left"] or not passes:
+        by_id, before = by_id and 2 * measured["left"] <= before, measured["left"]
+        merges = materialize(_choose_merges(edges, None if by_id else len(passes)))
         passes.append(merges)
         merged = _relabel(_relabel(edges, "a", merges, "b"), "b", merges, "a", keys_like=edges)
         merged = merged.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
         contracted, measured = materialize_measured(merged.distinct(), left=F.count("*"))
         release(edges)
-        edges, left = contracted, measured["left"]
+        edges = contracted
 
     members = passes[-1]
     for merges in reversed(passes[:-1]):
         members = _relabel(merges, "component", members, "node")
-    members = materialize(members)
-    release(edges, *passes)
-    least = members.groupBy("component").agg(F.min("node")).toDF("node", "component")
-    return _relabel(members, "component", least, "node").select("node", "component")
+    if not by_id:
+        members = materialize(members)
+        least = members.groupBy("component").agg(F.min("node")).toDF("node", "component")
+        members = _relabel(members, "component", least, "node")
+    return members.select("node", "component")
