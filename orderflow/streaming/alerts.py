@@ -46,7 +46,7 @@ def _watch_batch(draft: Draft, batch: DataFrame) -> None:
 
     due, closed = F.col("opening.due_date"), F.col("closed_at")
     fell_due = draft["due_orders"].where(
-        F.col("due_day").between(was.date(), now.date())
+        F.col("due_day").between(moment(was).cast("date"), moment(now).cast("date"))
         & F.col("due_date").between(moment(was), moment(now))
     )
     untouched = stored_for(draft, "watched_orders", fell_due, _KEY).join(merged, _KEY, "anti")

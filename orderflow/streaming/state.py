@@ -46,11 +46,12 @@ def follow_feed(draft: Draft, table: str, batch: DataFrame, key: str) -> DataFra
     ledger = f"{table}_applied"
     latest = latest_changes(batch.select("change_id", "op", *draft.schema(table).names), [key])
     if ledger not in draft:
-        draft.declare(ledger, latest.select(key, "change_id").schema)
+        draft.declare(ledger, f"{key} bigint, last_change_id bigint")
     if draft.has_files(ledger):
-        applied = near_keys(draft[ledger], batch, key).withColumnRenamed("change_id", "_applied")
-        latest = latest.join(applied, key, "left").where("(change_id <= _applied) IS NOT TRUE")
-    patches = {table: latest, ledger: as_upserts(latest)}
+        latest = latest.join(near_keys(draft[ledger], batch, key), key, "left")
+        latest = latest.where("(change_id <= last_change_id) IS NOT TRUE")
+    applied = as_upserts(latest.selectExpr(key, "change_id AS last_change_id"))
+    patches = {table: latest, ledger: applied}
     return in_parallel(draft.spark, [partial(draft.patch, *p, [key]) for p in patches.items()])[0]
 
 
