@@ -11,6 +11,8 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderflow.functions.draws import Draws
+from orderflow.operators.sampling import sample_n
 from orderflow.session import materialize
 
 SLICE_BYTES = 1 << 20
@@ -86,10 +88,11 @@ def with_lookup(
 
 
 def bounded_sample(rows: DataFrame, size: int) -> DataFrame:
-    """The rows of the `size` ids that hash lowest: the same ones however the rows are split."""
-    ticket = F.xxhash64("doc_id", F.lit("sample"))
-    lowest = rows.select(ticket.alias("ticket")).orderBy("ticket").limit(size + 1).collect()
-    return rows if len(lowest) <= size else rows.where(ticket < lowest[-1].ticket)
+    """At most `size` rows, chosen uniformly by id: the same ones however the rows are split.
+
+    The limit matters only if an id is repeated.
+    """
+    return sample_n(rows, Draws("corpus", "doc_id"), size).limit(size)
 
 
 def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]:

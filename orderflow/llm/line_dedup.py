@@ -7,7 +7,6 @@ Patience diff aligns each pair's outlines, and the later document loses the comm
 shuffle at most once, to meet their cuts.
 """
 
-from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial
 
@@ -16,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderflow.llm.frames import let, per_key, store, text_of, with_lookup
-from orderflow.llm.patience import common_blocks
+from orderflow.llm.patience import common_blocks, places_of
 from orderflow.operators.skew import piece_count
 from orderflow.session import release
 
@@ -85,9 +84,7 @@ class _Host:
     """An outline, indexed so that aligning it costs what it has in common with the guest."""
 
     def __init__(self, outline: dict):
-        self.outline, self.places = outline, defaultdict(list)
-        for place, line in enumerate(outline["hashes"]):
-            self.places[line].append(place)
+        self.outline, self.places = outline, places_of(outline["hashes"])
 
     def blocks_of_later(self, guest: dict) -> Iterator[tuple[int, int, int]]:
         """The first line, last line and characters of each common block in the later document."""

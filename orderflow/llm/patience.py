@@ -1,7 +1,7 @@
 """Patience diff: aligning two sequences on the items that each of them has only once."""
 
 from bisect import bisect_left
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Hashable, Sequence
 
 Match = tuple[int, int]
@@ -21,12 +21,19 @@ def _longest_increasing(matches: list[Match]) -> list[Match]:
     return found[::-1]
 
 
+def places_of(items: Sequence[Hashable]) -> dict[Hashable, list[int]]:
+    """Where each item occurs."""
+    places = defaultdict(list)
+    for place, item in enumerate(items):
+        places[item].append(place)
+    return places
+
+
 def _anchors(a: Sequence[Hashable], b: Sequence[Hashable]) -> list[Match]:
-    """Ordered matches of items unique on both sides or, failing those, of first occurrences."""
-    first_in_a, first_in_b = ({x: n for n, x in reversed([*enumerate(each)])} for each in (a, b))
-    common = sorted((n, first_in_b[x]) for x, n in first_in_a.items() if x in first_in_b)
-    in_a, in_b = Counter(a), Counter(b)
-    unique = [(i, j) for i, j in common if in_a[a[i]] == in_b[b[j]] == 1]
+    """Ordered matches of items unique on both sides or, failing those, of n-th occurrences."""
+    in_a, in_b = places_of(a), places_of(b)
+    common = sorted(match for item in in_a for match in zip(in_a[item], in_b[item]))
+    unique = [(i, j) for i, j in common if len(in_a[a[i]]) == len(in_b[b[j]]) == 1]
     return _longest_increasing(unique or common)
 
 

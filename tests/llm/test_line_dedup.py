@@ -39,6 +39,11 @@ def test_a_unique_line_outweighs_repeated_ones():
     assert align("Uxxx", "xxxU") == [(0, 3)]
 
 
+def test_long_sequences_without_a_unique_item_are_aligned():
+    a, b = (random.Random(seed).choices(range(5), k=50_000) for seed in (1, 2))
+    assert len(align(a, b)) > 10_000
+
+
 def test_the_later_document_loses_the_common_blocks(spark):
     texts = {
         f"{A}\nOk.\n{B}\n{C}\nBye.": f"{A}\nOk.\n{B}\n{C}\nBye.",
