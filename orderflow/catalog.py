@@ -4,6 +4,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -12,14 +13,20 @@ from orderflow import plans, streaming
 Job = Callable[..., DataFrame]
 
 
+def jobs_of(module: ModuleType) -> dict[str, Job]:
+    """Every public function of a module that starts with `(spark, source)`."""
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if list(inspect.signature(function).parameters)[:2] == ["spark", "source"]
+        and not name.startswith("_")
+    }
+
+
 def all_jobs() -> dict[str, Job]:
-    """Every public function in `plans` and `streaming` that starts with `(spark, source)`."""
+    """The jobs of all modules in `plans` and `streaming`."""
     jobs = {}
     for package in (plans, streaming):
         for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            module = importlib.import_module(found.name)
-            for name, function in inspect.getmembers(module, inspect.isfunction):
-                leading = list(inspect.signature(function).parameters)[:2]
-                if leading == ["spark", "source"] and not name.startswith("_"):
-                    jobs[name] = function
+            jobs |= jobs_of(importlib.import_module(found.name))
     return dict(sorted(jobs.items()))

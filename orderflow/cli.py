@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import fields
 from datetime import UTC, date, datetime
 from types import NoneType, UnionType
@@ -50,11 +50,11 @@ def _options_of(job: Job) -> list[inspect.Parameter]:
     return list(inspect.signature(job).parameters.values())[2:]
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser with one subcommand per job."""
+def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
+    """A parser with one subcommand for each of `jobs`, by default for all of the catalog."""
     parser = argparse.ArgumentParser(prog="orderflow", description="Run a job on a table folder.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         text = inspect.getdoc(job)
         command = commands.add_parser(name, help=text.splitlines()[0], description=text)
         command.set_defaults(job=job)
@@ -70,9 +70,13 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None,
+    spark: SparkSession | None = None,
+    jobs: Mapping[str, Job] | None = None,
+) -> None:
     """Run the job that the command line names."""
-    parsed = build_parser().parse_args(arguments)
+    parsed = build_parser(jobs).parse_args(arguments)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("orderflow").setLevel(logging.INFO)
 
