@@ -14,7 +14,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderflow.llm.frames import Shared, bounded_sample, over_texts, store, struct_of, with_fields
+from orderflow.llm.frames import (
+    Shared,
+    bounded_sample,
+    ids_beside_texts,
+    over_texts,
+    store,
+    struct_of,
+    with_fields,
+)
 from orderflow.llm.words import Words, distinct, hash_strings, mix
 from orderflow.session import release
 
@@ -124,18 +132,18 @@ def dual_coordinate_descent(
     `signs[i]`, 1 or -1. Each step solves for one example's dual variable and updates the weights.
     """
     weights, bias, duals = np.zeros(len(ratios)), 0.0, np.zeros(len(rows))
-    values = [ratios[row] / max(np.linalg.norm(ratios[row]), 1e-12) for row in rows]
-    curvatures = [float(each @ each) + 1 for each in values]
+    norms = [float(np.linalg.norm(ratios[row])) for row in rows]
     shuffler = np.random.default_rng(0)
     for _ in range(max_epochs):
         steepest = 0.0
         for i in shuffler.permutation(len(rows)).tolist():
-            gradient = signs[i] * (weights[rows[i]] @ values[i] + bias) - 1
-            if step := min(max(duals[i] - gradient / curvatures[i], 0), cost) - duals[i]:
+            values, curvature = ratios[rows[i]] / (norms[i] or 1), 2 if norms[i] else 1
+            gradient = signs[i] * (weights[rows[i]] @ values + bias) - 1
+            if step := min(max(duals[i] - gradient / curvature, 0), cost) - duals[i]:
                 duals[i] += step
-                weights[rows[i]] += step * signs[i] * values[i]
+                weights[rows[i]] += step * signs[i] * values
                 bias += step * signs[i]
-                steepest = max(steepest, abs(step) * curvatures[i])
+                steepest = max(steepest, abs(step) * curvature)
         if steepest < tolerance:
             break
     return weights, float(bias)
@@ -157,7 +165,7 @@ def fit_quality_model(
     """
     known = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id")
     labelled = docs.select("doc_id", "text").join(
-        store(known.agg((F.min("quality") == 1).alias("good"))), "doc_id"
+        ids_beside_texts(known.agg((F.min("quality") == 1).alias("good"))), "doc_id"
     )
     features = over_texts(ngram_features, "array<int>").alias("features")
     examples = store(labelled.select("doc_id", "good", features))

@@ -16,6 +16,7 @@ from orderflow.operators.sampling import sample_n
 from orderflow.session import materialize
 
 SLICE_BYTES = 1 << 20
+BROADCAST_IDS = 1_000_000
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -67,6 +68,21 @@ def per_key(rows: DataFrame, key: str, **aggregates: Column) -> DataFrame:
     return grouped.withColumn(key, F.when(F.col("rows") > 0, F.col(key)))
 
 
+def beside_texts(table: DataFrame) -> DataFrame:
+    """Make `table` the hashed side of a join with texts, which then need no sorting.
+
+    This also keeps Spark from broadcasting it for its size on disk, which says little about rows
+    that hold arrays.
+    """
+    return table.hint("shuffle_hash")
+
+
+def ids_beside_texts(table: DataFrame) -> DataFrame:
+    """`beside_texts` for rows of a few numbers. If they are few, the texts do not move at all."""
+    table = store(table)
+    return F.broadcast(table) if table.count() <= BROADCAST_IDS else beside_texts(table)
+
+
 def with_fields(rows: DataFrame, value: Column) -> DataFrame:
     """Add the fields of a struct, evaluated once per row, in place of columns of their names."""
     fields = F.inline_outer(F.array(value))
@@ -83,7 +99,8 @@ def with_lookup(
     while any(name.startswith(prefix) for name in rows.columns):
         prefix += "_"
     key_name, value_name = f"{prefix}key", f"{prefix}value"
-    joined = rows.withColumn(key_name, key).join(table.toDF(key_name, value_name), key_name, "left")
+    table = beside_texts(table.toDF(key_name, value_name))
+    joined = rows.withColumn(key_name, key).join(table, key_name, "left")
     return with_fields(joined, derive(F.col(value_name))).drop(key_name, value_name)
 
 
