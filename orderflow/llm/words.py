@@ -4,9 +4,9 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 
 # Odd multipliers with well-spread bits, from the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -39,13 +39,13 @@ def distinct(values: np.ndarray) -> np.ndarray:
 
 def dense_codes(values: np.ndarray) -> np.ndarray:
     """Numbers from 0 that are equal exactly where the values are."""
-    return pa.array(values).dictionary_encode().indices.to_numpy().astype(np.int64)
+    return pd.factorize(values)[0]
 
 
 def hash_strings(strings: pa.Array) -> np.ndarray:
     """A 64-bit hash of each string's UTF-8 bytes."""
     encoded = strings.cast(pa.binary()).to_numpy(zero_copy_only=False)
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64, len(strings))
+    return pd.util.hash_array(encoded, categorize=False)
 
 
 @dataclass(frozen=True)
