@@ -5,17 +5,21 @@ are. A pass pairs each rank with the one at an offset of up to `length`, shuffle
 buckets, sorts each bucket and sends back new ranks, for `length + offset` bytes. A position whose
 pair is unique gets rank 0 and takes no further part.
 
-Positions are kept in shards, one packed array to a row. A shard sends each distinct pair once, so
-a frequent string costs its bucket one entry per shard. Buckets are chosen by hash: ranks need only
-tell prefixes apart, and that way no bucket is fuller than another.
+Positions are kept in shards, one packed array to a row, and pairs travel in packed parcels. Buckets
+are ranges of the pairs' hashes: ranks need only tell prefixes apart, and that way all are equally
+full. A sender makes at most `fan_out` parcels, so their number grows with the data and not with
+shards times buckets. Further buckets are reached through relays, which merge parcels and send them
+on. Every sender names a pair once, so a frequent string is combined on its way and crowds no task.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
+from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,10 +29,13 @@ from orderflow.llm.words import GOLDEN, mix, offsets_of, ranges
 from orderflow.session import release
 
 POSITIONS_PER_BUCKET = 1 << 19
+FAN_OUT = 512
 
 # So many bytes serve as their own first rank.
 _SEED_BYTES = 7
 
+_PARCEL = "sender long, bucket long, data binary"
+
 
 def _pack(values: np.ndarray, width: int) -> np.ndarray:
     """One row of `width` bytes per value."""
@@ -78,6 +85,7 @@ class _Pass:
     is_first: bool
     old_width: int
     new_width: int
+    fan_out: int
     buckets: int
 
     def _pairs(self, shard: dict) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
@@ -94,39 +102,64 @@ class _Pass:
         live = np.flatnonzero((left > 0) & (right > 0))
         return len(ranks), live, left[live], right[live]
 
+    def _send(
+        self, sender: int, buckets: int, left: np.ndarray, right: np.ndarray, times: np.ndarray
+    ) -> pa.RecordBatch:
+        """One parcel per bucket of the distinct pairs, each with 1 or 2 for how often it occurs."""
+        ranks, firsts = sort_pairs(left, right)
+        left, right, times = left[firsts], right[firsts], np.minimum(np.bincount(ranks, times), 2)
+        leading = (_scatter(left, right) >> np.uint64(33)).astype(np.int64)
+        bucket, counts = np.unique(leading * buckets >> 31, return_counts=True)
+        fields = _pack(left, self.old_width), _pack(right, self.old_width), _pack(times, 1)
+        data = _parcels(np.hstack(fields), counts)
+        return pa.record_batch({"sender": [sender] * len(data), "bucket": bucket, "data": data})
+
+    def _open(self, parcels: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        data, width = b"".join(parcels["data"].to_pylist()), self.old_width
+        stride = 2 * width + 1
+        times = np.frombuffer(data, np.uint8)[2 * width :: stride]
+        return _unpack(data, width, stride), _unpack(data, width, stride, width), times
+
+    def _answer(self, parcels: pa.Table, ranks: np.ndarray) -> pa.Table:
+        """The same parcels with a new rank in the place of each pair."""
+        counts = pc.binary_length(parcels["data"]).to_numpy() // (2 * self.old_width + 1)
+        data = _parcels(_pack(ranks, self.new_width), counts)
+        return parcels.select(["sender", "bucket"]).append_column("data", data)
+
+    def _answered(self, answers: pa.Table) -> np.ndarray:
+        """The new ranks of one sender's distinct pairs, in their sorted order."""
+        data = b"".join(answers.sort_by("bucket")["data"].to_pylist())
+        return _unpack(data, self.new_width, self.new_width)
+
     def ask(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """For each shard and bucket, the distinct pairs and whether the shard repeats them."""
+        """The parcels of each shard."""
         for shard in (row.as_py() for batch in batches for row in batch.to_struct_array()):
             _, live, left, right = self._pairs(shard)
-            if not live.size:
-                continue
-            ranks, firsts = sort_pairs(left, right)
-            left, right = left[firsts], right[firsts]
-            leading = (_scatter(left, right) >> np.uint64(33)).astype(np.int64)
-            buckets, counts = np.unique(leading * self.buckets >> 31, return_counts=True)
-            columns = [_pack(left, self.old_width), _pack(right, self.old_width)]
-            records = np.hstack([*columns, _pack(np.bincount(ranks) > 1, 1)])
-            shards = np.full(len(buckets), shard["shard"])
-            yield pa.record_batch(
-                {"shard": shards, "bucket": buckets, "data": _parcels(records, counts)}
-            )
-
-    def rank(self, asks: pa.Table) -> pa.Table:
-        """Sort one bucket and answer each shard's pairs with their new ranks, in the same order."""
-        parcels, width, stride = asks["data"].to_pylist(), self.old_width, 2 * self.old_width + 1
-        counts, data = np.array([len(parcel) // stride for parcel in parcels]), b"".join(parcels)
-        ranks, _ = sort_pairs(_unpack(data, width, stride), _unpack(data, width, stride, width))
-        repeats = (np.bincount(ranks)[ranks] > 1) | (_unpack(data, 1, stride, 2 * width) > 0)
-        ranks = np.where(repeats, 1 + asks["bucket"][0].as_py() + self.buckets * ranks, 0)
-        answers = _parcels(_pack(ranks, self.new_width), counts)
-        return asks.drop_columns("data").append_column("data", answers)
+            if live.size:
+                yield self._send(shard["shard"], self.fan_out, left, right, np.ones(live.size))
+
+    def forward(self, parcels: pa.Table, buckets: int) -> pa.Table:
+        """Merge one relay's parcels and divide them among finer buckets."""
+        return pa.table(self._send(parcels["relay"][0].as_py(), buckets, *self._open(parcels)))
+
+    def rank(self, parcels: pa.Table) -> pa.Table:
+        """Sort one bucket and answer its parcels."""
+        left, right, times = self._open(parcels)
+        ranks, _ = sort_pairs(left, right)
+        names = 1 + parcels["bucket"][0].as_py() + self.buckets * ranks
+        if int(names.max()) >= 256**self.new_width:
+            raise OverflowError("a bucket holds several times its share of the distinct pairs")
+        return self._answer(parcels, np.where(np.bincount(ranks, times)[ranks] > 1, names, 0))
+
+    def hand_back(self, parcels: pa.Table, answers: pa.Table) -> pa.Table:
+        """Answer the parcels that a relay forwarded."""
+        ranks, _ = sort_pairs(*self._open(parcels)[:2])
+        return self._answer(parcels, self._answered(answers)[ranks])
 
     def update(self, shards: pa.Table, answers: pa.Table) -> pa.Table:
         """One shard with its new ranks, or no row if all its positions have proved unique."""
         schema = pa.schema({"shard": pa.int64(), "data": pa.binary()})
-        data = b"".join(answers.sort_by("bucket")["data"].to_pylist())
-        answered = _unpack(data, self.new_width, self.new_width)
-        if not answered.any():
+        if not (answered := self._answered(answers)).any():
             return schema.empty_table()
         (shard,) = shards.to_pylist()
         size, live, left, right = self._pairs(shard)
@@ -135,16 +168,29 @@ class _Pass:
         return pa.table([[shard["shard"]], [_pack(ranks, self.new_width).tobytes()]], schema=schema)
 
 
+def _answers(step: _Pass, parcels: DataFrame, buckets: int) -> DataFrame:
+    """Answer parcels that are divided into `buckets`, through relays if those are too coarse."""
+    if buckets == step.buckets:
+        return parcels.groupBy("bucket").applyInArrow(lambda each: step.rank(each), _PARCEL)
+    relays, finer = step.buckets // buckets, buckets * step.fan_out
+    relay = F.col("bucket") * relays + F.pmod(F.xxhash64("sender"), F.lit(relays))
+    by_relay = parcels.withColumn("relay", relay).groupBy("relay")
+    forwarded = by_relay.applyInArrow(lambda each: step.forward(each, finer), _PARCEL)
+    together = by_relay.cogroup(_answers(step, forwarded, finer).groupBy("sender"))
+    return together.applyInArrow(lambda each, answers: step.hand_back(each, answers), _PARCEL)
+
+
 def _run(step: _Pass, shards: DataFrame) -> DataFrame:
-    message = "shard long, bucket long, data binary"
-    asks = shards.mapInArrow(lambda batches: step.ask(batches), message)
-    answers = asks.groupBy("bucket").applyInArrow(lambda bucket: step.rank(bucket), message)
-    together = shards.groupBy("shard").cogroup(answers.groupBy("shard"))
+    answers = _answers(step, shards.mapInArrow(lambda each: step.ask(each), _PARCEL), step.fan_out)
+    together = shards.groupBy("shard").cogroup(answers.groupBy("sender"))
     return together.applyInArrow(lambda old, new: step.update(old, new), "shard long, data binary")
 
 
 def repeated_runs(
-    shards: DataFrame, window: int, positions_per_bucket: int = POSITIONS_PER_BUCKET
+    shards: DataFrame,
+    window: int,
+    positions_per_bucket: int = POSITIONS_PER_BUCKET,
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """For each `shard`, the `starts` and `ends` of the runs that repeated windows cover.
 
@@ -155,14 +201,17 @@ def repeated_runs(
     while lengths[-1] > _SEED_BYTES:
         lengths.append((lengths[-1] + 1) // 2)
     positions = shards.agg(F.sum(F.octet_length("data"))).first()[0] or 1
-    buckets = positions // positions_per_bucket + 1
-    width = (buckets * min(positions, 1 << 31)).bit_length() // 8 + 1
+    needed = ceil(positions / positions_per_bucket)
+    hops = max(ceil(log(needed, fan_out)), 1)
+    fan_out = ceil(needed ** (1 / hops))
+    # Ranks have room for a bucket that is four times as full as the mean.
+    width = (4 * fan_out**hops * positions_per_bucket).bit_length() // 8 + 1
 
     ranked = shards.select("shard", "lengths", "data")
     for length, longer in pairwise(reversed(lengths)):
         is_first = length == lengths[-1]
         old_width = length if is_first else width
-        step = _Pass(length, longer - length, is_first, old_width, width, buckets)
+        step = _Pass(length, longer - length, is_first, old_width, width, fan_out, fan_out**hops)
         previous, ranked = ranked, store(_run(step, ranked))
         release(previous)
         if ranked.isEmpty():

@@ -16,13 +16,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.llm.anchors import Anchors
-from orderflow.llm.frames import let, over_texts, per_key, slices, store, text_of, with_lookup
-from orderflow.llm.prefix_doubling import repeated_runs
+from orderflow.llm.frames import (
+    beside_texts,
+    let,
+    over_texts,
+    per_key,
+    slices,
+    store,
+    text_of,
+    with_lookup,
+)
+from orderflow.llm.prefix_doubling import POSITIONS_PER_BUCKET, repeated_runs
 from orderflow.llm.words import offsets_of
 from orderflow.session import release
 
 WINDOW = 200
-SHARD_BYTES = 1 << 17
+SHARD_BYTES = POSITIONS_PER_BUCKET
 
 
 def _digest() -> Column:
@@ -93,7 +102,7 @@ def _suspect_shards(docs: DataFrame, texts: DataFrame, window: int, shard_bytes:
         docs.select(_digest().alias("digest"), text_of().cast("binary").alias("text"))
         .where(F.octet_length("text") >= window)
         .withColumn("key", F.xxhash64("digest"))
-        .join(suspects, "key")
+        .join(beside_texts(suspects), "key")
         .dropDuplicates(["digest"])
         .mapInArrow(
             partial(_cut_segments, window=window, shard_bytes=shard_bytes),

@@ -32,7 +32,8 @@ def brute_force(texts, window):
 
 def assert_exact(spark, texts, window, shard_bytes):
     result = remove_repeated_passages(frame(spark, texts), window, shard_bytes)
-    found = [([*map(tuple, row[1])], row[2]) for row in rows_of(result, "doc_id", "removed", "kept")]
+    rows = rows_of(result, "doc_id", "removed", "kept")
+    found = [([*map(tuple, removed)], kept) for _, removed, kept in rows]
     assert found == [*brute_force(texts, window)]
 
 
@@ -59,12 +60,13 @@ def test_short_windows_over_a_small_alphabet(strained, window):
     assert_exact(strained, [*texts, "q"], window, 500)
 
 
-def test_the_ranking_alone_is_exact_over_many_buckets(spark):
+@pytest.mark.parametrize("fan_out", [4, 512])
+def test_the_ranking_alone_is_exact_with_and_without_relays(spark, fan_out):
     chance = random.Random(3)
     texts = ["".join(chance.choices("ab", [9, 1], k=300)) for _ in range(12)]
     rows = [(n, [len(text)], f"{text}\0".encode()) for n, text in enumerate(texts)]
     shards = spark.createDataFrame(rows, "shard long, lengths array<long>, data binary")
-    found = rows_of(repeated_runs(shards, 45, positions_per_bucket=100))
+    found = rows_of(repeated_runs(shards, 45, positions_per_bucket=100, fan_out=fan_out))
     expected = [(n, spans) for n, (spans, _) in enumerate(brute_force(texts, 45)) if spans]
     assert [(n, [*zip(starts, ends)]) for n, starts, ends in found] == expected != []
 
