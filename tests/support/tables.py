@@ -88,10 +88,11 @@ def rows_of(frame, *columns):
 def database(folder, **frames):
     """A DuckDB connection that sees the tables of a plain folder, and DataFrames by name."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
+    for name in (*SCHEMAS, "documents"):
         path = Path(folder) / f"{name}.parquet"
         files = path / "*.parquet" if path.is_dir() else path
-        connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
+        if path.exists():
+            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
     for name, frame in frames.items():
         connection.register(name, frame.toArrow())
     return connection
