@@ -12,7 +12,8 @@ from orderflow.crosscheck import sql_for
 from orderflow.llm import queries
 from orderflow.llm.frames import store
 from tests.llm.corpora import edited, prose, words
-from tests.support.tables import database, read_rows, rows_of, write_folder
+from tests.support.checks import assert_matches_sql
+from tests.support.tables import read_rows, rows_of, write_folder
 
 # Made-up credentials and personal data.
 LEAK = "token=0123456789abcdef01234567 jo@example.com"
@@ -32,10 +33,8 @@ def digest(text):
 
 
 def test_exact_duplicates_match_their_sql(spark, small):
-    connection = database(small)
-    connection.register("documents", pq.read_table(f"{small}/documents.parquet"))
-    expected = connection.execute(sql_for(queries.find_exact_duplicates)).fetchall()
-    assert rows_of(queries.find_exact_duplicates(spark, small)) == sorted(expected)
+    job = queries.find_exact_duplicates
+    assert_matches_sql(job(spark, small), sql_for(job), small)
 
 
 def test_reports_carry_counts_and_digests_of_the_operators_outputs(spark, tmp_path):
