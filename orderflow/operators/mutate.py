@@ -34,7 +34,7 @@ def _update(
     like: DataFrame,
     condition: Column,
     assignments: Mapping[str, Column],
-    at: datetime | Column,
+    at: datetime,
 ) -> TableChange:
     """Update `rows`, which hold the columns of the table `like` and perhaps helper columns."""
     types = dict(like.dtypes)
@@ -53,7 +53,7 @@ def _update(
 
 
 def update_where(
-    table: DataFrame, condition: Column, assignments: Mapping[str, Column], at: datetime | Column
+    table: DataFrame, condition: Column, assignments: Mapping[str, Column], at: datetime
 ) -> TableChange:
     """Set columns, and stamp `modified_date`, on the rows where `condition` is true.
 

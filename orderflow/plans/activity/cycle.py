@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from orderflow.defaults import EXTRACT_TIME, SEED
 from orderflow.functions.times import MINUTE
-from orderflow.operators.changes import union_all
 from orderflow.plans.activity.calls import Call, Outcome, receipt, stage
 from orderflow.plans.activity.customers import (
     MAX_NEW_CUSTOMERS,

@@ -41,7 +41,7 @@ from orderflow.plans.warehouse.summaries import (
 from orderflow.schema import MUTABLE_TABLES, TABLES
 from orderflow.sources.tables import load_tables
 from tests.support.checks import assert_matches_sql, assert_same_rows, stops_before_publishing
-from tests.support.tables import deliver, read_rows, rows_of, settings, write_folder
+from tests.support.tables import deliver, rows_of, settings, write_folder
 
 
 def day(number):
