@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.llm.frames import bounded_sample, over_texts, slices, struct_of, text_of, with_fields
-from orderflow.llm.words import Words, distinct, offsets_of
+from orderflow.llm.words import Words, distinct
 
 SAMPLE_DOCUMENTS = 2000
 SYMBOLS = "#*$%&|<>"
