@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from orderflow.llm.anchors import byte_words, covered_runs
 from orderflow.llm.frames import store
-from orderflow.llm.words import GOLDEN, mix, offsets_of, ranges
+from orderflow.llm.words import GOLDEN, SCRAMBLER, distinct, offsets_of, ranges
 from orderflow.session import release
 
 POSITIONS_PER_BUCKET = 1 << 19
@@ -37,43 +37,61 @@ _SEED_BYTES = 7
 _PARCEL = "sender long, bucket long, data binary"
 
 
-def _pack(values: np.ndarray, width: int) -> np.ndarray:
-    """One row of `width` bytes per value."""
-    return values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width]
+def _pack(*fields: tuple[np.ndarray, int]) -> np.ndarray:
+    """One record per row, made of each field's values cut to the field's width in bytes."""
+    records = np.empty(len(fields[0][0]), [("", f"V{width}") for _, width in fields])
+    for name, (values, width) in zip(records.dtype.names, fields):
+        whole = np.ascontiguousarray(values, "<u8")
+        records[name] = np.ndarray(len(whole), f"V{width}", whole, strides=(8,))
+    return records
 
 
 def _unpack(data: bytes, width: int, stride: int, skip: int = 0) -> np.ndarray:
     """The integers of `width` bytes that lie `skip` bytes into each record of `stride` bytes."""
-    return byte_words(data + bytes(8))[skip : len(data) : stride] & np.uint64(256**width - 1)
+    words = np.ndarray(len(data) // stride, "<u8", data + bytes(8), skip, (stride,))
+    return words & np.uint64(256**width - 1)
 
 
 def _parcels(records: np.ndarray, counts: np.ndarray) -> pa.Array:
-    """Consecutive rows of bytes, joined into one binary value per count."""
-    offsets = pa.py_buffer((offsets_of(counts) * records.shape[1]).astype(np.int32))
-    data = pa.py_buffer(records.tobytes())
+    """Consecutive records, joined into one binary value per count."""
+    offsets = pa.py_buffer((offsets_of(counts) * records.itemsize).astype(np.int32))
+    data = pa.py_buffer(records.view(np.uint8))
     return pa.Array.from_buffers(pa.binary(), len(counts), [None, offsets, data])
 
 
-def _scatter(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    return mix(mix(left) * GOLDEN + right)
+def _scatter(pairs: np.ndarray) -> np.ndarray:
+    """A multiplicative hash of each pair. Only its leading bits are well spread, and used."""
+    return pairs[:, 0] * GOLDEN + pairs[:, 1] * SCRAMBLER
 
 
-def sort_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sort pairs by hash, then by value: each one's dense rank, and one index per rank."""
-    hashes = _scatter(left, right)
+def sort_pairs(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sort rows of two ranks by hash, then by value: each one's dense rank, and the distinct rows.
 
-    def changes(order: np.ndarray) -> np.ndarray:
-        return (np.diff(left[order]) != 0) | (np.diff(right[order]) != 0)
-
-    order = np.argsort(hashes)
-    changed = changes(order)
-    if (changed & (np.diff(hashes[order]) == 0)).any():
-        order = np.lexsort((right, left, hashes))
-        changed = changes(order)
-    is_first = np.append(True, changed)[: len(order)]
-    ranks = np.empty(len(order), np.int64)
-    ranks[order] = np.cumsum(is_first) - 1
-    return ranks, order[is_first]
+    Each hash carries its pair's index in its last bits, since sorting values is several times
+    faster than sorting indices. Only the pairs whose hashes collide are sorted again, by value.
+    """
+    index_bits = np.uint64((1 << len(pairs).bit_length()) - 1)
+    hashes = _scatter(pairs)
+    hashes &= ~index_bits
+    hashes |= np.arange(len(pairs), dtype=np.uint64)
+    hashes.sort()
+    order = (hashes & index_bits).view(np.int64)
+    hashes &= ~index_bits
+
+    def arranged() -> tuple[np.ndarray, np.ndarray]:
+        rows = pairs.take(order, axis=0)
+        differs = rows[1:] != rows[:-1]
+        return rows, differs[:, 0] | differs[:, 1]
+
+    rows, changed = arranged()
+    if (collided := distinct(hashes[1:][changed & (hashes[1:] == hashes[:-1])])).size:
+        starts, ends = (np.searchsorted(hashes, collided, side) for side in ("left", "right"))
+        tied = ranges(starts, ends - starts)
+        order[tied] = order[tied][np.lexsort((*rows[tied].T, hashes[tied]))]
+        rows, changed = arranged()
+    ranks = np.zeros(len(order), np.int32)
+    ranks[order[1:]] = np.cumsum(changed, dtype=np.int32)
+    return ranks, rows.compress(np.append(True, changed), axis=0)
 
 
 @dataclass(frozen=True)
@@ -88,7 +106,7 @@ class _Pass:
     fan_out: int
     buckets: int
 
-    def _pairs(self, shard: dict) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
+    def _pairs(self, shard: dict) -> tuple[int, np.ndarray, np.ndarray]:
         """A shard's size, its positions that are still in play, and their two ranks."""
         if self.is_first:
             lengths = np.array(shard["lengths"])
@@ -100,30 +118,28 @@ class _Pass:
             ranks = _unpack(shard["data"], self.old_width, self.old_width)
         left, right = ranks[: len(ranks) - self.offset], ranks[self.offset :]
         live = np.flatnonzero((left > 0) & (right > 0))
-        return len(ranks), live, left[live], right[live]
+        return len(ranks), live, np.stack([left, right], axis=1).take(live, axis=0)
 
-    def _send(
-        self, sender: int, buckets: int, left: np.ndarray, right: np.ndarray, times: np.ndarray
-    ) -> pa.RecordBatch:
+    def _send(self, by: int, buckets: int, pairs: np.ndarray, times: np.ndarray) -> pa.RecordBatch:
         """One parcel per bucket of the distinct pairs, each with 1 or 2 for how often it occurs."""
-        ranks, firsts = sort_pairs(left, right)
-        left, right, times = left[firsts], right[firsts], np.minimum(np.bincount(ranks, times), 2)
-        leading = (_scatter(left, right) >> np.uint64(33)).astype(np.int64)
+        ranks, pairs = sort_pairs(pairs)
+        times = np.minimum(np.bincount(ranks, times), 2)
+        leading = (_scatter(pairs) >> np.uint64(33)).astype(np.int64)
         bucket, counts = np.unique(leading * buckets >> 31, return_counts=True)
-        fields = _pack(left, self.old_width), _pack(right, self.old_width), _pack(times, 1)
-        data = _parcels(np.hstack(fields), counts)
-        return pa.record_batch({"sender": [sender] * len(data), "bucket": bucket, "data": data})
+        records = _pack((pairs[:, 0], self.old_width), (pairs[:, 1], self.old_width), (times, 1))
+        data = _parcels(records, counts)
+        return pa.record_batch({"sender": [by] * len(data), "bucket": bucket, "data": data})
 
-    def _open(self, parcels: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _open(self, parcels: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         data, width = b"".join(parcels["data"].to_pylist()), self.old_width
         stride = 2 * width + 1
         times = np.frombuffer(data, np.uint8)[2 * width :: stride]
-        return _unpack(data, width, stride), _unpack(data, width, stride, width), times
+        return np.stack([_unpack(data, width, stride, skip) for skip in (0, width)], axis=1), times
 
     def _answer(self, parcels: pa.Table, ranks: np.ndarray) -> pa.Table:
         """The same parcels with a new rank in the place of each pair."""
         counts = pc.binary_length(parcels["data"]).to_numpy() // (2 * self.old_width + 1)
-        data = _parcels(_pack(ranks, self.new_width), counts)
+        data = _parcels(_pack((ranks, self.new_width)), counts)
         return parcels.select(["sender", "bucket"]).append_column("data", data)
 
     def _answered(self, answers: pa.Table) -> np.ndarray:
@@ -134,9 +150,9 @@ class _Pass:
     def ask(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The parcels of each shard."""
         for shard in (row.as_py() for batch in batches for row in batch.to_struct_array()):
-            _, live, left, right = self._pairs(shard)
+            _, live, pairs = self._pairs(shard)
             if live.size:
-                yield self._send(shard["shard"], self.fan_out, left, right, np.ones(live.size))
+                yield self._send(shard["shard"], self.fan_out, pairs, np.ones(live.size))
 
     def forward(self, parcels: pa.Table, buckets: int) -> pa.Table:
         """Merge one relay's parcels and divide them among finer buckets."""
@@ -144,16 +160,16 @@ class _Pass:
 
     def rank(self, parcels: pa.Table) -> pa.Table:
         """Sort one bucket and answer its parcels."""
-        left, right, times = self._open(parcels)
-        ranks, _ = sort_pairs(left, right)
-        names = 1 + parcels["bucket"][0].as_py() + self.buckets * ranks
+        pairs, times = self._open(parcels)
+        ranks, _ = sort_pairs(pairs)
+        names = 1 + parcels["bucket"][0].as_py() + self.buckets * ranks.astype(np.int64)
         if int(names.max()) >= 256**self.new_width:
             raise OverflowError("a bucket holds several times its share of the distinct pairs")
         return self._answer(parcels, np.where(np.bincount(ranks, times)[ranks] > 1, names, 0))
 
     def hand_back(self, parcels: pa.Table, answers: pa.Table) -> pa.Table:
         """Answer the parcels that a relay forwarded."""
-        ranks, _ = sort_pairs(*self._open(parcels)[:2])
+        ranks, _ = sort_pairs(self._open(parcels)[0])
         return self._answer(parcels, self._answered(answers)[ranks])
 
     def update(self, shards: pa.Table, answers: pa.Table) -> pa.Table:
@@ -162,10 +178,11 @@ class _Pass:
         if not (answered := self._answered(answers)).any():
             return schema.empty_table()
         (shard,) = shards.to_pylist()
-        size, live, left, right = self._pairs(shard)
+        size, live, pairs = self._pairs(shard)
         ranks = np.zeros(size, np.uint64)
-        ranks[live] = answered[sort_pairs(left, right)[0]]
-        return pa.table([[shard["shard"]], [_pack(ranks, self.new_width).tobytes()]], schema=schema)
+        ranks[live] = answered.take(sort_pairs(pairs)[0])
+        data = _parcels(_pack((ranks, self.new_width)), np.array([size]))
+        return pa.table([shards["shard"], data], schema=schema)
 
 
 def _answers(step: _Pass, parcels: DataFrame, buckets: int) -> DataFrame:

@@ -10,12 +10,12 @@ import pyarrow.compute as pc
 
 # Odd multipliers with well-spread bits, from the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
-_SCRAMBLER = np.uint64(0xBF58476D1CE4E5B9)
+SCRAMBLER = np.uint64(0xBF58476D1CE4E5B9)
 
 
 def mix(values: np.ndarray) -> np.ndarray:
     """A permutation of the 64-bit integers in which every bit depends on all others."""
-    values = (values ^ (values >> np.uint64(32))) * _SCRAMBLER
+    values = (values ^ (values >> np.uint64(32))) * SCRAMBLER
     values = (values ^ (values >> np.uint64(29))) * GOLDEN
     return values ^ (values >> np.uint64(32))
 

@@ -72,10 +72,11 @@ def test_the_ranking_alone_is_exact_with_and_without_relays(spark, fan_out):
 
 
 def test_pairs_are_ranked_by_value_if_their_hashes_collide(monkeypatch):
-    monkeypatch.setattr(prefix_doubling, "mix", lambda values: values & np.uint64(1))
-    left, right = np.random.default_rng(0).integers(0, 5, (2, 200), np.uint64)
-    ranks, firsts = sort_pairs(left, right)
-    assert len(firsts) == len(set(zip(left, right))) == len(set(zip(left, right, ranks)))
+    monkeypatch.setattr(prefix_doubling, "_scatter", lambda pairs: pairs.sum(1) << np.uint64(60))
+    pairs = np.random.default_rng(0).integers(0, 5, (200, 2), np.uint64)
+    ranks, different = sort_pairs(pairs)
+    assert (different[ranks] == pairs).all()
+    assert len(different) == len(np.unique(pairs, axis=0))
 
 
 @given(st.text("ab ", min_size=40, max_size=120), st.text("abc"), st.integers(1, 40))
