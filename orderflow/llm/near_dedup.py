@@ -15,9 +15,18 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderflow.llm.frames import over_texts, per_key, store, text_of, with_fields
+from orderflow.llm.frames import (
+    beside_texts,
+    ids_beside_texts,
+    over_texts,
+    per_key,
+    store,
+    text_of,
+    with_fields,
+)
 from orderflow.llm.signatures import MinHash
 from orderflow.operators.components import connected_components
+from orderflow.operators.generate import repeat_rows
 from orderflow.session import release
 
 BLOCK_BYTES = 1 << 20
@@ -34,7 +43,7 @@ def _prefix_postings(nodes: DataFrame, threshold: int) -> DataFrame:
     """
     postings = nodes.select("node", F.posexplode("signature").alias("coordinate", "value"))
     postings = postings.select("node", F.xxhash64("coordinate", "value").alias("list"))
-    lengths = store(per_key(postings, "list").where("rows > 1"))
+    lengths = per_key(postings, "list").where("rows > 1")
     ranked = (
         postings.join(lengths, "list")
         .groupBy("node")
@@ -52,9 +61,10 @@ def _cells(postings: DataFrame, docs: DataFrame) -> DataFrame:
     """`cell`, `node` and `text`, such that any two nodes of one list share a cell."""
     leader = F.max_by("node", F.struct("typical", "node"))
     leaders = per_key(postings, "list", cell=leader).where("rows > 1")
-    members = postings.join(leaders, "list").select("cell", "node").distinct()
+    members = postings.join(leaders, "list").groupBy("node").agg(F.collect_set("cell").alias("of"))
     texts = docs.select(F.col("doc_id").cast("long").alias("node"), text_of().alias("text"))
-    return members.join(texts, "node").distinct()
+    members = texts.join(beside_texts(members), "node")
+    return members.selectExpr("explode(of) AS cell", "node", "text").distinct()
 
 
 def _block_count(block_bytes: int) -> Column:
@@ -63,15 +73,13 @@ def _block_count(block_bytes: int) -> Column:
 
 
 def _own(blocks: str) -> Column:
-    return F.pmod(F.xxhash64("node"), F.col(blocks))
-
-
-def _every(blocks: str) -> Column:
-    return F.sequence(F.lit(0), F.col(blocks) - 1)
+    return F.pmod(F.xxhash64("node"), F.col(blocks)) + 1
 
 
 def _links(tiles: DataFrame, key: list[str], minhash: MinHash) -> DataFrame:
-    grouped = tiles.select(*key, "component", "text", "probes", "indexed").groupBy(*key)
+    # Left alone, Spark may reuse a partitioning by cell and run all of a cell's tiles in one task.
+    tiles = tiles.select(*key, "component", "text", "probes", "indexed").repartition(*key)
+    grouped = tiles.groupBy(*key)
     return store(grouped.applyInArrow(lambda tile: minhash.link_tile(tile), "a long, b long"))
 
 
@@ -81,8 +89,9 @@ def _relabel(rows: DataFrame, merges: DataFrame) -> DataFrame:
 
 
 def _blocks_with_leader(members: DataFrame) -> DataFrame:
-    blocks = F.when(F.col("node") == F.col("cell"), _every("blocks"))
-    tiles = members.withColumn("block", F.explode(blocks.otherwise(F.array(_own("blocks")))))
+    leads_many = F.expr("node = cell AND blocks > 1")
+    leaders = repeat_rows(members.where(leads_many), F.col("blocks"), "block")
+    tiles = members.where(~leads_many).withColumn("block", _own("blocks")).union(leaders)
     return tiles.withColumns({"probes": F.lit(True), "indexed": F.lit(True)})
 
 
@@ -93,13 +102,11 @@ def _outsiders_against_all(members: DataFrame, block_bytes: int) -> DataFrame:
     is_outsider = F.col("component") != F.col("main")
     batches = per_key(members.where(is_outsider), "cell", batches=_block_count(block_bytes))
     members = members.join(batches, "cell")
-
-    def side(rows: DataFrame, batch: Column, block: Column, probes: bool) -> DataFrame:
-        rows = rows.select("*", batch.alias("batch"), block.alias("block"))
-        return rows.withColumns({"probes": F.lit(probes), "indexed": F.lit(not probes)})
-
-    outsiders = side(members.where(is_outsider), _own("batches"), F.explode(_every("blocks")), True)
-    return outsiders.union(side(members, F.explode(_every("batches")), _own("blocks"), False))
+    outsiders = repeat_rows(members.where(is_outsider), F.col("blocks"), "block")
+    outsiders = outsiders.withColumns({"batch": _own("batches"), "probes": F.lit(True)})
+    everyone = members.withColumn("batch", F.explode(F.sequence(F.lit(1), "batches")))
+    everyone = everyone.withColumns({"block": _own("blocks"), "probes": F.lit(False)})
+    return outsiders.unionByName(everyone).withColumn("indexed", ~F.col("probes"))
 
 
 def near_duplicates(
@@ -121,9 +128,9 @@ def near_duplicates(
     linkable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
     node = F.min("doc_id").cast("long")
     nodes = store(per_key(linkable, "digest", node=node, signature=F.first("signature")))
-    copies = linkable.join(nodes.where("rows > 1"), "digest").where("doc_id <> node")
-    copies = store(copies.selectExpr("CAST(doc_id AS long) AS a", "node AS b"))
-    sizes = store(sketches.select("doc_id", "n_shingles"))
+    copied = nodes.where("rows > 1").select("digest", "node")
+    sizes = store(sketches.join(copied, "digest", "left").select("doc_id", "n_shingles", "node"))
+    copies = sizes.where("doc_id <> node").selectExpr("CAST(doc_id AS long) AS a", "node AS b")
     release(sketches)
 
     postings = store(_prefix_postings(nodes, minhash.threshold))
@@ -138,7 +145,7 @@ def near_duplicates(
         crowded = _relabel(labelled.join(split, "cell"), merges[0])
         tiles = _outsiders_against_all(crowded, block_bytes)
         if not (links := _links(tiles, ["cell", "batch", "block"], minhash)).isEmpty():
-            merges.append(store(connected_components(links)))
+            merges.append(connected_components(links))
     release(postings, members)
 
     found = reduce(_relabel, merges, sizes.withColumn("component", F.col("doc_id").cast("long")))
@@ -149,5 +156,6 @@ def near_duplicates(
 
 def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     """The rows of `docs`, with all their columns, that `near_duplicates` keeps."""
-    dropped = store(near_duplicates(docs, minhash).where("NOT kept").select("doc_id").distinct())
+    dropped = near_duplicates(docs, minhash).where("NOT kept").select("doc_id")
+    dropped = ids_beside_texts(dropped.distinct())
     return docs.join(dropped, docs["doc_id"] == dropped["doc_id"], "anti")
