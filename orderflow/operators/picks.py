@@ -4,29 +4,42 @@ The candidates are numbered once; each row then draws a number and joins on it.
 O(rows + candidates), and neither side has to fit in memory.
 """
 
+from bisect import bisect_right
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderflow.functions.draws import Draws
 from orderflow.operators.generate import repeat_rows
 from orderflow.operators.running import sum_before, with_position, with_running
 from orderflow.operators.skew import piece_count, salted_join
-from orderflow.session import materialize
+from orderflow.session import materialize, materialize_measured
 
 # A pool up to this many rows is broadcast. A larger one has enough positions to shuffle evenly.
 BROADCAST_POOL_ROWS = 200_000
 
+# The most rows whose draws are written into a plan.
+FEW_DRAWS = 1000
+
 
 @dataclass(frozen=True)
 class Pool:
-    """Candidates numbered 0 to `size - 1` in `_position`."""
+    """Candidates numbered from 0 in `_position`. Those of hash `_range` n begin at `starts[n]`."""
 
     rows: DataFrame
-    size: int
+    starts: Sequence[int]
+
+    @property
+    def size(self) -> int:
+        """The number of candidates."""
+        return self.starts[-1]
+
+    def position(self, draws: Draws, tag: str) -> Column:
+        """The position that a row draws."""
+        return draws.below(tag, max(self.size, 1))
 
 
 @dataclass(frozen=True)
@@ -38,6 +51,27 @@ class GroupedPool:
     sizes: DataFrame
 
 
+@dataclass(frozen=True)
+class Lookup:
+    """A stored table of narrow rows, and their number."""
+
+    rows: DataFrame
+    size: int
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> "Lookup":
+        """Store and count `rows` in one pass."""
+        stored, measured = materialize_measured(rows, size=F.count("*"))
+        return cls(stored, measured["size"])
+
+    def joined_to(self, rows: DataFrame, on: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
+        """A left join from `rows`. If it must look for hot keys, `rows` is still computed once."""
+        if self.size <= BROADCAST_POOL_ROWS:
+            return rows.join(F.broadcast(self.rows), list(on), "left")
+        rows = rows if set(spread_by) <= set(on) else materialize(rows)
+        return salted_join(rows, self.rows, on, spread_by=spread_by)
+
+
 @dataclass(frozen=True)
 class WeightedPool:
     """Candidates that each own the stretch from `_start` to `_end` of their group's total weight.
@@ -47,8 +81,8 @@ class WeightedPool:
     """
 
     given: Sequence[str]
-    cells: DataFrame
-    totals: DataFrame
+    cells: Lookup
+    totals: Lookup
 
 
 def pool_of(candidates: DataFrame, key: str) -> Pool:
@@ -63,7 +97,20 @@ def pool_of(candidates: DataFrame, key: str) -> Pool:
     starts = list(accumulate((counts.get(n, 0) for n in range(1 << bits)), initial=0))
     start = F.expr(f"array({', '.join(f'{n}L' for n in starts)})[int(_range)]")
     rank = F.row_number().over(Window.partitionBy("_range").orderBy(F.xxhash64(key), key))
-    return Pool(hashed.withColumn("_position", start + rank - 1).drop("_range"), starts[-1])
+    return Pool(hashed.withColumn("_position", start + rank - 1), starts)
+
+
+def drawn_part(pool: Pool, rows: DataFrame, draws: Draws, tag: str) -> Pool:
+    """Store just the candidates that `rows`, at most `FEW_DRAWS` of them, draw under `tag`.
+
+    They keep their positions. Only the hash ranges that hold them are shuffled and ranked.
+    """
+    positions = [row[0] for row in rows.select(pool.position(draws, tag)).take(FEW_DRAWS + 1)]
+    if len(positions) > FEW_DRAWS:
+        raise ValueError(f"more than {FEW_DRAWS} rows must draw from the whole pool")
+    ranges = {bisect_right(pool.starts, position) - 1 for position in positions}
+    drawn = pool.rows.where(F.col("_range").isin(ranges) & F.col("_position").isin(positions))
+    return replace(pool, rows=materialize(drawn))
 
 
 def grouped_pool_of(bridge: DataFrame, on: str, key: str) -> GroupedPool:
@@ -74,8 +121,9 @@ def grouped_pool_of(bridge: DataFrame, on: str, key: str) -> GroupedPool:
 
 def assign_random_fk(rows: DataFrame, draws: Draws, tag: str, pool: Pool) -> DataFrame:
     """Add to each row the columns of one uniformly drawn candidate; nulls if there is none."""
-    candidates = F.broadcast(pool.rows) if pool.size <= BROADCAST_POOL_ROWS else pool.rows
-    drawn = rows.withColumn("_position", draws.below(tag, max(pool.size, 1)))
+    candidates = pool.rows.drop("_range")
+    candidates = F.broadcast(candidates) if pool.size <= BROADCAST_POOL_ROWS else candidates
+    drawn = rows.withColumn("_position", pool.position(draws, tag))
     return drawn.join(candidates, "_position", "left").drop("_position")
 
 
@@ -87,6 +135,11 @@ def pick_related(rows: DataFrame, draws: Draws, tag: str, pool: GroupedPool) ->
     return picked.drop("_size", "_position")
 
 
+def fallback_tag(column: str) -> str:
+    """The tag under which `pick_with_fallback` draws `column` from anyone."""
+    return f"any_{column}"
+
+
 def pick_with_fallback(
     rows: DataFrame, draws: Draws, column: str, own: GroupedPool, anyone: Pool
 ) -> DataFrame:
@@ -95,18 +148,18 @@ def pick_with_fallback(
     `picked_from` tells which it was: 'own', 'any', or 'none' if both are empty.
     """
     related = pick_related(rows, draws, f"own_{column}", own).withColumnRenamed(column, "_own")
-    both = assign_random_fk(related, draws, f"any_{column}", anyone)
+    both = assign_random_fk(related, draws, fallback_tag(column), anyone)
     origin = F.when(F.isnotnull("_own"), "own").when(F.isnotnull(column), "any").otherwise("none")
     chosen = {"picked_from": origin, column: F.coalesce("_own", column)}
     return both.withColumns(chosen).drop("_own")
 
 
 def _with_totals(
-    rows: DataFrame, totals: DataFrame, given: Sequence[str], spread_by: Sequence[str]
+    rows: DataFrame, totals: Lookup, given: Sequence[str], spread_by: Sequence[str]
 ) -> DataFrame:
     if given:
-        return salted_join(rows, totals, given, spread_by=spread_by)
-    only = totals.first().asDict()
+        return totals.joined_to(rows, given, spread_by)
+    only = totals.rows.first().asDict()
     return rows.withColumns({name: F.lit(value).cast("long") for name, value in only.items()})
 
 
@@ -114,7 +167,7 @@ def weighted_pool_of(frequencies: DataFrame, given: Sequence[str] = ()) -> Weigh
     """Index and store distinct candidates that have an integer `weight`, grouped by `given`."""
     values = [column for column in frequencies.columns if column not in (*given, "weight")]
     candidates = frequencies.where("weight > 0").withColumn("_shuffled", F.xxhash64(*values))
-    totals = materialize(
+    totals = Lookup.of(
         candidates.groupBy(*given).agg(
             F.sum("weight").alias("_total"), F.ceil(F.avg("weight")).alias("_stride")
         )
@@ -130,7 +183,7 @@ def weighted_pool_of(frequencies: DataFrame, given: Sequence[str] = ()) -> Weigh
     cells = repeat_rows(stretches, cell_count, "_n").selectExpr(
         *given, "_start div _stride + _n - 1 AS _cell", "_start", "_start + weight AS _end", *values
     )
-    return WeightedPool(given, materialize(cells), totals)
+    return WeightedPool(given, Lookup.of(cells), totals)
 
 
 def pick_weighted(rows: DataFrame, draws: Draws, tag: str, pool: WeightedPool) -> DataFrame:
@@ -140,8 +193,10 @@ def pick_weighted(rows: DataFrame, draws: Draws, tag: str, pool: WeightedPool) -
         .withColumn("_point", draws.below(tag, F.col("_total")))
         .withColumn("_cell", F.expr("_point div _stride"))
     )
+    # Points fall evenly on the cells of a group, so only a crowded group can make a cell hot.
+    on = [*pool.given, "_cell"]
     return (
-        salted_join(points, pool.cells, [*pool.given, "_cell"], spread_by=draws.key)
+        pool.cells.joined_to(points, on, spread_by=draws.key if pool.given else on)
         .where("_point IS NULL OR (_start <= _point AND _point < _end)")
         .drop("_total", "_stride", "_point", "_cell", "_start", "_end")
     )

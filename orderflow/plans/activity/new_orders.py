@@ -22,14 +22,18 @@ from orderflow.operators.generate import (
 )
 from orderflow.operators.mutate import insert_rows
 from orderflow.operators.picks import (
+    FEW_DRAWS,
     GroupedPool,
     Pool,
     assign_random_fk,
+    drawn_part,
+    fallback_tag,
     grouped_pool_of,
     pick_with_fallback,
     pool_of,
 )
 from orderflow.operators.pricing import order_prices
+from orderflow.operators.skew import is_small
 from orderflow.plans.activity.calls import Call, Outcome, commit, high_water_marks
 from orderflow.schema import KEYS
 from orderflow.session import in_parallel, materialize
@@ -45,6 +49,27 @@ MAX_QUANTITY = 10
 DISCOUNT_SHARES = {Decimal("0.00"): 0.8, Decimal("0.10"): 0.2}
 
 
+def _flat_pools(tables: Tables) -> list[Pool]:
+    """Customers, products and addresses. Refuses if there is no customer or nothing to sell."""
+    sellable = tables["products"].where(is_sellable())
+    prices = sellable.selectExpr("product_id", "list_price AS unit_price")
+    numbering = [
+        partial(pool_of, tables["customer_profiles"].select("customer_id"), "customer_id"),
+        partial(pool_of, prices, "product_id"),
+        partial(pool_of, tables["addresses"].select("address_id"), "address_id"),
+    ]
+    customers, products, addresses = in_parallel(tables.spark, numbering)
+    if not customers.size:
+        raise ValueError("orders need at least one customer")
+    if not products.size:
+        raise ValueError("orders need at least one product with a positive list price")
+    return [customers, products, addresses]
+
+
+def _own_addresses(links: DataFrame, addresses: DataFrame) -> GroupedPool:
+    return grouped_pool_of(usable_links(links, addresses), "customer_id", "address_id")
+
+
 @dataclass(frozen=True)
 class OrderPools:
     """Everything that a new order may refer to."""
@@ -56,22 +81,26 @@ class OrderPools:
 
     @classmethod
     def of(cls, tables: Tables) -> "OrderPools":
-        """Number the candidates; refuse if there is no customer or nothing to sell."""
-        products = tables["products"].where(is_sellable())
-        prices = products.selectExpr("product_id", "list_price AS unit_price")
-        links = usable_links(tables["customer_addresses"], tables["addresses"])
-        numbering = [
-            partial(pool_of, tables["customer_profiles"].select("customer_id"), "customer_id"),
-            partial(pool_of, prices, "product_id"),
-            partial(pool_of, tables["addresses"].select("address_id"), "address_id"),
-            partial(grouped_pool_of, links, "customer_id", "address_id"),
-        ]
-        pools = cls(*in_parallel(tables.spark, numbering))
-        if not pools.customers.size:
-            raise ValueError("orders need at least one customer")
-        if not pools.products.size:
-            raise ValueError("orders need at least one product with a positive list price")
-        return pools
+        """Number all candidates."""
+        own = partial(_own_addresses, tables["customer_addresses"], tables["addresses"])
+        flat, own = in_parallel(tables.spark, [partial(_flat_pools, tables), own])
+        return cls(*flat, own)
+
+    @classmethod
+    def drawn_by(cls, tables: Tables, slots: DataFrame, draws: Draws) -> "OrderPools":
+        """Number only the customers and addresses that a few `slots` draw, with the same result."""
+        customers, products, addresses = _flat_pools(tables)
+        customers, addresses = in_parallel(
+            tables.spark,
+            [
+                partial(drawn_part, customers, slots, draws, "customer"),
+                partial(drawn_part, addresses, slots, draws, fallback_tag("address_id")),
+            ],
+        )
+        buyers = F.broadcast(customers.rows)
+        links = materialize(tables["customer_addresses"].join(buyers, "customer_id", "semi"))
+        linked = tables["addresses"].select("address_id").join(links, "address_id", "semi")
+        return cls(customers, products, addresses, _own_addresses(links, materialize(linked)))
 
     def materialized(self) -> "OrderPools":
         """The same pools stored once, for drawing from them batch after batch."""
@@ -129,14 +158,12 @@ def add_orders(
 ) -> Outcome:
     """Plan the insertion of `count` orders placed at `at`."""
     slots = generate_rows(tables.spark, count).withColumn("order_date", moment(at))
-    pools, marks = in_parallel(
-        tables.spark,
-        [
-            partial(OrderPools.of, tables),
-            partial(high_water_marks, tables, "order_headers", "order_details"),
-        ],
-    )
-    headers, lines = fill_orders(slots, Draws(seed, "position"), pools, marks)
+    draws, numbering = Draws(seed, "position"), partial(OrderPools.of, tables)
+    if count <= FEW_DRAWS and not is_small(tables["customer_profiles"]):
+        numbering = partial(OrderPools.drawn_by, tables, slots, draws)
+    marking = partial(high_water_marks, tables, "order_headers", "order_details")
+    pools, marks = in_parallel(tables.spark, [numbering, marking])
+    headers, lines = fill_orders(slots, draws, pools, marks)
     changes = {
         name: insert_rows(tables[name], rows, serial=F.col(*KEYS[name]) - (marks[name] + 1))
         for name, rows in (("order_headers", headers), ("order_details", lines))

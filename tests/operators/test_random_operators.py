@@ -7,7 +7,9 @@ from orderflow.functions.draws import Draws
 from orderflow.operators import picks
 from orderflow.operators.generate import draw_count, fan_out, generate_rows, repeat_rows
 from orderflow.operators.picks import (
+    FEW_DRAWS,
     assign_random_fk,
+    drawn_part,
     grouped_pool_of,
     pick_weighted,
     pick_with_fallback,
@@ -80,6 +82,16 @@ def test_picks_are_uniform_and_the_same_under_any_layout(spark, monkeypatch):
         assert picked() == broadcast
 
 
+def test_a_few_rows_need_only_the_part_of_the_pool_that_they_draw(spark):
+    pool, rows = pool_of(spark.range(5000).toDF("item"), "item"), spark.range(5)
+    part = drawn_part(pool, rows, DRAWS, "item")
+    whole, narrowed = (assign_random_fk(rows, DRAWS, "item", each) for each in (pool, part))
+    assert rows_of(narrowed) == rows_of(whole)
+    assert values(part.rows, "item") == sorted(set(values(whole, "item")))
+    with pytest.raises(ValueError, match="whole pool"):
+        drawn_part(pool, spark.range(FEW_DRAWS + 1), DRAWS, "item")
+
+
 def test_a_fallback_is_drawn_afresh_for_each_row(strained):
     links = strained.createDataFrame([(1, 10), (1, 11), (1, 13), (2, 12)], "owner long, place long")
     rows = strained.range(3000).withColumn("owner", F.col("id") % 3 + 1)
@@ -98,7 +110,9 @@ def test_with_no_candidates_at_all_rows_get_nulls(spark):
     assert rows_of(picked, "picked_from", "place") == [("none", None)]
 
 
-def test_weighted_picks_follow_the_weights_of_their_group(strained):
+@pytest.mark.parametrize("broadcast_rows", [0, picks.BROADCAST_POOL_ROWS])
+def test_weighted_picks_follow_the_weights_of_their_group(strained, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(picks, "BROADCAST_POOL_ROWS", broadcast_rows)
     weights = {(0, "a"): 90, (0, "b"): 1, (0, "c"): 2, (0, "d"): 7, (1, "e"): 1, (1, "f"): 0}
     frequencies = strained.createDataFrame(
         [(*key, weight) for key, weight in weights.items()], "side long, value string, weight long"

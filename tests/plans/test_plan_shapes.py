@@ -17,6 +17,7 @@ from orderflow.plans.privacy.samples import sample_customers, sample_pending_ord
 from orderflow.plans.reports.products import product_pairs
 from orderflow.plans.upkeep.pricing import line_amounts, price_orders
 from orderflow.sources.tables import load_tables
+from tests.support.tables import STRAINED, rows_of, settings
 
 
 def plan_of(frame):
@@ -47,6 +48,19 @@ def test_generated_rows_pass_no_cross_join_single_task_or_python(tables, job):
         assert not re.search("Cartesian|NestedLoop|SinglePartition|Python", plan_of(change.table))
 
 
+@pytest.mark.parametrize("count", [0, 60])
+def test_a_few_new_orders_rank_no_whole_table_and_come_out_the_same(spark, awkward, count):
+    def new_headers():
+        outcome = add_orders(load_tables(spark, awkward), 1, EXTRACT_TIME, count)
+        return outcome.changes["order_headers"].inserted
+
+    expected = rows_of(new_headers())
+    with settings(spark, STRAINED):
+        headers = new_headers()
+        assert not re.search("customer_profiles|addresses", plan_of(headers))
+        assert rows_of(headers) == expected
+
+
 def test_the_status_report_reads_only_the_status_column(spark, small):
     read = re.findall(r"ReadSchema: struct<(.*)>", plan_of(status_report(spark, small)))
     assert sorted(read) == ["", "", "", "status:int"]
