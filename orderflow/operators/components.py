@@ -24,14 +24,17 @@ def _choose_merges(edges: DataFrame, seed: int | None) -> DataFrame:
     return options.groupBy("node").agg(F.min_by("other", rank).alias("component"))
 
 
-def _relabel(
+def relabel(
     rows: DataFrame,
     column: str,
     merges: DataFrame,
     spread_by: str,
     keys_like: DataFrame | None = None,
 ) -> DataFrame:
-    """Replace the nodes in `column` by those they merged into, if they did."""
+    """Replace the nodes in `column` by those they merged into, if they did.
+
+    `merges` has each `node` once, with its `component`. For the rest, see `salted_join`.
+    """
     lookup = merges.selectExpr(f"node AS {column}", "component AS _merged")
     joined = salted_join(rows, lookup, column, spread_by=spread_by, keys_like=keys_like)
     return joined.withColumn(column, F.coalesce("_merged", column)).drop("_merged")
@@ -45,7 +48,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         by_id, before = by_id and 2 * measured["left"] <= before, measured["left"]
         merges = materialize(_choose_merges(edges, None if by_id else len(passes)))
         passes.append(merges)
-        merged = _relabel(_relabel(edges, "a", merges, "b"), "b", merges, "a", keys_like=edges)
+        merged = relabel(relabel(edges, "a", merges, "b"), "b", merges, "a", keys_like=edges)
         merged = merged.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
         contracted, measured = materialize_measured(merged.distinct(), left=F.count("*"))
         release(edges)
@@ -53,9 +56,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     members = passes[-1]
     for merges in reversed(passes[:-1]):
-        members = _relabel(merges, "component", members, "node")
+        members = relabel(merges, "component", members, "node")
     if not by_id:
         members = materialize(members)
         least = members.groupBy("component").agg(F.min("node")).toDF("node", "component")
-        members = _relabel(members, "component", least, "node")
+        members = relabel(members, "component", least, "node")
     return members.select("node", "component")
