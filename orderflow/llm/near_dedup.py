@@ -10,8 +10,6 @@
    joins whoever is left outside the cell's main component with the whole cell, so no link is lost.
 """
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +23,7 @@ from orderflow.llm.frames import (
     with_fields,
 )
 from orderflow.llm.signatures import MinHash
-from orderflow.operators.components import connected_components
+from orderflow.operators.components import connected_components, relabel
 from orderflow.operators.generate import repeat_rows
 from orderflow.session import release
 
@@ -83,9 +81,17 @@ def _links(tiles: DataFrame, key: list[str], minhash: MinHash) -> DataFrame:
     return store(grouped.applyInArrow(lambda tile: minhash.link_tile(tile), "a long, b long"))
 
 
-def _relabel(rows: DataFrame, merges: DataFrame) -> DataFrame:
-    joined = rows.join(merges.toDF("component", "merged"), "component", "left")
-    return joined.withColumn("component", F.coalesce("merged", "component")).drop("merged")
+def _with_component(rows: DataFrame, node: str, merges: DataFrame) -> DataFrame:
+    """Add the `component` of the id in the column `node`. The join is on that id, so it is even."""
+    alone = rows.withColumn("component", F.col(node).cast("long"))
+    return relabel(alone, "component", merges, spread_by="component")
+
+
+def _merged_further(merges: DataFrame, links: DataFrame) -> DataFrame:
+    """`merges` after the `links` between its components, one of which may hold most nodes."""
+    further = store(connected_components(links))
+    moved = relabel(merges, "component", further, spread_by="node")
+    return moved.unionByName(further.join(merges, "node", "anti"))
 
 
 def _blocks_with_leader(members: DataFrame) -> DataFrame:
@@ -139,17 +145,16 @@ def near_duplicates(
     blocks = store(per_key(members, "cell", blocks=_block_count(block_bytes)).drop("rows"))
     labelled = members.withColumn("component", F.col("node"))
     links = _links(_blocks_with_leader(labelled.join(blocks, "cell")), ["cell", "block"], minhash)
-    merges = [store(connected_components(links.union(copies)))]
+    merges = store(connected_components(links.union(copies)))
 
     if not (split := blocks.where("blocks > 1")).isEmpty():
-        crowded = _relabel(labelled.join(split, "cell"), merges[0])
+        crowded = _with_component(members.join(split, "cell"), "node", merges)
         tiles = _outsiders_against_all(crowded, block_bytes)
         if not (links := _links(tiles, ["cell", "batch", "block"], minhash)).isEmpty():
-            merges.append(connected_components(links))
+            merges = store(_merged_further(merges, links))
     release(postings, members)
 
-    found = reduce(_relabel, merges, sizes.withColumn("component", F.col("doc_id").cast("long")))
-    return found.selectExpr(
+    return _with_component(sizes, "doc_id", merges).selectExpr(
         "doc_id", "n_shingles", "component AS component_id", "doc_id <=> component AS kept"
     )
 

@@ -48,6 +48,11 @@ def test_components_equal_those_of_all_pairs(spark, size, block_bytes):
     assert rows_of(found) == brute_force(corpus(), size)
 
 
+def test_components_are_the_same_when_the_large_ones_are_salted(strained):
+    found = near_duplicates(frame(strained, corpus()), MinHash(4), block_bytes=40_000)
+    assert rows_of(found) == brute_force(corpus(), 4)
+
+
 def test_prefix_and_skip_merging_finds_all_rows_with_enough_collisions():
     signatures = np.random.default_rng(0).choice(4, (300, 64), p=[0.75, 0.1, 0.1, 0.05])
     lists, eligible = InvertedLists(signatures), np.arange(300) % 3 > 0
