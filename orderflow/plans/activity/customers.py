@@ -1,6 +1,7 @@
 """Adding customers and editing existing ones."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +31,7 @@ from orderflow.operators.picks import Pool, assign_random_fk, pool_of
 from orderflow.operators.sampling import in_exact_sample
 from orderflow.plans.activity.calls import Call, Outcome, commit, high_water_marks
 from orderflow.schema import TABLES
+from orderflow.session import in_parallel
 from orderflow.sources.tables import Tables, load_tables
 
 PHONE_COUNT = 20
@@ -63,8 +65,9 @@ def add_customers(
 ) -> Outcome:
     """Plan the insertion of a drawn number of customers, each with an address and a link to it."""
     count = draw_count(min_count, max_count, seed)
-    marks = high_water_marks(tables, "customer_profiles", "addresses")
     draws, profiles = Draws(seed, "position"), tables["customer_profiles"]
+    marking = partial(high_water_marks, tables, "customer_profiles", "addresses")
+    marks, salespeople = in_parallel(tables.spark, [marking, partial(salesperson_pool, profiles)])
     blank = generate_rows(tables.spark, count).withColumn("modified_date", moment(at))
 
     places = generate_addresses(blank, draws, words)
@@ -75,7 +78,7 @@ def add_customers(
         with_person_profile(places, draws, words)
         .transform(with_phone, draws, NEW_CUSTOMER_AREA_CODES)
         .transform(with_credentials, draws)
-        .transform(assign_random_fk, draws, "sales_person", salesperson_pool(profiles))
+        .transform(assign_random_fk, draws, "sales_person", salespeople)
     )
     customers, people = append_with_keys(
         profiles, people, "customer_id", marks["customer_profiles"]
