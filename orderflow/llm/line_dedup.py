@@ -1,14 +1,18 @@
 """Line deduplication by pairwise alignment.
 
-A document is reduced to an outline of line hashes, and shared hashes name the pairs worth aligning.
-A rare line ties each holder to the one before it, its likeliest source. Every line, however common,
-also ties each holder to its first one, so nothing is capped and n holders give fewer than 2n pairs.
-Patience diff aligns each pair's outlines, and the later document loses the common blocks. Texts
-shuffle at most once, to meet their cuts.
+A document is reduced to an outline of line hashes. Its seeds are the shortest runs of lines that
+are long enough to be cut, and a block that two documents share is covered by seeds that they share.
+Pairing each holder of a seed with the first one therefore finds what comparing all documents would,
+and n holders give fewer than n pairs. Patience diff aligns each pair's outlines. As it keeps order,
+the shared seeds that it leaves, which were moved or repeated, are then matched one by one. The
+later document loses the common blocks. Texts shuffle at most once, to meet their cuts.
 """
 
+from bisect import bisect_left, bisect_right
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -19,11 +23,13 @@ from orderflow.llm.patience import common_blocks, places_of
 from orderflow.operators.skew import piece_count
 from orderflow.session import release
 
-RARE_HOLDERS = 16
 MIN_BLOCK_CHARS = 20
 
 WHITE_SPACE = " \t\n\v\f\r"
 
+# Places in an outline, the end excluded.
+Span = tuple[int, int]
+
 
 def _identity() -> Column:
     """Tells documents apart and orders them, even if ids are repeated or null."""
@@ -44,17 +50,43 @@ def _outlines(docs: DataFrame) -> DataFrame:
     return described.select("doc", "lines.numbers", "lines.hashes", "lines.chars")
 
 
-def _overlapping_pairs(outlines: DataFrame, rare_holders: int) -> DataFrame:
+def _seeds(outline: dict, min_block_chars: int) -> dict[tuple[int, ...], list[Span]]:
+    """By their hashes, the shortest runs of `min_block_chars` that start or end at each line.
+
+    The run that ends at a line has two lines at least, so that seeds cover the blank ones between.
+    """
+    hashes, before, spans = outline["hashes"], [0, *accumulate(outline["chars"])], set()
+    for n in range(len(hashes)):
+        start = bisect_right(before, before[n + 1] - min_block_chars, hi=n) - 1
+        end = bisect_left(before, before[n] + min_block_chars, lo=n + 1)
+        spans.update([(start, n + 1), (n, end)])
+    seeds = defaultdict(list)
+    for start, end in spans:
+        if start >= 0 and end <= len(hashes):
+            seeds[tuple(hashes[start:end])].append((start, end))
+    return seeds
+
+
+def _seed_hashes(min_block_chars: int) -> Column:
+    """One hash for each distinct seed of an outline."""
+
+    def hashed(outlines: pa.Array) -> pa.Array:
+        seeds = (_seeds(outline.as_py(), min_block_chars) for outline in outlines)
+        # Unlike a string, a tuple of integers hashes alike in every process.
+        return pa.array([[*map(hash, each)] for each in seeds], pa.list_(pa.int64()))
+
+    return F.arrow_udf(hashed, "array<long>")(F.struct("hashes", "chars"))
+
+
+def _overlapping_pairs(outlines: DataFrame) -> DataFrame:
     """Pairs of an `earlier` and a `later` document, each with its number of `lines`."""
     holders = outlines.select(
         F.struct("doc", F.size("hashes").alias("lines")).alias("later"),
-        F.explode(F.array_distinct("hashes")).alias("hash"),
+        F.explode("seeds").alias("seed"),
     )
-    origins = per_key(holders, "hash", earlier=F.min("later")).where("rows > 1")
-    shared = store(holders.join(origins, "hash"))
-    previous = F.lag("later").over(Window.partitionBy("hash").orderBy("later"))
-    chained = shared.where(F.col("rows") <= rare_holders).withColumn("earlier", previous)
-    return shared.union(chained).select("earlier", "later").where("earlier < later").distinct()
+    origins = per_key(holders, "seed", earlier=F.min("later")).where("rows > 1")
+    shared = holders.join(origins, "seed")
+    return shared.select("earlier", "later").where("earlier < later").distinct()
 
 
 def _visits(pairs: DataFrame, outlines: DataFrame) -> DataFrame:
@@ -83,20 +115,37 @@ def _visits(pairs: DataFrame, outlines: DataFrame) -> DataFrame:
 class _Host:
     """An outline, indexed so that aligning it costs what it has in common with the guest."""
 
-    def __init__(self, outline: dict):
+    def __init__(self, outline: dict, min_block_chars: int):
         self.outline, self.places = outline, places_of(outline["hashes"])
+        self.min_block_chars, self.seeds = min_block_chars, _seeds(outline, min_block_chars)
 
-    def blocks_of_later(self, guest: dict) -> Iterator[tuple[int, int, int]]:
-        """The first line, last line and characters of each common block in the later document."""
+    def _aligned(self, guest: dict) -> Iterator[Span]:
+        """The blocks of the later document that both have in the same order."""
         common = {place for line in set(guest["hashes"]) for place in self.places.get(line, ())}
         # One unmatched line stands for each stretch of them.
         places = sorted({0, *common, *(n + 1 for n in common)} - {len(self.outline["hashes"])})
         lines = [self.outline["hashes"][place] for place in places]
         for in_host, in_guest, length in common_blocks(lines, guest["hashes"]):
-            is_host = guest["host_is_later"]
-            later, start = (self.outline, places[in_host]) if is_host else (guest, in_guest)
-            numbers = later["numbers"][start : start + length]
-            yield numbers[0], numbers[-1], sum(later["chars"][start : start + length])
+            start = places[in_host] if guest["host_is_later"] else in_guest
+            yield start, start + length
+
+    def _shared_seeds(self, guest: dict) -> Iterator[Span]:
+        """The seeds of the later document that the earlier one has anywhere."""
+        for seed, in_guest in _seeds(guest, self.min_block_chars).items():
+            if in_host := self.seeds.get(seed):
+                yield from in_host if guest["host_is_later"] else in_guest
+
+    def blocks_of_later(self, guest: dict) -> Iterator[tuple[int, int]]:
+        """The first and last line of each block that the later document loses."""
+        later = self.outline if guest["host_is_later"] else guest
+        numbers, cut_until = later["numbers"], {}
+        for start, end in self._aligned(guest):
+            if sum(later["chars"][start:end]) >= self.min_block_chars:
+                cut_until.update(dict.fromkeys(range(start, end), end))
+                yield numbers[start], numbers[end - 1]
+        for start, end in self._shared_seeds(guest):
+            if end > cut_until.get(start, 0):
+                yield numbers[start], numbers[end - 1]
 
 
 def _align(batches: Iterator[pa.RecordBatch], min_block_chars: int) -> Iterator[pa.RecordBatch]:
@@ -106,10 +155,9 @@ def _align(batches: Iterator[pa.RecordBatch], min_block_chars: int) -> Iterator[
         for row, visit in enumerate(batch.drop_columns(["doc", "host"]).to_struct_array()):
             outline = visit.as_py()
             if outline["host_is_later"] is None:
-                host = _Host(outline)
+                host = _Host(outline, min_block_chars)
             else:
-                blocks = host.blocks_of_later(outline)
-                cuts += [(row, a, b) for a, b, chars in blocks if chars >= min_block_chars]
+                cuts += [(row, *block) for block in host.blocks_of_later(outline)]
         if cuts:
             rows, first, last = (pa.array(each, pa.int32()) for each in zip(*cuts))
             yield pa.record_batch({"doc": batch["doc"].take(rows), "first": first, "last": last})
@@ -127,22 +175,20 @@ def _without_lines(numbers: Column) -> Column:
     )
 
 
-def remove_common_blocks(
-    docs: DataFrame, min_block_chars: int = MIN_BLOCK_CHARS, rare_holders: int = RARE_HOLDERS
-) -> DataFrame:
+def remove_common_blocks(docs: DataFrame, min_block_chars: int = MIN_BLOCK_CHARS) -> DataFrame:
     """Cut from `text` the blocks it shares with earlier documents; add their `removed_lines`.
 
     Lines end at a line feed, are numbered from 0 and are compared by a 64-bit hash, without the
     white space around them. Blank lines neither match nor break a block, and go only from inside
-    one. A block of under `min_block_chars` characters is a coincidence and stays. A line is rare
-    if at most `rare_holders` documents have it. The first holder of a line always keeps it.
+    one. A block of under `min_block_chars` characters is a coincidence and stays. A longer one
+    goes wherever and however often it stands. The first holder of a line always keeps it.
 
     Earlier means a lower id; null comes first, and different texts under one id are ordered by
     their hash. Repeated rows are one document and come back alike. A null text stays null, and a
     full copy becomes empty. Other columns pass through unless they are named `removed_lines`.
     """
-    outlines = store(_outlines(docs))
-    visits = _visits(_overlapping_pairs(outlines, rare_holders), outlines)
+    outlines = store(_outlines(docs).withColumn("seeds", _seed_hashes(min_block_chars)))
+    visits = _visits(_overlapping_pairs(outlines), outlines.drop("seeds"))
     schema = f"doc {outlines.schema['doc'].dataType.simpleString()}, first int, last int"
     cuts = store(
         visits.mapInArrow(partial(_align, min_block_chars=min_block_chars), schema)

@@ -1,9 +1,10 @@
-"""Patience diff, and line deduplication against a plain loop over the same pairs."""
+"""Patience diff, and line deduplication against a plain loop over all earlier documents."""
 
 import random
 from collections import defaultdict
-from itertools import pairwise
+from itertools import pairwise, product
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -16,6 +17,23 @@ A, B, C, D, E = (prose(n, 10) for n in range(5))
 UNIQUE_ITEMS = st.lists(st.integers(0, 20), unique=True)
 
 
+def brute_force(texts, min_chars=20):
+    """The lines of each text that lie in a long enough run which any earlier text has."""
+    docs = [[(n, line) for n, line in enumerate(text.split("\n")) if line] for text in texts]
+    removed = [set() for _ in docs]
+    for doc_id, later in enumerate(docs):
+        for earlier in docs[:doc_id]:
+            for i, j in product(range(len(earlier)), range(len(later))):
+                chars = 0
+                for (_, theirs), (number, line) in zip(earlier[i:], later[j:]):
+                    if line != theirs:
+                        break
+                    chars += len(line)
+                    if chars >= min_chars:
+                        removed[doc_id].update(range(later[j][0], number + 1))
+    return [*map(sorted, removed)]
+
+
 @given(st.lists(st.integers(0, 6)), st.lists(st.integers(0, 6)))
 def test_an_alignment_is_a_common_subsequence_that_cannot_be_extended(a, b):
     matches = align(a, b)
@@ -68,22 +86,38 @@ def test_cuts_equal_those_of_a_plain_loop(spark):
     pool = [f"{n} {'x' * (n % 25)}." for n in range(150)]
     starts = [int(140 * chance.random() ** 3) for _ in range(80)]
     docs = [[line for line in pool[at:][: 3 + at % 11] if chance.random() < 0.8] for at in starts]
-    holders, expected = defaultdict(list), []
-    for doc_id, lines in enumerate(docs):
-        for line in lines:
-            holders[line].append(doc_id)
+    expected = []
     for doc_id, lines in enumerate(docs):
-        earlier = [holders[line][: holders[line].index(doc_id)] for line in lines]
-        partners = {ids[0] for ids in earlier if ids}
-        rare = [ids for line, ids in zip(lines, earlier) if len(holders[line]) <= 5]
-        partners |= {ids[-1] for ids in rare if ids}
-        blocks = [range(j, j + n) for p in partners for _, j, n in common_blocks(docs[p], lines)]
+        blocks = [range(j, j + n) for p in docs[:doc_id] for _, j, n in common_blocks(p, lines)]
         long_blocks = [block for block in blocks if sum(len(lines[n]) for n in block) >= 20]
         expected.append(sorted(set().union(*long_blocks)))
-    cut = remove_common_blocks(frame(spark, [*map("\n".join, docs)]), rare_holders=5)
+    cut = remove_common_blocks(frame(spark, [*map("\n".join, docs)]))
     assert by_id(cut, "removed_lines") == expected
 
 
+@pytest.mark.parametrize("swapped", [3, 40])
+def test_swapped_passages_go_however_many_documents_hold_them(strained, swapped):
+    texts = [f"{A}\n{B}\n{E}\n{C}\n{D}"]
+    texts += [f"{C}\n{D}\n{prose(n + 10, 10)}\n{A}\n{B}" for n in range(swapped)]
+    removed = by_id(remove_common_blocks(frame(strained, texts)), "removed_lines")
+    assert removed == brute_force(texts) == [[]] + [[0, 1, 3, 4]] * swapped
+
+
+def test_a_block_goes_though_neither_the_first_nor_the_last_holder_of_its_lines_has_it(spark):
+    block = f"{A}\n\n{B}\nOk."
+    cut = remove_common_blocks(frame(spark, [A, B, "Ok.", block, A, B, "Ok.", block]))
+    assert by_id(cut, "text") == [A, B, "Ok.", "\nOk.", "", "", "Ok.", ""]
+
+
+@pytest.mark.parametrize("min_chars", [1, 20, 45])
+def test_shuffled_repeated_and_blank_lines_are_cut_as_by_brute_force(strained, min_chars):
+    chance = random.Random(min_chars)
+    pool = ["", "", *("x" * n for n in (1, 2, 4, 7, 9, 10, 13, 19, 20, 31))]
+    texts = ["\n".join(chance.choices(pool, k=chance.randint(0, 14))) for _ in range(120)]
+    cut = remove_common_blocks(frame(strained, texts), min_chars)
+    assert by_id(cut, "removed_lines") == brute_force(texts, min_chars)
+
+
 def test_documents_that_share_nothing_stay_as_they_are(spark):
     assert by_id(remove_common_blocks(frame(spark, ODD_TEXTS)), "text") == ODD_TEXTS
 
