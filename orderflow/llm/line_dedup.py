@@ -5,7 +5,8 @@ are long enough to be cut, and a block that two documents share is covered by se
 Pairing each holder of a seed with the first one therefore finds what comparing all documents would,
 and n holders give fewer than n pairs. Patience diff aligns each pair's outlines. As it keeps order,
 the shared seeds that it leaves, which were moved or repeated, are then matched one by one. The
-later document loses the common blocks. Texts shuffle at most once, to meet their cuts.
+later document loses the common blocks. Short boilerplate needs no partner: its number of holders
+gives it away. Texts shuffle at most once, to meet their cuts.
 """
 
 from bisect import bisect_left, bisect_right
@@ -24,9 +25,12 @@ from orderflow.operators.skew import piece_count
 from orderflow.session import release
 
 MIN_BLOCK_CHARS = 20
+BOILERPLATE_HOLDERS = 16
 
 WHITE_SPACE = " \t\n\v\f\r"
 
+_LINE_FIELDS = ("numbers", "hashes", "chars", "is_phrase")
+
 # Places in an outline, the end excluded.
 Span = tuple[int, int]
 
@@ -37,17 +41,33 @@ def _identity() -> Column:
 
 
 def _outlines(docs: DataFrame) -> DataFrame:
-    """For each `doc`, the `numbers`, `hashes` and `chars` of its lines that are not blank."""
+    """For each `doc`, the `numbers`, `hashes` and `chars` of its lines that are not blank.
+
+    `is_phrase` says which of them have several words.
+    """
 
     def describe(line: Column, number: Column) -> Column:
         return F.struct(
-            number.alias("numbers"), F.xxhash64(line).alias("hashes"), F.length(line).alias("chars")
+            number.alias("numbers"),
+            F.xxhash64(line).alias("hashes"),
+            F.length(line).alias("chars"),
+            line.rlike(f"[{WHITE_SPACE}]").alias("is_phrase"),
         )
 
     trimmed = F.transform(F.split(text_of(), "\n"), lambda line: F.btrim(line, F.lit(WHITE_SPACE)))
     lines = F.filter(F.transform(trimmed, describe), lambda line: line["chars"] > 0)
     described = docs.select(_identity().alias("doc"), lines.alias("lines")).distinct()
-    return described.select("doc", "lines.numbers", "lines.hashes", "lines.chars")
+    return described.select("doc", *[f"lines.{name}" for name in _LINE_FIELDS])
+
+
+def _short_boilerplate(outlines: DataFrame, min_block_chars: int, min_holders: int) -> DataFrame:
+    """The `doc` and `number` of short phrases that many documents hold, except in the first."""
+    lines = outlines.select("doc", F.inline(F.arrays_zip(*_LINE_FIELDS)))
+    phrases = lines.where(F.col("is_phrase") & (F.col("chars") < min_block_chars))
+    holders = store(phrases.groupBy("doc", "hashes").agg(F.collect_list("numbers").alias("at")))
+    origins = per_key(holders, "hashes", first=F.min("doc")).where(F.col("rows") >= min_holders)
+    later = holders.join(origins, "hashes").where("first < doc")
+    return later.select("doc", F.explode("at").alias("number"))
 
 
 def _seeds(outline: dict, min_block_chars: int) -> dict[tuple[int, ...], list[Span]]:
@@ -175,24 +195,30 @@ def _without_lines(numbers: Column) -> Column:
     )
 
 
-def remove_common_blocks(docs: DataFrame, min_block_chars: int = MIN_BLOCK_CHARS) -> DataFrame:
+def remove_common_blocks(
+    docs: DataFrame,
+    min_block_chars: int = MIN_BLOCK_CHARS,
+    boilerplate_holders: int = BOILERPLATE_HOLDERS,
+) -> DataFrame:
     """Cut from `text` the blocks it shares with earlier documents; add their `removed_lines`.
 
     Lines end at a line feed, are numbered from 0 and are compared by a 64-bit hash, without the
     white space around them. Blank lines neither match nor break a block, and go only from inside
-    one. A block of under `min_block_chars` characters is a coincidence and stays. A longer one
-    goes wherever and however often it stands. The first holder of a line always keeps it.
+    one. A block of at least `min_block_chars` characters goes wherever and however often it
+    stands. A shorter one is a coincidence and stays, except for its lines of several words that at
+    least `boilerplate_holders` documents have. The first holder of a line always keeps it.
 
     Earlier means a lower id; null comes first, and different texts under one id are ordered by
     their hash. Repeated rows are one document and come back alike. A null text stays null, and a
     full copy becomes empty. Other columns pass through unless they are named `removed_lines`.
     """
     outlines = store(_outlines(docs).withColumn("seeds", _seed_hashes(min_block_chars)))
-    visits = _visits(_overlapping_pairs(outlines), outlines.drop("seeds"))
+    visits = _visits(_overlapping_pairs(outlines), outlines.drop("seeds", "is_phrase"))
     schema = f"doc {outlines.schema['doc'].dataType.simpleString()}, first int, last int"
     cuts = store(
         visits.mapInArrow(partial(_align, min_block_chars=min_block_chars), schema)
         .select("doc", F.explode(F.sequence("first", "last")).alias("number"))
+        .union(_short_boilerplate(outlines, min_block_chars, boilerplate_holders))
         .groupBy("doc")
         .agg(F.array_sort(F.collect_set("number")).alias("numbers"))
     )

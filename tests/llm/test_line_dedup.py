@@ -118,6 +118,13 @@ def test_shuffled_repeated_and_blank_lines_are_cut_as_by_brute_force(strained, m
     assert by_id(cut, "removed_lines") == brute_force(texts, min_chars)
 
 
+def test_a_short_line_goes_if_it_has_several_words_and_many_holders(strained):
+    texts = [f"Read more.\n{prose(n + 10, 10)}\nAnd.\n{n}\n Read more." for n in range(16)]
+    texts += [f"It is.\n{prose(n + 30, 10)}\nIt is." for n in range(15)]
+    cut = remove_common_blocks(frame(strained, texts))
+    assert by_id(cut, "removed_lines") == [[]] + [[0, 4]] * 15 + [[]] * 15
+
+
 def test_documents_that_share_nothing_stay_as_they_are(spark):
     assert by_id(remove_common_blocks(frame(spark, ODD_TEXTS)), "text") == ODD_TEXTS
 
