@@ -23,6 +23,7 @@ from orderflow.llm.frames import Shared, over_texts, with_fields
 DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
 MIN_RANDOM_CHARS = 16
 MAX_CHARS_PER_TOKEN = 2.0
+MAX_WORD_LETTERS = 20
 
 # By kind: the pattern, the group whose length is tested, and its least length.
 PATTERNS = {
@@ -40,6 +41,9 @@ KINDS = [*PATTERNS, RANDOM]
 # How text is split before the ranks of the default vocabulary apply.
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# A longer run of letters in one case is not taken for a word by its form; its tokens decide.
+_LOWER, _UPPER = (f"[{letters}]{{1,{MAX_WORD_LETTERS}}}+" for letters in ("a-z", "A-Z"))
+
 # Forms that look random and are no secret.
 _KNOWN_FORMS = {
     "hex digest": r"(?i:(?:0x)?(?:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|(?:[0-9a-f]{32}){2,4}))",
@@ -47,8 +51,10 @@ _KNOWN_FORMS = {
     "uuid": r"(?i:[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12})",
     "ulid": r"[0-7][0-9A-HJKMNP-TV-Z]{25}",
     "number or timestamp": r"[A-Z]{0,2}[0-9T+/_-]+Z?",
-    "camel case": r"[a-z]*+(?:[A-Z]{1,5}+[a-z]{2,}+[0-9]{0,4}+)++[A-Z]{0,5}",
-    "words or path": r"[+/_-]*+(?:(?>[A-Z]?[a-z]++|[A-Z]++)?+[0-9]*+(?:[+/_-]++|=*+\Z))++",
+    "camel case": (
+        rf"(?:{_LOWER})?+(?:[A-Z]{{1,5}}+(?=[a-z]{{2}}){_LOWER}[0-9]{{0,4}}+)++[A-Z]{{0,5}}"
+    ),
+    "words or path": rf"[+/_-]*+(?:(?>[A-Z]?{_LOWER}|{_UPPER})?+[0-9]*+(?:[+/_-]++|=*+\Z))++",
 }
 _KNOWN = re.compile("|".join(_KNOWN_FORMS.values()))
 

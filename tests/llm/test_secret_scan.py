@@ -4,6 +4,8 @@ import random
 import re
 import string
 
+import pytest
+
 from orderflow.llm.secret_scan import find_secrets
 from tests.llm.corpora import ODD_TEXTS, by_id, frame
 
@@ -49,6 +51,20 @@ def test_random_strings_without_a_keyword_are_found(spark):
     assert found.count([("random", 6, 38)]) >= 196
 
 
+@pytest.mark.parametrize("letters", [string.ascii_lowercase, string.ascii_uppercase])
+@pytest.mark.parametrize("form", ["{}", "{}42", "ab-{}", "X{}"])
+def test_random_letters_in_one_case_are_found(spark, letters, form):
+    # The keys are made up for the test.
+    chance = random.Random(2)
+    keys = [form.format("".join(chance.choices(letters, k=32))) for _ in range(200)]
+    found = spans_of(spark, [f"use {key} to log in" for key in keys])
+    assert found.count([("random", 4, 4 + len(keys[0]))]) >= 190
+
+
+def test_very_long_words_are_told_from_keys_by_their_tokens(spark):
+    assert spans_of(spark, ["electroencephalography docs/electroencephalography/index"]) == [[]]
+
+
 def test_words_identifiers_and_digests_are_not_random(spark):
     harmless = [
         "internationalization Donaudampfschifffahrtsgesellschaft",
