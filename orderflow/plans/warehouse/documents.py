@@ -45,11 +45,12 @@ def order_documents(tables: Tables) -> DataFrame:
         .groupBy("sales_order_id")
         .agg(_joined_in_order("block", F.col("lines")).alias("lines"))
     )
+    # JSON repeats every field name, so headers cross the shuffles as columns and become text last.
     head = F.to_json(F.struct(*headers.columns, "ship_to"), JSON_TIMES)
     return (
         salted_join(headers, places, "ship_to_address_id", spread_by="sales_order_id")
-        .select("sales_order_id", head.alias("head"))
         .join(lines.hint("merge"), "sales_order_id", "left")
+        .select(head.alias("head"), "lines")
         .selectExpr("""concat_ws('', left(head, length(head) - 1), ',"lines":[', lines, ']}')""")
         .toDF("document")
     )
@@ -61,14 +62,20 @@ def read_order_documents(spark: SparkSession, path: str) -> DataFrame:
 
 
 def export_order_documents(
-    spark: SparkSession, source: str, output: str | None = None
+    spark: SparkSession, source: str, output: str | None = None, *, compression: str = "auto"
 ) -> DataFrame:
     """Export every order with its address and lines as JSON into the new folder `output`.
 
     Returns a digest of each order as read back from the files, which shows that nothing was lost.
+
+    Plain JSON is many times the size of the tables, so give a large export a `compression` such as
+    `gzip`. With `auto`, files in `output` are plain (`none`), so that any program can read them;
+    without an `output` they share the scratch space with other jobs and are gzipped.
     """
+    if compression == "auto":
+        compression = "none" if output else "gzip"
     output = output or scratch_folder(spark, "order-documents")
-    order_documents(load_tables(spark, source)).write.text(output)
+    order_documents(load_tables(spark, source)).write.text(output, compression=compression)
 
     amounts = F.transform("lines", lambda line: line_amount(line).cast(_RUNNING_TOTAL))
     summed = F.aggregate(

@@ -16,6 +16,7 @@ from orderflow.plans.activity.status import status_report
 from orderflow.plans.privacy.samples import sample_customers, sample_pending_orders
 from orderflow.plans.reports.products import product_pairs
 from orderflow.plans.upkeep.pricing import line_amounts, price_orders
+from orderflow.plans.warehouse.documents import order_documents
 from orderflow.sources.tables import load_tables
 from tests.support.tables import STRAINED, rows_of, settings
 
@@ -89,3 +90,10 @@ def test_a_batchs_key_ranges_reach_the_scan_of_a_large_table(strained, tables):
 def test_lines_are_read_once_for_prices_and_for_product_pairs(strained, tiny):
     for result in (price_orders(strained, tiny), product_pairs(strained, tiny)):
         assert not re.search("order_details|Aggregate", plan_of(result))
+
+
+def test_headers_become_json_only_after_their_last_shuffle(strained, tiny):
+    steps = re.split(r"\n\(\d+\) ", plan_of(order_documents(load_tables(strained, tiny))))
+    shuffles = [n for n, step in enumerate(steps) if step.startswith("Exchange")]
+    as_json = [n for n, step in enumerate(steps) if re.search("(?i)to_?json.*order_date", step)]
+    assert max(shuffles) < min(as_json)

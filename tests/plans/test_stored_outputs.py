@@ -1,8 +1,10 @@
 """What the loading and maintenance jobs leave behind, also after stops and reruns."""
 
+import gzip
 import json
 from datetime import date, datetime
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -212,6 +214,21 @@ def test_an_order_is_one_document_however_long(spark, tmp_path, output):
     assert rows_of(digest, "sales_order_id", "line_count") == [(1, 300_000), (2, 0)]
 
 
+@pytest.mark.parametrize("named", [False, True])
+def test_compressed_documents_are_the_plain_ones_in_less_space(
+    strained, awkward, tmp_path, output, named
+):
+    export_order_documents(strained, awkward, output)
+    options = {"output": str(tmp_path / "packed"), "compression": "gzip"} if named else {}
+    digest = export_order_documents(strained, awkward, **options)
+
+    plain = b"".join(each.read_bytes() for each in Path(output).glob("part-*"))
+    packed = b"".join(Path(urlparse(each).path).read_bytes() for each in digest.inputFiles())
+    assert 4 * len(packed) < len(plain)
+    assert sorted(gzip.decompress(packed).splitlines()) == sorted(plain.splitlines())
+    assert_matches_sql(digest, sql_for(export_order_documents), awkward)
+
+
 @pytest.mark.parametrize("job", [maintain_customer_totals, maintain_product_sales])
 def test_a_summary_survives_a_stop_and_batches_applied_twice(spark, awkward, output, job):
     with stops_before_publishing(3):
