deduplicate_passages (op10): shuffle only shared prefixes

Symptom: Removing repeated passages shuffled 6,652 MB for 0.51 GB of documents, 13 times its input.
Evidence: The five doubling passes made 4,502 MB of that. Like stretches lie side by side, so most prefixes repeat within one shard only, yet their pairs and ranks crossed the network in every pass.
Fix: A position leaves the shuffled passes once no other shard holds its prefix, and only the remaining ranks are kept. Each shard doubles its own prefixes to find the repeats inside it. The spans are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 833 -> 791 s, shuffle 6.70 -> 4.33 GB, spill 0.00 -> 0.00 GB, read 4.13 -> 3.16 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 7576 -> 6083 s, shuffle 118.88 -> 72.82 GB, spill 3.73 -> 3.73 GB, read 44.51 -> 34.17 GB, longest task 28 -> 26 s, peak JVM execution memory of a task 1074 -> 1074 MB; with hot keys, at 0.6 GB of input CPU 535 -> 569 s, shuffle 2.06 -> 1.41 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 0.95 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 101 -> 67 MB.

@@ -3,7 +3,8 @@
 Every position has a rank, which is equal for two positions exactly if their next `length` bytes
 are. A pass pairs each rank with the one at an offset of up to `length`, shuffles the pairs into
 buckets, sorts each bucket and sends back new ranks, for `length + offset` bytes. A position whose
-pair is unique gets rank 0 and takes no further part.
+pair no other shard holds gets rank 0 and is not shuffled again: whatever starts there can repeat
+only within its shard, which doubles its own prefixes to find out.
 
 Positions are kept in shards, one packed array to a row, and pairs travel in packed parcels. Buckets
 are ranges of the pairs' hashes: ranks need only tell prefixes apart, and that way all are equally
@@ -30,12 +31,16 @@ from orderflow.session import release
 
 POSITIONS_PER_BUCKET = 1 << 19
 FAN_OUT = 512
+SHARDS_PER_TASK = 8
 
 # So many bytes serve as their own first rank.
 _SEED_BYTES = 7
 
 _PARCEL = "sender long, bucket long, data binary"
 
+# The runs of a shard's positions that are still in play, and those positions' ranks.
+_RANKED = "shard long, starts array<int>, ends array<int>, data binary"
+
 
 def _pack(*fields: tuple[np.ndarray, int]) -> np.ndarray:
     """One record per row, made of each field's values cut to the field's width in bytes."""
@@ -94,6 +99,36 @@ def sort_pairs(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return ranks, rows.compress(np.append(True, changed), axis=0)
 
 
+def _seed_ranks(shard: pa.StructScalar, length: int) -> np.ndarray:
+    """Each position's next `length` bytes as its rank, or 0 if its segment ends before them."""
+    data, lengths = shard["data"].as_py(), shard["lengths"].values.to_numpy()
+    inside = ranges(offsets_of(lengths + 1)[:-1], np.maximum(lengths - length + 1, 0))
+    ranks = np.zeros(len(data), np.uint64)
+    # One is added to keep 0 free. Valid UTF-8 has no byte 255, so that cannot overflow.
+    ranks[inside] = byte_words(data, length)[inside] + np.uint64(1)
+    return ranks
+
+
+def _live_pairs(ranks: np.ndarray, offset: int) -> tuple[np.ndarray, np.ndarray]:
+    """The positions that have a rank and another one `offset` further on, and those two ranks."""
+    right = ranks[offset:]
+    left = ranks[: len(right)]
+    live = np.flatnonzero((left > 0) & (right > 0))
+    return live, np.stack([left[live], right[live]], axis=1)
+
+
+def _repeats_within(shard: pa.StructScalar, lengths: list[int]) -> np.ndarray:
+    """Double one shard's prefixes through `lengths`: true where the longest repeats in it."""
+    ranks = _seed_ranks(shard, lengths[0])
+    for length, longer in pairwise(lengths):
+        live, pairs = _live_pairs(ranks, longer - length)
+        ranks.fill(0)
+        if live.size:
+            names, _ = sort_pairs(pairs)
+            ranks[live] = np.where(np.bincount(names)[names] > 1, names + 1, 0)
+    return ranks > 0
+
+
 @dataclass(frozen=True)
 class _Pass:
     """From ranks of `old_width` bytes for `length` bytes of text, to ranks for `offset` more."""
@@ -106,24 +141,17 @@ class _Pass:
     fan_out: int
     buckets: int
 
-    def _pairs(self, shard: dict) -> tuple[int, np.ndarray, np.ndarray]:
-        """A shard's size, its positions that are still in play, and their two ranks."""
+    def _pairs(self, shard: pa.StructScalar) -> tuple[np.ndarray, np.ndarray]:
+        """A shard's positions that are still in play, and their two ranks."""
         if self.is_first:
-            lengths = np.array(shard["lengths"])
-            inside = ranges(offsets_of(lengths + 1)[:-1], np.maximum(lengths - self.length + 1, 0))
-            ranks = np.zeros(len(shard["data"]), np.uint64)
-            # One is added to keep 0 free. Valid UTF-8 has no byte 255, so that cannot overflow.
-            ranks[inside] = byte_words(shard["data"], self.length)[inside] + np.uint64(1)
-        else:
-            ranks = _unpack(shard["data"], self.old_width, self.old_width)
-        left, right = ranks[: len(ranks) - self.offset], ranks[self.offset :]
-        live = np.flatnonzero((left > 0) & (right > 0))
-        return len(ranks), live, np.stack([left, right], axis=1).take(live, axis=0)
+            return _live_pairs(_seed_ranks(shard, self.length), self.offset)
+        starts, ends = (shard[name].values.to_numpy() for name in ("starts", "ends"))
+        ranks, width = np.zeros(ends[-1], np.uint64), self.old_width
+        ranks[ranges(starts, ends - starts)] = _unpack(shard["data"].as_py(), width, width)
+        return _live_pairs(ranks, self.offset)
 
     def _send(self, by: int, buckets: int, pairs: np.ndarray, times: np.ndarray) -> pa.RecordBatch:
-        """One parcel per bucket of the distinct pairs, each with 1 or 2 for how often it occurs."""
-        ranks, pairs = sort_pairs(pairs)
-        times = np.minimum(np.bincount(ranks, times), 2)
+        """One parcel per bucket of sorted, distinct pairs; `times` counts their shards, up to 2."""
         leading = (_scatter(pairs) >> np.uint64(33)).astype(np.int64)
         bucket, counts = np.unique(leading * buckets >> 31, return_counts=True)
         records = _pack((pairs[:, 0], self.old_width), (pairs[:, 1], self.old_width), (times, 1))
@@ -149,14 +177,18 @@ class _Pass:
 
     def ask(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The parcels of each shard."""
-        for shard in (row.as_py() for batch in batches for row in batch.to_struct_array()):
-            _, live, pairs = self._pairs(shard)
+        for shard in (row for batch in batches for row in batch.to_struct_array()):
+            live, pairs = self._pairs(shard)
             if live.size:
-                yield self._send(shard["shard"], self.fan_out, pairs, np.ones(live.size))
+                _, pairs = sort_pairs(pairs)
+                yield self._send(shard["shard"].as_py(), self.fan_out, pairs, np.ones(len(pairs)))
 
     def forward(self, parcels: pa.Table, buckets: int) -> pa.Table:
         """Merge one relay's parcels and divide them among finer buckets."""
-        return pa.table(self._send(parcels["relay"][0].as_py(), buckets, *self._open(parcels)))
+        pairs, times = self._open(parcels)
+        ranks, pairs = sort_pairs(pairs)
+        times = np.minimum(np.bincount(ranks, times), 2)
+        return pa.table(self._send(parcels["relay"][0].as_py(), buckets, pairs, times))
 
     def rank(self, parcels: pa.Table) -> pa.Table:
         """Sort one bucket and answer its parcels."""
@@ -173,16 +205,17 @@ class _Pass:
         return self._answer(parcels, self._answered(answers)[ranks])
 
     def update(self, shards: pa.Table, answers: pa.Table) -> pa.Table:
-        """One shard with its new ranks, or no row if all its positions have proved unique."""
-        schema = pa.schema({"shard": pa.int64(), "data": pa.binary()})
+        """One shard with new ranks for the positions that stay in play; no row if none do."""
         if not (answered := self._answered(answers)).any():
-            return schema.empty_table()
-        (shard,) = shards.to_pylist()
-        size, live, pairs = self._pairs(shard)
-        ranks = np.zeros(size, np.uint64)
-        ranks[live] = answered.take(sort_pairs(pairs)[0])
-        data = _parcels(_pack((ranks, self.new_width)), np.array([size]))
-        return pa.table([shards["shard"], data], schema=schema)
+            return pa.table({})
+        (shard,) = shards.to_struct_array()
+        live, pairs = self._pairs(shard)
+        ranks = answered.take(sort_pairs(pairs)[0])
+        stays = np.flatnonzero(ranks)
+        starts, ends = covered_runs(live[stays].astype(np.int32), 1)
+        data = _parcels(_pack((ranks[stays], self.new_width)), np.array([stays.size]))
+        row = {"shard": shards["shard"], "starts": [starts], "ends": [ends], "data": data}
+        return pa.table(row)
 
 
 def _answers(step: _Pass, parcels: DataFrame, buckets: int) -> DataFrame:
@@ -200,7 +233,7 @@ def _answers(step: _Pass, parcels: DataFrame, buckets: int) -> DataFrame:
 def _run(step: _Pass, shards: DataFrame) -> DataFrame:
     answers = _answers(step, shards.mapInArrow(lambda each: step.ask(each), _PARCEL), step.fan_out)
     together = shards.groupBy("shard").cogroup(answers.groupBy("sender"))
-    return together.applyInArrow(lambda old, new: step.update(old, new), "shard long, data binary")
+    return together.applyInArrow(lambda old, new: step.update(old, new), _RANKED)
 
 
 def repeated_runs(
@@ -224,7 +257,7 @@ def repeated_runs(
     # Ranks have room for a bucket that is four times as full as the mean.
     width = (4 * fan_out**hops * positions_per_bucket).bit_length() // 8 + 1
 
-    ranked = shards.select("shard", "lengths", "data")
+    ranked = texts = shards.select("shard", "lengths", "data")
     for length, longer in pairwise(reversed(lengths)):
         is_first = length == lengths[-1]
         old_width = length if is_first else width
@@ -234,12 +267,19 @@ def repeated_runs(
         if ranked.isEmpty():
             break
 
-    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in (row.as_py() for batch in batches for row in batch.to_struct_array()):
-            repeats = np.flatnonzero(_unpack(shard["data"], width, width))
-            starts, ends = covered_runs(repeats, window)
-            yield pa.record_batch({"shard": [shard["shard"]], "starts": [starts], "ends": [ends]})
-
-    found = store(ranked.mapInArrow(runs, "shard long, starts array<long>, ends array<long>"))
+    def runs(text: pa.Table, shared: pa.Table) -> pa.Table:
+        (shard,) = text.to_struct_array()
+        repeats = _repeats_within(shard, lengths[::-1])
+        starts, ends = (pc.list_flatten(shared[name]).to_numpy() for name in ("starts", "ends"))
+        repeats[ranges(starts, ends - starts)] = True
+        if not repeats.any():
+            return pa.table({})
+        starts, ends = covered_runs(np.flatnonzero(repeats), window)
+        return pa.table({"shard": text["shard"], "starts": [starts], "ends": [ends]})
+
+    # Spark would size the tasks by compressed bytes, which say little about a shard's work.
+    texts = texts.repartition(ceil(needed / SHARDS_PER_TASK), "shard")
+    together = texts.groupBy("shard").cogroup(ranked.drop("data").groupBy("shard"))
+    found = store(together.applyInArrow(runs, "shard long, starts array<long>, ends array<long>"))
     release(ranked)
     return found

@@ -3,6 +3,7 @@
 import random
 import re
 from collections import Counter
+from string import ascii_letters
 
 import numpy as np
 import pytest
@@ -11,6 +12,7 @@ from hypothesis import strategies as st
 
 from orderflow.llm import prefix_doubling
 from orderflow.llm.anchors import Anchors
+from orderflow.llm.frames import store
 from orderflow.llm.prefix_doubling import repeated_runs, sort_pairs
 from orderflow.llm.substring_dedup import remove_repeated_passages
 from tests.llm.corpora import ODD_TEXTS, edited, frame, prose
@@ -37,6 +39,18 @@ def assert_exact(spark, texts, window, shard_bytes):
     assert found == [*brute_force(texts, window)]
 
 
+def shards_of(spark, groups):
+    rows = [
+        (n, [len(text) for text in texts], "\0".join([*texts, ""]).encode())
+        for n, texts in enumerate(groups)
+    ]
+    return spark.createDataFrame(rows, "shard long, lengths array<long>, data binary")
+
+
+def letters(seed, count):
+    return "".join(random.Random(seed).choices(ascii_letters, k=count))
+
+
 @pytest.mark.parametrize("shard_bytes", [700, 1 << 17])
 def test_passages_copies_and_periodic_texts(spark, shard_bytes):
     passage = "".join(random.Random(0).choices("abcdefgh", k=400))
@@ -71,6 +85,41 @@ def test_the_ranking_alone_is_exact_with_and_without_relays(spark, fan_out):
     assert [(n, [*zip(starts, ends)]) for n, starts, ends in found] == expected != []
 
 
+@pytest.mark.parametrize("fan_out", [4, 512])
+def test_only_prefixes_that_shards_share_go_on_to_the_next_pass(spark, monkeypatch, fan_out):
+    in_play = []
+
+    def store_and_note(rows):
+        stored = store(rows)
+        if "data" in stored.columns:
+            in_play.append(rows_of(stored.drop("data")))
+        return stored
+
+    monkeypatch.setattr(prefix_doubling, "store", store_and_note)
+    shared = letters("shared", 30)
+    texts = [f"{shared}0{letters(0, 69)}", f"{shared}1{letters(1, 69)}", letters(2, 100)]
+    shards = shards_of(spark, [[texts[0]] * 2, [texts[1]], [texts[2]] * 2])
+    found = rows_of(repeated_runs(shards, 24, positions_per_bucket=100, fan_out=fan_out))
+    assert found == [(0, [0, 101], [100, 201]), (1, [0], [30]), (2, [0, 101], [100, 201])]
+    assert in_play == [[(0, [0, 101], [n, 101 + n]), (1, [0], [n])] for n in (19, 7)]
+
+
+def test_repeats_within_a_shard_and_across_shards_merge_into_one_run(spark):
+    text = letters(0, 100)
+    shards = shards_of(spark, [[text, text[30:70]], [text[:40], text[70:]], ["short"], []])
+    assert rows_of(repeated_runs(shards, 24)) == [(0, [0, 101], [100, 141]), (1, [0, 41], [40, 71])]
+
+
+@pytest.mark.parametrize("shard_bytes", [30, 1 << 17])
+def test_null_and_repeated_ids_and_texts(spark, shard_bytes):
+    text = letters(0, 60)
+    rows = [(None, text), (1, text[:30]), (1, text[:30]), (1, text[40:]), (2, None), (None, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = rows_of(remove_repeated_passages(docs, 14, shard_bytes), "doc_id", "kept")
+    expected = zip(rows, brute_force([text for _, text in rows], 14))
+    assert Counter(found) == Counter((doc_id, kept) for (doc_id, _), (_, kept) in expected)
+
+
 def test_pairs_are_ranked_by_value_if_their_hashes_collide(monkeypatch):
     monkeypatch.setattr(prefix_doubling, "_scatter", lambda pairs: pairs.sum(1) << np.uint64(60))
     pairs = np.random.default_rng(0).integers(0, 5, (200, 2), np.uint64)
