price_orders: shuffle the headers once

Symptom: Pricing shuffled 330 MB for 0.05 GB of headers and lines.
Evidence: The headers were joined to their prices three times, for the table (75 MB), the change feed (95 MB) and the result (27 MB). Numbering the feed shuffled both row images again (119 MB).
Fix: update_from has a bulk mode that partitions the join by the feed's log lanes, numbers the changed rows in the same stage and stores the outcome. Table, feed and result are read from it, with the same rows and change ids as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 594 -> 450 s, shuffle 3.37 -> 1.22 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 1.89 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 268 -> 101 MB; at 6 GB of input CPU 2394 -> 2035 s, shuffle 20.27 -> 7.33 GB, spill 0.00 -> 0.00 GB, read 6.51 -> 11.31 GB, longest task 12 -> 17 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 561 -> 545 s, shuffle 3.35 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 1.06 -> 1.87 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 268 -> 101 MB.

@@ -164,7 +164,9 @@ class TableChange:
     """A table's new state and the rows that changed, each key at most once.
 
     `updated` holds whole rows in two struct columns, `before` and `after`. `serial` may number the
-    changed rows from 0, each differently and with few gaps, such as by their newly issued ids.
+    changed rows from 0, each differently and with few gaps, such as by their newly issued ids or
+    by a further column of `updated`. After an update, `extended` is `table` with the helper columns
+    that were joined to it.
     """
 
     table: DataFrame
@@ -172,6 +174,29 @@ class TableChange:
     updated: DataFrame | None = None
     deleted: DataFrame | None = None
     serial: Column | None = None
+    extended: DataFrame | None = None
+
+
+def _lane(key: Sequence[str]) -> Column:
+    return F.pmod(F.xxhash64(*key), F.lit(_LANES)).cast("int")
+
+
+def in_lanes(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Add `_lane`, the lane of the log that a key belongs to, and partition the rows by it.
+
+    Two such frames can be joined on `_lane` and `key`, and then numbered, with no further shuffle.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # After a plain `repartition`, a join would shuffle again by all of its columns.
+    return rows.withColumn("_lane", _lane(key)).repartitionById(partitions, "_lane")
+
+
+def with_serial(rows: DataFrame, key: Sequence[str], is_changed: Column) -> DataFrame:
+    """Replace `_lane` with `_serial`, which numbers the changed keys just as `change_feed` does."""
+    same_key = Window.partitionBy("_lane", *key).rowsBetween(Window.unboundedPreceding, 0)
+    marked = rows.withColumn("_first", is_changed & (F.count_if(is_changed).over(same_key) == 1))
+    depth = F.count_if("_first").over(Window.partitionBy("_lane").orderBy(*key)) - 1
+    return marked.withColumn("_serial", depth * _LANES + F.col("_lane")).drop("_lane", "_first")
 
 
 def change_feed(
@@ -184,14 +209,16 @@ def change_feed(
     A `serial` numbers the rows without a shuffle. Otherwise keys are hashed into lanes that number
     their rows independently.
     """
-    pieces = [] if change.updated is None else [as_feed_rows(change.updated)]
+    pieces = []
+    if change.updated is not None:
+        pieces.append(as_feed_rows(change.updated, *change.updated.drop("before", "after").columns))
     for op, rows in ((INSERT, change.inserted), (DELETE, change.deleted)):
         if rows is not None:
             pieces.append(rows.withColumn("op", F.lit(op)))
     depth = F.dense_rank().over(Window.partitionBy("_lane").orderBy(*key)).cast("long") - 1
     slot = depth * _LANES + F.col("_lane") if change.serial is None else change.serial
     half = (F.col("op") == UPDATE_AFTER).cast("long")
-    return union_all(pieces).withColumn("_lane", F.pmod(F.xxhash64(*key), F.lit(_LANES))).select(
+    return union_all(pieces).withColumn("_lane", _lane(key)).select(
         (slot * positions.step + positions.start + half).alias("change_id"),
         "op",
         F.lit(job_seq).cast("long").alias("job_seq"),

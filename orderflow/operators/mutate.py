@@ -1,16 +1,20 @@
 """Set-based insert, update and delete. Inputs stay as they are; each returns a `TableChange`."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.functions.times import moment
-from orderflow.operators.changes import TableChange, conform
+from orderflow.operators.changes import TableChange, conform, in_lanes, with_serial
 from orderflow.operators.skew import salted_join
 from orderflow.session import materialize
 
+# Building dictionaries costs more than it saves on rows that are kept for one job only.
+_SCRATCH_OPTIONS = {"parquet.enable.dictionary": "false"}
+
 
 def insert_rows(table: DataFrame, rows: DataFrame, serial: Column | None = None) -> TableChange:
     """Append `rows`; columns that the table lacks are dropped and those they lack are null."""
@@ -29,27 +33,40 @@ def append_with_keys(
     return insert_rows(table, keyed, serial=F.col(key) - (high_water + 1)), keyed
 
 
+def _new_values(
+    like: DataFrame, condition: Column, assignments: Mapping[str, Column], at: datetime
+) -> dict[str, Column]:
+    """What an update leaves in each column of the table `like` that it assigns or stamps."""
+    types = dict(like.dtypes)
+    if unknown := set(assignments) - set(types):
+        raise ValueError(f"no such columns: {sorted(unknown)}")
+    stamp = {"modified_date": moment(at)} if "modified_date" in types else {}
+    return {
+        column: F.when(condition, value.cast(types[column])).otherwise(F.col(column))
+        for column, value in {**stamp, **assignments}.items()
+    }
+
+
 def _update(
     rows: DataFrame,
     like: DataFrame,
     condition: Column,
     assignments: Mapping[str, Column],
     at: datetime,
+    serial: Column | None = None,
 ) -> TableChange:
-    """Update `rows`, which hold the columns of the table `like` and perhaps helper columns."""
-    types = dict(like.dtypes)
-    if unknown := set(assignments) - set(types):
-        raise ValueError(f"no such columns: {sorted(unknown)}")
-    stamp = {"modified_date": moment(at)} if "modified_date" in types else {}
-    image = f"struct({', '.join(f'`{column}`' for column in types)})"
+    """Update `rows`, which hold the columns of the table `like` and perhaps helper columns.
+
+    `serial` is the helper column that numbers the changed rows, if there is one.
+    """
+    image = f"struct({', '.join(f'`{column}`' for column in like.columns)})"
     changed = rows.withColumns({"_hit": condition, "_before": F.expr(image)}).withColumns(
-        {
-            column: F.when(F.col("_hit"), value.cast(types[column])).otherwise(F.col(column))
-            for column, value in {**stamp, **assignments}.items()
-        }
+        _new_values(like, F.col("_hit"), assignments, at)
     )
-    updated = changed.where("_hit").selectExpr("_before AS before", f"{image} AS after")
-    return TableChange(conform(changed, like.schema), updated=updated)
+    images = [F.col("_before").alias("before"), F.expr(image).alias("after")]
+    updated = changed.where("_hit").select(images if serial is None else [*images, serial])
+    table = conform(changed, like.schema)
+    return TableChange(table, updated=updated, serial=serial, extended=changed)
 
 
 def update_where(
@@ -76,6 +93,16 @@ def update_by_keys(
     return _update(table.join(listed, list(on), "left"), table, condition, assignments, at)
 
 
+def _join_once(
+    table: DataFrame, values: DataFrame, key: Sequence[str], new: Mapping[str, Column]
+) -> DataFrame:
+    """Store `table` beside its `values`, with a `_serial` for the rows that `new` changes."""
+    table, values = in_lanes(table, key), in_lanes(values, key)
+    joined = salted_join(table, values, ["_lane", *key], spread_by=key)
+    is_changed = F.struct(*new) != F.struct(*[value.alias(c) for c, value in new.items()])
+    return materialize(with_serial(joined, key, is_changed), _SCRATCH_OPTIONS)
+
+
 def update_from(
     table: DataFrame,
     source: DataFrame,
@@ -84,19 +111,31 @@ def update_from(
     at: datetime,
     otherwise: Column | None = None,
     row_key: Sequence[str] | None = None,
+    carry: Sequence[str] = (),
+    in_bulk: bool = False,
 ) -> TableChange:
     """Copy `columns` from the matching row of `source`, which must be unique on `on`.
 
     Rows without a match stay as they are, unless `otherwise` gives a value for them. Name the
     table's own key in `row_key` if many of its rows may share one value of `on`. A row that comes
-    out as it was, stamp included, does not count as updated.
+    out as it was, stamp included, does not count as updated. The columns of `source` that are named
+    in `carry` appear only in the change's `extended`.
+
+    `in_bulk` is for changing most of a table by its own key. The rows are then shuffled once and
+    stored, numbered for the change feed, so that neither the table nor the feed shuffles again.
     """
-    values = source.select(*on, F.struct(*columns).alias("_source"))
-    joined = salted_join(table, values, on, spread_by=row_key or on)
+    values = source.select(*on, F.struct(*columns).alias("_source"), *carry)
     matched = F.isnotnull("_source")
     copied = {c: F.when(matched, F.col("_source")[c]).otherwise(otherwise) for c in columns}
-    change = _update(joined, table, matched if otherwise is None else F.lit(True), copied, at)
-    return TableChange(change.table, updated=change.updated.where("before <> after"))
+    condition = matched if otherwise is None else F.lit(True)
+    if in_bulk:
+        if row_key or table.select(*on).dtypes != source.select(*on).dtypes:
+            raise ValueError(f"{on} must be the table's key, with the same types in the source")
+        joined = _join_once(table, values, on, _new_values(table, condition, copied, at))
+    else:
+        joined = salted_join(table, values, on, spread_by=row_key or on)
+    change = _update(joined, table, condition, copied, at, F.col("_serial") if in_bulk else None)
+    return replace(change, updated=change.updated.where("before <> after"))
 
 
 def redirect(

@@ -11,7 +11,6 @@ from orderflow.functions.money import FREIGHT_RATE, TAX_RATE
 from orderflow.operators.mutate import update_from
 from orderflow.operators.pricing import order_prices, with_line_amounts
 from orderflow.plans.activity.calls import Call, Outcome, commit
-from orderflow.session import materialize
 from orderflow.sources.tables import load_tables
 
 _AMOUNTS = ("sub_total", "tax_amt", "freight")
@@ -39,11 +38,12 @@ def price_orders(
     """
     tables = load_tables(spark, source, verify=True)
     headers, key = tables["order_headers"], ["sales_order_id"]
-    prices = materialize(order_prices(tables["order_details"], tax_rate, freight_rate))
-    priced = update_from(headers, prices, key, _AMOUNTS, at, otherwise=F.lit(0))
+    prices = order_prices(tables["order_details"], tax_rate, freight_rate)
+    priced = update_from(
+        headers, prices, key, _AMOUNTS, at, otherwise=F.lit(0), carry=["line_count"], in_bulk=True
+    )
     call = Call.following(tables, "price_orders", at)
-    after, _ = commit(tables, output, call, Outcome({"order_headers": priced}))
-    counted = after["order_headers"].join(prices.select(*key, "line_count"), key, "left")
-    return counted.fillna({"line_count": 0}).select(
+    commit(tables, output, call, Outcome({"order_headers": priced}))
+    return priced.extended.fillna({"line_count": 0}).select(
         *key, "revision_number", "line_count", *_AMOUNTS, "modified_date"
     )

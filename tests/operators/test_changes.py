@@ -60,6 +60,36 @@ def test_a_null_in_the_source_overwrites_but_a_missing_row_does_not(spark, table
     assert rows_of(change.table, "id", "a") == [(1, None), (2, 20), (3, 7)]
 
 
+@pytest.mark.parametrize("default", [None, 0])
+def test_an_update_in_bulk_gives_the_same_table_and_log_positions(strained, table, default):
+    # More keys than the log has lanes. Some are null, some repeat, and some rows stay as they are.
+    rows = strained.range(80_000).selectExpr(
+        "nullif(id % 70000, 5) AS id",
+        "CAST(nullif(id % 3, 2) AS int) AS a",
+        "0 AS b",
+        f"CAST(IF(id % 7 = 0, '{LONG_AGO}', '{NOW}') AS timestamp_ntz) AS modified_date",
+    )
+    rows = rows.union(table).union(table)
+    source = strained.range(0, 90_000, 2).selectExpr(
+        "nullif(id, 8) AS id", "CAST(nullif(id % 5, 4) AS int) AS a"
+    )
+    otherwise = None if default is None else F.lit(default)
+    plain, bulk = (
+        update_from(rows, source, ["id"], ["a"], NOW, otherwise, in_bulk=each)
+        for each in (False, True)
+    )
+    assert_same_rows(bulk.table, plain.table)
+    feeds = [change_feed(each, ["id"], 1, NOW, range(0, 10**9, 2)) for each in (bulk, plain)]
+    assert feeds[0].dtypes == feeds[1].dtypes
+    assert_same_rows(*feeds)
+
+
+def test_an_update_in_bulk_refuses_keys_of_another_type(spark, table):
+    source = spark.createDataFrame([(1, 7)], "id int, a int")
+    with pytest.raises(ValueError, match="same types"):
+        update_from(table, source, ["id"], ["a"], NOW, in_bulk=True)
+
+
 def test_a_cascade_also_takes_children_without_a_parent(spark, table):
     children = spark.createDataFrame([(7, 1), (8, 2), (9, 4)], "child long, id long")
     keys = spark.createDataFrame([(1,), (1,), (4,)], "id long")

@@ -5,6 +5,7 @@ import re
 from contextlib import redirect_stdout
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from orderflow.defaults import EXTRACT_TIME
 from orderflow.operators.changes import latest_changes, modified_between
@@ -32,6 +33,19 @@ def tables(spark, small):
     return load_tables(spark, small)
 
 
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The plan of every frame that is written during the test."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer, *args, **options):
+        plans.append(plan_of(writer._df))
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    return plans
+
+
 def test_updates_samples_and_line_amounts_need_no_shuffle(spark, small, tables):
     frames = [
         ship_pending(tables, 1, EXTRACT_TIME).changes["order_headers"].table,
@@ -92,6 +106,13 @@ def test_lines_are_read_once_for_prices_and_for_product_pairs(strained, tiny):
         assert not re.search("order_details|Aggregate", plan_of(result))
 
 
+def test_pricing_shuffles_and_sorts_the_headers_once(strained, tiny, written_plans):
+    result = price_orders(strained, tiny)
+    steps = re.split(r"\n\(\d+\) ", "".join([*written_plans, plan_of(result)]))
+    on_headers = [step.split()[0] for step in steps if "revision_number" in step]
+    assert (on_headers.count("Exchange"), on_headers.count("Sort")) == (1, 1)
+
+
 def test_headers_become_json_only_after_their_last_shuffle(strained, tiny):
     steps = re.split(r"\n\(\d+\) ", plan_of(order_documents(load_tables(strained, tiny))))
     shuffles = [n for n, step in enumerate(steps) if step.startswith("Exchange")]

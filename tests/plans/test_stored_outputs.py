@@ -60,6 +60,19 @@ def test_running_a_job_on_its_own_result_changes_nothing(spark, tiny, output, jo
     assert_same_rows(first, second)
 
 
+def test_pricing_returns_what_it_stores_for_null_and_repeated_ids(strained, tmp_path, output):
+    lines = [(1, 100), (1, 145), (3, None), (None, 7), (9, 7)]
+    source = write_folder(
+        tmp_path,
+        order_headers=[{"sales_order_id": n, "sub_total": 5} for n in (1, 1, 2, 3, None)],
+        order_details=[{"sales_order_id": n, "order_qty": 1, "unit_price": p} for n, p in lines],
+    )
+    priced = price_orders(strained, source, output)
+    expected = [(1, 2, 245), (1, 2, 245), (2, 0, 0), (3, 1, None), (None, 0, 0)]
+    assert rows_of(priced, "sales_order_id", "line_count", "sub_total") == expected
+    assert_same_rows(priced.drop("line_count"), load_tables(strained, output)["order_headers"])
+
+
 def test_a_validated_load_has_no_orphans_and_loses_no_row(spark, awkward, output):
     for _ in range(2):
         load_and_validate_tables(spark, awkward, output)
