@@ -1,11 +1,11 @@
 """What all changing jobs share: call numbers, id allocation, change feeds and receipts."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field, replace
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from orderflow.functions.draws import Seed
@@ -64,16 +64,29 @@ class Outcome:
     reports: Mapping[str, DataFrame] = field(default_factory=dict)
 
 
-def high_water_marks(tables: Tables, *names: str, **feeds: DataFrame) -> dict[str, int]:
+def highest_ids(table: str, *names: str) -> dict[str, Column]:
+    """Aggregates over `table`: the highest id of each named table whose ids it can hold."""
+    highest = {
+        name: [F.max(column) for holder, column in _ID_HOLDERS.get(name, []) if holder == table]
+        for name in names
+    }
+    return {name: F.array_max(F.array(*ids)) for name, ids in highest.items() if ids}
+
+
+def high_water_marks(
+    tables: Tables, *names: str, known: Iterable[Mapping[str, int | None]] = (), **feeds: DataFrame
+) -> dict[str, int]:
     """Per table, the highest id ever issued, even if its row is gone; 0 if there never was one.
 
-    For a table that is named with a feed, the feed's ids count too.
+    For a table that is named with a feed, the feed's ids count too. So do those in `known`, the
+    results of `highest_ids` for rows that have been read already.
     """
     names = [name for name in {**dict.fromkeys(names), **feeds} if name in _ID_HOLDERS]
     holders = [(name, feeds[name], *KEYS[name]) for name in names if name in feeds]
     for name in names:
         holders += [(name, tables[held], by) for held, by in _ID_HOLDERS[name] if held in tables]
     seen = list(tables.state.get("high_water", {}).items())
+    seen += [(name, id_) for ids in known for name, id_ in ids.items() if id_ is not None]
     if holders:
         highest = [rows.selectExpr(f"'{n}' AS name", f"max({c}) AS id") for n, rows, c in holders]
         seen += union_all(highest).dropna().collect()

@@ -2,7 +2,6 @@
 
 from collections.abc import Mapping, Sequence
 from datetime import datetime
-from functools import partial
 from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,9 +19,9 @@ from orderflow.operators.changes import (
     is_delete,
     union_all,
 )
-from orderflow.plans.activity.calls import high_water_marks, keep_high_water
+from orderflow.plans.activity.calls import high_water_marks, highest_ids, keep_high_water
 from orderflow.schema import FEEDS, INSERT, KEYS, MUTABLE_TABLES
-from orderflow.session import in_parallel, scratch_folder
+from orderflow.session import Measured, scratch_folder
 from orderflow.sources.publish import Draft, write_table, write_tables
 from orderflow.sources.tables import Tables, load_published, load_tables
 
@@ -30,14 +29,23 @@ from orderflow.sources.tables import Tables, load_published, load_tables
 def merge_feeds(
     draft: Draft, feeds: Mapping[str, DataFrame], keys: Mapping[str, Sequence[str]] = KEYS
 ) -> None:
-    """Apply a feed to each named table. The highest ids are kept, so deleted ones never return."""
+    """Apply a feed to each named table. The highest ids are kept, so deleted ones never return.
+
+    They are noted while the merges read the rows. Only what those do not report on is scanned.
+    """
     before = draft.only(*draft.layouts)
-    merges = [
-        partial(draft.replace, name, apply_changes(before[name], feed, keys[name]))
-        for name, feed in feeds.items()
-    ]
-    marks, *_ = in_parallel(draft.spark, [partial(high_water_marks, before, **feeds), *merges])
-    keep_high_water(draft, marks)
+    old = {name: Measured(before[name], **highest_ids(name, *feeds)) for name in feeds}
+    fed = {name: Measured(feed, **highest_ids(name, name)) for name, feed in feeds.items()}
+    draft.replace_all(
+        {name: apply_changes(old[name].rows, fed[name].rows, keys[name]) for name in feeds}
+    )
+
+    in_tables = {name: table.results() for name, table in old.items()}
+    in_feeds = {name: feed.results() for name, feed in fed.items()}
+    other_tables = before.only(*[name for name in before.layouts if not in_tables.get(name)])
+    other_feeds = {name: feed for name, feed in feeds.items() if not in_feeds[name]}
+    known = [*in_tables.values(), *in_feeds.values()]
+    keep_high_water(draft, high_water_marks(other_tables, *feeds, known=known, **other_feeds))
 
 
 def merge_feed(

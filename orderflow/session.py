@@ -97,6 +97,22 @@ def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame
     return materialize(rows.observe(observation, *named)), observation.get
 
 
+class Measured:
+    """`rows` that evaluate named aggregates on the side when an action first reads them."""
+
+    def __init__(self, rows: DataFrame, **measures: Column):
+        self._observation = Observation() if measures else None
+        named = [measure.alias(name) for name, measure in measures.items()]
+        self.rows = rows.observe(self._observation, *named) if measures else rows
+
+    def results(self) -> dict[str, Any]:
+        """The aggregates after that action; none if Spark pruned the rows from its plan."""
+        # `Observation.get` fails on the empty row that Spark reports in that case.
+        if self._observation is None or not self._observation._jo.getRow().length():
+            return {}
+        return self._observation.get
+
+
 def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor() as threads:

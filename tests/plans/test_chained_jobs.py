@@ -98,6 +98,37 @@ def test_an_id_that_a_feed_deleted_is_not_issued_again(spark, tmp_path, output,
     assert rows_of(made, "customer_id") == [(4,)]
 
 
+@pytest.mark.parametrize(
+    "tables, marks",
+    [
+        ({}, (0, 0, 0)),
+        (
+            {
+                "customer_profiles": [{"customer_id": None}],
+                "order_headers": [{"sales_order_id": 3, "customer_id": 8}] * 2,
+                "order_details": [{"sales_order_detail_id": -4, "sales_order_id": 9}],
+                "order_detail_feed": [{"op": "insert", "sales_order_detail_id": None}],
+            },
+            (8, 9, -4),
+        ),
+        (
+            {
+                "customer_addresses": [{"customer_id": 6}],
+                "order_header_feed": [{"op": "other", "sales_order_id": 7, "customer_id": 50}],
+                "order_details": [{"sales_order_detail_id": 5}],
+                "order_detail_feed": [{"op": "delete", "sales_order_detail_id": 5}] * 2,
+            },
+            (6, 7, 5),
+        ),
+    ],
+)
+@pytest.mark.parametrize("session", ["spark", "strained"])
+def test_a_version_keeps_the_highest_ids_of_odd_tables(request, session, tmp_path, tables, marks):
+    spark, output = request.getfixturevalue(session), str(tmp_path / "output")
+    publish_table_version(spark, write_folder(tmp_path, **tables), output)
+    assert load_tables(spark, output).state["high_water"] == dict(zip(FEEDS.values(), marks))
+
+
 def test_the_id_of_a_quarantined_row_stays_taken(spark, tmp_path, output):
     source = write_folder(tmp_path, order_headers=[{"sales_order_id": 9, "customer_id": 5}])
     load_and_validate_tables(spark, source, output)

@@ -15,6 +15,7 @@ from orderflow.plans.activity.new_orders import add_orders
 from orderflow.plans.activity.pending_orders import cancel_pending, ship_pending
 from orderflow.plans.activity.status import status_report
 from orderflow.plans.privacy.samples import sample_customers, sample_pending_orders
+from orderflow.plans.replication.merges import publish_table_version
 from orderflow.plans.reports.products import product_pairs
 from orderflow.plans.upkeep.pricing import line_amounts, price_orders
 from orderflow.plans.warehouse.documents import order_documents
@@ -113,6 +114,19 @@ def test_pricing_shuffles_and_sorts_the_headers_once(strained, tiny, written_pla
     assert (on_headers.count("Exchange"), on_headers.count("Sort")) == (1, 1)
 
 
+def test_merged_tables_and_feeds_are_not_read_again_for_their_highest_ids(spark, tiny, monkeypatch):
+    frame_type = type(spark.range(0))
+    scanned, collect = [], frame_type.collect
+
+    def note_and_collect(frame):
+        scanned.extend(frame.inputFiles())
+        return collect(frame)
+
+    monkeypatch.setattr(frame_type, "collect", note_and_collect)
+    publish_table_version(spark, tiny)
+    assert scanned and all("/customer_addresses/" in path for path in scanned)
+
+
 def test_headers_become_json_only_after_their_last_shuffle(strained, tiny):
     steps = re.split(r"\n\(\d+\) ", plan_of(order_documents(load_tables(strained, tiny))))
     shuffles = [n for n, step in enumerate(steps) if step.startswith("Exchange")]
